@@ -9,16 +9,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteflow.functions.prices import is_positive_finite
-from quoteflow.functions.times import market_date
 from quoteflow.operators.grouped import group_numbers, map_groups, with_arrays
-from quoteflow.operators.joins import Lookup
 from quoteflow.operators.ordered import all_rows, up_to_row
 from quoteflow.operators.series import (
-    current_bars,
     daily_closes,
     returns,
     symbol_history,
-    ticks,
     trading_calendar,
     with_returns,
 )
@@ -156,29 +152,3 @@ def macd(daily_bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9)
     )
     closes = daily_closes(daily_bars).select("symbol", "trade_date", "close")
     return map_groups(closes, ["symbol"], ["trade_date"], kernel, schema)
-
-
-def split_adjusted(prices: DataFrame, daily_bars: DataFrame) -> DataFrame:
-    """Every tick restated in today's shares, by the splits after its trading date."""
-    latest_first = Window.partitionBy("symbol").orderBy(F.desc("trade_date"))
-    factors = Lookup(
-        current_bars(daily_bars, "trade_date")
-        .where(is_positive_finite(F.col("stock_splits")))
-        .select(
-            "symbol",
-            F.lead("trade_date").over(latest_first).alias("since"),
-            F.col("trade_date").alias("until"),
-            F.product("stock_splits").over(up_to_row(latest_first)).alias("factor"),
-        )
-    )
-    day = F.col("day")
-    applies = (day < F.col("until")) & (day >= F.coalesce("since", day))
-    dated = ticks(prices).withColumn("day", market_date("timestamp"))
-    factor = F.coalesce("factor", F.lit(1.0))
-    return factors.join_to(dated, ["symbol"], "timestamp", "left", where=applies).select(
-        "symbol",
-        "timestamp",
-        "price",
-        factor.alias("split_factor"),
-        (F.col("price") / factor).alias("adjusted_price"),
-    )

@@ -10,6 +10,7 @@ from quoteflow.functions.times import (
     HOUR,
     MINUTE,
     SECOND,
+    market_date,
     micros,
     micros_between,
     period_start,
@@ -18,6 +19,7 @@ from quoteflow.functions.times import (
 )
 from quoteflow.operators.ordered import SLICE, TIME_SLICE, time_slice, up_to_row, with_neighbours
 from quoteflow.operators.series import ticks
+from quoteflow.operators.splits import with_split_factor
 
 COARSER_CANDLES = {"hour": HOUR, "day": DAY}
 
@@ -113,6 +115,17 @@ def rolling_stats(prices: DataFrame, window: timedelta = 5 * MINUTE) -> DataFram
     )
 
 
+def split_adjusted(prices: DataFrame, daily_bars: DataFrame) -> DataFrame:
+    """Every tick restated in today's shares, by the splits after its trading date."""
+    return (
+        ticks(prices)
+        .withColumn("trade_date", market_date("timestamp"))
+        .transform(with_split_factor, daily_bars, spread_by="timestamp")
+        .withColumn("adjusted_price", F.col("price") / F.col("split_factor"))
+        .drop("trade_date")
+    )
+
+
 def price_history(prices: DataFrame, slice_width: timedelta = TIME_SLICE) -> DataFrame:
     """Collapse consecutive ticks with the same 32-bit price into runs with validity intervals.
 

@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteflow.functions.prices import is_positive_finite
+from quoteflow.functions.times import in_regular_session, market_date
 from quoteflow.operators.ordered import SEQUENCE_SLICE, running_max, sequence_slice, with_running
+from quoteflow.operators.series import current_bars, minute_closes
+from quoteflow.operators.splits import with_split_factor
 
 
 def bar_quality(bars: DataFrame, slice_width: int = SEQUENCE_SLICE) -> DataFrame:
@@ -34,3 +37,34 @@ def bar_quality(bars: DataFrame, slice_width: int = SEQUENCE_SLICE) -> DataFrame
         F.count_if(F.col("bar_ts") < F.col("newest")).alias("late"),
         *(F.count_if(name).alias(name) for name in faults),
     )
+
+
+def compare_with_daily(bars: DataFrame, daily_bars: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Check each day's regular-session minute closes, split-adjusted, against its daily bar.
+
+    ``status`` is ``no_range`` if the daily bar is absent or has no usable low and high, ``outside``
+    if a minute close lies more than ``tolerance`` beyond them, and otherwise ``ok``. A symbol that
+    is outside up to some day and then ok usually had a split that the daily feed does not report.
+    """
+    sessions = (
+        minute_closes(bars.where(in_regular_session("bar_ts")))
+        .groupBy("symbol", market_date("bar_ts").alias("trade_date"))
+        .agg(F.count("*").alias("bars"), F.min("close").alias("min"), F.max("close").alias("max"))
+        .transform(with_split_factor, daily_bars, spread_by="trade_date")
+    )
+    low, high = F.col("low"), F.col("high")
+    ranges = current_bars(daily_bars, "trade_date").where(
+        is_positive_finite(low) & is_positive_finite(high) & (low <= high)
+    )
+    minute_low, minute_high = (F.col(name) / F.col("split_factor") for name in ("min", "max"))
+    outside = (minute_low < (1 - tolerance) * low) | (minute_high > (1 + tolerance) * high)
+    return sessions.join(ranges, ["symbol", "trade_date"], "left").select(
+        "symbol",
+        "trade_date",
+        "bars",
+        minute_low.alias("minute_low"),
+        minute_high.alias("minute_high"),
+        low.alias("daily_low"),
+        high.alias("daily_high"),
+        F.when(low.isNull(), "no_range").when(outside, "outside").otherwise("ok").alias("status"),
+    )

@@ -5,7 +5,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quoteflow.functions.payloads import evaluated_once
+from quoteflow.frames import with_costly_column
+from quoteflow.functions.prices import widen_price
 from quoteflow.functions.symbols import canonical_symbol
 from quoteflow.functions.times import (
     HOUR,
@@ -31,7 +32,7 @@ def label_age(prices: DataFrame, stale_after: timedelta = 15 * MINUTE) -> DataFr
     return (
         prices.select("symbol", "timestamp", "market_timestamp")
         .distinct()
-        .withColumn("age", evaluated_once(micros_between(labelled, "timestamp")))
+        .withColumn("age", micros_between(labelled, "timestamp"))
         .groupBy("symbol", utc_date("timestamp").alias("quote_date"))
         .agg(
             F.count("*").alias("quotes"),
@@ -88,13 +89,38 @@ def bad_ticks(
     )
 
 
+def corrections(prices: DataFrame) -> DataFrame:
+    """The polls that are stored with more than one 32-bit price, with the first and the last loaded.
+
+    A price counts from its first load, so reloading an old message does not undo its correction.
+    Within one load, the higher price is taken as the later.
+    """
+    version = F.struct("loaded", "price")
+    return (
+        prices.groupBy("symbol", "timestamp", widen_price(F.col("price").cast("float")).alias("price"))
+        .agg(F.min("processing_time").alias("loaded"))
+        .groupBy("timestamp", "symbol")
+        .agg(F.count("*").alias("prices"), F.min(version).alias("old"), F.max(version).alias("new"))
+        .where(F.col("prices") > 1)
+        .select(
+            "symbol",
+            "timestamp",
+            "prices",
+            F.col("old.price").alias("first_price"),
+            F.col("old.loaded").alias("first_loaded"),
+            F.col("new.price").alias("last_price"),
+            F.col("new.loaded").alias("last_loaded"),
+        )
+    )
+
+
 def spelling_variants(prices: DataFrame, watchlist: Watchlist) -> DataFrame:
     """The stored symbols that are empty or not canonical, with the rows under each spelling."""
     spellings = prices.groupBy("symbol").agg(F.count("*").alias("row_count"))
     watched = watched_symbols(prices.sparkSession, watchlist).withColumn("watched", F.lit(True))
     symbol = F.col("symbol")
     return (
-        spellings.withColumn("canonical_symbol", evaluated_once(canonical_symbol(symbol)))
+        with_costly_column(spellings, "canonical_symbol", canonical_symbol(symbol))
         .where((symbol == "") | (symbol != F.col("canonical_symbol")))
         .join(spellings.toDF("canonical_symbol", "canonical_rows"), "canonical_symbol", "left")
         .join(watched.toDF("canonical_symbol", "watched"), "canonical_symbol", "left")

@@ -37,6 +37,11 @@ def report_frame(
     return spark.range(0, 1, numPartitions=1).select(F.inline(F.array(*structs)))
 
 
+def with_costly_column(rows: DataFrame, name: str, expression: Column) -> DataFrame:
+    """``withColumn``, except that the optimizer cannot copy the expression into later filters."""
+    return rows.withColumn(name, expression).withColumn(name, F.explode(F.array(name)))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     context = rows.sparkSession.sparkContext

@@ -2,14 +2,22 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import BooleanType, DataType, FloatType, MapType, StringType, StructType
 
-from quoteflow.schemas import QUOTE_FIELDS
+from quoteflow.schemas import QUOTE_FIELDS, quote_schema
 
 _STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
 # Group 1 is a whole key with its colon. Groups 2 and 3 are the quotes around a string value.
 _KEY_OR_STRING = rf'("{_STRING_BODY}"\s*+:)|("){_STRING_BODY}(")'
 
+# Printable ASCII without quotation marks or backslashes.
+_PLAIN_STRING = r'"[#-\[ !\]-~]*+"'
+_PLAIN_NUMBER = r"(?:0|[1-9]\d{0,15}+)(?:\.\d{1,20}+)?"
+_USUAL_QUOTE = (
+    rf'\A\{{"symbol": ?{_PLAIN_STRING}, ?"price": ?{_PLAIN_NUMBER}, ?'
+    rf'"timestamp": ?{_PLAIN_STRING}, ?"market_timestamp": ?{_PLAIN_STRING}\}}\z'
+)
+
 
 def json_encode() -> Column:
     """The quote columns as UTF-8 JSON bytes. Every key is written, even with a null value."""
@@ -34,6 +42,30 @@ def json_parse(text: Column, schema: DataType) -> Column:
     return F.get(F.transform(F.array(parsed), lambda it: F.when(it["whole"], it["body"])), 0)
 
 
+def parse_quote(value: Column, price_type: DataType = FloatType()) -> Column:
+    """Read message bytes with the quote schema, by the rules of ``json_parse``.
+
+    Over nine in ten payloads are plain ASCII in the publishers' own layout. Cutting those at their
+    quotation marks gives the same fields in half the time that a JSON parser per row takes.
+    """
+    text = value.cast("string")
+
+    def before_mark(number: int) -> Column:
+        return F.substring_index(F.substring_index(text, '"', number), '"', -1)
+
+    def after_mark_from_end(number: int) -> Column:
+        return F.substring_index(F.substring_index(text, '"', -number), '"', 1)
+
+    cut = F.struct(
+        before_mark(4).alias("symbol"),
+        F.btrim(before_mark(7), F.lit(":, ")).cast(price_type).alias("price"),
+        after_mark_from_end(6).alias("timestamp"),
+        after_mark_from_end(2).alias("market_timestamp"),
+    )
+    parsed = json_parse(payload_text(value), quote_schema(price_type))
+    return F.when(text.rlike(_USUAL_QUOTE), cut).otherwise(parsed)
+
+
 def json_key_types(text: Column) -> Column:
     """The ``(json_key, json_type)`` of each top-level member, in order. Null unless it is an object."""
     # With all string values emptied, the text of a value shows its type.
@@ -53,8 +85,3 @@ def json_key_types(text: Column) -> Column:
         return F.struct(member["key"].alias("json_key"), json_type.alias("json_type"))
 
     return F.transform(members, typed)
-
-
-def evaluated_once(expression: Column) -> Column:
-    """Keep the optimizer from copying a costly expression into every filter that uses it."""
-    return F.explode(F.array(expression))

@@ -19,13 +19,13 @@ DAY = timedelta(days=1)
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 MARKET_ZONE = "America/New_York"
+MARKET_OPENS = timedelta(hours=9, minutes=30)
+MARKET_CLOSES = timedelta(hours=16)
 
-# An ISO year, month or date, or a date-time with optional seconds, fraction and zone.
-_ISO_TEXT = (
-    r"\A\d{4}(?:-\d\d(?:-\d\d"
-    r"(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)?)?"
-    r")?)?\z"
-)
+# ISO text: a year, month, date or date-time without a zone, and a date-time with one.
+_TIME_OF_DAY = r"[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?"
+_ZONELESS_TEXT = rf"\A\d{{4}}(?:-\d\d(?:-\d\d(?:{_TIME_OF_DAY})?)?)?\z"
+_ZONED_TEXT = rf"\A\d{{4}}-\d\d-\d\d{_TIME_OF_DAY}(?:Z|[+-]\d\d(?::?\d\d)?)\z"
 # A bar label, such as 2025-03-14 15:59:00-04:00.
 _MARKET_LABEL = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d[+-](?:[01]\d|2[0-3]):[0-5]\d\z"
 
@@ -91,6 +91,12 @@ def market_date(instant: Column | str, zone: str = MARKET_ZONE) -> Column:
     return utc_date(F.from_utc_timestamp(instant, zone))
 
 
+def in_regular_session(instant: Column | str, zone: str = MARKET_ZONE) -> Column:
+    """Whether the exchange's wall clock shows a time from its opening until before its close."""
+    time_of_day = F.pmod(F.unix_micros(F.from_utc_timestamp(instant, zone)), F.lit(micros(DAY)))
+    return (time_of_day >= micros(MARKET_OPENS)) & (time_of_day < micros(MARKET_CLOSES))
+
+
 def market_midnight(day: Column, zone: str = MARKET_ZONE) -> Column:
     """The instant at which ``day`` begins on the exchange's wall clock."""
     return F.to_utc_timestamp(F.timestamp_micros(F.unix_date(day) * micros(DAY)), zone)
@@ -157,16 +163,11 @@ def parse_timestamp(text: Column) -> Column:
     The shape is checked first because Spark's cast also accepts a bare time of day, which it
     places on whatever day the job happens to run.
     """
-    up_to_minutes, rest = F.substr(text, F.lit(1), F.lit(16)), F.substr(text, F.lit(17))
-    has_zone = rest.contains("Z") | rest.contains("+") | rest.contains("-")
     # The cast reads a zone only after seconds.
-    with_seconds = F.when(rest.startswith(":"), text).otherwise(
-        F.concat(up_to_minutes, F.lit(":00"), rest)
-    )
-    instant = F.when(has_zone, with_seconds.try_cast("timestamp")).otherwise(
-        F.timestamp_micros(_wall_clock_micros(text))
+    with_seconds = F.regexp_replace(text, r"\A(.{16})(?!:)", "$1:00")
+    return F.when(text.rlike(_ZONELESS_TEXT), F.timestamp_micros(_wall_clock_micros(text))).when(
+        text.rlike(_ZONED_TEXT), with_seconds.try_cast("timestamp")
     )
-    return F.when(text.rlike(_ISO_TEXT), instant)
 
 
 def parse_market_label(text: Column) -> Column:

@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FloatType
 
-from quoteflow.functions.payloads import evaluated_once, json_parse, payload_text
+from quoteflow.frames import with_costly_column
+from quoteflow.functions.payloads import parse_quote
 from quoteflow.functions.prices import is_finite, widen_price
 from quoteflow.functions.times import clock, parse_timestamp
 from quoteflow.operators.constraints import has_required
-from quoteflow.schemas import QUOTE_FIELDS, quote_schema
+from quoteflow.schemas import QUOTE_FIELDS
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -25,10 +26,9 @@ def flatten_quotes(messages: DataFrame, price_type: DataType = FloatType()) -> D
     A payload that is no JSON object gives four nulls. The send time is renamed ``sent_at``, since
     the quote has a ``timestamp`` of its own.
     """
-    quote = json_parse(payload_text(F.col("value")), quote_schema(price_type))
     return (
         messages.withColumnRenamed("timestamp", "sent_at")
-        .withColumn("quote", evaluated_once(quote))
+        .transform(with_costly_column, "quote", parse_quote(F.col("value"), price_type))
         .select("*", "quote.*", F.col("quote").isNotNull().alias("is_object"))
         .drop("quote")
     )
@@ -37,7 +37,7 @@ def flatten_quotes(messages: DataFrame, price_type: DataType = FloatType()) -> D
 def parse_messages(messages: DataFrame, price_type: DataType = FloatType()) -> DataFrame:
     """``flatten_quotes`` with the poll time read as an instant, or null where it is unreadable."""
     poll_time = parse_timestamp(F.col("timestamp"))
-    return flatten_quotes(messages, price_type).withColumn("timestamp", evaluated_once(poll_time))
+    return with_costly_column(flatten_quotes(messages, price_type), "timestamp", poll_time)
 
 
 def is_valid() -> Column:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from quoteflow import schemas
-from quoteflow.frames import cached, materialize
-from quoteflow.functions.payloads import evaluated_once, json_parse, payload_text
+from quoteflow.frames import cached, materialize, with_costly_column
+from quoteflow.functions.payloads import parse_quote
 from quoteflow.functions.prices import widen_price
 from quoteflow.functions.times import utc_date
 from quoteflow.operators.ingest import (
@@ -57,11 +57,11 @@ def repair(refused: DataFrame) -> DataFrame:
     A price sent as quoted digits is read as that number, and the send time stands in for a poll
     time that cannot be read.
     """
-    as_text = json_parse(payload_text(F.col("value")), schemas.quote_schema(StringType()))["price"]
+    as_text = parse_quote(F.col("value"), StringType())["price"]
     quoted = F.when(F.col("price_text").rlike(_PLAIN_NUMBER), F.col("price_text").cast("float"))
     return (
         parse_messages(refused)
-        .withColumn("price_text", evaluated_once(F.when(F.col("price").isNull(), as_text)))
+        .transform(with_costly_column, "price_text", F.when(F.col("price").isNull(), as_text))
         .withColumns(
             {
                 "price_repaired": quoted.isNotNull(),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quoteflow.analytics import clipping, daily, intraday, quotes, thinning
+from quoteflow.analytics import clipping, intraday, quotes, thinning
 from quoteflow.queries.common_sql import DAILY_BARS, MINUTE_BARS, TICKS
 from quoteflow.queries.workspace import Workspace
 from quoteflow.sources.dataset import Dataset
@@ -82,7 +82,7 @@ FROM numbered GROUP BY symbol, run
 def split_adjusted_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored quotes restated for later stock splits."""
     data = Dataset(spark, data_dir)
-    return daily.split_adjusted(data.stock_prices, data.daily_bars)
+    return quotes.split_adjusted(data.stock_prices, data.daily_bars)
 
 
 SPLIT_ADJUSTED_QUOTES_SQL = f"""

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from quoteflow.audits import bars, loads, quotes, topic
-from quoteflow.queries.common_sql import MINUTE_BARS, NOW, QUOTES, TICKS
+from quoteflow.queries.common_sql import DAILY_BARS, MINUTE_BARS, NOW, QUOTES, TICKS
 from quoteflow.queries.workspace import SNAPSHOT_TIME
 from quoteflow.sources.dataset import Dataset
 
@@ -226,6 +226,23 @@ QUALIFY group_ticks >= 5 AND (ratio < 0.95 OR ratio > 1.05)
 """
 
 
+def quote_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The polls whose price was corrected, with the price first and last loaded."""
+    return quotes.corrections(Dataset(spark, data_dir).stock_prices)
+
+
+QUOTE_CORRECTIONS_SQL = """
+WITH versions AS (
+    SELECT symbol, timestamp, price::FLOAT::DOUBLE AS level, min(processing_time) AS loaded
+    FROM stock_prices GROUP BY ALL)
+SELECT symbol, timestamp, count(*) AS prices,
+       first(level ORDER BY loaded NULLS FIRST, level) AS first_price,
+       first(loaded ORDER BY loaded NULLS FIRST) AS first_loaded,
+       last(level ORDER BY loaded NULLS FIRST, level) AS last_price, max(loaded) AS last_loaded
+FROM versions GROUP BY symbol, timestamp HAVING prices > 1
+"""
+
+
 def symbol_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored symbols that are only another spelling, and so split an instrument's history."""
     data = Dataset(spark, data_dir)
@@ -250,3 +267,31 @@ SELECT symbol, count(*) AS bar_rows, count(*) FILTER (is_superseded) AS supersed
        count(*) FILTER (volume IS NULL OR volume < 0) AS bad_volume
 FROM judged GROUP BY ALL
 """
+
+
+def daily_bar_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the minute feed and the daily feed agree, per symbol and trading day."""
+    data = Dataset(spark, data_dir)
+    return bars.compare_with_daily(data.price_bars, data.daily_bars)
+
+
+DAILY_BAR_RECONCILE_SQL = f"""
+WITH {MINUTE_BARS}, {DAILY_BARS},
+sessions AS (
+    SELECT symbol, trade_date, count(*) AS bars, min(close) AS least, max(close) AS most
+    FROM minute_closes
+    WHERE strftime(timezone('America/New_York', bar_ts), '%H:%M') BETWEEN '09:30' AND '15:59'
+    GROUP BY ALL),
+adjusted AS (
+    SELECT *, (SELECT coalesce(product(stock_splits), 1) FROM current_days d
+               WHERE d.symbol = s.symbol AND d.trade_date > s.trade_date
+                 AND isfinite(stock_splits) AND stock_splits > 0) AS factor
+    FROM sessions s),
+ranges AS (SELECT * FROM current_days WHERE low > 0 AND low <= high AND isfinite(high))
+SELECT symbol, trade_date, bars, least / factor AS minute_low, most / factor AS minute_high,
+       low AS daily_low, high AS daily_high,
+       CASE WHEN low IS NULL THEN 'no_range'
+            WHEN minute_low < 0.99 * low OR minute_high > 1.01 * high THEN 'outside'
+            ELSE 'ok' END AS status
+FROM adjusted LEFT JOIN ranges USING (symbol, trade_date)
+"""

@@ -18,3 +18,11 @@ def redact(options: Mapping[str, str]) -> dict[str, str]:
         name: HIDDEN if _SECRET.search(f"{name} {value}") or _USER_INFO.search(str(value)) else value
         for name, value in options.items()
     }
+
+
+def scrub(text: str, options: Mapping[str, str]) -> str:
+    """``text`` without any of the option values that ``redact`` would hide."""
+    for name, shown in redact(options).items():
+        if shown == HIDDEN and options[name]:
+            text = text.replace(str(options[name]), HIDDEN)
+    return text

@@ -40,6 +40,10 @@ class PriceTable(ABC):
     def read(self) -> DataFrame:
         """The stored rows."""
 
+    @abstractmethod
+    def read_stream(self) -> DataFrame:
+        """Stored and future rows, as a stream."""
+
     def append(self, rows: DataFrame, token: str | None = None) -> None:
         """Add ``rows`` in one pass. A null in a required column fails the write.
 
@@ -111,6 +115,9 @@ class CatalogTable(PriceTable):
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
+    def read_stream(self) -> DataFrame:
+        return self.spark.readStream.table(self.name)
+
     def _create(self, kind: str, name: str, definition: str, folder: str | None) -> None:
         statement = f"CREATE {kind} IF NOT EXISTS IDENTIFIER(:name) {definition}"
         if folder:
@@ -162,6 +169,10 @@ class ConnectorTable(PriceTable):
         stored = self.spark.read.format(self.data_format).options(**self.options).load()
         return conform(stored, self.as_of)
 
+    def read_stream(self) -> DataFrame:
+        stored = self.spark.readStream.format(self.data_format).options(**self.options).load()
+        return conform(stored, self.as_of)
+
     def _write(self, rows: DataFrame, token: str | None) -> None:
         log.info("Appending through %s with %s", self.data_format, redact(self.options))
         rows.write.format(self.data_format).options(**self.options).mode("append").save()

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quoteflow.frames import cached
 from quoteflow.functions.times import on_days
-from quoteflow.operators.ingest import Transform, loadable_quotes, parse_messages, price_rows
+from quoteflow.operators.ingest import Transform, parse_messages, price_rows, stamp_processing_time
 from quoteflow.operators.series import utc_days
 from quoteflow.schemas import QUOTE_FIELDS
 from quoteflow.sources.warehouse import PriceTable
@@ -32,16 +32,24 @@ def start_load(
     return run.start(parse_messages(messages).select(*QUOTE_FIELDS), append)
 
 
-def start_dedup_load(messages: DataFrame, table: PriceTable, run: StreamRun) -> StreamingQuery:
+def start_dedup_load(
+    messages: DataFrame,
+    table: PriceTable,
+    run: StreamRun,
+    as_of: datetime | None = None,
+    transforms: Sequence[Transform] = (),
+) -> StreamingQuery:
     """Append each distinct quote once, however late it is resent and whoever stored it first.
 
     A batch is compared with the stored rows of its own days, which also makes a replay harmless.
     """
 
-    def append_unseen(batch: DataFrame, _: str) -> None:
-        with cached(batch.distinct()) as quotes:
-            stored = table.read().where(on_days("timestamp", utc_days(quotes, "timestamp")))
+    def append_unseen(parsed: DataFrame, _: str) -> None:
+        offered = price_rows(parsed, as_of, transforms).select(*QUOTE_FIELDS).distinct()
+        with cached(offered):
+            stored = table.read().where(on_days("timestamp", utc_days(offered, "timestamp")))
             same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in QUOTE_FIELDS]
-            table.append(quotes.alias("new").join(stored.alias("old"), same, "left_anti"))
+            unseen = offered.alias("new").join(stored.alias("old"), same, "left_anti")
+            table.append(stamp_processing_time(unseen, as_of))
 
-    return run.start(loadable_quotes(messages).select(*QUOTE_FIELDS), append_unseen)
+    return run.start(parse_messages(messages).select(*QUOTE_FIELDS), append_unseen)

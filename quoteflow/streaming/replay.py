@@ -6,17 +6,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quoteflow.functions.times import floor_div
 from quoteflow.sources.files import Location
 from quoteflow.sources.folders import ParquetFolder, timestamp_statistics
 
 DELIVERIES = 3
 
+# A delivery holds only a few of the files, so they must be easy to split among tasks.
+_ROW_GROUP_BYTES = 4 << 20
+
 
 def delivery_number(rows: DataFrame, position: Column, deliveries: int = DELIVERIES) -> Column:
-    """An expression that cuts ``rows`` into about equal runs of ascending, integer ``position``."""
-    shares = [number / deliveries for number in range(1, deliveries + 1)]
-    cuts = rows.agg(F.percentile_approx(position, shares, 100)).first()[0] or []
-    return sum(((position > cut).cast("int") for cut in cuts[:-1]), F.lit(0))
+    """An expression that cuts the range of an integer ``position`` into equal, ascending parts."""
+    low, high = (bound or 0 for bound in rows.agg(F.min(position), F.max(position)).first())
+    return floor_div(position - low, (high - low) // deliveries + 1)
 
 
 class Replay:
@@ -33,7 +36,8 @@ class Replay:
         self._waiting = home / "waiting"
         numbered = rows.withColumn("delivery", delivery_number(rows, position, deliveries))
         with timestamp_statistics(spark):
-            numbered.write.partitionBy("delivery").parquet(self._waiting.uri)
+            writer = numbered.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+            writer.partitionBy("delivery").parquet(self._waiting.uri)
 
     def stream(self) -> DataFrame:
         """The released rows, as a stream."""
