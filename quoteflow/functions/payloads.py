@@ -2,7 +2,15 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, FloatType, MapType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    FloatType,
+    MapType,
+    StringType,
+    StructType,
+)
 
 from quoteflow.schemas import QUOTE_FIELDS, quote_schema
 
@@ -35,11 +43,16 @@ def json_parse(text: Column, schema: DataType) -> Column:
     Unknown keys are ignored, and a value of the wrong type nulls only its own field.
     """
     # On its own, from_json ignores whatever follows the object and reads junk just like ``{}``.
-    # Nested in an outer object, the text must be exactly one value for the last key to be reached.
-    nested = F.concat(F.lit('{"body":'), text, F.lit(',"whole":true}'))
-    outer = StructType().add("body", schema).add("whole", BooleanType())
-    parsed = F.from_json(nested, outer, {"allowSingleQuotes": "false"})
-    return F.get(F.transform(F.array(parsed), lambda it: F.when(it["whole"], it["body"])), 0)
+    # Nested in an outer object, the text must be well formed for the last key to be reached.
+    nested = F.concat(F.lit('{"values":['), text, F.lit('],"whole":true}'))
+    outer = StructType().add("values", ArrayType(schema)).add("whole", BooleanType())
+
+    def only_value(parsed: Column) -> Column:
+        return F.when(parsed["whole"] & (F.size(parsed["values"]) == 1), parsed["values"][0])
+
+    # Passing the result through a lambda lets it be used three times but computed once.
+    parsed = F.array(F.from_json(nested, outer, {"allowSingleQuotes": "false"}))
+    return F.transform(parsed, only_value)[0]
 
 
 def parse_quote(value: Column, price_type: DataType = FloatType()) -> Column:

@@ -165,7 +165,7 @@ def parse_timestamp(text: Column) -> Column:
     """
     # The cast reads a zone only after seconds.
     with_seconds = F.regexp_replace(text, r"\A(.{16})(?!:)", "$1:00")
-    return F.when(text.rlike(_ZONELESS_TEXT), F.timestamp_micros(_wall_clock_micros(text))).when(
+    return F.when(text.rlike(_ZONELESS_TEXT), _read_as_utc(text)).when(
         text.rlike(_ZONED_TEXT), with_seconds.try_cast("timestamp")
     )
 
@@ -174,18 +174,15 @@ def parse_market_label(text: Column) -> Column:
     """The instant that a bar label names, or null unless it is a real time in exactly that form."""
     minutes = F.substring(text, 21, 2).cast("long") * 60 + F.substring(text, 24, 2).cast("long")
     offset = F.when(F.substring(text, 20, 1) == "-", -minutes).otherwise(minutes)
-    instant = _wall_clock_micros(F.substring(text, 1, 19)) - offset * micros(MINUTE)
+    instant = F.unix_micros(_read_as_utc(F.substring(text, 1, 19))) - offset * micros(MINUTE)
     return F.when(text.rlike(_MARKET_LABEL), F.timestamp_micros(instant))
 
 
-def _zoneless_epoch() -> Column:
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-
-
 def _wall_clock_text(instant: Column | str) -> Column:
-    seconds = period_number(instant, SECOND)
-    return F.timestamp_add("SECOND", seconds, _zoneless_epoch()).cast("string")
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    return F.timestamp_add("SECOND", period_number(instant, SECOND), epoch).cast("string")
 
 
-def _wall_clock_micros(text: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", _zoneless_epoch(), text.try_cast("timestamp_ntz"))
+def _read_as_utc(text: Column) -> Column:
+    omitted_fields = F.substr(F.lit("0000-01-01T00:00:00"), F.octet_length(text) + 1)
+    return F.concat(text, omitted_fields, F.lit("Z")).try_cast("timestamp")

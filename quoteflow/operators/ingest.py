@@ -42,7 +42,9 @@ def parse_messages(messages: DataFrame, price_type: DataType = FloatType()) -> D
 
 def is_valid() -> Column:
     """A symbol, even an empty one, and a price above 0, even NaN or infinity. Never null."""
-    return F.col("symbol").isNotNull() & F.col("price").isNotNull() & (F.col("price") > 0)
+    price = F.col("price")
+    # NaN compares above 0 anyway, but the statistics by which Spark skips cached rows overlook it.
+    return F.col("symbol").isNotNull() & price.isNotNull() & ((price > 0) | F.isnan(price))
 
 
 def is_loadable() -> Column:

@@ -34,7 +34,9 @@ class Workspace:
 
     def topic(self) -> ParquetTopic:
         """The workspace's topic, at first empty."""
-        return ParquetTopic(self.spark, self.path("topic"))
+        topic = ParquetTopic(self.spark, self.path("topic"))
+        topic.create()
+        return topic
 
     def replay(self, rows: DataFrame, position: Column) -> Replay:
         """``rows`` prepared for streaming in the order of ``position``."""

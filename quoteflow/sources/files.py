@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -26,10 +27,10 @@ class Location:
 
     def names(self) -> list[str]:
         """The sorted names in this folder, without hidden ones. A missing folder has none."""
-        if not self.exists():
-            return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(self._visible_names())
+
+    def is_empty(self) -> bool:
+        return not any(self._visible_names())
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
@@ -65,6 +66,12 @@ class Location:
             else:
                 child._rename(target / f"{prefix}{name}")
 
+    def _visible_names(self) -> Iterator[str]:
+        for status in self._fs.listStatus(self._path) if self.exists() else ():
+            name = status.getPath().getName()
+            if not name.startswith(("_", ".")):
+                yield name
+
     def _rename(self, target: Location) -> None:
         if target.exists():
             raise FileExistsError(target.uri)

@@ -154,6 +154,10 @@ class ParquetTopic(Topic):
         self._folder = ParquetFolder(spark, path, schemas.MESSAGES)
         self._max_batch_bytes = max_batch_bytes
 
+    def create(self) -> None:
+        """Make the topic exist, so that it can be read before its first message."""
+        self._folder.location.make_folder()
+
     def read_stream(self) -> DataFrame:
         return self._folder.read_stream(self._max_batch_bytes).select(*schemas.MESSAGES.names)
 
@@ -175,7 +179,7 @@ class ParquetTopic(Topic):
         return self._folder.append(values.withColumns(envelope), token)
 
     def _last_offsets(self) -> Offsets:
-        return last_offsets(self.read()) if self._folder.location.exists() else {}
+        return {} if self._folder.location.is_empty() else last_offsets(self.read())
 
 
 def last_offsets(messages: DataFrame) -> dict[int, int]:

@@ -32,6 +32,7 @@ class TableReservedError(RuntimeError):
 
 @dataclass
 class _Version:
+    number: int = 0
     folders: dict[str, str] = field(default_factory=dict)
     token: str | None = None
     reserved_token: str | None = None
@@ -55,8 +56,7 @@ class VersionedTable:
     ):
         self.spark = spark
         self.schema = as_struct(schema)
-        self._divided = day is not None
-        self._day = day.cast("string") if self._divided else F.lit(_UNDIVIDED)
+        self._day = day
         self._grace = grace
         self._data = Location(spark, path) / "data"
         self._journal = Journal(Location(spark, path) / "versions")
@@ -64,46 +64,22 @@ class VersionedTable:
 
     def days(self) -> list[str]:
         """The ISO dates that hold rows."""
-        return sorted(self._current()[1].folders)
+        return sorted(self._current().folders)
 
     def days_of(self, rows: DataFrame) -> list[str]:
         """The ISO dates to which ``rows`` belong. The calendar bounds the list's length."""
-        if not self._divided:
-            return [_UNDIVIDED]
-        return sorted(row[0] for row in rows.select(self._day).distinct().collect())
+        days = rows.select(self._day.alias(_DAY)).distinct().select(F.col(_DAY).cast("string"))
+        return sorted(row[0] for row in days.collect())
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all days or of the given ones. Later writes don't affect them."""
-        paths = [
-            self._folder(write, day)
-            for day, write in self._current()[1].folders.items()
-            if days is None or day in days
-        ]
-        if not paths:
-            return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self._read(self._current(), days)
 
     def replace(
         self, rows: DataFrame, days: Collection[str] | None = None, token: str | None = None
     ) -> None:
-        """Make ``rows`` the content of ``days``, or of the whole table. A day without rows is emptied."""
-        number, version = self._current()
-        if version.reserved_token not in (None, token):
-            raise TableReservedError(f"Repeat the stopped job first: {version.reserved_for}")
-        target = self._data.new_folder()
-        if self._divided:
-            write_parquet(rows.select(*self.schema.names, self._day.alias(_DAY)), target, [_DAY])
-        else:
-            write_parquet(rows.select(*self.schema.names), target / f"{_DAY}={_UNDIVIDED}")
-        written = {name.removeprefix(f"{_DAY}="): target.name for name in target.names()}
-        replaced = set(version.folders) | set(written) if days is None else set(days)
-        if strays := sorted(set(written) - replaced):
-            raise ValueError(f"Rows fall outside the days being replaced: {strays}")
-        kept = {day: write for day, write in version.folders.items() if day not in replaced}
-        successor = _Version(kept | written, token or version.token)
-        self._journal.add(number + 1, asdict(successor))
-        self._last_in_use[target] = time.monotonic()
-        self._remove_own_leftovers(version, successor)
+        """Make ``rows`` the content of ``days``, or of the whole table. Days can end up empty."""
+        self._write(self._current(), rows, days, token)
 
     def merge(
         self,
@@ -112,19 +88,20 @@ class VersionedTable:
         token: str | None = None,
         days: Collection[str] | None = None,
     ) -> None:
-        """Rewrite the days that ``changes`` touch as ``combine(stored, changes)``.
+        """Rewrite ``days``, by default those of ``changes``, as ``combine(stored, changes)``.
 
         Other days are neither read nor written. Repeating the latest ``token`` does nothing, which
-        makes a replayed stream batch harmless.
+        makes a replayed stream batch harmless. If another writer gets in between, this one fails.
         """
-        if token is not None and token == self._current()[1].token:
+        base = self._current()
+        if token is not None and token == base.token:
             return
-        if days is not None or not self._divided:
-            self.replace(combine(self.read(days), changes), days, token)
+        if days is not None or self._day is None:
+            self._write(base, combine(self._read(base, days), changes), days, token)
             return
         with cached(changes):
             if days := self.days_of(changes):
-                self.replace(combine(self.read(days), changes), days, token)
+                self._write(base, combine(self._read(base, days), changes), days, token)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], token: str | None = None) -> None:
         """Merge ``rows``, each of which replaces the stored row with the same ``keys``."""
@@ -150,21 +127,22 @@ class VersionedTable:
         A job that copies rows elsewhere and then drops them here uses the token for both steps.
         If it is stopped between them, its next run gets the same token and the same rows.
         """
-        number, version = self._current()
+        version = self._current()
         if version.reserved_for not in (None, purpose):
             raise TableReservedError(f"Repeat the stopped job first: {version.reserved_for}")
         if version.reserved_for is None:
             version.reserved_for, version.reserved_token = purpose, uuid.uuid4().hex
-            self._journal.add(number + 1, asdict(version))
+            version.number += 1
+            self._journal.add(version.number, asdict(version))
         return version.reserved_token
 
     def reserved_for(self) -> str | None:
         """The purpose of a reservation that a stopped job left behind."""
-        return self._current()[1].reserved_for
+        return self._current().reserved_for
 
     def superseded_folders(self) -> list[str]:
         """Folders that no current row lives in, for a retention job to clear while nothing writes."""
-        in_use = {self._folder(write, day) for day, write in self._current()[1].folders.items()}
+        in_use = {self._folder(write, day) for day, write in self._current().folders.items()}
         stored = (
             f"{self._data.uri}/{write}/{name}"
             for write in self._data.names()
@@ -172,9 +150,35 @@ class VersionedTable:
         )
         return [folder for folder in stored if folder not in in_use]
 
-    def _current(self) -> tuple[int, _Version]:
-        number, record = self._journal.latest()
-        return number, _Version(**(record or {}))
+    def _current(self) -> _Version:
+        return _Version(**(self._journal.latest()[1] or {}))
+
+    def _read(self, version: _Version, days: Collection[str] | None) -> DataFrame:
+        wanted = version.folders.keys() if days is None else version.folders.keys() & days
+        if not wanted:
+            return empty_frame(self.spark, self.schema)
+        paths = [self._folder(version.folders[day], day) for day in sorted(wanted)]
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def _write(
+        self, base: _Version, rows: DataFrame, days: Collection[str] | None, token: str | None
+    ) -> None:
+        if base.reserved_token not in (None, token):
+            raise TableReservedError(f"Repeat the stopped job first: {base.reserved_for}")
+        target = self._data.new_folder()
+        if self._day is None:
+            write_parquet(rows.select(*self.schema.names), target / f"{_DAY}={_UNDIVIDED}")
+        else:
+            write_parquet(rows.select(*self.schema.names, self._day.alias(_DAY)), target, [_DAY])
+        written = {name.removeprefix(f"{_DAY}="): target.name for name in target.names()}
+        replaced = {*base.folders, *written} if days is None else set(days)
+        if strays := sorted(written.keys() - replaced):
+            raise ValueError(f"Rows fall outside the days being replaced: {strays}")
+        kept = {day: write for day, write in base.folders.items() if day not in replaced}
+        version = _Version(base.number + 1, kept | written, token or base.token)
+        self._journal.add(version.number, asdict(version))
+        self._last_in_use[target] = time.monotonic()
+        self._remove_own_leftovers(base, version)
 
     def _folder(self, write: str, day: str) -> str:
         return f"{self._data.uri}/{write}/{_DAY}={day}"

@@ -19,7 +19,7 @@ def duck(data_dir: str, statement: str) -> pa.Table:
             path = Path(data_dir, f"{table}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {table} AS FROM '{files}'")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def rows_of(result: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
