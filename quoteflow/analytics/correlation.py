@@ -27,7 +27,9 @@ _MIN_BLOCKS = 4
 _STRIP_ROWS = 512
 
 
-def most_traded_correlations(daily_bars: DataFrame, size: int = 100, min_days: int = 20) -> DataFrame:
+def most_traded_correlations(
+    daily_bars: DataFrame, size: int = 100, min_days: int = 20
+) -> DataFrame:
     """Correlate the ``size`` most traded symbols, each pair over the days both have a return.
 
     ``size`` bounds the broadcast and the pairs, however many symbols there are.
@@ -98,7 +100,7 @@ def correlated_pairs(
     block_symbols: int = BLOCK_SYMBOLS,
     seed: int = 0,
 ) -> DataFrame:
-    """Pairs whose exact correlation reaches ``threshold``, each missed with ``miss_chance`` at most.
+    """Pairs whose exact correlation reaches ``threshold``, each missed with up to ``miss_chance``.
 
     Only symbols on the same side of some random hyperplanes are compared (Charikar, 2002). The
     number of planes grows with the symbols, keeping buckets near ``bucket_symbols``; a bucket that

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteflow.frames import materialize
-from quoteflow.functions.times import on_days, seconds_between, utc_date
+from quoteflow.functions.times import seconds_between, utc_date
 from quoteflow.operators.ingest import MESSAGE_ID, flatten_quotes, loadable_quotes
-from quoteflow.operators.series import first_loads, utc_days
+from quoteflow.operators.series import first_loads, polled_in_same_hours
 
 # Theta sketches of 2^14 entries: exact up to that count, with a standard error of 0.8% beyond.
 _SKETCH_BITS = 14
@@ -72,13 +72,12 @@ def heavy_symbols(messages: DataFrame, min_share: float = 0.0015) -> DataFrame:
 def unloaded_quotes(messages: DataFrame, prices: DataFrame) -> DataFrame:
     """Loadable messages whose symbol and poll time are certainly not in the price table.
 
-    The table is read only for the days that the topic mentions, and as 64-bit fingerprints. Two
+    The table is read only for the hours that the topic mentions, and as 64-bit fingerprints. Two
     equal fingerprints can hide an unloaded message, but nothing can make a loaded one appear.
     """
     fingerprint = F.xxhash64("symbol", "timestamp")
     quotes = materialize(loadable_quotes(messages).select(*MESSAGE_ID, "symbol", "timestamp"))
-    stored = prices.where(on_days("timestamp", utc_days(quotes, "timestamp")))
-    known = stored.select(fingerprint.alias("known")).distinct()
+    known = polled_in_same_hours(prices, quotes).select(fingerprint.alias("known")).distinct()
     # Joining on the complement gives the distinct side a shuffle of its own, without which Spark
     # could not split the partition of a message that was resent very often.
     return quotes.join(known, F.bitwise_not(fingerprint) == F.bitwise_not("known"), "left_anti")

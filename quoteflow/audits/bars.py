@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from quoteflow.functions.prices import is_positive_finite
 from quoteflow.functions.times import in_regular_session, market_date
-from quoteflow.operators.ordered import SEQUENCE_SLICE, running_max, sequence_slice, with_running
+from quoteflow.operators.ordered import range_slice, running_max, with_running
 from quoteflow.operators.series import current_bars, minute_closes
 from quoteflow.operators.splits import with_split_factor
 
 
-def bar_quality(bars: DataFrame, slice_width: int = SEQUENCE_SLICE) -> DataFrame:
+def bar_quality(bars: DataFrame) -> DataFrame:
     """Per symbol, count revised and late rows and those with impossible prices or volumes."""
     usable = [is_positive_finite(F.col(name)) for name in ("open", "high", "low", "close")]
     good_prices = F.coalesce(reduce(operator.and_, usable), F.lit(False))
@@ -28,7 +28,7 @@ def bar_quality(bars: DataFrame, slice_width: int = SEQUENCE_SLICE) -> DataFrame
         bars.withColumns(faults).select("symbol", "seq", "bar_ts", *faults),
         keys=["symbol"],
         order=["seq"],
-        slice_of=sequence_slice("seq", slice_width),
+        slice_of=range_slice(bars, F.col("seq")),
         newest=running_max(F.col("bar_ts")),
     )
     return arrivals.groupBy("symbol").agg(
@@ -39,7 +39,9 @@ def bar_quality(bars: DataFrame, slice_width: int = SEQUENCE_SLICE) -> DataFrame
     )
 
 
-def compare_with_daily(bars: DataFrame, daily_bars: DataFrame, tolerance: float = 0.01) -> DataFrame:
+def compare_with_daily(
+    bars: DataFrame, daily_bars: DataFrame, tolerance: float = 0.01
+) -> DataFrame:
     """Check each day's regular-session minute closes, split-adjusted, against its daily bar.
 
     ``status`` is ``no_range`` if the daily bar is absent or has no usable low and high, ``outside``

@@ -90,14 +90,15 @@ def bad_ticks(
 
 
 def corrections(prices: DataFrame) -> DataFrame:
-    """The polls that are stored with more than one 32-bit price, with the first and the last loaded.
+    """The polls stored with more than one 32-bit price, with the first and the last loaded.
 
     A price counts from its first load, so reloading an old message does not undo its correction.
     Within one load, the higher price is taken as the later.
     """
     version = F.struct("loaded", "price")
     return (
-        prices.groupBy("symbol", "timestamp", widen_price(F.col("price").cast("float")).alias("price"))
+        prices.withColumn("price", widen_price(F.col("price").cast("float")))
+        .groupBy("symbol", "timestamp", "price")
         .agg(F.min("processing_time").alias("loaded"))
         .groupBy("timestamp", "symbol")
         .agg(F.count("*").alias("prices"), F.min(version).alias("old"), F.max(version).alias("new"))

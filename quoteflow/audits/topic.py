@@ -11,7 +11,7 @@ from quoteflow.functions.payloads import json_key_types, payload_text
 from quoteflow.functions.prices import is_positive_finite, widen_price
 from quoteflow.functions.times import MINUTE, floor_div, micros, micros_between, utc_date
 from quoteflow.operators.ingest import MESSAGE_ID, flatten_quotes, loadable_quotes
-from quoteflow.operators.ordered import running_max, sequence_slice, with_neighbours, with_running
+from quoteflow.operators.ordered import running_max, with_neighbours, with_running
 from quoteflow.schemas import QUOTE_FIELDS
 
 # A topic has few partitions, so each is cut into slices of this many offsets.
@@ -24,7 +24,7 @@ def offset_gaps(messages: DataFrame, slice_offsets: int = OFFSET_SLICE) -> DataF
         messages.select(*MESSAGE_ID, "timestamp"),
         keys=["msg_partition"],
         order=["msg_offset"],
-        slice_of=sequence_slice("msg_offset", slice_offsets),
+        slice_of=floor_div(F.col("msg_offset"), slice_offsets),
         columns=["msg_offset", "timestamp"],
     )
     lower, higher = F.col("msg_offset"), F.col("next_msg_offset")
@@ -47,7 +47,7 @@ def disorder_report(messages: DataFrame, slice_offsets: int = OFFSET_SLICE) -> D
             messages.select(*MESSAGE_ID, "timestamp"),
             keys=["msg_partition"],
             order=["msg_offset"],
-            slice_of=sequence_slice("msg_offset", slice_offsets),
+            slice_of=floor_div(F.col("msg_offset"), slice_offsets),
             latest_sent=running_max(F.col("timestamp")),
         )
         .groupBy("msg_partition", send_date.alias("send_date"))

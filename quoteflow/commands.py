@@ -139,7 +139,8 @@ def preview(job: Job) -> DataFrame:
 @command("load", STRICT)
 def load_all(job: Job) -> load.LoadReport:
     """Append the whole topic to the price table."""
-    return load.load_topic(job.topic, job.table, job.as_of, job.settings.transforms, job.args.strict)
+    transforms = job.settings.transforms
+    return load.load_topic(job.topic, job.table, job.as_of, transforms, job.args.strict)
 
 
 @command("run", STRICT)

@@ -30,10 +30,7 @@ def report_frame(
     fields = as_struct(schema)
     if not rows:
         return empty_frame(spark, fields)
-    structs = [
-        F.struct(*(F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, fields, strict=True)))
-        for row in rows
-    ]
+    structs = [F.struct(*map(F.lit, row)).cast(fields) for row in rows]
     return spark.range(0, 1, numPartitions=1).select(F.inline(F.array(*structs)))
 
 

@@ -80,7 +80,7 @@ def parse_quote(value: Column, price_type: DataType = FloatType()) -> Column:
 
 
 def json_key_types(text: Column) -> Column:
-    """The ``(json_key, json_type)`` of each top-level member, in order. Null unless it is an object."""
+    """The ``(json_key, json_type)`` of an object's top-level members, in order, or else null."""
     # With all string values emptied, the text of a value shows its type.
     emptied = F.regexp_replace(text, _KEY_OR_STRING, "$1$2$3")
     members = F.map_entries(json_parse(emptied, MapType(StringType(), StringType())))

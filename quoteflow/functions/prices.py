@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Multiplying by this splits a double into two halves whose small multiples are exact (Dekker, 1971).
+# This factor splits a double into two halves whose small multiples are exact (Dekker, 1971).
 _SPLITTER = 2.0**27 + 1
 # From this many cents on, neighbouring doubles lie more than a cent apart.
 _COARSER_THAN_CENTS = 2.0**53

@@ -5,9 +5,10 @@ depend on the session's time zone.
 """
 
 import operator
-from collections.abc import Iterable
-from datetime import UTC, date, datetime, timedelta
+from collections.abc import Collection, Iterable
+from datetime import UTC, datetime, timedelta
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -97,43 +98,34 @@ def in_regular_session(instant: Column | str, zone: str = MARKET_ZONE) -> Column
     return (time_of_day >= micros(MARKET_OPENS)) & (time_of_day < micros(MARKET_CLOSES))
 
 
-def market_midnight(day: Column, zone: str = MARKET_ZONE) -> Column:
-    """The instant at which ``day`` begins on the exchange's wall clock."""
-    return F.to_utc_timestamp(F.timestamp_micros(F.unix_date(day) * micros(DAY)), zone)
+def overlaps_periods(
+    first: Column, last: Column, periods: Iterable[int], width: timedelta
+) -> Column:
+    """Whether ``[first, last]`` may touch one of the numbered periods, in a form that scans use.
 
-
-def day_number(day: date) -> int:
-    """Days from the epoch to ``day``, as ``period_number(instant, DAY)`` counts them."""
-    return (day - EPOCH.date()).days
-
-
-def overlaps_days(first: Column, last: Column, days: Iterable[int]) -> Column:
-    """Whether ``[first, last]`` touches one of the numbered UTC days, in a form that scans push down.
-
-    Many scattered days are covered by a few wider ranges, so rows of other days may pass as well.
+    Many scattered periods are covered by a few wider ranges, so other rows can pass as well.
     """
-    ordered = sorted(set(days))
+    ordered = sorted(set(periods))
     if not ordered:
         return F.lit(False)
     breaks = [i for i in range(1, len(ordered)) if ordered[i] > ordered[i - 1] + 1]
     breaks.sort(key=lambda i: ordered[i] - ordered[i - 1], reverse=True)
-    cuts = sorted(breaks[: _MAX_PUSHED_RANGES - 1])
+    cuts = [0, *sorted(breaks[: _MAX_PUSHED_RANGES - 1]), len(ordered)]
 
-    def midnight(day: int) -> Column:
-        return F.timestamp_micros(F.lit(day * micros(DAY)))
+    def start_of(period: int) -> Column:
+        return F.timestamp_micros(F.lit(period * micros(width)))
 
-    return reduce(
-        operator.or_,
-        (
-            (last >= midnight(ordered[start])) & (first < midnight(ordered[stop - 1] + 1))
-            for start, stop in zip([0, *cuts], [*cuts, len(ordered)], strict=True)
-        ),
+    ranges = (
+        (last >= start_of(ordered[start])) & (first < start_of(ordered[stop - 1] + 1))
+        for start, stop in pairwise(cuts)
     )
+    return reduce(operator.or_, ranges)
 
 
-def on_days(instant: str, days: Iterable[int]) -> Column:
-    """``overlaps_days`` for a single timestamp column."""
-    return overlaps_days(F.col(instant), F.col(instant), days)
+def in_periods(instant: str, periods: Collection[int], width: timedelta) -> Column:
+    """Whether ``instant`` lies in one of the numbered periods. Scans skip most other data."""
+    nearby = overlaps_periods(F.col(instant), F.col(instant), periods, width)
+    return nearby & period_number(instant, width).isin(*periods)
 
 
 def iso_timestamp(instant: Column | str) -> Column:

@@ -90,7 +90,7 @@ def _bin(value: Column, unit: float) -> Column:
 
 
 def _surprise(bin_number: Column, histogram: dict[int, int]) -> Column:
-    """Look up ``-ln`` of each bin's smaller tail. A missing value is as surprising as it is rare."""
+    """Look up ``-ln`` of each bin's smaller tail. A missing value scores by how rare it is."""
     total = sum(histogram.values())
     below, above = 0, total - histogram.get(_NO_VALUE, 0)
     scores = []

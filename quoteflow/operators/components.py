@@ -15,7 +15,7 @@ _HUB_SALTS = 8
 
 
 def smallest_connected(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Update ``labels``, each node's smallest connected node, for further edges ``left - right``."""
+    """Update ``labels``, each node's smallest connected node, for edges from left to right."""
     labels = labels.copy()
     while True:
         apart = labels[left] != labels[right]

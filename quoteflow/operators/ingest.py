@@ -83,7 +83,7 @@ def stamp_processing_time(rows: DataFrame, as_of: datetime | None = None) -> Dat
 def process_quotes(
     parsed: DataFrame, as_of: datetime | None = None, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """The valid quotes, stamped. Their poll time may still be null. ``keep`` names other columns."""
+    """The valid quotes, stamped, with the columns in ``keep``. Poll times may still be null."""
     return stamp_processing_time(parsed.where(is_valid()).select(*keep, *QUOTE_FIELDS), as_of)
 
 

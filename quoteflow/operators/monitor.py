@@ -20,7 +20,7 @@ def recent_rows(
 ) -> DataFrame:
     """The rows loaded at or after ``as_of - window``. There is no upper bound.
 
-    ``old_quote`` marks those polled before then, which look fresh only by being loaded late or again.
+    ``old_quote`` marks those polled before then, which look fresh only through a late load.
     """
     since = shifted(clock(as_of), -window)
     recent = prices.where(F.col("processing_time") >= since)
@@ -35,13 +35,13 @@ def freshness_count(
 
 
 def preview(rows: DataFrame, size: int = 10, order: Sequence[str] = ()) -> DataFrame:
-    """Log the schema and return the first ``size`` rows, in no particular order unless one is given."""
+    """Log the schema and return the first ``size`` rows, by ``order`` if one is given."""
     log.info("Schema:\n%s", rows.schema.treeString())
     return (rows.orderBy(*order) if order else rows).limit(size)
 
 
 def describe_columns(prices: DataFrame) -> DataFrame:
-    """One row per column: its position and type, whether loads require it, and how often it is filled."""
+    """Per column: its position and type, whether loads require it, and how often it is filled."""
     columns = [
         F.struct(
             F.lit(column.name).alias("column_name"),

@@ -2,7 +2,7 @@
 
 A window partitioned by symbol sends all of a symbol's rows to one task. These operators cut each
 key's rows into slices, run the window inside every slice, and pass only one or two rows per slice
-through a second window that carries values across the cuts. Results equal those of the plain window.
+through a second window that carries values across the cuts. Results equal the plain window's.
 
 ``slice_of`` must not decrease along ``order``, and ``order`` must be unique within a key.
 """
@@ -20,7 +20,6 @@ from quoteflow.functions.times import floor_div, period_number
 
 SLICE = "_slice"
 TIME_SLICE = timedelta(minutes=5)
-SEQUENCE_SLICE = 1 << 22
 
 # A chunk of a fading sum spans this many powers of e, which doubles hold with room to spare.
 _CHUNK_FADE = 300.0
@@ -33,9 +32,14 @@ def time_slice(instant: Column | str, width: timedelta = TIME_SLICE) -> Column:
     return period_number(instant, width)
 
 
-def sequence_slice(position: str, width: int = SEQUENCE_SLICE) -> Column:
-    """The usual ``slice_of`` for rows ordered by a unique integer. It bounds a slice's rows."""
-    return floor_div(F.col(position), width)
+def range_slice(rows: DataFrame, position: Column, slices: int | None = None) -> Column:
+    """Cut the range that an integer ``position`` spans in ``rows`` into equal, ascending parts.
+
+    By default there are a few per shuffle partition, so a key can spread over the whole cluster.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    low, high = (bound or 0 for bound in rows.agg(F.min(position), F.max(position)).first())
+    return floor_div(position - low, (high - low) // (slices or 2 * partitions) + 1)
 
 
 def before_row(window: WindowSpec) -> WindowSpec:
@@ -60,7 +64,7 @@ def with_neighbours(
     slice_of: Column,
     columns: Sequence[str],
 ) -> DataFrame:
-    """Add ``previous_X`` and ``next_X`` for each ``X`` in ``columns``, like ``lag`` and ``lead``."""
+    """Add ``previous_X`` and ``next_X`` for each ``X`` in ``columns``, like lag and lead."""
     in_slice = Window.partitionBy(*keys, SLICE).orderBy(*order)
     across = Window.partitionBy(*keys).orderBy(*order)
     inner, mended = {}, {}
@@ -114,7 +118,7 @@ def with_running(
     slice_of: Column,
     **measures: Running,
 ) -> DataFrame:
-    """Add each measure, accumulated over the key's strictly earlier rows. The first row gets null."""
+    """Add each measure, accumulated over the key's strictly earlier rows, or null without any."""
     sliced = rows.withColumns({SLICE: slice_of} | {name: m.value for name, m in measures.items()})
 
     def accumulated(window: WindowSpec) -> dict[str, Column]:

@@ -5,11 +5,13 @@ symbol has one bar per minute or day: the calendar bounds its series, however of
 it. Ticks have no such bound, so work on them is cut into time slices (see ``ordered``).
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quoteflow.functions.prices import is_positive_finite
-from quoteflow.functions.times import DAY, period_number
+from quoteflow.functions.times import HOUR, in_periods, period_number
 from quoteflow.operators.ordered import all_rows
 
 
@@ -69,9 +71,14 @@ def returns(daily_bars: DataFrame) -> DataFrame:
     return with_returns(daily_closes(daily_bars)).where(F.col("previous_close").isNotNull())
 
 
-def utc_days(rows: DataFrame, instant: str) -> list[int]:
-    """The numbers of the UTC days on which ``instant`` falls. The calendar bounds the list."""
-    return [row[0] for row in rows.select(period_number(instant, DAY)).distinct().collect()]
+def periods_of(rows: DataFrame, instant: str, width: timedelta) -> list[int]:
+    """The numbers of the periods in which ``instant`` falls. The calendar bounds the list."""
+    return [row[0] for row in rows.select(period_number(instant, width)).distinct().collect()]
+
+
+def polled_in_same_hours(prices: DataFrame, quotes: DataFrame) -> DataFrame:
+    """The part of a large price table in which any of ``quotes`` could already be stored."""
+    return prices.where(in_periods("timestamp", periods_of(quotes, "timestamp", HOUR), HOUR))
 
 
 def trading_calendar(rows: DataFrame) -> DataFrame:

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType
 
 from quoteflow import schemas
-from quoteflow.functions.times import as_utc, clock, day_number, on_days, utc_date
+from quoteflow.functions.times import as_utc, clock, utc_date
 from quoteflow.operators.ingest import parse_messages, price_rows
 from quoteflow.sources.folders import ParquetFolder
 from quoteflow.sources.topic import Topic
-from quoteflow.sources.versioned import VersionedTable
+from quoteflow.sources.versioned import VersionedTable, by_day
 
 _ARCHIVING = "archive before "
 
@@ -19,7 +19,7 @@ _ARCHIVING = "archive before "
 def compacted_prices(spark: SparkSession, path: str) -> VersionedTable:
     """A price table without copies, stored by day."""
     schema = schemas.extended(schemas.PRICES, copies=LongType())
-    return VersionedTable(spark, path, schema, day=utc_date("timestamp"))
+    return VersionedTable(spark, path, schema, by_day("timestamp"))
 
 
 def price_archive(spark: SparkSession, path: str) -> ParquetFolder:
@@ -52,7 +52,7 @@ def reload_day(
     The whole topic is read, because a quote may be sent long before or after its poll time.
     """
     rows = price_rows(parse_messages(topic.read()), as_of)
-    table.replace(rows.where(on_days("timestamp", [day_number(day)])), [day.isoformat()])
+    table.replace(rows.where(utc_date("timestamp") == day), [day.isoformat()])
 
 
 def archive_old_quotes(live: VersionedTable, archive: ParquetFolder, before: datetime) -> None:
@@ -66,7 +66,7 @@ def archive_old_quotes(live: VersionedTable, archive: ParquetFolder, before: dat
 
 
 def _move(live: VersionedTable, archive: ParquetFolder, before: datetime) -> None:
-    days = [day for day in live.days() if day <= before.date().isoformat()]
+    days = [day for day in live.partitions() if day <= before.date().isoformat()]
     rows = live.read(days)
     is_old = F.col("timestamp") < clock(before)
     if rows.where(is_old).isEmpty():

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteflow import schemas
-from quoteflow.functions.times import clock, utc_date
+from quoteflow.functions.times import clock
 from quoteflow.operators.ingest import MESSAGE_ID, loadable_quotes
 from quoteflow.operators.series import current_bars
 from quoteflow.sources.topic import Topic
-from quoteflow.sources.versioned import VersionedTable
+from quoteflow.sources.versioned import VersionedTable, by_day
 
 _QUOTE_KEY = ("timestamp", "symbol")
 _QUOTE_VALUES = ("price", "market_timestamp")
@@ -18,12 +18,12 @@ _QUOTE_VALUES = ("price", "market_timestamp")
 
 def prices_by_day(spark: SparkSession, path: str) -> VersionedTable:
     """A price table stored by the UTC date of the poll time."""
-    return VersionedTable(spark, path, schemas.PRICES, day=utc_date("timestamp"))
+    return VersionedTable(spark, path, schemas.PRICES, by_day("timestamp"))
 
 
 def bars_by_day(spark: SparkSession, path: str) -> VersionedTable:
     """A table of current minute bars, stored by UTC date."""
-    return VersionedTable(spark, path, schemas.PRICE_BARS, day=utc_date("bar_ts"))
+    return VersionedTable(spark, path, schemas.PRICE_BARS, by_day("bar_ts"))
 
 
 def one_row_per_quote(prices: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from quoteflow import schemas
 from quoteflow.frames import cached, materialize, with_costly_column
 from quoteflow.functions.payloads import parse_quote
 from quoteflow.functions.prices import widen_price
-from quoteflow.functions.times import utc_date
 from quoteflow.operators.ingest import (
     MESSAGE_ID,
     Transform,
@@ -22,7 +21,7 @@ from quoteflow.operators.ingest import (
 )
 from quoteflow.plans.load import LoadReport, load_parsed
 from quoteflow.sources.topic import Topic
-from quoteflow.sources.versioned import VersionedTable
+from quoteflow.sources.versioned import VersionedTable, by_day
 from quoteflow.sources.warehouse import PriceTable
 
 REFUSED_MESSAGES = schemas.extended(schemas.MESSAGES, reason=StringType())
@@ -32,7 +31,7 @@ _PLAIN_NUMBER = r"\A[0-9]+(?:\.[0-9]+)?\z"
 
 def quarantine_table(spark: SparkSession, path: str) -> VersionedTable:
     """Refused messages, unchanged and with their ``reason``, stored by the date they were sent."""
-    return VersionedTable(spark, path, REFUSED_MESSAGES, day=utc_date("timestamp"))
+    return VersionedTable(spark, path, REFUSED_MESSAGES, by_day("timestamp"))
 
 
 def load_with_quarantine(

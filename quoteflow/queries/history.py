@@ -188,7 +188,8 @@ WITH {DAILY_BARS},
 most_traded AS (
     SELECT symbol FROM closes GROUP BY symbol
     ORDER BY sum(greatest(volume, 0)) DESC, symbol LIMIT 100),
-chosen AS (SELECT symbol, trade_date, daily_return AS r FROM returns JOIN most_traded USING (symbol))
+chosen AS (
+    SELECT symbol, trade_date, daily_return AS r FROM returns JOIN most_traded USING (symbol))
 SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, count(*) AS days,
        CASE WHEN min(a.r) < max(a.r) AND min(b.r) < max(b.r) THEN corr(a.r, b.r) END AS correlation
 FROM chosen a JOIN chosen b ON a.trade_date = b.trade_date AND a.symbol < b.symbol

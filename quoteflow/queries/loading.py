@@ -179,7 +179,7 @@ def scheduled_load_run(
     data, table = Dataset(spark, data_dir), Workspace(spark).price_table()
     table.append(data.stock_prices)
     report = scheduled_run(data.topic, table, as_of)
-    schema = "rows_read LONG, rows_valid LONG, rows_written LONG, table_rows LONG, record_count LONG"
+    schema = ", ".join(f"{count.name} BIGINT" for count in fields(report))
     return report_frame(spark, [astuple(report)], schema)
 
 

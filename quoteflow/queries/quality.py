@@ -65,7 +65,7 @@ FROM members GROUP BY ALL
 
 
 def producer_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Symbols whose poll times are off from their send times by half an hour or more."""
+    """Symbols whose poll times differ from their send times, to the nearest half hour."""
     return topic.clock_skew(Dataset(spark, data_dir).quote_messages)
 
 
@@ -73,7 +73,8 @@ PRODUCER_CLOCK_SKEW_SQL = f"""
 WITH {QUOTES},
 skews AS (
     SELECT symbol, sent_at, count(*) OVER (PARTITION BY symbol) AS symbol_quotes,
-           30 * floor((epoch_us(timestamp) - epoch_us(sent_at)) / 18e8 + 0.5)::BIGINT AS skew_minutes
+           (epoch_us(timestamp) - epoch_us(sent_at)) / 60e6 AS minutes_ahead,
+           30 * floor(minutes_ahead / 30 + 0.5)::BIGINT AS skew_minutes
     FROM loadable)
 SELECT symbol, skew_minutes, count(*) AS quotes, count(*) / max(symbol_quotes) AS share,
        min(sent_at) AS first_sent, max(sent_at) AS last_sent

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from quoteflow.queries.loading import TIDIED_ROWS_SQL
 from quoteflow.queries.workspace import SNAPSHOT_TIME, Workspace
 from quoteflow.schemas import QUOTE_FIELDS
 from quoteflow.sources.dataset import Dataset
-from quoteflow.sources.versioned import VersionedTable
+from quoteflow.sources.versioned import VersionedTable, by_day
 from quoteflow.streaming import alerts, load, monitors, prices
 from quoteflow.streaming.publish import start_publisher
 from quoteflow.streaming.replay import Replay, run_replay
@@ -71,7 +72,7 @@ def quote_publish_stream(
 def last_published_quotes(
     spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
-    """The continuous publisher's last messages with its clock held still, so they are repeatable."""
+    """The continuous publisher's last messages, made repeatable by holding its clock still."""
     return quote_publish_stream(spark, data_dir, as_of)
 
 
@@ -100,7 +101,9 @@ QUALIFY row_number() OVER (
 
 def stream_minute_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live minute candles, as revised by every late quote."""
-    candles = _kept_from_topic(spark, data_dir, prices.candle_table, prices.start_candles)
+    # Each replayed batch spans about a day, where a live one spans seconds.
+    open_table = partial(prices.candle_table, stored=by_day)
+    candles = _kept_from_topic(spark, data_dir, open_table, prices.start_candles)
     return candles.drop("opened_by", "closed_by")
 
 
@@ -157,7 +160,9 @@ def stream_sliding_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark)
     table = monitors.freshness_table(spark, work.path("freshness"))
     rows = work.replay(Dataset(spark, data_dir).stock_prices, F.unix_micros("timestamp"))
-    run_replay(lambda: monitors.start_freshness_monitor(rows.stream(), table, work.stream_run), rows)
+    run_replay(
+        lambda: monitors.start_freshness_monitor(rows.stream(), table, work.stream_run), rows
+    )
     return table.read()
 
 
@@ -173,7 +178,7 @@ GROUP BY window_start
 def stream_quote_bar_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each minute's live quotes against its live bar."""
     work = Workspace(spark)
-    table = prices.comparison_table(spark, work.path("comparison"))
+    table = prices.comparison_table(spark, work.path("comparison"), stored=by_day)
     messages = _replay_topic(work, data_dir)
     bars = work.replay(Dataset(spark, data_dir).price_bars, F.col("seq"))
 

@@ -9,13 +9,13 @@ from quoteflow import schemas
 from quoteflow.frames import report_frame
 from quoteflow.functions.times import DAY, as_utc, utc_date
 from quoteflow.operators import monitor
+from quoteflow.operators.ordered import range_slice
 from quoteflow.plans import maintenance, merge, raw_archive
 from quoteflow.queries.common_sql import MINUTE_BARS, NOW, QUOTES
 from quoteflow.queries.loading import COMPLETE_ROWS_SQL, complete_rows
 from quoteflow.queries.workspace import SNAPSHOT_TIME, Workspace
 from quoteflow.sources.dataset import Dataset
 from quoteflow.sources.warehouse import run_sql
-from quoteflow.streaming.replay import delivery_number
 
 
 def namespace_contents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +26,7 @@ def namespace_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = [
         (found.name, spark.table(f"{table.namespace}.{found.name}").count())
         for found in spark.catalog.listTables(table.namespace)
+        if not found.isTemporary
     ]
     return report_frame(spark, sizes, "table_name STRING, row_count BIGINT")
 
@@ -127,7 +128,8 @@ SELECT processing_time, count(*) AS record_count FROM ({RECENT_ROWS_SQL}) GROUP
 def daily_price_summary(spark: SparkSession, data_dir: str, min_price: float = 1.0) -> DataFrame:
     """Rows, loads and the price range per symbol and UTC day, asked of the price table in SQL."""
     statement = """
-        SELECT symbol, date_from_unix_date(int(floor(unix_seconds(timestamp) / 86400))) AS quote_date,
+        SELECT symbol,
+               date_from_unix_date(int(floor(unix_seconds(timestamp) / 86400))) AS quote_date,
                count(*) AS row_count, count(DISTINCT processing_time) AS load_count,
                min(price) AS low_price, max(price) AS high_price, avg(price) AS mean_price
         FROM stock_prices
@@ -162,7 +164,8 @@ stored AS (
     SELECT * FROM stock_prices
     QUALIFY row_number() OVER (
         PARTITION BY symbol, timestamp
-        ORDER BY processing_time DESC NULLS LAST, price DESC, market_timestamp DESC NULLS LAST) = 1),
+        ORDER BY processing_time DESC NULLS LAST, price DESC,
+                 market_timestamp DESC NULLS LAST) = 1),
 changed AS (
     (SELECT symbol, price, timestamp, market_timestamp FROM loadable
      QUALIFY row_number() OVER (
@@ -178,7 +181,7 @@ def bar_revision_merge(spark: SparkSession, data_dir: str, deliveries: int = 2)
     """Merge the bar feed, delivery by delivery, into a table of current bars, and return it."""
     bars = Dataset(spark, data_dir).price_bars
     table = merge.bars_by_day(spark, Workspace(spark).path("bars"))
-    delivery = delivery_number(bars, F.col("seq"), deliveries)
+    delivery = range_slice(bars, F.col("seq"), deliveries)
     for number in range(deliveries):
         merge.merge_bars(bars.where(delivery == number), table)
     return table.read().select("symbol", "bar_ts", "seq", "open", "high", "low", "close", "volume")

@@ -115,13 +115,12 @@ class Settings:
             return ConnectorTable(
                 spark, self.connector, options, self.namespace, self.table, self.as_of
             )
-        location = self.namespace_path
-        is_forgetful = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
-        if self.catalog or not is_forgetful:
-            return CatalogTable(spark, self.namespace, self.table, location, self.catalog, self.as_of)
+        name, folder = (self.namespace, self.table), self.namespace_path
+        if self.catalog or spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            return CatalogTable(spark, *name, folder, self.catalog, self.as_of)
         # Without a metastore, each process has to declare the table over its folder anew.
-        location = location or f"{spark.conf.get('spark.sql.warehouse.dir')}/{self.namespace.lower()}"
-        table = CatalogTable(spark, self.namespace, self.table, location, as_of=self.as_of)
+        folder = folder or f"{spark.conf.get('spark.sql.warehouse.dir')}/{self.namespace.lower()}"
+        table = CatalogTable(spark, *name, folder, as_of=self.as_of)
         table.provision()
         return table
 

@@ -5,7 +5,9 @@ from collections.abc import Mapping
 
 HIDDEN = "***"
 
-_SECRET = re.compile(r"passw|pwd|secret|token|credential|jaas|(private|access|api|store).?key", re.I)
+_SECRET = re.compile(
+    r"passw|pwd|secret|token|credential|jaas|(private|access|api|store).?key", re.IGNORECASE
+)
 _USER_INFO = re.compile(r"[:/][^/@\s]+@")
 
 
@@ -15,8 +17,8 @@ def redact(options: Mapping[str, str]) -> dict[str, str]:
     A value is hidden whole if its name suggests a secret or if it embeds one, as URLs can.
     """
     return {
-        name: HIDDEN if _SECRET.search(f"{name} {value}") or _USER_INFO.search(str(value)) else value
-        for name, value in options.items()
+        name: HIDDEN if _SECRET.search(f"{name} {text}") or _USER_INFO.search(str(text)) else text
+        for name, text in options.items()
     }
 
 

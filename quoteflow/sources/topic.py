@@ -103,7 +103,13 @@ class KafkaTopic(Topic):
                 for number in range(self._partitions)
             }
             start = json.dumps({self.name: starts})
-        defaults = {"subscribe": self.name, "startingOffsets": start, "failOnDataLoss": "false"}
+        defaults = {
+            "subscribe": self.name,
+            "startingOffsets": start,
+            "failOnDataLoss": "false",
+            # Otherwise a topic with few partitions, or one busy one, is parsed by few tasks.
+            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+        }
         return defaults | self._options
 
     def write_options(self) -> dict[str, str]:
@@ -132,7 +138,11 @@ class KafkaTopic(Topic):
 
 def from_kafka_columns(records: DataFrame) -> DataFrame:
     """Give the Kafka source's columns the names of the ``MESSAGES`` schema."""
-    names = {"offset": "msg_offset", "partition": "msg_partition", "timestampType": "timestamp_type"}
+    names = {
+        "offset": "msg_offset",
+        "partition": "msg_partition",
+        "timestampType": "timestamp_type",
+    }
     return records.withColumnsRenamed(names).select(*schemas.MESSAGES.names)
 
 

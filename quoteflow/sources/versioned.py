@@ -1,8 +1,8 @@
-"""Parquet tables whose days can be replaced safely.
+"""Parquet tables whose partitions can be replaced safely.
 
-Overwriting a Parquet partition in place deletes it before its successor is there, and cannot read
-from what it replaces. Here each write goes to a new folder, and a small record then says which
-folder holds each day. A job that stops before that record leaves the table as it was.
+Overwriting a Parquet partition in place deletes it before its successor is there. Here each write
+goes to a new folder, and a small record then says which folder holds each partition. A job that
+stops before that record leaves the table as it was.
 """
 
 import time
@@ -16,31 +16,45 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quoteflow.frames import as_struct, cached, empty_frame
-from quoteflow.functions.times import HOUR
+from quoteflow.functions.times import HOUR, iso_timestamp, utc_date
 from quoteflow.sources.files import Journal, Location, OwnFolder
 from quoteflow.sources.folders import write_parquet
 
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
-
-_DAY = "day"
-_UNDIVIDED = "all"
-
 
 class TableReservedError(RuntimeError):
     """Rows are on their way out of the table, and that job has to finish first."""
 
 
+@dataclass(frozen=True)
+class Partitioning:
+    """The folder ``name=value`` in which a row is stored."""
+
+    name: str
+    value: Column
+
+
+def by_day(instant: str) -> Partitioning:
+    """One partition per UTC date, such as ``day=2025-03-14``."""
+    return Partitioning("day", utc_date(instant))
+
+
+def by_hour(instant: str) -> Partitioning:
+    """One partition per UTC hour, such as ``hour=2025-03-14T20``."""
+    return Partitioning("hour", F.substring_index(iso_timestamp(instant), ":", 1))
+
+
 @dataclass
 class _Version:
+    layout: str
     number: int = 0
-    folders: dict[str, str] = field(default_factory=dict)
+    writes: dict[str, str] = field(default_factory=dict)
     token: str | None = None
     reserved_token: str | None = None
     reserved_for: str | None = None
 
 
 class VersionedTable:
-    """A table for one writer at a time, stored by the date expression ``day`` or else undivided.
+    """A table for one writer at a time. Without a ``partitioning`` it is rewritten whole.
 
     Folders that this object wrote and later superseded are removed once readers have had
     ``grace`` to finish. Those of earlier runs are only listed, by ``superseded_folders``.
@@ -51,57 +65,58 @@ class VersionedTable:
         spark: SparkSession,
         path: str,
         schema: StructType | str,
-        day: Column | None = None,
+        partitioning: Partitioning | None = None,
         grace: timedelta = HOUR,
     ):
         self.spark = spark
         self.schema = as_struct(schema)
-        self._day = day
+        self._partitioning = partitioning
+        self._layout = partitioning.name if partitioning else "rows"
         self._grace = grace
         self._data = Location(spark, path) / "data"
         self._journal = Journal(Location(spark, path) / "versions")
         self._last_in_use: dict[OwnFolder, float] = {}
 
-    def days(self) -> list[str]:
-        """The ISO dates that hold rows."""
-        return sorted(self._current().folders)
+    def partitions(self) -> list[str]:
+        """The values of the stored partitions."""
+        return sorted(self._current().writes)
 
-    def days_of(self, rows: DataFrame) -> list[str]:
-        """The ISO dates to which ``rows`` belong. The calendar bounds the list's length."""
-        days = rows.select(self._day.alias(_DAY)).distinct().select(F.col(_DAY).cast("string"))
-        return sorted(row[0] for row in days.collect())
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions to which ``rows`` belong. The calendar bounds the list's length."""
+        values = rows.select(self._partitioning.value.alias("value")).distinct()
+        return sorted(row[0] for row in values.select(F.col("value").cast("string")).collect())
 
-    def read(self, days: Collection[str] | None = None) -> DataFrame:
-        """The current rows, of all days or of the given ones. Later writes don't affect them."""
-        return self._read(self._current(), days)
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current rows, of all partitions or of some. Later writes don't affect them."""
+        return self._read(self._current(), partitions)
 
     def replace(
-        self, rows: DataFrame, days: Collection[str] | None = None, token: str | None = None
+        self, rows: DataFrame, partitions: Collection[str] | None = None, token: str | None = None
     ) -> None:
-        """Make ``rows`` the content of ``days``, or of the whole table. Days can end up empty."""
-        self._write(self._current(), rows, days, token)
+        """Make ``rows`` the content of ``partitions``, which can end up empty, or of the table."""
+        self._write(self._current(), rows, partitions, token)
 
     def merge(
         self,
         changes: DataFrame,
-        combine: Combine,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
         token: str | None = None,
-        days: Collection[str] | None = None,
+        partitions: Collection[str] | None = None,
     ) -> None:
-        """Rewrite ``days``, by default those of ``changes``, as ``combine(stored, changes)``.
+        """Rewrite ``partitions``, by default those of ``changes``, as ``combine(stored, changes)``.
 
-        Other days are neither read nor written. Repeating the latest ``token`` does nothing, which
+        Others are neither read nor written. Repeating the latest ``token`` does nothing, which
         makes a replayed stream batch harmless. If another writer gets in between, this one fails.
         """
         base = self._current()
         if token is not None and token == base.token:
             return
-        if days is not None or self._day is None:
-            self._write(base, combine(self._read(base, days), changes), days, token)
+        if partitions is not None or self._partitioning is None:
+            self._write(base, combine(self._read(base, partitions), changes), partitions, token)
             return
         with cached(changes):
-            if days := self.days_of(changes):
-                self._write(base, combine(self._read(base, days), changes), days, token)
+            if touched := self.partitions_of(changes):
+                self._write(base, combine(self._read(base, touched), changes), touched, token)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], token: str | None = None) -> None:
         """Merge ``rows``, each of which replaces the stored row with the same ``keys``."""
@@ -116,10 +131,10 @@ class VersionedTable:
         rows: DataFrame,
         reduce: Callable[[DataFrame], DataFrame],
         token: str | None = None,
-        days: Collection[str] | None = None,
+        partitions: Collection[str] | None = None,
     ) -> None:
         """Merge ``rows`` by applying ``reduce`` to them together with the stored ones."""
-        self.merge(rows, lambda stored, changes: reduce(stored.unionByName(changes)), token, days)
+        self.merge(rows, lambda stored, new: reduce(stored.unionByName(new)), token, partitions)
 
     def reserve(self, purpose: str) -> str:
         """Refuse all writes until one comes with the returned token.
@@ -131,8 +146,8 @@ class VersionedTable:
         if version.reserved_for not in (None, purpose):
             raise TableReservedError(f"Repeat the stopped job first: {version.reserved_for}")
         if version.reserved_for is None:
-            version.reserved_for, version.reserved_token = purpose, uuid.uuid4().hex
             version.number += 1
+            version.reserved_for, version.reserved_token = purpose, uuid.uuid4().hex
             self._journal.add(version.number, asdict(version))
         return version.reserved_token
 
@@ -141,8 +156,8 @@ class VersionedTable:
         return self._current().reserved_for
 
     def superseded_folders(self) -> list[str]:
-        """Folders that no current row lives in, for a retention job to clear while nothing writes."""
-        in_use = {self._folder(write, day) for day, write in self._current().folders.items()}
+        """Folders without a current row, for a retention job to clear while nothing writes."""
+        in_use = {self._folder(write, value) for value, write in self._current().writes.items()}
         stored = (
             f"{self._data.uri}/{write}/{name}"
             for write in self._data.names()
@@ -151,41 +166,45 @@ class VersionedTable:
         return [folder for folder in stored if folder not in in_use]
 
     def _current(self) -> _Version:
-        return _Version(**(self._journal.latest()[1] or {}))
-
-    def _read(self, version: _Version, days: Collection[str] | None) -> DataFrame:
-        wanted = version.folders.keys() if days is None else version.folders.keys() & days
+        _, record = self._journal.latest()
+        version = _Version(**record) if record else _Version(self._layout)
+        if version.layout != self._layout:
+            raise ValueError(f"{self._data.uri} is stored by {version.layout}, not {self._layout}")
+        return version
+
+    def _read(self, version: _Version, partitions: Collection[str] | None) -> DataFrame:
+        wanted = version.writes.keys() if partitions is None else version.writes.keys() & partitions
         if not wanted:
             return empty_frame(self.spark, self.schema)
-        paths = [self._folder(version.folders[day], day) for day in sorted(wanted)]
+        paths = [self._folder(version.writes[value], value) for value in sorted(wanted)]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _write(
-        self, base: _Version, rows: DataFrame, days: Collection[str] | None, token: str | None
+        self, base: _Version, rows: DataFrame, partitions: Collection[str] | None, token: str | None
     ) -> None:
         if base.reserved_token not in (None, token):
             raise TableReservedError(f"Repeat the stopped job first: {base.reserved_for}")
         target = self._data.new_folder()
-        if self._day is None:
-            write_parquet(rows.select(*self.schema.names), target / f"{_DAY}={_UNDIVIDED}")
+        if self._partitioning is None:
+            write_parquet(rows.select(*self.schema.names), target / f"{self._layout}=all")
         else:
-            write_parquet(rows.select(*self.schema.names, self._day.alias(_DAY)), target, [_DAY])
-        written = {name.removeprefix(f"{_DAY}="): target.name for name in target.names()}
-        replaced = {*base.folders, *written} if days is None else set(days)
+            placed = rows.select(*self.schema.names, self._partitioning.value.alias(self._layout))
+            write_parquet(placed, target, [self._layout])
+        written = {name.partition("=")[2]: target.name for name in target.names()}
+        replaced = {*base.writes, *written} if partitions is None else set(partitions)
         if strays := sorted(written.keys() - replaced):
-            raise ValueError(f"Rows fall outside the days being replaced: {strays}")
-        kept = {day: write for day, write in base.folders.items() if day not in replaced}
-        version = _Version(base.number + 1, kept | written, token or base.token)
+            raise ValueError(f"Rows fall outside the partitions being replaced: {strays}")
+        kept = {value: write for value, write in base.writes.items() if value not in replaced}
+        version = _Version(self._layout, base.number + 1, kept | written, token or base.token)
         self._journal.add(version.number, asdict(version))
         self._last_in_use[target] = time.monotonic()
-        self._remove_own_leftovers(base, version)
+        self._remove_own_leftovers(in_use={*base.writes.values(), *version.writes.values()})
 
-    def _folder(self, write: str, day: str) -> str:
-        return f"{self._data.uri}/{write}/{_DAY}={day}"
+    def _folder(self, write: str, value: str) -> str:
+        return f"{self._data.uri}/{write}/{self._layout}={value}"
 
-    def _remove_own_leftovers(self, before: _Version, after: _Version) -> None:
+    def _remove_own_leftovers(self, in_use: Collection[str]) -> None:
         now = time.monotonic()
-        in_use = {*before.folders.values(), *after.folders.values()}
         for folder, last_in_use in list(self._last_in_use.items()):
             if folder.name in in_use:
                 self._last_in_use[folder] = now

@@ -4,10 +4,10 @@ import logging
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from datetime import datetime
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quoteflow import schemas
 from quoteflow.frames import cached, empty_frame
@@ -131,9 +131,10 @@ class CatalogTable(PriceTable):
             with timestamp_statistics(rows.sparkSession):
                 rows.write.insertInto(self.name)
         else:
-            ParquetFolder(self.spark, self._stored_folder(), schemas.PRICES).append(rows, token)
+            ParquetFolder(self.spark, self._stored_folder, schemas.PRICES).append(rows, token)
         self.spark.catalog.refreshTable(self.name)
 
+    @cached_property
     def _stored_folder(self) -> str:
         described = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name)", {"name": self.name})
         details = {row.col_name: row.data_type for row in described.collect()}

@@ -2,5 +2,5 @@
 
 Quotes arrive days late and must still count, so no job has a watermark. Spark's state store is
 therefore used only where the state stays small: one row per symbol or per ten minutes. Where it
-would grow with the data, the result table is the state, and a batch rewrites the days it touches.
+would grow with the data, the result table is the state, and a batch rewrites what it touches.
 """

@@ -6,14 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quoteflow.frames import cached, materialize
 from quoteflow.functions.prices import is_positive_finite
-from quoteflow.functions.times import market_date, market_midnight
+from quoteflow.functions.times import market_date
 from quoteflow.operators.feed import Watchlist, watchlist_filter
 from quoteflow.operators.ingest import finite_quotes
-from quoteflow.operators.joins import asof_join
-from quoteflow.operators.ordered import running_max, sequence_slice, with_running
-from quoteflow.operators.series import daily_closes
+from quoteflow.operators.joins import Lookup
+from quoteflow.operators.ordered import range_slice, running_max, with_running
+from quoteflow.operators.series import daily_closes, symbol_history
 from quoteflow.sources.folders import ParquetFolder
-from quoteflow.sources.versioned import VersionedTable
+from quoteflow.sources.versioned import Partitioning, VersionedTable
 from quoteflow.streaming.runner import StreamRun
 
 
@@ -31,15 +31,17 @@ def last_bar_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, "seq BIGINT, symbol STRING, bar_ts TIMESTAMP, close DOUBLE")
 
 
-def close_jumps(bars: DataFrame, threshold: float) -> DataFrame:
+def close_jumps(bars: DataFrame, earlier: DataFrame, threshold: float) -> DataFrame:
     """Going by arrival, the bars whose close differs from the newest before by over ``threshold``.
 
     A revision of the newest bar counts, and a bar older than it is ignored. The bar to compare with
     is thus the greatest by time and arrival so far: a running maximum, which can be split up.
+    ``earlier`` holds that bar for each symbol that has had one before these.
     """
+    slices = range_slice(bars, F.col("seq"))
     newest = running_max(F.struct("bar_ts", "seq", "close"))
     return (
-        with_running(bars, ["symbol"], ["seq"], sequence_slice("seq"), newest=newest)
+        with_running(earlier.unionByName(bars), ["symbol"], ["seq"], slices, newest=newest)
         .where(F.col("bar_ts") >= F.col("newest.bar_ts"))
         .select("seq", "symbol", "bar_ts", "close", F.col("newest.close").alias("previous_close"))
         .withColumn("move", F.col("close") / F.col("previous_close") - 1)
@@ -63,7 +65,7 @@ def start_jump_alerts(
     def check_batch(batch: DataFrame, token: str) -> None:
         # Alerts go first, since they need the last bars as they were before this batch.
         with cached(batch):
-            alerts.append(close_jumps(last_bars.read().unionByName(batch), threshold), token)
+            alerts.append(close_jumps(batch, last_bars.read(), threshold), token)
             last_bars.fold(batch, newest_bars, token)
 
     usable = bars.where(is_positive_finite(F.col("close"))).select(*last_bars.schema.names)
@@ -76,7 +78,7 @@ def close_move_table(spark: SparkSession, path: str) -> VersionedTable:
         "symbol STRING, trade_date DATE, previous_close DOUBLE, breaches BIGINT, "
         "first_breach TIMESTAMP"
     )
-    return VersionedTable(spark, path, schema, day=F.col("trade_date"))
+    return VersionedTable(spark, path, schema, Partitioning("day", F.col("trade_date")))
 
 
 def start_close_move_alerts(
@@ -91,13 +93,7 @@ def start_close_move_alerts(
 
     The closes are fixed when the stream starts, so restart it after each day's bars have come.
     """
-    closes = materialize(
-        watchlist_filter(daily_closes(daily_bars), watchlist).select(
-            "symbol",
-            market_midnight(F.date_add("trade_date", 1)).alias("applies_from"),
-            F.col("close").alias("previous_close"),
-        )
-    )
+    closes = materialize(_previous_closes(watchlist_filter(daily_bars, watchlist)))
     totals = F.sum("breaches").alias("breaches"), F.min("first_breach").alias("first_breach")
 
     def combine(rows: DataFrame) -> DataFrame:
@@ -107,7 +103,8 @@ def start_close_move_alerts(
     def check_batch(batch: DataFrame, token: str) -> None:
         # A price stands for many polls, so each is looked up once per day.
         with cached(batch.groupBy("symbol", "trade_date", "price").agg(*totals)) as prices:
-            compared = asof_join(prices, closes, ["symbol"], "first_breach", "applies_from")
+            in_force = Lookup(_in_force_on(closes, table.partitions_of(prices)))
+            compared = in_force.join_to(prices, ["symbol", "trade_date"], spread_by="price")
             move = F.col("price") / F.col("previous_close") - 1
             table.fold(combine(compared.where(F.abs(move) > threshold)), combine, token)
 
@@ -119,3 +116,22 @@ def start_close_move_alerts(
         F.col("timestamp").alias("first_breach"),
     )
     return run.start(candidates, check_batch)
+
+
+def _previous_closes(daily_bars: DataFrame) -> DataFrame:
+    """Each close with the dates, ``(after, through]``, for which it is the latest earlier one."""
+    return daily_closes(daily_bars).select(
+        "symbol",
+        F.col("close").alias("previous_close"),
+        F.col("trade_date").alias("after"),
+        F.lead("trade_date").over(symbol_history()).alias("through"),
+    )
+
+
+def _in_force_on(closes: DataFrame, dates: list[str]) -> DataFrame:
+    """One close per symbol and date, picked out of the whole history without shuffling it."""
+    covered = F.filter(
+        F.lit(dates).cast("array<date>"),
+        lambda day: (day > F.col("after")) & (day <= F.coalesce("through", day)),
+    )
+    return closes.select("symbol", F.explode(covered).alias("trade_date"), "previous_close")

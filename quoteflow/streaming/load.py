@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quoteflow.frames import cached
-from quoteflow.functions.times import on_days
 from quoteflow.operators.ingest import Transform, parse_messages, price_rows, stamp_processing_time
-from quoteflow.operators.series import utc_days
+from quoteflow.operators.series import polled_in_same_hours
 from quoteflow.schemas import QUOTE_FIELDS
 from quoteflow.sources.warehouse import PriceTable
 from quoteflow.streaming.runner import StreamRun
@@ -41,13 +40,13 @@ def start_dedup_load(
 ) -> StreamingQuery:
     """Append each distinct quote once, however late it is resent and whoever stored it first.
 
-    A batch is compared with the stored rows of its own days, which also makes a replay harmless.
+    A batch is compared with the stored rows of its own hours, which also makes a replay harmless.
     """
 
     def append_unseen(parsed: DataFrame, _: str) -> None:
         offered = price_rows(parsed, as_of, transforms).select(*QUOTE_FIELDS).distinct()
         with cached(offered):
-            stored = table.read().where(on_days("timestamp", utc_days(offered, "timestamp")))
+            stored = polled_in_same_hours(table.read(), offered)
             same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in QUOTE_FIELDS]
             unseen = offered.alias("new").join(stored.alias("old"), same, "left_anti")
             table.append(stamp_processing_time(unseen, as_of))

@@ -8,20 +8,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quoteflow.frames import cached
 from quoteflow.functions.times import (
+    DAY,
     MINUTE,
     micros,
     micros_between,
-    overlaps_days,
+    overlaps_periods,
     period_number,
     period_start,
     shifted,
-    utc_date,
 )
 from quoteflow.operators.ingest import is_loadable, is_valid, parse_messages
 from quoteflow.operators.monitor import FRESHNESS_WINDOW
 from quoteflow.operators.ordered import before_row
-from quoteflow.operators.series import utc_days
-from quoteflow.sources.versioned import VersionedTable
+from quoteflow.operators.series import periods_of
+from quoteflow.sources.versioned import VersionedTable, by_day
 from quoteflow.streaming.runner import StreamRun
 from quoteflow.streaming.sinks import upsert_into
 
@@ -102,7 +102,7 @@ def start_freshness_monitor(
 def session_table(spark: SparkSession, path: str) -> VersionedTable:
     """Unbroken spells of polling, stored by the day on which they end."""
     schema = "symbol STRING, session_start TIMESTAMP, session_end TIMESTAMP, quotes BIGINT"
-    return VersionedTable(spark, path, schema, day=utc_date("session_end"))
+    return VersionedTable(spark, path, schema, by_day("session_end"))
 
 
 def start_session_tracker(
@@ -121,10 +121,10 @@ def start_session_tracker(
         )
         with cached(periods.select(*table.schema.names)) as spans:
             reach = F.explode(F.array(shifted(start, -max_pause), shifted(end, max_pause)))
-            days = utc_days(spans.select(reach.alias("reach")), "reach")
+            days = periods_of(spans.select(reach.alias("reach")), "reach", DAY)
             # A session that the batch touches may be stored under a later day than its own.
-            near = table.read().where(overlaps_days(start, end, days))
-            affected = table.days_of(near.unionByName(spans))
+            near = table.read().where(overlaps_periods(start, end, days, DAY))
+            affected = table.partitions_of(near.unionByName(spans))
             table.fold(spans, lambda rows: join_spans(rows, max_pause), token, affected)
 
     polls = parse_messages(messages).select("symbol", "timestamp").dropna()

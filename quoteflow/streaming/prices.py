@@ -1,13 +1,15 @@
 """Live price tables: the current price, minute candles, and quotes against the bar feed."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quoteflow.functions.prices import is_finite
-from quoteflow.functions.times import MINUTE, period_start, utc_date
+from quoteflow.functions.times import MINUTE, period_start
 from quoteflow.operators.ingest import MESSAGE_ID, finite_quotes, loadable_quotes
-from quoteflow.sources.versioned import VersionedTable
+from quoteflow.sources.versioned import Partitioning, VersionedTable, by_hour
 from quoteflow.streaming.runner import StreamRun
 from quoteflow.streaming.sinks import fold_into, upsert_into
 
@@ -37,13 +39,18 @@ def start_latest_prices(
     return upsert_into(table, latest, ["symbol"], run)
 
 
-def candle_table(spark: SparkSession, path: str) -> VersionedTable:
-    """Minute candles. ``opened_by`` and ``closed_by`` let late quotes find their place."""
+def candle_table(
+    spark: SparkSession, path: str, stored: Callable[[str], Partitioning] = by_hour
+) -> VersionedTable:
+    """Minute candles. ``opened_by`` and ``closed_by`` let late quotes find their place.
+
+    A batch rewrites the partitions it touches, so these should not be much longer than a batch.
+    """
     schema = (
         "symbol STRING, minute_start TIMESTAMP, open DOUBLE, high DOUBLE, low DOUBLE, "
         f"close DOUBLE, quotes BIGINT, opened_by {_PLACE_IN_TOPIC}, closed_by {_PLACE_IN_TOPIC}"
     )
-    return VersionedTable(spark, path, schema, day=utc_date("minute_start"))
+    return VersionedTable(spark, path, schema, stored("minute_start"))
 
 
 def start_candles(messages: DataFrame, table: VersionedTable, run: StreamRun) -> StreamingQuery:
@@ -72,13 +79,15 @@ def start_candles(messages: DataFrame, table: VersionedTable, run: StreamRun) ->
     return fold_into(table, single_quotes, combine, run)
 
 
-def comparison_table(spark: SparkSession, path: str) -> VersionedTable:
+def comparison_table(
+    spark: SparkSession, path: str, stored: Callable[[str], Partitioning] = by_hour
+) -> VersionedTable:
     """Per symbol and minute, what the bar feed and the quotes have shown so far."""
     schema = (
         "symbol STRING, bar_ts TIMESTAMP, bar_seq BIGINT, bar_low DOUBLE, bar_high DOUBLE, "
         "quotes BIGINT, quote_low DOUBLE, quote_high DOUBLE"
     )
-    return VersionedTable(spark, path, schema, day=utc_date("bar_ts"))
+    return VersionedTable(spark, path, schema, stored("bar_ts"))
 
 
 def start_bar_comparison(
@@ -115,7 +124,7 @@ def start_bar_comparison(
 
 
 def compared_minutes(table: VersionedTable, tolerance: float = 0.01) -> DataFrame:
-    """The minutes with both a bar and quotes. ``outside`` is null if the bar has no finite range."""
+    """The minutes with a bar and quotes. ``outside`` is null if the bar has no finite range."""
     low, high = F.col("bar_low"), F.col("bar_high")
     too_low = F.col("quote_low") < (1 - tolerance) * low
     too_high = F.col("quote_high") > (1 + tolerance) * high

@@ -3,10 +3,9 @@
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quoteflow.functions.times import floor_div
+from quoteflow.operators.ordered import range_slice
 from quoteflow.sources.files import Location
 from quoteflow.sources.folders import ParquetFolder, timestamp_statistics
 
@@ -16,12 +15,6 @@ DELIVERIES = 3
 _ROW_GROUP_BYTES = 4 << 20
 
 
-def delivery_number(rows: DataFrame, position: Column, deliveries: int = DELIVERIES) -> Column:
-    """An expression that cuts the range of an integer ``position`` into equal, ascending parts."""
-    low, high = (bound or 0 for bound in rows.agg(F.min(position), F.max(position)).first())
-    return floor_div(position - low, (high - low) // deliveries + 1)
-
-
 class Replay:
     """Stored rows, cut into deliveries that are released one by one into the folder ``inbox``."""
 
@@ -34,7 +27,7 @@ class Replay:
         self.inbox = ParquetFolder(spark, (home / "inbox").uri, rows.schema)
         self.inbox.location.make_folder()
         self._waiting = home / "waiting"
-        numbered = rows.withColumn("delivery", delivery_number(rows, position, deliveries))
+        numbered = rows.withColumn("delivery", range_slice(rows, position, deliveries))
         with timestamp_statistics(spark):
             writer = numbered.write.option("parquet.block.size", _ROW_GROUP_BYTES)
             writer.partitionBy("delivery").parquet(self._waiting.uri)

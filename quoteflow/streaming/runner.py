@@ -40,7 +40,9 @@ class StreamRun:
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             # An aggregation saves its state as its output is computed. That has to happen once and
             # in full, whereas a write may read its rows twice or, when replayed, not at all.
-            write(batch if output_mode == "append" else materialize(batch), f"{query_id}-{batch_id}")
+            if output_mode != "append":
+                batch = materialize(batch)
+            write(batch, f"{query_id}-{batch_id}")
 
         writer = (
             rows.writeStream.outputMode(output_mode)

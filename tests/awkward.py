@@ -146,7 +146,8 @@ def _daily_bars(chance: random.Random) -> list[dict]:
                     "dividends": chance.choice([0.0] * 30 + [0.5, None, *BAD_PRICES]),
                     "stock_splits": chance.choice([0.0] * 9 + [2.0, 0.1, None, *BAD_PRICES]),
                 }
-                rows.append({"symbol": symbol, "trade_date": day} | _bar_values(chance, shown) | actions)
+                values = _bar_values(chance, shown) | actions
+                rows.append({"symbol": symbol, "trade_date": day, **values})
     arrival = chance.sample(range(10**6), len(rows))
     return [row | {"seq": seq} for row, seq in zip(rows, arrival, strict=True)]
 

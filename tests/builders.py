@@ -31,7 +31,10 @@ def utc(text: str) -> datetime:
 
 def arrow_table(rows: Iterable[Mapping | tuple], schema: StructType) -> pa.Table:
     """Rows as dicts or as tuples in column order. Columns that a row leaves out are null."""
-    records = [r if isinstance(r, Mapping) else dict(zip(schema.names, r, strict=False)) for r in rows]
+    records = [
+        row if isinstance(row, Mapping) else dict(zip(schema.names, row, strict=False))
+        for row in rows
+    ]
     return pa.Table.from_pylist(records, to_arrow_schema(schema))
 
 

@@ -126,7 +126,8 @@ def test_jump_alerts(spark, run, work, stream):
 
 
 def test_a_snapshot_query_follows_the_clock_and_can_be_saved(spark, run, work, awkward_dir):
-    run("query", "freshness_count", awkward_dir, "--as-of", "2030-01-01", "--output", work.path("out"))
+    options = "--as-of", "2030-01-01", "--output", work.path("out")
+    run("query", "freshness_count", awkward_dir, *options)
     assert spark.read.parquet(work.path("out")).first().record_count == 0
 
 

@@ -23,7 +23,8 @@ def groups_of(symbols, matrix):
 
 
 def assert_nearly_all_pairs(found, symbols, matrix):
-    true = {(symbols[a], symbols[b]): matrix[a, b] for a, b in np.argwhere(np.triu(matrix, 1) >= 0.9)}
+    linked = np.argwhere(np.triu(matrix, 1) >= 0.9)
+    true = {(symbols[a], symbols[b]): matrix[a, b] for a, b in linked}
     rows = rows_of(found)
     assert_same_rows(rows, [(a, b, true[a, b]) for a, b in {row[:2] for row in rows}])
     assert len(true) - len(rows) <= math.ceil(len(true) / 10)
@@ -31,7 +32,7 @@ def assert_nearly_all_pairs(found, symbols, matrix):
 
 @pytest.fixture(scope="module")
 def families(spark):
-    """A third of the symbols are copies of one; others form a long chain, close pairs or nothing."""
+    """A third of the symbols are copies of one; others form a chain, close pairs or nothing."""
     chance = np.random.default_rng(0)
     series = [chance.normal(size=80)] * 70
     series += list(np.cumsum(chance.normal(size=(40, 80)) * 1.06 ** np.arange(40)[:, None], axis=0))
@@ -78,9 +79,11 @@ def test_distinct_estimates(spark, snapshot):
 
 
 def test_distinct_estimates_ignore_repeats_and_order(spark):
-    rows = spark.range(150_000).selectExpr("string(id % 9) symbol", "timestamp_seconds(id) timestamp")
+    columns = "string(id % 9) symbol", "timestamp_seconds(id) timestamp"
+    rows = spark.range(150_000).selectExpr(*columns)
     once = sketches.distinct_quotes(rows.coalesce(1)).drop("row_count")
-    assert_same_rows(sketches.distinct_quotes(rows.union(rows).repartition(7)).drop("row_count"), once)
+    twice = sketches.distinct_quotes(rows.union(rows).repartition(7)).drop("row_count")
+    assert_same_rows(twice, once)
     assert once.where("period = 'all'").first().quotes == pytest.approx(150_000, rel=0.05)
 
 

@@ -97,11 +97,11 @@ def test_periods_before_the_epoch_start_earlier(spark):
     assert apply(spark, times.utc_date, values, "TIMESTAMP") == [value.date() for value in values]
 
 
-def test_many_scattered_days_are_all_covered(spark):
-    wanted = {day * day for day in range(100)}
-    noons = spark.range(10_000).withColumn("noon", F.timestamp_seconds(F.col("id") * 86400 + 43200))
-    passed = {row.id for row in noons.where(times.on_days("noon", wanted)).select("id").collect()}
-    assert wanted <= passed and len(passed) < 5_000
+@pytest.mark.parametrize("wanted", [[], [3, 4], [day * day for day in range(100)]])
+def test_scattered_periods_are_selected_exactly(spark, wanted):
+    days = spark.range(10_000).withColumn("start", F.timestamp_seconds(F.col("id") * 86400))
+    passed = days.where(times.in_periods("start", wanted, times.DAY)).select("id")
+    assert [row.id for row in passed.collect()] == wanted
 
 
 # Deliberately malformed payloads, with the symbol and price that each must yield.
@@ -154,7 +154,8 @@ def test_cutting_usual_payloads_equals_parsing_them(spark, price_type):
         payload = bytearray(quote(chance.choice(["A", "", "B.C", ": 1,"]), price))
         if chance.random() < 0.7:
             place = chance.randrange(len(payload))
-            payload[place : place + chance.randint(0, 1)] = [chance.choice(b'"\\\n 0.e-,:}\xc3\x7f')]
+            stray_byte = chance.choice(b'"\\\n 0.e-,:}\xc3\x7f')
+            payload[place : place + chance.randint(0, 1)] = [stray_byte]
         values.append((bytes(payload),))
     rows, value = frame(spark, values, "value BINARY"), F.col("value")
     parsed = payloads.json_parse(payloads.payload_text(value), quote_schema(price_type))
@@ -181,4 +182,5 @@ def test_key_types_are_not_fooled_by_strings(spark):
 def test_symbol_spellings(spark):
     spellings = [" ab ", "ａｂ　", "ß", "\ta", "", None]
     assert apply(spark, tidy_symbol, spellings, "STRING") == ["AB", "ａｂ　", "ß", "\tA", "", None]
-    assert apply(spark, canonical_symbol, spellings, "STRING") == ["AB", "AB", "SS", "\tA", "", None]
+    canonical = apply(spark, canonical_symbol, spellings, "STRING")
+    assert canonical == ["AB", "AB", "SS", "\tA", "", None]

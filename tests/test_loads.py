@@ -103,7 +103,8 @@ def test_quarantine_keeps_refused_bytes_once(spark, topic, table, work):
     for _ in range(2):
         assert quarantine.load_with_quarantine(topic, table, refused) == load.LoadReport(7, 4, 3)
     reasons = ["bad_timestamp", "no_price", "price_not_positive", "malformed"]
-    assert_same_rows(refused.read().select("value", "reason"), zip(PAYLOADS[3:], reasons, strict=True))
+    expected = zip(PAYLOADS[3:], reasons, strict=True)
+    assert_same_rows(refused.read().select("value", "reason"), expected)
 
 
 def test_a_stopped_repair_recovers_each_message_once(spark, topic, table, work):
@@ -121,13 +122,12 @@ def test_merging_applies_corrections_once(spark, work):
     store, earlier = merge.prices_by_day(spark, work.path("prices")), at(hours=-1)
     stored = [("SAME", math.nan, NOW, None, earlier), ("FIXED", 1.0, NOW, "bar", earlier)]
     store.replace(prices(spark, stored))
-    sent = quote("SAME", math.nan, label=None), quote("FIXED", 3.0), quote("FIXED", 2.0), quote("NEW")
+    sent = quote("SAME", math.nan, label=None), quote("FIXED", 3), quote("FIXED", 2), quote("NEW")
+    changed = [("FIXED", 2.0, NOW, "bar", NOW), ("NEW", 1.5, NOW, "bar", NOW)]
     topic = ScriptedTopic(spark, work.path("topic"), *sent)
     for clock in (NOW, at(hours=1)):
         merge.merge_topic(topic, store, clock)
-        assert_same_rows(
-            store.read(), [stored[0], ("FIXED", 2.0, NOW, "bar", NOW), ("NEW", 1.5, NOW, "bar", NOW)]
-        )
+        assert_same_rows(store.read(), [stored[0], *changed])
 
 
 def test_bar_deliveries_merge_in_any_order(spark, work):
@@ -136,7 +136,8 @@ def test_bar_deliveries_merge_in_any_order(spark, work):
     newer = bars(spark, [("A", NOW, None)], first_seq=10)
     for delivery in (newer, older, older):
         merge.merge_bars(delivery, store)
-    assert_same_rows(store.read().select("symbol", "seq", "close"), [("A", 10, None), ("B", 1, 2.0)])
+    current = store.read().select("symbol", "seq", "close")
+    assert_same_rows(current, [("A", 10, None), ("B", 1, 2.0)])
 
 
 def test_compacting_a_table_onto_itself_keeps_its_counts(spark, work):

@@ -65,7 +65,8 @@ def test_large_move_chances_beat_the_baselines_on_held_out_days(spark, snapshot)
     assert ((chances >= 0) & (chances <= 1)).all()
     if min(outcomes.sum(), (~outcomes).sum()) >= 200:
         recent_moves = np.array([examples[key][1] for key in held_out])
-        assert area_under_curve(chances, outcomes) >= area_under_curve(recent_moves, outcomes) - 0.02
+        baseline = area_under_curve(recent_moves, outcomes)
+        assert area_under_curve(chances, outcomes) >= baseline - 0.02
         share = np.mean([large for (_, day), (large, _) in examples.items() if day < TRAIN_BEFORE])
         assert np.mean((chances - outcomes) ** 2) < np.mean((share - outcomes) ** 2)
 
@@ -82,13 +83,15 @@ def test_autoregression_is_the_least_squares_fit(spark, snapshot):
 
 
 def test_garch_is_consistent_and_no_worse_than_the_grid(spark, snapshot):
-    returns = {s: r for s, (_, r) in plain.daily_returns(snapshot).items() if len(r) >= 60 and r.any()}
+    histories = plain.daily_returns(snapshot).items()
+    returns = {symbol: r for symbol, (_, r) in histories if len(r) >= 60 and r.any()}
     fitted = rows_of(estimates.garch_volatility(spark, snapshot))
     assert sorted(row[:2] for row in fitted) == sorted((s, len(r)) for s, r in returns.items())
     grid = [(a / 20, b / 20) for a in range(20) for b in range(20 - a)]
     for symbol, _, alpha, beta, likelihood, next_vol in fitted:
         assert min(alpha, beta) >= 0 and alpha + beta <= 0.999
-        assert (likelihood, next_vol) == pytest.approx(garch(returns[symbol], alpha, beta), rel=1e-9)
+        recomputed = garch(returns[symbol], alpha, beta)
+        assert (likelihood, next_vol) == pytest.approx(recomputed, rel=1e-9)
         assert likelihood >= max(garch(returns[symbol], *point)[0] for point in grid) - 1e-6
 
 
@@ -156,7 +159,8 @@ def test_planted_anomalies_score_highest_for_the_right_reason(spark):
     for poll in range(5000):
         price *= math.exp(chance.gauss(0, 0.0005))
         second = 11 * poll + chance.uniform(-1, 1)
-        rows.append(["A", price, at(seconds=second), None, at(seconds=second + chance.uniform(60, 600))])
+        loaded = at(seconds=second + chance.uniform(60, 600))
+        rows.append(["A", price, at(seconds=second), None, loaded])
     rows[100][1] *= 100
     rows[200][1] = math.nan
     rows[300][4] = at(days=30)

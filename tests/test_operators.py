@@ -26,28 +26,29 @@ def by_key():
 def rows(spark):
     chance = random.Random(0)
     keys, values = ["hot"] * 4 + ["a", "b", None], [None, *range(-5, 20)]
-    made = [(chance.choice(keys), n, chance.choice(values)) for n in chance.sample(range(-500, 500), 400)]
+    places = chance.sample(range(-500, 500), 400)
+    made = [(chance.choice(keys), place, chance.choice(values)) for place in places]
     return frame(spark, [*made, ("alone", 1000, 1)], "key STRING, place LONG, value LONG")
 
 
-@pytest.mark.parametrize("width", [1, 17, 10_000])
-def test_neighbours_equal_lag_and_lead(rows, width):
-    slices = ordered.sequence_slice("place", width)
+@pytest.mark.parametrize("count", [1, 90, 10_000])
+def test_neighbours_equal_lag_and_lead(rows, count):
+    slices = ordered.range_slice(rows, F.col("place"), count)
     assert_same_rows(
         ordered.with_neighbours(rows, ["key"], ["place"], slices, ["value"]),
         rows.select("*", F.lag("value").over(by_key()), F.lead("value").over(by_key())),
     )
 
 
-@pytest.mark.parametrize("width", [1, 17, 10_000])
-def test_running_measures_equal_one_window(rows, width):
+@pytest.mark.parametrize("count", [1, 90, 10_000])
+def test_running_measures_equal_one_window(rows, count):
     value, earlier = F.col("value"), ordered.before_row(by_key())
     measures = {
         "total": ordered.running_sum(value),
         "most": ordered.running_max(value),
         "last": ordered.running_last(value),
     }
-    slices = ordered.sequence_slice("place", width)
+    slices = ordered.range_slice(rows, F.col("place"), count)
     plain = [total.over(earlier) for total in (F.sum(value), F.max(value), F.last(value, True))]
     assert_same_rows(
         ordered.with_running(rows, ["key"], ["place"], slices, **measures), rows.select("*", *plain)
@@ -88,10 +89,12 @@ def test_asof_join_takes_the_latest_row_at_or_before(spark, slice_seconds):
         for key in "abd"
         for second in chance.sample(range(20, 300), 15)
     ]
-    expected = [
-        (key, asked, *max((r[1:] for r in right if r[0] == key and r[1] <= asked), default=[None] * 2))
-        for key, asked in left
-    ]
+
+    def latest(key, asked):
+        earlier = [row[1:] for row in right if row[0] == key and row[1] <= asked]
+        return max(earlier, default=(None, None))
+
+    expected = [(*row, *latest(*row)) for row in left]
     joined = asof_join(
         frame(spark, left, "key STRING, asked TIMESTAMP"),
         frame(spark, right, "key STRING, since TIMESTAMP, value INT"),
@@ -113,7 +116,8 @@ def test_lookup_joins_alike_whether_broadcast_or_salted(spark, rows, how, broadc
 
 def test_kernels_see_whole_sorted_groups_across_batches(spark):
     sizes = [1, 96, 97, 97, 1, 300, 2, 98]
-    rows = frame(spark, [(k, -n) for k, size in enumerate(sizes) for n in range(size)], "k INT, n INT")
+    members = [(k, -n) for k, size in enumerate(sizes) for n in range(size)]
+    rows = frame(spark, members, "k INT, n INT")
 
     def describe(table, bounds):
         firsts = table.take(bounds[:-1])

@@ -8,7 +8,11 @@ from quoteflow.queries import history, intraday, loading, publishing, quality, t
 from quoteflow.queries.catalog import snapshot_queries
 
 REPORT_MODULES = {module.__name__ for module in (quality, intraday, history)}
-REPORTS = [q.function for q in snapshot_queries().values() if q.function.__module__ in REPORT_MODULES]
+REPORTS = [
+    query.function
+    for query in snapshot_queries().values()
+    if query.function.__module__ in REPORT_MODULES
+]
 NEED_PYTHON = {
     quality.symbol_spelling_variants,
     intraday.deadband_thinning,
@@ -62,7 +66,12 @@ def test_rankings_are_cut_before_their_shuffle(plan_of):
 
 @pytest.mark.parametrize(
     "query",
-    [intraday.quote_candles, intraday.time_weighted_price, quality.bad_tick_report, history.market_beta],
+    [
+        intraday.quote_candles,
+        intraday.time_weighted_price,
+        quality.bad_tick_report,
+        history.market_beta,
+    ],
 )
 def test_branches_share_one_scan(plan_of, query):
     final_plan = plan_of(query, executed=True).partition("== Initial Plan ==")[0]

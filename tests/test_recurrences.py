@@ -53,7 +53,8 @@ def test_thinning_by_whole_days_and_by_slices(spark, snapshot):
     days = plain.ticks_by_day(snapshot).items()
     expected = [row for (symbol, _), ticks in days for row in thinned(symbol, ticks)]
     assert_same_rows(intraday_queries.deadband_thinning(spark, snapshot), expected)
-    assert_same_rows(thinning.thin(Dataset(spark, snapshot).stock_prices, ticks_per_task=5), expected)
+    stored = Dataset(spark, snapshot).stock_prices
+    assert_same_rows(thinning.thin(stored, ticks_per_task=5), expected)
 
 
 @pytest.mark.parametrize("step", [0.002, 0.03, 0.2])
@@ -96,7 +97,8 @@ def test_exponential_means(spark, snapshot):
         days, closes, _ = zip(*rows, strict=True)
         fast, slow = smooth(closes, 12), smooth(closes, 26)
         gaps = [a - b for a, b in zip(fast, slow, strict=True)]
-        expected += [(symbol, *r) for r in zip(days, fast, slow, gaps, smooth(gaps, 9), strict=True)]
+        columns = days, fast, slow, gaps, smooth(gaps, 9)
+        expected += [(symbol, *row) for row in zip(*columns, strict=True)]
     assert_same_rows(history.ema_macd(spark, snapshot), expected, absolute=1e-9)
 
 

@@ -39,7 +39,8 @@ def test_stream_loads_equal_the_batch_load_but_for_the_clock(spark, snapshot, qu
 
 
 def test_encoded_bars_are_json_that_other_parsers_read(spark, snapshot):
-    decoded = [json.loads(row.payload) for row in publishing.encoded_bars(spark, snapshot).collect()]
+    encoded = publishing.encoded_bars(spark, snapshot).collect()
+    decoded = [json.loads(row.payload) for row in encoded]
     quotes = [
         (q["symbol"], q["price"] and float(q["price"]), q["timestamp"], q["market_timestamp"])
         for q in decoded

@@ -9,11 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from quoteflow.frames import materialize
-from quoteflow.functions.times import utc_date
 from quoteflow.session import shared_folder
 from quoteflow.sources.files import Journal, Location
 from quoteflow.sources.folders import ParquetFolder
-from quoteflow.sources.versioned import TableReservedError, VersionedTable
+from quoteflow.sources.versioned import TableReservedError, VersionedTable, by_day, by_hour
 from tests.builders import NOW, at, frame, stopped_at
 from tests.compare import assert_same_rows
 
@@ -27,7 +26,7 @@ def add_up(rows):
 
 @pytest.fixture
 def open_days(spark, tmp_path):
-    return lambda **more: VersionedTable(spark, str(tmp_path), SCHEMA, utc_date("time"), **more)
+    return lambda **more: VersionedTable(spark, str(tmp_path), SCHEMA, by_day("time"), **more)
 
 
 @pytest.fixture
@@ -86,7 +85,7 @@ def test_readers_keep_their_version(spark, days):
     before = days.read()
     days.replace(frame(spark, [], SCHEMA), ["2025-03-14"])
     assert before.count() == 2
-    assert days.days() == ["2025-03-13"]
+    assert days.partitions() == ["2025-03-13"]
 
 
 def test_rows_of_other_days_are_refused(spark, days):
@@ -94,6 +93,11 @@ def test_rows_of_other_days_are_refused(spark, days):
         days.replace(frame(spark, [(YESTERDAY, 9)], SCHEMA), ["2025-03-14"])
 
 
+def test_a_table_cannot_be_opened_with_another_layout(spark, days, tmp_path):
+    with pytest.raises(ValueError, match="stored by day"):
+        VersionedTable(spark, str(tmp_path), SCHEMA, by_hour("time")).read()
+
+
 def test_a_merge_that_lost_a_race_fails_instead_of_undoing_the_winner(spark, days, open_days):
     def overtaken(rows):
         open_days().fold(frame(spark, [(NOW, 100)], SCHEMA), add_up)

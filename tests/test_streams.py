@@ -96,7 +96,8 @@ def test_late_quotes_revise_candles_but_not_the_latest_price(spark, topic, work)
     for second, price in ((90, 5.0), (70, 3.0), (80, 9.0)):
         topic.add(quote("A", price, at(seconds=second)))
         for start, live in ((prices.start_candles, candles), (prices.start_latest_prices, latest)):
-            start(topic.read_stream(), live, StreamRun(work.path(start.__name__))).awaitTermination()
+            run = StreamRun(work.path(start.__name__))
+            start(topic.read_stream(), live, run).awaitTermination()
     assert_same_rows(
         candles.read().select("minute_start", "open", "high", "low", "close"),
         [(NOW, 1.5, 1.5, 1.5, 1.5), (at(minutes=1), 3.0, 9.0, 3.0, 5.0)],
@@ -171,7 +172,8 @@ def test_a_termination_signal_lets_the_current_batch_finish(topic, work):
         time.sleep(1.5)
         delivered.append(batch.count())
 
-    query = StreamRun(work.path("progress"), timedelta(seconds=1)).start(topic.read_stream(), slow_write)
+    run = StreamRun(work.path("progress"), timedelta(seconds=1))
+    query = run.start(topic.read_stream(), slow_write)
     run_until_stopped(query)
     assert delivered == [3] and not query.isActive
     assert Path(work.path("progress"), "commits", "0").exists()
