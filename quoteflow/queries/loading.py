@@ -1,6 +1,6 @@
 """From the topic to the price table: the load's single steps, and the load jobs."""
 
-from dataclasses import astuple
+from dataclasses import astuple, fields
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
