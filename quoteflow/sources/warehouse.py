@@ -13,6 +13,7 @@ from quoteflow import schemas
 from quoteflow.frames import cached, empty_frame
 from quoteflow.functions.times import as_utc
 from quoteflow.operators.constraints import check_required, conform, enforce_not_null
+from quoteflow.sources.files import Location
 from quoteflow.sources.folders import ParquetFolder, timestamp_statistics
 from quoteflow.sources.secrets import redact
 
@@ -85,8 +86,8 @@ class CatalogTable(PriceTable):
         super().__init__(spark, as_of)
         self.namespace = _identifier(catalog, namespace or DEFAULT_NAMESPACE)
         self.name = f"{self.namespace}.{_identifier(name)}"
-        self._namespace_folder = location
-        self._table_folder = location and f"{location.rstrip('/')}/{name.lower()}"
+        self._namespace_folder = Location(spark, location) if location else None
+        self._table_folder = self._namespace_folder / name.lower() if location else None
 
     def provision(self) -> None:
         self.create_namespace()
@@ -107,8 +108,6 @@ class CatalogTable(PriceTable):
             f"`{column.name}` {column.dataType.simpleString()} {rules.get(column.name, '')}"
             for column in schemas.PRICES
         )
-        if self._table_folder:
-            ParquetFolder(self.spark, self._table_folder, schemas.PRICES).location.make_folder()
         self._create("TABLE", self.name, f"({columns}) USING parquet", self._table_folder)
 
     def read(self) -> DataFrame:
@@ -118,10 +117,12 @@ class CatalogTable(PriceTable):
     def read_stream(self) -> DataFrame:
         return self.spark.readStream.table(self.name)
 
-    def _create(self, kind: str, name: str, definition: str, folder: str | None) -> None:
+    def _create(self, kind: str, name: str, definition: str, folder: Location | None) -> None:
         statement = f"CREATE {kind} IF NOT EXISTS IDENTIFIER(:name) {definition}"
         if folder:
-            self.spark.sql(f"{statement} LOCATION :folder", {"name": name, "folder": folder})
+            folder.make_folder()
+            # The catalog would take a relative path as lying inside its own warehouse folder.
+            self.spark.sql(f"{statement} LOCATION :at", {"name": name, "at": folder.absolute_uri()})
         else:
             self.spark.sql(statement, {"name": name})
         log.info("%s %s is in place", kind.capitalize(), name)

@@ -14,7 +14,9 @@ from quoteflow.frames import materialize
 
 log = logging.getLogger(__name__)
 
-_CHECK_SECONDS = 0.2
+_SIGNAL_CHECK_SECONDS = 0.2
+# Short enough to fall between two batches that run back to back.
+_BATCH_CHECK_SECONDS = 0.005
 
 
 @dataclass(frozen=True)
@@ -64,7 +66,7 @@ def stop_after_batch(query: StreamingQuery) -> None:
 
     finished = last_finished()
     while query.status["isTriggerActive"] and last_finished() == finished:
-        if query.awaitTermination(_CHECK_SECONDS):
+        if query.awaitTermination(_BATCH_CHECK_SECONDS):
             break
     query.stop()
 
@@ -77,7 +79,7 @@ def run_until_stopped(query: StreamingQuery) -> None:
         for number in (signal.SIGINT, signal.SIGTERM)
     }
     try:
-        while not query.awaitTermination(_CHECK_SECONDS):
+        while not query.awaitTermination(_SIGNAL_CHECK_SECONDS):
             if asked_to_stop.is_set():
                 log.info("Stopping after the current batch")
                 stop_after_batch(query)
