@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quoteflow.session import shared_folder
+from quoteflow.session import session_setting, shared_folder
+
+_COALESCE_CACHES_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
 def as_struct(schema: StructType | str) -> StructType:
@@ -51,12 +53,16 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the actions inside the block. Lost blocks are recomputed."""
-    already_cached = rows.is_cached
+    if rows.is_cached:
+        yield rows
+        return
+    # By default a cache keeps one partition per shuffle partition, however few its rows are.
+    with session_setting(rows.sparkSession, _COALESCE_CACHES_SETTING, "true"):
+        rows.persist()
     try:
-        yield rows if already_cached else rows.persist()
+        yield rows
     finally:
-        if not already_cached:
-            rows.unpersist()
+        rows.unpersist()
 
 
 class Tally:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from quoteflow.frames import materialize
 from quoteflow.functions.times import floor_div, period_number
+from quoteflow.session import shuffle_partitions
 
 SLICE = "_slice"
 TIME_SLICE = timedelta(minutes=5)
@@ -37,9 +38,9 @@ def range_slice(rows: DataFrame, position: Column, slices: int | None = None) ->
 
     By default there are a few per shuffle partition, so a key can spread over the whole cluster.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = slices or 2 * shuffle_partitions(rows.sparkSession)
     low, high = (bound or 0 for bound in rows.agg(F.min(position), F.max(position)).first())
-    return floor_div(position - low, (high - low) // (slices or 2 * partitions) + 1)
+    return floor_div(position - low, (high - low) // slices + 1)
 
 
 def before_row(window: WindowSpec) -> WindowSpec:

@@ -1,32 +1,22 @@
 """Append-only folders of Parquet files."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from quoteflow.frames import as_struct, empty_frame
+from quoteflow.session import session_setting
 from quoteflow.sources.files import Location
 
-_TIMESTAMP_SETTING = "spark.sql.parquet.outputTimestampType"
 
-
-@contextmanager
-def timestamp_statistics(spark: SparkSession) -> Iterator[None]:
+def timestamp_statistics(spark: SparkSession) -> AbstractContextManager[None]:
     """Write timestamps as 64-bit microseconds inside this block.
 
     Spark's default, INT96, carries no statistics, so time filters could not skip any file.
     """
-    before = spark.conf.get(_TIMESTAMP_SETTING)
-    if before == "TIMESTAMP_MICROS":
-        yield
-        return
-    spark.conf.set(_TIMESTAMP_SETTING, "TIMESTAMP_MICROS")
-    try:
-        yield
-    finally:
-        spark.conf.set(_TIMESTAMP_SETTING, before)
+    return session_setting(spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
 
 
 def write_parquet(rows: DataFrame, target: Location, partition_by: Sequence[str] = ()) -> None:

@@ -36,4 +36,4 @@ def start_publisher(
     def publish(latest: DataFrame, token: str) -> None:
         topic.publish(build_quotes(watchlist_filter(latest, watchlist), clock(as_of)), token)
 
-    return run.start(last_close(bars), publish, output_mode="complete")
+    return run.start_aggregate(last_close(bars), publish, mode="complete")

@@ -11,9 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from quoteflow.frames import materialize
+from quoteflow.session import SHUFFLE_PARTITIONS_SETTING, session_setting, shuffle_partitions
 
 log = logging.getLogger(__name__)
 
+BatchWriter = Callable[[DataFrame, str], object]
+
+# Executors may not have registered yet when a stream starts and fixes its partitions for good.
+_FEWEST_CORES = 8
 _SIGNAL_CHECK_SECONDS = 0.2
 # Short enough to fall between two batches that run back to back.
 _BATCH_CHECK_SECONDS = 0.005
@@ -29,25 +34,29 @@ class StreamRun:
     checkpoint: str
     period: timedelta | None = None
 
-    def start(
-        self,
-        rows: DataFrame,
-        write: Callable[[DataFrame, str], object],
-        output_mode: str = "append",
-    ) -> StreamingQuery:
+    def start(self, rows: DataFrame, write: BatchWriter) -> StreamingQuery:
         """Call ``write(batch, token)`` for each batch. A replayed batch gets the same token."""
-
+        return self._start(rows, write, "append")
+
+    def start_aggregate(self, rows: DataFrame, write: BatchWriter, mode: str) -> StreamingQuery:
+        """``start`` for an aggregation in Spark's state store, in update or complete mode."""
+        spark = rows.sparkSession
+        # Every state partition writes files in every batch, so more than one per core only costs.
+        cores = max(spark.sparkContext.defaultParallelism, _FEWEST_CORES)
+        partitions = min(shuffle_partitions(spark), cores)
+        with session_setting(spark, SHUFFLE_PARTITIONS_SETTING, str(partitions)):
+            # State is saved as the output is computed. That has to happen once and in full,
+            # whereas a write may read its rows twice or, when replayed, not at all.
+            return self._start(rows, lambda batch, token: write(materialize(batch), token), mode)
+
+    def _start(self, rows: DataFrame, write: BatchWriter, mode: str) -> StreamingQuery:
         def write_batch(batch: DataFrame, batch_id: int) -> None:
             # Batch numbers restart with a new checkpoint, but so does the query's identity.
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            # An aggregation saves its state as its output is computed. That has to happen once and
-            # in full, whereas a write may read its rows twice or, when replayed, not at all.
-            if output_mode != "append":
-                batch = materialize(batch)
             write(batch, f"{query_id}-{batch_id}")
 
         writer = (
-            rows.writeStream.outputMode(output_mode)
+            rows.writeStream.outputMode(mode)
             .option("checkpointLocation", self.checkpoint)
             .foreachBatch(write_batch)
         )

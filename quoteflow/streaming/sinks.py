@@ -13,10 +13,10 @@ def upsert_into(
     table: VersionedTable, aggregate: DataFrame, keys: Sequence[str], run: StreamRun
 ) -> StreamingQuery:
     """Mirror a streaming aggregate: the rows that a batch changed replace their stored ones."""
-    return run.start(
+    return run.start_aggregate(
         aggregate.select(*table.schema.names),
         lambda changed, token: table.upsert(changed, keys, token),
-        output_mode="update",
+        mode="update",
     )
 
 
