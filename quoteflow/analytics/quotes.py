@@ -54,14 +54,15 @@ def candles(prices: DataFrame) -> DataFrame:
     return minutes.unionByName(combine(parts.select("*", F.inline(F.array(*buckets)))))
 
 
-def time_weighted_mean(prices: DataFrame, max_standing: timedelta = MINUTE) -> DataFrame:
+def time_weighted_mean(
+    prices: DataFrame, max_standing: timedelta = MINUTE, slice_width: timedelta = TIME_SLICE
+) -> DataFrame:
     """Each symbol's daily mean price, weighted by how long each tick stood.
 
     A tick stands until the next one, for ``max_standing`` at most, and never past UTC midnight.
     """
-    paired = with_neighbours(
-        ticks(prices), ["symbol"], ["timestamp"], time_slice("timestamp"), ["timestamp"]
-    )
+    slices = time_slice("timestamp", slice_width)
+    paired = with_neighbours(ticks(prices), ["symbol"], ["timestamp"], slices, ["timestamp"])
     until = F.least(
         "next_timestamp",
         shifted("timestamp", max_standing),

@@ -14,20 +14,18 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteflow.frames import materialize
-from quoteflow.functions.times import DAY, floor_div, micros, period_number
+from quoteflow.functions.times import DAY, SECOND, period_number
 from quoteflow.operators.grouped import map_groups, with_arrays
 from quoteflow.operators.joins import Lookup
+from quoteflow.operators.ordered import up_to_row
 from quoteflow.operators.series import ticks
 
 TICKS_PER_TASK = 250_000
 
-# Quotes bunch up in trading hours, so a crowded day gets more slices than its size alone asks for.
-_BUNCHING = 16
-
 _DAY_KEYS = ["symbol", "day"]
 _SLICE_KEYS = [*_DAY_KEYS, "slice"]
 _SLICE_ID = "symbol STRING, day BIGINT, slice BIGINT, timestamp TIMESTAMP"
@@ -42,27 +40,26 @@ def thin(prices: DataFrame, band: float = 0.001, ticks_per_task: int = TICKS_PER
     ``stands_for`` counts a kept tick together with those dropped after it.
     """
     day = period_number("timestamp", DAY).alias("day")
-    slice_micros = F.ceil(micros(DAY) / _BUNCHING * ticks_per_task / F.col("count"))
-    crowded = Lookup(
-        prices.groupBy("symbol", day)
-        .count()
-        .where(F.col("count") > ticks_per_task)
-        .select(*_DAY_KEYS, slice_micros.alias("slice_micros"))
-    )
-    sliced = crowded.join_to(ticks(prices).select("*", day), _DAY_KEYS, "timestamp", "left").select(
-        *_DAY_KEYS,
-        floor_div(F.unix_micros("timestamp"), F.col("slice_micros")).alias("slice"),
-        "timestamp",
-        "price",
-    )
-    whole_days = sliced.where(F.col("slice").isNull())
-    stretches = whole_days.withColumns({"slice": F.lit(0), "dropped_later": F.lit(0)})
+    crowded = Lookup(prices.groupBy("symbol", day).count().where(F.col("count") > ticks_per_task))
+    dated = ticks(prices).select("symbol", day, "timestamp", "price")
+    stretches = dated.withColumns({"slice": F.lit(0), "dropped_later": F.lit(0)})
     if crowded.size:
-        slices = materialize(sliced.where(F.col("slice").isNotNull()))
-        stretches = stretches.unionByName(_from_first_kept(slices, band))
+        busy = materialize(crowded.join_to(dated, _DAY_KEYS, "timestamp", "left_semi"))
+        stretches = crowded.join_to(stretches, _DAY_KEYS, "timestamp", "left_anti").unionByName(
+            _from_first_kept(_cut_into_slices(busy, ticks_per_task), band)
+        )
     return map_groups(stretches, _SLICE_KEYS, ["timestamp"], partial(_walk, band), _KEPT)
 
 
+def _cut_into_slices(busy: DataFrame, size: int) -> DataFrame:
+    """Cut days between whole seconds, after about ``size`` ticks, however these bunch up."""
+    timed = busy.withColumn("second", period_number("timestamp", SECOND))
+    so_far = F.sum("count").over(up_to_row(Window.partitionBy(*_DAY_KEYS).orderBy("second")))
+    seconds = timed.groupBy(*_DAY_KEYS, "second").count()
+    numbered = seconds.withColumn("slice", F.floor(so_far / size))
+    return timed.join(numbered, [*_DAY_KEYS, "second"]).select(*_SLICE_KEYS, "timestamp", "price")
+
+
 def _from_first_kept(slices: DataFrame, band: float) -> DataFrame:
     """Cut off the ticks before each slice's first kept one, crediting them to an earlier slice."""
     openings = map_groups(slices, _SLICE_KEYS, ["timestamp"], partial(_openings, band), _OPENINGS)

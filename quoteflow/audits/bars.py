@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quoteflow.functions.prices import is_positive_finite
 from quoteflow.functions.times import in_regular_session, market_date
-from quoteflow.operators.ordered import range_slice, running_max, with_running
+from quoteflow.operators.ordered import running_max, with_even_slices, with_running
 from quoteflow.operators.series import current_bars, minute_closes
 from quoteflow.operators.splits import with_split_factor
 
@@ -24,11 +24,12 @@ def bar_quality(bars: DataFrame) -> DataFrame:
         "bad_range": good_prices & (below_low | above_high),
         "bad_volume": F.col("volume").isNull() | (F.col("volume") < 0),
     }
+    judged = bars.withColumns(faults).select("symbol", "seq", "bar_ts", *faults)
     arrivals = with_running(
-        bars.withColumns(faults).select("symbol", "seq", "bar_ts", *faults),
+        with_even_slices(judged, "stretch", F.col("seq")),
         keys=["symbol"],
         order=["seq"],
-        slice_of=range_slice(bars, F.col("seq")),
+        slice_of=F.col("stretch"),
         newest=running_max(F.col("bar_ts")),
     )
     return arrivals.groupBy("symbol").agg(

@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ from quoteflow.session import shuffle_partitions
 SLICE = "_slice"
 TIME_SLICE = timedelta(minutes=5)
 
+_MOST_EVEN_SLICES = 8192
 # A chunk of a fading sum spans this many powers of e, which doubles hold with room to spare.
 _CHUNK_FADE = 300.0
 # Whatever lies further back has faded below the smallest double.
@@ -33,14 +35,22 @@ def time_slice(instant: Column | str, width: timedelta = TIME_SLICE) -> Column:
     return period_number(instant, width)
 
 
-def range_slice(rows: DataFrame, position: Column, slices: int | None = None) -> Column:
-    """Cut the range that an integer ``position`` spans in ``rows`` into equal, ascending parts.
+def with_even_slices(
+    rows: DataFrame, name: str, position: Column, slices: int | None = None
+) -> DataFrame:
+    """Add the column ``name``, which cuts ``rows`` at the quantiles of a numeric ``position``.
 
-    By default there are a few per shuffle partition, so a key can spread over the whole cluster.
+    Slices are about equally large however the positions bunch up. By default there are two per
+    shuffle partition, so that a busy key can spread over the whole cluster.
     """
-    slices = slices or 2 * shuffle_partitions(rows.sparkSession)
-    low, high = (bound or 0 for bound in rows.agg(F.min(position), F.max(position)).first())
-    return floor_div(position - low, (high - low) // slices + 1)
+    slices = slices or min(2 * shuffle_partitions(rows.sparkSession), _MOST_EVEN_SLICES)
+    placed = rows.withColumn("_position", position.cast("double"))
+    shares = [number / slices for number in range(1, slices)]
+    cuts = sorted(set(placed.approxQuantile("_position", shares, 0.1 / slices)))
+    if not cuts:
+        return rows.withColumn(name, F.lit(0))
+    cutter = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_position", outputCol=name)
+    return cutter.transform(placed).select(*rows.columns, F.col(name).cast("int").alias(name))
 
 
 def before_row(window: WindowSpec) -> WindowSpec:

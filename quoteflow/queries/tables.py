@@ -9,7 +9,7 @@ from quoteflow import schemas
 from quoteflow.frames import report_frame
 from quoteflow.functions.times import DAY, as_utc, utc_date
 from quoteflow.operators import monitor
-from quoteflow.operators.ordered import range_slice
+from quoteflow.operators.ordered import with_even_slices
 from quoteflow.plans import maintenance, merge, raw_archive
 from quoteflow.queries.common_sql import MINUTE_BARS, NOW, QUOTES
 from quoteflow.queries.loading import COMPLETE_ROWS_SQL, complete_rows
@@ -181,9 +181,9 @@ def bar_revision_merge(spark: SparkSession, data_dir: str, deliveries: int = 2)
     """Merge the bar feed, delivery by delivery, into a table of current bars, and return it."""
     bars = Dataset(spark, data_dir).price_bars
     table = merge.bars_by_day(spark, Workspace(spark).path("bars"))
-    delivery = range_slice(bars, F.col("seq"), deliveries)
+    numbered = with_even_slices(bars, "delivery", F.col("seq"), deliveries)
     for number in range(deliveries):
-        merge.merge_bars(bars.where(delivery == number), table)
+        merge.merge_bars(numbered.where(F.col("delivery") == number).drop("delivery"), table)
     return table.read().select("symbol", "bar_ts", "seq", "open", "high", "low", "close", "volume")
 
 

@@ -10,7 +10,7 @@ from quoteflow.functions.times import market_date
 from quoteflow.operators.feed import Watchlist, watchlist_filter
 from quoteflow.operators.ingest import finite_quotes
 from quoteflow.operators.joins import Lookup
-from quoteflow.operators.ordered import range_slice, running_max, with_running
+from quoteflow.operators.ordered import running_max, with_even_slices, with_running
 from quoteflow.operators.series import daily_closes, symbol_history
 from quoteflow.sources.folders import ParquetFolder
 from quoteflow.sources.versioned import Partitioning, VersionedTable
@@ -38,10 +38,10 @@ def close_jumps(bars: DataFrame, earlier: DataFrame, threshold: float) -> DataFr
     is thus the greatest by time and arrival so far: a running maximum, which can be split up.
     ``earlier`` holds that bar for each symbol that has had one before these.
     """
-    slices = range_slice(bars, F.col("seq"))
+    sliced = with_even_slices(earlier.unionByName(bars), "stretch", F.col("seq"))
     newest = running_max(F.struct("bar_ts", "seq", "close"))
     return (
-        with_running(earlier.unionByName(bars), ["symbol"], ["seq"], slices, newest=newest)
+        with_running(sliced, ["symbol"], ["seq"], F.col("stretch"), newest=newest)
         .where(F.col("bar_ts") >= F.col("newest.bar_ts"))
         .select("seq", "symbol", "bar_ts", "close", F.col("newest.close").alias("previous_close"))
         .withColumn("move", F.col("close") / F.col("previous_close") - 1)
@@ -93,7 +93,7 @@ def start_close_move_alerts(
 
     The closes are fixed when the stream starts, so restart it after each day's bars have come.
     """
-    closes = materialize(_previous_closes(watchlist_filter(daily_bars, watchlist)))
+    closes = materialize(watchlist_filter(_previous_closes(daily_bars), watchlist))
     totals = F.sum("breaches").alias("breaches"), F.min("first_breach").alias("first_breach")
 
     def combine(rows: DataFrame) -> DataFrame:

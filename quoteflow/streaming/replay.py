@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from quoteflow.operators.ordered import range_slice
+from quoteflow.operators.ordered import with_even_slices
 from quoteflow.sources.files import Location
 from quoteflow.sources.folders import ParquetFolder, timestamp_statistics
 
@@ -27,7 +27,7 @@ class Replay:
         self.inbox = ParquetFolder(spark, (home / "inbox").uri, rows.schema)
         self.inbox.location.make_folder()
         self._waiting = home / "waiting"
-        numbered = rows.withColumn("delivery", range_slice(rows, position, deliveries))
+        numbered = with_even_slices(rows, "delivery", position, deliveries)
         with timestamp_statistics(spark):
             writer = numbered.write.option("parquet.block.size", _ROW_GROUP_BYTES)
             writer.partitionBy("delivery").parquet(self._waiting.uri)

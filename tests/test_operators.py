@@ -31,30 +31,38 @@ def rows(spark):
     return frame(spark, [*made, ("alone", 1000, 1)], "key STRING, place LONG, value LONG")
 
 
-@pytest.mark.parametrize("count", [1, 90, 10_000])
-def test_neighbours_equal_lag_and_lead(rows, count):
-    slices = ordered.range_slice(rows, F.col("place"), count)
+@pytest.mark.parametrize("width", [1, 17, 10_000])
+def test_neighbours_equal_lag_and_lead(rows, width):
+    slices = F.floor(F.col("place") / width)
     assert_same_rows(
         ordered.with_neighbours(rows, ["key"], ["place"], slices, ["value"]),
         rows.select("*", F.lag("value").over(by_key()), F.lead("value").over(by_key())),
     )
 
 
-@pytest.mark.parametrize("count", [1, 90, 10_000])
-def test_running_measures_equal_one_window(rows, count):
+@pytest.mark.parametrize("width", [1, 17, 10_000])
+def test_running_measures_equal_one_window(rows, width):
     value, earlier = F.col("value"), ordered.before_row(by_key())
     measures = {
         "total": ordered.running_sum(value),
         "most": ordered.running_max(value),
         "last": ordered.running_last(value),
     }
-    slices = ordered.range_slice(rows, F.col("place"), count)
+    slices = F.floor(F.col("place") / width)
     plain = [total.over(earlier) for total in (F.sum(value), F.max(value), F.last(value, True))]
     assert_same_rows(
         ordered.with_running(rows, ["key"], ["place"], slices, **measures), rows.select("*", *plain)
     )
 
 
+def test_even_slices_split_a_burst(spark):
+    bunched = spark.range(0, 10**12, 10**9).union(spark.range(500, 1500))
+    sliced = ordered.with_even_slices(bunched, "slice", F.col("id"), slices=10)
+    numbers = [number for _, number in sorted(rows_of(sliced))]
+    assert numbers == sorted(numbers)
+    assert np.bincount(numbers).tolist() == pytest.approx([200] * 10, abs=40)
+
+
 def test_positions_equal_row_numbers_across_many_ranges(spark, rows):
     keyed = rows.dropna(subset="key")
     setting = "spark.sql.adaptive.coalescePartitions.enabled"
