@@ -32,7 +32,7 @@ def label_age(prices: DataFrame, stale_after: timedelta = 15 * MINUTE) -> DataFr
     return (
         prices.select("symbol", "timestamp", "market_timestamp")
         .distinct()
-        .withColumn("age", micros_between(labelled, "timestamp"))
+        .transform(with_costly_column, "age", micros_between(labelled, "timestamp"))
         .groupBy("symbol", utc_date("timestamp").alias("quote_date"))
         .agg(
             F.count("*").alias("quotes"),

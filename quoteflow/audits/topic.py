@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from quoteflow.frames import with_costly_column
-from quoteflow.functions.payloads import json_key_types, payload_text
+from quoteflow.functions.payloads import json_key_types
 from quoteflow.functions.prices import is_positive_finite, widen_price
 from quoteflow.functions.times import MINUTE, floor_div, micros, micros_between, utc_date
 from quoteflow.operators.ingest import MESSAGE_ID, flatten_quotes, loadable_quotes
@@ -80,7 +80,7 @@ def payload_keys(messages: DataFrame) -> DataFrame:
     """Every top-level key and value type that producers send, and whether the schema has it."""
     later_keys = F.slice("keys", F.col("place") + 2, F.size("keys"))
     return (
-        with_costly_column(messages, "members", json_key_types(payload_text(F.col("value"))))
+        with_costly_column(messages, "members", json_key_types(F.col("value")))
         # Nearly all messages share a few layouts, which are counted before their keys are listed.
         .groupBy(F.col("members.json_key").alias("keys"), F.col("members.json_type").alias("types"))
         .agg(

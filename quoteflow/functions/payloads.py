@@ -79,22 +79,25 @@ def parse_quote(value: Column, price_type: DataType = FloatType()) -> Column:
     return F.when(text.rlike(_USUAL_QUOTE), cut).otherwise(parsed)
 
 
-def json_key_types(text: Column) -> Column:
-    """The ``(json_key, json_type)`` of an object's top-level members, in order, or else null."""
-    # With all string values emptied, the text of a value shows its type.
-    emptied = F.regexp_replace(text, _KEY_OR_STRING, "$1$2$3")
-    members = F.map_entries(json_parse(emptied, MapType(StringType(), StringType())))
-
-    def typed(member: Column) -> Column:
-        value = member["value"]
-        json_type = (
-            F.when(value.isNull(), "null")
-            .when(value == "", "string")
-            .when(value.startswith("{"), "object")
-            .when(value.startswith("["), "array")
-            .when(value.isin("true", "false"), "boolean")
+def json_key_types(value: Column) -> Column:
+    """The ``(json_key, json_type)`` of a payload's top-level members, in order, or else null."""
+
+    def member(key: Column, json_type: Column) -> Column:
+        return F.struct(key.alias("json_key"), json_type.alias("json_type"))
+
+    def type_of(text: Column) -> Column:
+        return (
+            F.when(text.isNull(), "null")
+            .when(text == "", "string")
+            .when(text.startswith("{"), "object")
+            .when(text.startswith("["), "array")
+            .when(text.isin("true", "false"), "boolean")
             .otherwise("number")
         )
-        return F.struct(member["key"].alias("json_key"), json_type.alias("json_type"))
 
-    return F.transform(members, typed)
+    # With all string values emptied, the text of a value shows its type.
+    emptied = F.regexp_replace(payload_text(value), _KEY_OR_STRING, "$1$2$3")
+    entries = F.map_entries(json_parse(emptied, MapType(StringType(), StringType())))
+    parsed = F.transform(entries, lambda entry: member(entry["key"], type_of(entry["value"])))
+    usual = [member(F.lit(k), F.lit("number" if k == "price" else "string")) for k in QUOTE_FIELDS]
+    return F.when(value.cast("string").rlike(_USUAL_QUOTE), F.array(*usual)).otherwise(parsed)

@@ -24,11 +24,12 @@ MARKET_OPENS = timedelta(hours=9, minutes=30)
 MARKET_CLOSES = timedelta(hours=16)
 
 # ISO text: a year, month, date or date-time without a zone, and a date-time with one.
+_YEAR = r"(?!0000)\d{4}"
 _TIME_OF_DAY = r"[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?"
-_ZONELESS_TEXT = rf"\A\d{{4}}(?:-\d\d(?:-\d\d(?:{_TIME_OF_DAY})?)?)?\z"
-_ZONED_TEXT = rf"\A\d{{4}}-\d\d-\d\d{_TIME_OF_DAY}(?:Z|[+-]\d\d(?::?\d\d)?)\z"
+_ZONELESS_TEXT = rf"\A{_YEAR}(?:-\d\d(?:-\d\d(?:{_TIME_OF_DAY})?)?)?\z"
+_ZONED_TEXT = rf"\A{_YEAR}-\d\d-\d\d{_TIME_OF_DAY}(?:Z|[+-]\d\d(?::?\d\d)?)\z"
 # A bar label, such as 2025-03-14 15:59:00-04:00.
-_MARKET_LABEL = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d[+-](?:[01]\d|2[0-3]):[0-5]\d\z"
+_MARKET_LABEL = rf"\A{_YEAR}-\d\d-\d\d \d\d:\d\d:\d\d[+-](?:[01]\d|2[0-3]):[0-5]\d\z"
 
 _MAX_PUSHED_RANGES = 32
 

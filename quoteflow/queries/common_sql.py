@@ -16,7 +16,8 @@ fields AS (
 parsed AS (
     SELECT *, CASE WHEN price_is_number THEN price_text::FLOAT END AS price_32,
            price_32::DOUBLE AS price,
-           CASE WHEN regexp_full_match(time_text, '\d{4}(-\d\d(-\d\d)?)?')
+           CASE WHEN time_text LIKE '0000%' THEN NULL
+                WHEN regexp_full_match(time_text, '\d{4}(-\d\d(-\d\d)?)?')
                 THEN try_cast(left(time_text || '-01-01', 10) AS TIMESTAMPTZ)
                 WHEN regexp_full_match(
                     time_text, '\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)?')

@@ -73,8 +73,8 @@ PRODUCER_CLOCK_SKEW_SQL = f"""
 WITH {QUOTES},
 skews AS (
     SELECT symbol, sent_at, count(*) OVER (PARTITION BY symbol) AS symbol_quotes,
-           (epoch_us(timestamp) - epoch_us(sent_at)) / 60e6 AS minutes_ahead,
-           30 * floor(minutes_ahead / 30 + 0.5)::BIGINT AS skew_minutes
+           make_timestamp(epoch_us(timestamp) - epoch_us(sent_at)) + INTERVAL 15 MINUTE AS skew,
+           epoch_ms(time_bucket(INTERVAL 30 MINUTE, skew)) // 60000 AS skew_minutes
     FROM loadable)
 SELECT symbol, skew_minutes, count(*) AS quotes, count(*) / max(symbol_quotes) AS share,
        min(sent_at) AS first_sent, max(sent_at) AS last_sent
@@ -189,7 +189,8 @@ WITH aged AS (
     FROM stock_prices)
 SELECT symbol, timestamp::DATE AS quote_date, count(*) AS quotes,
        count(*) - count(age) AS unreadable, count(*) FILTER (age > 900000000) AS stale,
-       count(*) FILTER (age < 0) AS ahead, floor(max(age) / 1e6)::BIGINT AS max_age_seconds
+       count(*) FILTER (age < 0) AS ahead,
+       epoch(date_trunc('second', make_timestamp(max(age))))::BIGINT AS max_age_seconds
 FROM aged GROUP BY ALL
 """
 

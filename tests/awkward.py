@@ -67,6 +67,7 @@ ODD_PAYLOADS = [
     quote(price=131072.01),
     quote(polled=None),
     quote(polled="12:30:00"),
+    quote(polled="0000"),
     quote(polled="2025"),
     quote(polled="2025-03"),
     quote(polled="2025-02-30T10:00:00"),

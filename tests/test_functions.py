@@ -88,7 +88,8 @@ def test_readable_poll_times(spark):
 
 
 def test_unreadable_poll_times(spark):
-    texts = [None, "", "now", "12:30:00", "2025-02-30", "2025-1-2", " 2025", "2025\n", "1741723200"]
+    texts = [None, "", "now", "12:30:00", "2025-1-2", " 2025", "2025\n", "1741723200"]
+    texts += ["0000", "2025-02-30", "2025-03-01T24:00:00", "2025-03-01T10:00:60"]
     assert set(apply(spark, times.parse_timestamp, texts, "STRING")) == {None}
 
 
@@ -173,7 +174,8 @@ def test_encoding_then_parsing_returns_the_quote(spark, quotes):
 def test_key_types_are_not_fooled_by_strings(spark):
     text = r'{"n":"1","t":"true","o":"{\":","x":NaN,"a":[":"],"e":{"k":1,"k":2},"":null,"n":false}'
     long_note = json.dumps({"note": "é\n" * 20_000})
-    found = apply(spark, payloads.json_key_types, [text, long_note, r'{"a":"\q"}'], "STRING")
+    values = [payload.encode() for payload in (text, long_note, r'{"a":"\q"}')]
+    found = apply(spark, payloads.json_key_types, values, "BINARY")
     types = ["string", "string", "string", "number", "array", "object", "null", "boolean"]
     assert [member["json_type"] for member in found[0]] == types
     assert found[1:] == [[{"json_key": "note", "json_type": "string"}], None]
