@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from quoteflow.operators.feed import Watchlist
+from quoteflow.operators.ingest import LoadRules
 from quoteflow.operators.monitor import freshness_count
 from quoteflow.plans import incremental, load, maintenance, merge, publish, quarantine, raw_archive
 from quoteflow.queries.catalog import snapshot_queries
@@ -55,6 +56,10 @@ class Job:
     def as_of(self) -> datetime | None:
         return self.settings.as_of
 
+    @property
+    def rules(self) -> LoadRules:
+        return self.settings.load_rules
+
     @property
     def stream_run(self) -> StreamRun:
         return StreamRun(self.args.checkpoint, None if self.args.catch_up else self.settings.period)
@@ -85,7 +90,6 @@ def switch(flag: str, about: str) -> Argument:
     return argument(flag, about, action="store_true")
 
 
-STRICT = switch("--strict", "refuse the whole load if any valid quote lacks a poll time")
 STORE = argument("--store", "folder of the table that this job maintains", required=True)
 STREAM = (
     argument("--checkpoint", "folder in which the stream keeps its progress", required=True),
@@ -133,21 +137,19 @@ def replay_bars(job: Job) -> int:
 @command("preview")
 def preview(job: Job) -> DataFrame:
     """Show the schema and the first quotes that a load would process."""
-    return load.preview_load(job.topic, job.as_of)
+    return load.preview_load(job.topic, job.rules)
 
 
-@command("load", STRICT)
+@command("load")
 def load_all(job: Job) -> load.LoadReport:
     """Append the whole topic to the price table."""
-    transforms = job.settings.transforms
-    return load.load_topic(job.topic, job.table, job.as_of, transforms, job.args.strict)
+    return load.load_topic(job.topic, job.table, job.rules)
 
 
-@command("run", STRICT)
+@command("run")
 def scheduled_run(job: Job) -> load.RunReport:
     """Provision, load the whole topic and check freshness."""
-    transforms = job.settings.transforms
-    return load.scheduled_run(job.topic, job.table, job.as_of, transforms, job.args.strict)
+    return load.scheduled_run(job.topic, job.table, job.rules)
 
 
 @command("publish-and-run", argument("--polls", "number of polls", type=int, default=1))
@@ -155,14 +157,14 @@ def publish_and_run(job: Job) -> load.RunReport:
     """The whole route: publish the latest polls, then provision, load and check."""
     cadence = job.settings.period, job.settings.lookback
     return publish.publish_and_load(
-        job.bars.read(), job.watchlist, job.topic, job.table, job.as_of, job.args.polls, *cadence
+        job.bars.read(), job.watchlist, job.topic, job.table, job.rules, job.args.polls, *cadence
     )
 
 
 @command("load-new", argument("--progress", "folder of the saved offsets", required=True))
 def load_new(job: Job) -> list[incremental.PartitionLoad]:
     """Append the messages that earlier runs of this command have not."""
-    return incremental.load_new_messages(job.topic, job.table, job.args.progress, job.as_of)
+    return incremental.load_new_messages(job.topic, job.table, job.args.progress, job.rules)
 
 
 @command("load-stream", *STREAM, switch("--dedup", "store each distinct quote only once"))
@@ -170,22 +172,21 @@ def load_stream(job: Job) -> StreamingQuery:
     """Append quotes to the price table as they arrive."""
     job.table.provision()
     start = start_dedup_load if job.args.dedup else start_load
-    messages = job.topic.read_stream()
-    return start(messages, job.table, job.stream_run, job.as_of, job.settings.transforms)
+    return start(job.topic.read_stream(), job.table, job.stream_run, job.rules)
 
 
 @command("load-with-quarantine", STORE)
 def load_with_quarantine(job: Job) -> load.LoadReport:
     """Append the whole topic, and keep refused messages with their reason."""
-    refused, steps = quarantine.quarantine_table(job.spark, job.args.store), job.settings.transforms
-    return quarantine.load_with_quarantine(job.topic, job.table, refused, job.as_of, steps)
+    refused = quarantine.quarantine_table(job.spark, job.args.store)
+    return quarantine.load_with_quarantine(job.topic, job.table, refused, job.rules)
 
 
 @command("repair", STORE)
 def repair(job: Job) -> DataFrame:
     """Move quarantined messages that can be mended to the price table."""
     refused = quarantine.quarantine_table(job.spark, job.args.store)
-    return quarantine.recover_quarantined(refused, job.table, job.as_of)
+    return quarantine.recover_quarantined(refused, job.table, job.rules)
 
 
 @command("freshness")
@@ -214,7 +215,7 @@ def store_by_day(job: Job) -> None:
 @command("merge", STORE)
 def merge_topic(job: Job) -> None:
     """Upsert the topic into a keyed price store."""
-    merge.merge_topic(job.topic, merge.prices_by_day(job.spark, job.args.store), job.as_of)
+    merge.merge_topic(job.topic, merge.prices_by_day(job.spark, job.args.store), job.rules)
 
 
 @command("merge-bars", STORE)
@@ -233,7 +234,7 @@ def compact(job: Job) -> None:
 def reload_day(job: Job) -> None:
     """Rebuild one day of a price store from the topic."""
     store = merge.prices_by_day(job.spark, job.args.store)
-    maintenance.reload_day(job.topic, store, job.args.day, job.as_of)
+    maintenance.reload_day(job.topic, store, job.args.day, job.rules)
 
 
 @command(

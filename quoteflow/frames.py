@@ -19,6 +19,11 @@ def as_struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
+def with_schema(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of ``schema``, found by name and cast to its types."""
+    return rows.select(*(F.col(field.name).cast(field.dataType) for field in schema))
+
+
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A frame that the optimizer knows to be empty, so joins and unions with it cost nothing."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in as_struct(schema)]

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quoteflow.frames import with_schema
 from quoteflow.functions.times import clock
 from quoteflow.schemas import PRICES, REQUIRED_COLUMNS
 
@@ -60,4 +61,4 @@ def conform(rows: DataFrame, as_of: datetime | None = None) -> DataFrame:
     given = {name.lower() for name in rows.columns}
     defaults = {"market_timestamp": F.lit(None), "processing_time": clock(as_of)}
     filled = rows.withColumns({name: v for name, v in defaults.items() if name not in given})
-    return filled.select(*(F.col(c.name).cast(c.dataType).alias(c.name) for c in PRICES))
+    return with_schema(filled, PRICES)

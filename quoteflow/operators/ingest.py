@@ -1,6 +1,7 @@
 """From raw messages to price rows. Nothing here shuffles, and all of it also runs on streams."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
 
@@ -87,17 +88,26 @@ def process_quotes(
     return stamp_processing_time(parsed.where(is_valid()).select(*keep, *QUOTE_FIELDS), as_of)
 
 
-def price_rows(
-    parsed: DataFrame,
-    as_of: datetime | None = None,
-    transforms: Sequence[Transform] = (),
-    drop_incomplete: bool = True,
-) -> DataFrame:
-    """The rows that a load offers to the price table.
+@dataclass(frozen=True)
+class LoadRules:
+    """How messages become price rows. Every kind of load takes the same rules.
 
-    ``transforms`` run in order on rows in the table's shape. Rows without a required value are
-    dropped before and after them, unless a strict load wants to see and refuse those.
+    ``as_of`` fixes the load time. ``transforms`` run in order on rows with the table's columns, and
+    must pass on any others. ``price_type`` is the precision at which prices are read. A valid quote
+    that lacks a required value is left out, or with ``strict`` makes the load fail.
     """
-    complete = has_required() if drop_incomplete else F.lit(True)
-    rows = process_quotes(parsed, as_of).withColumn("price", widen_price(F.col("price")))
-    return reduce(DataFrame.transform, transforms, rows.where(complete)).where(complete)
+
+    as_of: datetime | None = None
+    transforms: Sequence[Transform] = ()
+    price_type: DataType = FloatType()
+    strict: bool = False
+
+    def parse(self, messages: DataFrame) -> DataFrame:
+        return parse_messages(messages, self.price_type)
+
+    def price_rows(self, parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """The rows to offer to the price table, with the message columns in ``keep``."""
+        complete = F.lit(True) if self.strict else has_required()
+        quotes = process_quotes(parsed, self.as_of, keep)
+        rows = quotes.withColumn("price", widen_price(F.col("price"))).where(complete)
+        return reduce(DataFrame.transform, self.transforms, rows).where(complete)

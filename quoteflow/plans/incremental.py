@@ -3,13 +3,12 @@
 import logging
 import uuid
 from dataclasses import asdict, dataclass
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteflow.frames import cached
-from quoteflow.operators.ingest import MESSAGE_ID, is_loadable, parse_messages, price_rows
+from quoteflow.operators.ingest import MESSAGE_ID, LoadRules
 from quoteflow.schemas import QUOTE_FIELDS
 from quoteflow.sources.files import Journal, Location
 from quoteflow.sources.topic import Offsets, Topic, offset_for
@@ -43,7 +42,7 @@ def load_new_messages(
     topic: Topic,
     table: PriceTable,
     progress_path: str,
-    as_of: datetime | None = None,
+    rules: LoadRules = LoadRules(),
     through: Offsets | None = None,
 ) -> list[PartitionLoad]:
     """Append the messages beyond the offsets saved in ``progress_path``.
@@ -62,18 +61,18 @@ def load_new_messages(
         progress.add(number, asdict(run))
 
     def finish(run: _Run, parsed: DataFrame) -> None:
-        table.append(price_rows(_up_to(parsed, dict(run.through)), as_of), run.token)
+        table.append(rules.price_rows(_up_to(parsed, dict(run.through))), run.token)
         run.finished = True
         save(run)
 
     if not previous.finished:
         log.warning("Completing a run that was stopped")
-        finish(previous, parse_messages(topic.read(after=dict(previous.after))))
+        finish(previous, rules.parse(topic.read(after=dict(previous.after))))
 
     saved = dict(previous.through)
-    unread = parse_messages(_up_to(topic.read(after=saved), through))
+    unread = rules.parse(_up_to(topic.read(after=saved), through))
     with cached(unread.select(*MESSAGE_ID, *QUOTE_FIELDS)) as parsed:
-        loads = _count_by_partition(parsed)
+        loads = _count_by_partition(parsed, rules.price_rows(parsed, keep=["msg_partition"]))
         if loads:
             reached = saved | {load.msg_partition: load.last_offset for load in loads}
             run = _Run(uuid.uuid4().hex, list(saved.items()), list(reached.items()))
@@ -89,8 +88,11 @@ def _up_to(messages: DataFrame, offsets: Offsets | None) -> DataFrame:
     return messages.where(F.col("msg_offset") <= offset_for(F.col("msg_partition"), offsets))
 
 
-def _count_by_partition(parsed: DataFrame) -> list[PartitionLoad]:
-    counts = parsed.groupBy("msg_partition").agg(
-        F.min("msg_offset"), F.max("msg_offset"), F.count("*"), F.count_if(is_loadable())
+def _count_by_partition(read: DataFrame, written: DataFrame) -> list[PartitionLoad]:
+    both = read.select(*MESSAGE_ID).unionByName(
+        written.select("msg_partition", F.lit(True).alias("written")), allowMissingColumns=True
+    )
+    counts = both.groupBy("msg_partition").agg(
+        F.min("msg_offset"), F.max("msg_offset"), F.count("msg_offset"), F.count("written")
     )
     return [PartitionLoad(*row) for row in sorted(counts.collect())]

@@ -1,22 +1,13 @@
 """Loading the whole topic into the price table."""
 
 import logging
-from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteflow.frames import Tally
-from quoteflow.operators.ingest import (
-    MESSAGE_ID,
-    Transform,
-    is_valid,
-    parse_messages,
-    price_rows,
-    process_quotes,
-)
+from quoteflow.operators.ingest import MESSAGE_ID, LoadRules, is_valid, process_quotes
 from quoteflow.operators.monitor import freshness_count, preview
 from quoteflow.sources.topic import Topic
 from quoteflow.sources.warehouse import PriceTable
@@ -41,17 +32,11 @@ class RunReport(LoadReport):
     record_count: int
 
 
-def load_parsed(
-    parsed: DataFrame,
-    table: PriceTable,
-    as_of: datetime | None = None,
-    transforms: Sequence[Transform] = (),
-    strict: bool = False,
-) -> LoadReport:
-    """Validate, stamp and append messages that ``parse_messages`` has read."""
+def load_parsed(parsed: DataFrame, table: PriceTable, rules: LoadRules) -> LoadReport:
+    """Validate, stamp and append messages that ``rules`` have already parsed."""
     messages = Tally(parsed, rows_read=F.count("*"), rows_valid=F.count_if(is_valid()))
-    rows = price_rows(messages.rows, as_of, transforms, drop_incomplete=not strict)
-    if strict:
+    rows = rules.price_rows(messages.rows)
+    if rules.strict:
         written = table.append_all_or_nothing(rows)
     else:
         appended = Tally(rows, written=F.count("*"))
@@ -62,39 +47,26 @@ def load_parsed(
     return report
 
 
-def load_topic(
-    topic: Topic,
-    table: PriceTable,
-    as_of: datetime | None = None,
-    transforms: Sequence[Transform] = (),
-    strict: bool = False,
-) -> LoadReport:
+def load_topic(topic: Topic, table: PriceTable, rules: LoadRules = LoadRules()) -> LoadReport:
     """Append every loadable quote that the topic retains, in one pass and without a shuffle.
 
-    Running it again appends them again; ``incremental`` and ``merge`` avoid that. A valid quote
-    without a readable poll time is left out, or with ``strict`` makes the whole load fail.
+    Running it again appends them again; ``incremental`` and ``merge`` avoid that.
     """
-    return load_parsed(parse_messages(topic.read()), table, as_of, transforms, strict)
+    return load_parsed(rules.parse(topic.read()), table, rules)
 
 
-def scheduled_run(
-    topic: Topic,
-    table: PriceTable,
-    as_of: datetime | None = None,
-    transforms: Sequence[Transform] = (),
-    strict: bool = False,
-) -> RunReport:
+def scheduled_run(topic: Topic, table: PriceTable, rules: LoadRules = LoadRules()) -> RunReport:
     """Ensure that the table exists, load the topic into it and measure how fresh it is."""
     table.provision()
-    loaded = load_topic(topic, table, as_of, transforms, strict)
+    loaded = load_topic(topic, table, rules)
     stored = table.read()
-    fresh = freshness_count(stored, as_of).first().record_count
+    fresh = freshness_count(stored, rules.as_of).first().record_count
     report = RunReport(**asdict(loaded), table_rows=stored.count(), record_count=fresh)
     log.info("%s", report)
     return report
 
 
-def preview_load(topic: Topic, as_of: datetime | None = None, size: int = 10) -> DataFrame:
-    """The first valid quotes in topic order, as a load would process them. Nothing is written."""
-    quotes = process_quotes(parse_messages(topic.read()), as_of, keep=MESSAGE_ID)
+def preview_load(topic: Topic, rules: LoadRules = LoadRules(), size: int = 10) -> DataFrame:
+    """The first valid quotes in topic order, before any transforms. Nothing is written."""
+    quotes = process_quotes(rules.parse(topic.read()), rules.as_of, keep=MESSAGE_ID)
     return preview(quotes, size, order=MESSAGE_ID)

@@ -8,7 +8,8 @@ from pyspark.sql.types import DateType, LongType
 
 from quoteflow import schemas
 from quoteflow.functions.times import as_utc, clock, utc_date
-from quoteflow.operators.ingest import parse_messages, price_rows
+from quoteflow.operators.constraints import enforce_not_null
+from quoteflow.operators.ingest import LoadRules
 from quoteflow.sources.folders import ParquetFolder
 from quoteflow.sources.topic import Topic
 from quoteflow.sources.versioned import VersionedTable, by_day
@@ -45,13 +46,13 @@ def compact(prices: DataFrame, target: VersionedTable) -> None:
 
 
 def reload_day(
-    topic: Topic, table: VersionedTable, day: date, as_of: datetime | None = None
+    topic: Topic, table: VersionedTable, day: date, rules: LoadRules = LoadRules()
 ) -> None:
     """Replace one UTC day with the topic's quotes of that day, and touch no other.
 
     The whole topic is read, because a quote may be sent long before or after its poll time.
     """
-    rows = price_rows(parse_messages(topic.read()), as_of)
+    rows = enforce_not_null(rules.price_rows(rules.parse(topic.read())))
     table.replace(rows.where(utc_date("timestamp") == day), [day.isoformat()])
 
 

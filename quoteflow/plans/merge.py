@@ -1,13 +1,12 @@
 """Upserts into keyed tables. Only the days that a delivery touches are read and rewritten."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteflow import schemas
 from quoteflow.functions.times import clock
-from quoteflow.operators.ingest import MESSAGE_ID, loadable_quotes
+from quoteflow.operators.constraints import enforce_not_null
+from quoteflow.operators.ingest import MESSAGE_ID, LoadRules
 from quoteflow.operators.series import current_bars
 from quoteflow.sources.topic import Topic
 from quoteflow.sources.versioned import VersionedTable, by_day
@@ -33,21 +32,21 @@ def one_row_per_quote(prices: DataFrame) -> DataFrame:
     return keyed.select(*schemas.PRICES.names)
 
 
-def merge_topic(topic: Topic, table: VersionedTable, as_of: datetime | None = None) -> None:
+def merge_topic(topic: Topic, table: VersionedTable, rules: LoadRules = LoadRules()) -> None:
     """Upsert the last-sent quote of each symbol and poll time into a keyed price table.
 
     A stored row keeps its load time unless its price or label changes, so merging again changes
     nothing.
     """
-    last_sent = F.max(F.struct("sent_at", *MESSAGE_ID, F.struct(*_QUOTE_VALUES).alias("quote")))
-    offered = (
-        loadable_quotes(topic.read()).groupBy(*_QUOTE_KEY).agg(last_sent["quote"].alias("offered"))
-    )
+    send_order = ("sent_at", *MESSAGE_ID)
+    sent = enforce_not_null(rules.price_rows(rules.parse(topic.read()), keep=send_order))
+    last_sent = F.max(F.struct(*send_order, F.struct(*_QUOTE_VALUES).alias("quote")))
+    offered = sent.groupBy(*_QUOTE_KEY).agg(last_sent["quote"].alias("offered"))
 
     def upsert(stored: DataFrame, changes: DataFrame) -> DataFrame:
         held = stored.select(*_QUOTE_KEY, F.struct(*_QUOTE_VALUES).alias("held"), "processing_time")
         stays = F.col("offered").isNull() | F.col("offered").eqNullSafe(F.col("held"))
-        loaded = F.when(stays, F.col("processing_time")).otherwise(clock(as_of))
+        loaded = F.when(stays, F.col("processing_time")).otherwise(clock(rules.as_of))
         return (
             held.join(changes, list(_QUOTE_KEY), "full")
             .withColumn("quote", F.coalesce("offered", "held"))

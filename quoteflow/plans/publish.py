@@ -1,7 +1,7 @@
 """Publishing quotes from price bars to the topic."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quoteflow.frames import materialize
 from quoteflow.operators import feed
 from quoteflow.operators.feed import LOOKBACK, POLL_PERIOD, Watchlist
+from quoteflow.operators.ingest import LoadRules
 from quoteflow.plans.load import RunReport, scheduled_run
 from quoteflow.sources.topic import Topic
 from quoteflow.sources.warehouse import PriceTable
@@ -67,13 +68,13 @@ def publish_and_load(
     watchlist: Watchlist,
     topic: Topic,
     table: PriceTable,
-    last_poll: datetime | None = None,
+    rules: LoadRules = LoadRules(),
     polls: int = 1,
     period: timedelta = POLL_PERIOD,
     lookback: timedelta = LOOKBACK,
 ) -> RunReport:
     """The whole route: publish ``polls`` cycles, then load the topic as of the last of them."""
-    last_poll = last_poll or datetime.now(UTC)
+    last_poll = rules.as_of or datetime.now(UTC)
     first_poll = last_poll - (polls - 1) * period
     publish_polls(bars, watchlist, topic, first_poll, last_poll + period, period, lookback)
-    return scheduled_run(topic, table, last_poll)
+    return scheduled_run(topic, table, replace(rules, as_of=last_poll))

@@ -1,8 +1,5 @@
 """Keeping the messages that a load refuses, and recovering those that can be mended."""
 
-from collections.abc import Sequence
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -11,14 +8,7 @@ from quoteflow import schemas
 from quoteflow.frames import cached, materialize, with_costly_column
 from quoteflow.functions.payloads import parse_quote
 from quoteflow.functions.prices import widen_price
-from quoteflow.operators.ingest import (
-    MESSAGE_ID,
-    Transform,
-    is_loadable,
-    parse_messages,
-    price_rows,
-    refusal_reason,
-)
+from quoteflow.operators.ingest import MESSAGE_ID, LoadRules, is_loadable, refusal_reason
 from quoteflow.plans.load import LoadReport, load_parsed
 from quoteflow.sources.topic import Topic
 from quoteflow.sources.versioned import VersionedTable, by_day
@@ -35,31 +25,28 @@ def quarantine_table(spark: SparkSession, path: str) -> VersionedTable:
 
 
 def load_with_quarantine(
-    topic: Topic,
-    table: PriceTable,
-    quarantine: VersionedTable,
-    as_of: datetime | None = None,
-    transforms: Sequence[Transform] = (),
+    topic: Topic, table: PriceTable, quarantine: VersionedTable, rules: LoadRules = LoadRules()
 ) -> LoadReport:
     """Load the topic and put every refused message in quarantine, where it is kept once."""
-    judged = parse_messages(topic.read()).withColumn("reason", refusal_reason())
+    judged = rules.parse(topic.read()).withColumn("reason", refusal_reason())
     is_refused = F.col("reason").isNotNull()
     # Both writes share one parse. Only refused payloads are needed again, so only they are cached.
     with cached(judged.withColumn("value", F.when(is_refused, F.col("value")))) as parsed:
         quarantine.upsert(_as_sent(parsed.where(is_refused)), MESSAGE_ID)
-        return load_parsed(parsed, table, as_of, transforms)
+        return load_parsed(parsed, table, rules)
 
 
-def repair(refused: DataFrame) -> DataFrame:
+def repair(refused: DataFrame, rules: LoadRules = LoadRules()) -> DataFrame:
     """Parse messages leniently, noting ``price_repaired`` and ``timestamp_repaired``.
 
     A price sent as quoted digits is read as that number, and the send time stands in for a poll
     time that cannot be read.
     """
     as_text = parse_quote(F.col("value"), StringType())["price"]
-    quoted = F.when(F.col("price_text").rlike(_PLAIN_NUMBER), F.col("price_text").cast("float"))
+    price_text = F.col("price_text")
+    quoted = F.when(price_text.rlike(_PLAIN_NUMBER), price_text.cast(rules.price_type))
     return (
-        parse_messages(refused)
+        rules.parse(refused)
         .transform(with_costly_column, "price_text", F.when(F.col("price").isNull(), as_text))
         .withColumns(
             {
@@ -74,15 +61,15 @@ def repair(refused: DataFrame) -> DataFrame:
 
 
 def recover_quarantined(
-    quarantine: VersionedTable, table: PriceTable, as_of: datetime | None = None
+    quarantine: VersionedTable, table: PriceTable, rules: LoadRules = LoadRules()
 ) -> DataFrame:
     """Move the messages that ``repair`` makes loadable to the price table; return their quotes.
 
     The others stay in quarantine. A stopped run can be repeated without doubling rows.
     """
     token = quarantine.reserve("recover quarantined messages")
-    mended = materialize(repair(quarantine.read()))
-    table.append(price_rows(mended, as_of), token)
+    mended = materialize(repair(quarantine.read(), rules))
+    table.append(rules.price_rows(mended), token)
     quarantine.replace(_as_sent(mended.where(~is_loadable())), token=token)
     recovered = mended.where(is_loadable()).withColumn("price", widen_price(F.col("price")))
     return recovered.select(

@@ -13,7 +13,7 @@ from quoteflow.functions.prices import widen_price
 from quoteflow.functions.times import HOUR, clock, parse_timestamp
 from quoteflow.operators import ingest
 from quoteflow.operators.constraints import RequiredValueError, enforce_not_null, has_required
-from quoteflow.operators.ingest import MESSAGE_ID
+from quoteflow.operators.ingest import MESSAGE_ID, LoadRules
 from quoteflow.operators.transforms import keep_watched, tidy_symbols
 from quoteflow.plans.incremental import load_new_messages
 from quoteflow.plans.load import load_topic, preview_load, scheduled_run
@@ -138,7 +138,7 @@ SELECT symbol, price_32 AS price, timestamp, market_timestamp, {NOW} AS processi
 def complete_rows(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
     """The processed quotes that fill every required column, behind the table's null guard."""
     messages = Dataset(spark, data_dir).quote_messages
-    return enforce_not_null(ingest.price_rows(ingest.parse_messages(messages), as_of))
+    return enforce_not_null(LoadRules(as_of).price_rows(ingest.parse_messages(messages)))
 
 
 COMPLETE_ROWS_SQL = f"""
@@ -149,7 +149,7 @@ SELECT symbol, price, timestamp, market_timestamp, {NOW} AS processing_time FROM
 
 def quote_preview(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
     """The first ten processed quotes in topic order. Their schema is logged."""
-    return preview_load(Dataset(spark, data_dir).topic, as_of)
+    return preview_load(Dataset(spark, data_dir).topic, LoadRules(as_of))
 
 
 QUOTE_PREVIEW_SQL = f"""
@@ -165,7 +165,7 @@ def topic_batch_load(
 ) -> DataFrame:
     """Load the whole topic into an empty price table, and return the table."""
     table = Workspace(spark).price_table()
-    load_topic(Dataset(spark, data_dir).topic, table, as_of)
+    load_topic(Dataset(spark, data_dir).topic, table, LoadRules(as_of))
     return table.read()
 
 
@@ -178,7 +178,7 @@ def scheduled_load_run(
     """Provision, load and check freshness on a copy of the price table, and return the counts."""
     data, table = Dataset(spark, data_dir), Workspace(spark).price_table()
     table.append(data.stock_prices)
-    report = scheduled_run(data.topic, table, as_of)
+    report = scheduled_run(data.topic, table, LoadRules(as_of))
     schema = ", ".join(f"{count.name} BIGINT" for count in fields(report))
     return report_frame(spark, [astuple(report)], schema)
 
@@ -198,7 +198,7 @@ def custom_transform_load(
 ) -> DataFrame:
     """Load the topic with two extra steps: tidy the symbols, then keep only watched ones."""
     data, table = Dataset(spark, data_dir), Workspace(spark).price_table()
-    load_topic(data.topic, table, as_of, transforms=[tidy_symbols, keep_watched(data.watchlist)])
+    load_topic(data.topic, table, LoadRules(as_of, [tidy_symbols, keep_watched(data.watchlist)]))
     return table.read()
 
 
@@ -220,7 +220,7 @@ def strict_load_gate(
     table = Workspace(spark).price_table()
     parsed = ingest.parse_messages(Dataset(spark, data_dir).quote_messages)
     attempts = []
-    with cached(ingest.price_rows(parsed, as_of, drop_incomplete=False)) as valid:
+    with cached(LoadRules(as_of, strict=True).price_rows(parsed)) as valid:
         for attempt, rows in enumerate((valid, valid.where(has_required())), start=1):
             try:
                 offered, nulls = table.append_all_or_nothing(rows), 0
@@ -296,12 +296,12 @@ def topic_incremental_load(
 ) -> DataFrame:
     """Three loads from saved offsets: up to 26 hours before ``as_of``, the rest, and nothing."""
     topic, work = Dataset(spark, data_dir).topic, Workspace(spark)
-    table = work.price_table()
+    table, progress = work.price_table(), work.path("progress")
     backlog = last_offsets(topic.read().where(F.col("timestamp") < clock(as_of - 26 * HOUR)))
     loads = [
         (number, *astuple(load))
         for number, through in enumerate((backlog, None, None), start=1)
-        for load in load_new_messages(topic, table, work.path("progress"), as_of, through)
+        for load in load_new_messages(topic, table, progress, LoadRules(as_of), through)
     ]
     schema = (
         "run_number INT, msg_partition INT, first_offset LONG, last_offset LONG, "

@@ -10,7 +10,7 @@ from quoteflow.functions.payloads import json_encode
 from quoteflow.functions.prices import round_price
 from quoteflow.functions.times import HOUR, iso_timestamp, market_timestamp_text
 from quoteflow.operators import feed
-from quoteflow.operators.ingest import flatten_quotes
+from quoteflow.operators.ingest import LoadRules, flatten_quotes
 from quoteflow.plans.publish import publish_and_load, publish_cycle, replay_bars
 from quoteflow.queries.common_sql import NOW, QUOTED_BARS
 from quoteflow.queries.workspace import SNAPSHOT_TIME, Workspace
@@ -185,8 +185,8 @@ def bars_to_warehouse(
 ) -> DataFrame:
     """Publish the last minute's six polls, load them from the topic, and return the price table."""
     data, work = Dataset(spark, data_dir), Workspace(spark)
-    table = work.price_table()
-    publish_and_load(data.price_bars, data.watchlist, work.topic(), table, as_of, polls=6)
+    topic, table = work.topic(), work.price_table()
+    publish_and_load(data.price_bars, data.watchlist, topic, table, LoadRules(as_of), polls=6)
     return table.read()
 
 

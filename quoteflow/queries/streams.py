@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType
 
-from quoteflow.operators.ingest import flatten_quotes
+from quoteflow.operators.ingest import LoadRules, flatten_quotes
 from quoteflow.operators.transforms import tidy_symbols
 from quoteflow.queries.common_sql import DAILY_BARS, MINUTE_BARS, NOW, QUOTED_BARS, QUOTES
 from quoteflow.queries.loading import TIDIED_ROWS_SQL
@@ -37,10 +37,8 @@ def tidied_stream_load(
     """Stream the topic into a price table with a fixed clock and a step that tidies symbols."""
     work = Workspace(spark)
     table, messages = work.price_table(), _replay_topic(work, data_dir)
-    run_replay(
-        lambda: load.start_load(messages.stream(), table, work.stream_run, as_of, [tidy_symbols]),
-        messages,
-    )
+    rules = LoadRules(as_of, [tidy_symbols])
+    run_replay(lambda: load.start_load(messages.stream(), table, work.stream_run, rules), messages)
     return table.read()
 
 

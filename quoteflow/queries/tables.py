@@ -9,6 +9,7 @@ from quoteflow import schemas
 from quoteflow.frames import report_frame
 from quoteflow.functions.times import DAY, as_utc, utc_date
 from quoteflow.operators import monitor
+from quoteflow.operators.ingest import LoadRules
 from quoteflow.operators.ordered import with_even_slices
 from quoteflow.plans import maintenance, merge, raw_archive
 from quoteflow.queries.common_sql import MINUTE_BARS, NOW, QUOTES
@@ -154,7 +155,7 @@ def topic_merge_load(
     data = Dataset(spark, data_dir)
     table = merge.prices_by_day(spark, Workspace(spark).path("prices"))
     table.replace(merge.one_row_per_quote(data.stock_prices))
-    merge.merge_topic(data.topic, table, as_of)
+    merge.merge_topic(data.topic, table, LoadRules(as_of))
     return table.read()
 
 
@@ -213,7 +214,7 @@ def price_day_reload(
     data = Dataset(spark, data_dir)
     table = merge.prices_by_day(spark, Workspace(spark).path("prices"))
     table.replace(data.stock_prices)
-    maintenance.reload_day(data.topic, table, (as_utc(as_of) - DAY).date(), as_of)
+    maintenance.reload_day(data.topic, table, (as_utc(as_of) - DAY).date(), LoadRules(as_of))
     return table.read().withColumn("quote_date", utc_date("timestamp"))
 
 

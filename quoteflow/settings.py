@@ -11,11 +11,12 @@ from datetime import datetime, timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType, DoubleType, FloatType
 
 from quoteflow import schemas
 from quoteflow.functions.times import as_utc
 from quoteflow.operators.feed import DEFAULT_SYMBOLS, LOOKBACK, POLL_PERIOD, Watchlist
-from quoteflow.operators.ingest import Transform
+from quoteflow.operators.ingest import LoadRules, Transform
 from quoteflow.sources.folders import ParquetFolder
 from quoteflow.sources.secrets import scrub
 from quoteflow.sources.topic import DEFAULT_BROKERS, DEFAULT_TOPIC, KafkaTopic, ParquetTopic, Topic
@@ -52,6 +53,15 @@ def _functions(text: str) -> tuple[Transform, ...]:
     return tuple(map(pkgutil.resolve_name, _names(text)))
 
 
+def _one_of(**choices: Any) -> Callable[[str], Any]:
+    def choose(text: str) -> Any:
+        if text not in choices:
+            raise ValueError(f"{text!r} is not one of {', '.join(choices)}")
+        return choices[text]
+
+    return choose
+
+
 def _setting(default: Any, about: str, parse: Callable[[str], Any] = str) -> Any:
     return field(default=default, metadata={"about": about, "parse": parse})
 
@@ -89,6 +99,12 @@ class Settings:
     transforms: tuple[Transform, ...] = _setting(
         (), "load steps as module:function, comma-separated", _functions
     )
+    price_type: DataType = _setting(
+        FloatType(), "float or double", _one_of(float=FloatType(), double=DoubleType())
+    )
+    strict: bool = _setting(
+        False, "true to fail on a quote without a poll time", _one_of(true=True, false=False)
+    )
 
     @classmethod
     def load(
@@ -102,6 +118,10 @@ class Settings:
                 values[setting.name] = setting.metadata["parse"](text)
         return cls(**values)
 
+    @property
+    def load_rules(self) -> LoadRules:
+        return LoadRules(self.as_of, self.transforms, self.price_type, self.strict)
+
     def open_topic(self, spark: SparkSession) -> Topic:
         if self.topic_path:
             return ParquetTopic(spark, self.topic_path, self.topic)

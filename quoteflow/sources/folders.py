@@ -6,7 +6,7 @@ from contextlib import AbstractContextManager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from quoteflow.frames import as_struct, empty_frame
+from quoteflow.frames import as_struct, empty_frame, with_schema
 from quoteflow.session import session_setting
 from quoteflow.sources.files import Location
 
@@ -67,7 +67,7 @@ class ParquetFolder:
         Appends with the same ``token`` take effect once, wherever an earlier one was stopped: the
         rows are written to a hidden folder, and only a complete set of files is moved into view.
         """
-        rows = rows.select(*self.schema.names)
+        rows = with_schema(rows, self.schema)
         if token is None:
             write_parquet(rows, self.location, self.partition_by)
             return True

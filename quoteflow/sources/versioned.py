@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quoteflow.frames import as_struct, cached, empty_frame
+from quoteflow.frames import as_struct, cached, empty_frame, with_schema
 from quoteflow.functions.times import HOUR, iso_timestamp, utc_date
 from quoteflow.sources.files import Journal, Location, OwnFolder
 from quoteflow.sources.folders import write_parquet
@@ -184,11 +184,11 @@ class VersionedTable:
     ) -> None:
         if base.reserved_token not in (None, token):
             raise TableReservedError(f"Repeat the stopped job first: {base.reserved_for}")
-        target = self._data.new_folder()
+        rows, target = with_schema(rows, self.schema), self._data.new_folder()
         if self._partitioning is None:
-            write_parquet(rows.select(*self.schema.names), target / f"{self._layout}=all")
+            write_parquet(rows, target / f"{self._layout}=all")
         else:
-            placed = rows.select(*self.schema.names, self._partitioning.value.alias(self._layout))
+            placed = rows.withColumn(self._layout, self._partitioning.value)
             write_parquet(placed, target, [self._layout])
         written = {name.partition("=")[2]: target.name for name in target.names()}
         replaced = {*base.writes, *written} if partitions is None else set(partitions)

@@ -1,14 +1,12 @@
 """Moving quotes from the topic to the price table as they arrive."""
 
-from collections.abc import Sequence
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quoteflow.frames import cached
-from quoteflow.operators.ingest import Transform, parse_messages, price_rows, stamp_processing_time
+from quoteflow.operators.constraints import enforce_not_null
+from quoteflow.operators.ingest import LoadRules, stamp_processing_time
 from quoteflow.operators.series import polled_in_same_hours
 from quoteflow.schemas import QUOTE_FIELDS
 from quoteflow.sources.warehouse import PriceTable
@@ -16,27 +14,19 @@ from quoteflow.streaming.runner import StreamRun
 
 
 def start_load(
-    messages: DataFrame,
-    table: PriceTable,
-    run: StreamRun,
-    as_of: datetime | None = None,
-    transforms: Sequence[Transform] = (),
+    messages: DataFrame, table: PriceTable, run: StreamRun, rules: LoadRules = LoadRules()
 ) -> StreamingQuery:
-    """Append each loadable message once, with the batch load's rules. The stream holds no state."""
+    """Append each loadable message once, however late it comes. The stream holds no state."""
 
     # Spark's own file sink would hide the rows that batch loads add to the same table.
     def append(parsed: DataFrame, token: str) -> None:
-        table.append(price_rows(parsed, as_of, transforms), token)
+        table.append(rules.price_rows(parsed), token)
 
-    return run.start(parse_messages(messages).select(*QUOTE_FIELDS), append)
+    return run.start(rules.parse(messages).select(*QUOTE_FIELDS), append)
 
 
 def start_dedup_load(
-    messages: DataFrame,
-    table: PriceTable,
-    run: StreamRun,
-    as_of: datetime | None = None,
-    transforms: Sequence[Transform] = (),
+    messages: DataFrame, table: PriceTable, run: StreamRun, rules: LoadRules = LoadRules()
 ) -> StreamingQuery:
     """Append each distinct quote once, however late it is resent and whoever stored it first.
 
@@ -44,11 +34,11 @@ def start_dedup_load(
     """
 
     def append_unseen(parsed: DataFrame, _: str) -> None:
-        offered = price_rows(parsed, as_of, transforms).select(*QUOTE_FIELDS).distinct()
+        offered = enforce_not_null(rules.price_rows(parsed)).select(*QUOTE_FIELDS).distinct()
         with cached(offered):
             stored = polled_in_same_hours(table.read(), offered)
             same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in QUOTE_FIELDS]
             unseen = offered.alias("new").join(stored.alias("old"), same, "left_anti")
-            table.append(stamp_processing_time(unseen, as_of))
+            table.append(stamp_processing_time(unseen, rules.as_of))
 
-    return run.start(parse_messages(messages).select(*QUOTE_FIELDS), append_unseen)
+    return run.start(rules.parse(messages).select(*QUOTE_FIELDS), append_unseen)

@@ -54,7 +54,7 @@ def test_publish_load_and_check(run, table, capsys):
     run("publish")
     assert "GONE" in capsys.readouterr().out
     run("preview")
-    run("load", "--strict", "--transforms", "quoteflow.operators.transforms:tidy_symbols")
+    run("load", "--strict", "true", "--transforms", "quoteflow.operators.transforms:tidy_symbols")
     run("run")
     assert "rows_written=2, table_rows=4, record_count=4" in capsys.readouterr().out
     assert sorted(row.symbol for row in table.read().collect()) == ["A", "A", "B", "b"]

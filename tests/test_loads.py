@@ -5,8 +5,10 @@ from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from quoteflow.operators.constraints import RequiredValueError
+from quoteflow.operators.ingest import LoadRules
 from quoteflow.operators.transforms import keep_watched, tidy_symbols
 from quoteflow.plans import load, maintenance, merge, quarantine, raw_archive
 from quoteflow.plans.incremental import PartitionLoad, load_new_messages
@@ -15,6 +17,7 @@ from quoteflow.sources.folders import ParquetFolder
 from quoteflow.sources.topic import ParquetTopic
 from quoteflow.sources.versioned import VersionedTable
 from quoteflow.sources.warehouse import CatalogTable
+from quoteflow.streaming.load import start_dedup_load, start_load
 from tests.builders import NOW, ScriptedTopic, at, bars, prices, quote, stopped_at
 from tests.compare import assert_same_rows, rows_of
 
@@ -40,9 +43,9 @@ def symbols(table):
 
 
 def test_a_second_load_doubles_every_row(topic, table):
-    assert load.load_topic(topic, table, NOW) == load.LoadReport(7, 4, 3)
+    assert load.load_topic(topic, table, LoadRules(NOW)) == load.LoadReport(7, 4, 3)
     once = rows_of(table.read())
-    assert load.scheduled_run(topic, table, NOW) == load.RunReport(7, 4, 3, 6, 6)
+    assert load.scheduled_run(topic, table, LoadRules(NOW)) == load.RunReport(7, 4, 3, 6, 6)
     assert_same_rows(table.read(), once * 2)
 
 
@@ -53,9 +56,9 @@ def test_all_rows_of_a_load_share_the_current_time(topic, table):
 
 def test_a_strict_load_refuses_everything_over_one_bad_poll_time(topic, table):
     with pytest.raises(RequiredValueError, match="timestamp"):
-        load.load_topic(topic, table, strict=True)
+        load.load_topic(topic, table, LoadRules(strict=True))
     assert symbols(table) == []
-    report = load.load_topic(topic, table, transforms=[keep_watched(["A"])], strict=True)
+    report = load.load_topic(topic, table, LoadRules(NOW, [keep_watched(["A"])], strict=True))
     assert report == load.LoadReport(7, 4, 2)
 
 
@@ -63,12 +66,47 @@ def test_transforms_run_in_order_and_cannot_smuggle_in_nulls(topic, table):
     def blank_a(rows):
         return rows.withColumn("price", F.when(F.col("symbol") != "A", F.col("price")))
 
-    load.load_topic(topic, table, transforms=[keep_watched(["B"]), tidy_symbols])
+    load.load_topic(topic, table, LoadRules(NOW, [keep_watched(["B"]), tidy_symbols]))
     assert symbols(table) == []
-    load.load_topic(topic, table, transforms=[tidy_symbols, keep_watched(["A", "B"]), blank_a])
+    load.load_topic(topic, table, LoadRules(NOW, [tidy_symbols, keep_watched(["A", "B"]), blank_a]))
     assert symbols(table) == ["B"]
 
 
+@pytest.fixture(params=["whole", "new", "quarantine", "stream", "dedup", "merge", "day"])
+def any_load(request, spark, table, work):
+    """One kind of load, as a function from payloads and rules to the rows that it stored."""
+    store = merge.prices_by_day(spark, work.path("prices"))
+    refused = quarantine.quarantine_table(spark, work.path("refused"))
+
+    def run(payloads, rules):
+        topic = ScriptedTopic(spark, work.path("topic"), *payloads)
+        stream = topic.read_stream(), table, work.stream_run, rules
+        kinds = {
+            "whole": lambda: load.load_topic(topic, table, rules),
+            "new": lambda: load_new_messages(topic, table, work.path("progress"), rules),
+            "quarantine": lambda: quarantine.load_with_quarantine(topic, table, refused, rules),
+            "stream": lambda: start_load(*stream).awaitTermination(),
+            "dedup": lambda: start_dedup_load(*stream).awaitTermination(),
+            "merge": lambda: merge.merge_topic(topic, store, rules),
+            "day": lambda: maintenance.reload_day(topic, store, NOW.date(), rules),
+        }
+        kinds[request.param]()
+        return table.read().union(store.read())
+
+    return run
+
+
+def test_every_kind_of_load_follows_the_same_rules(any_load):
+    rules = LoadRules(at(hours=1), [tidy_symbols, keep_watched(["A"])], price_type=DoubleType())
+    stored = any_load([quote(" a", 187.44), quote("B"), quote("A", polled=None)], rules)
+    assert rows_of(stored) == [("A", 187.44, NOW, "bar", at(hours=1))]
+
+
+def test_every_kind_of_load_can_be_strict(any_load):
+    with pytest.raises(Exception, match="ull in required column timestamp"):
+        any_load([quote(), quote(polled=None)], LoadRules(strict=True))
+
+
 def test_a_failed_write_fails_the_run(topic, table):
     with stopped_at(CatalogTable, "_write"):
         load.scheduled_run(topic, table)
@@ -126,7 +164,7 @@ def test_merging_applies_corrections_once(spark, work):
     changed = [("FIXED", 2.0, NOW, "bar", NOW), ("NEW", 1.5, NOW, "bar", NOW)]
     topic = ScriptedTopic(spark, work.path("topic"), *sent)
     for clock in (NOW, at(hours=1)):
-        merge.merge_topic(topic, store, clock)
+        merge.merge_topic(topic, store, LoadRules(clock))
         assert_same_rows(store.read(), [stored[0], *changed])
 
 
