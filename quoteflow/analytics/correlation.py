@@ -21,10 +21,11 @@ from quoteflow.operators.series import daily_closes, returns
 from quoteflow.operators.vectors import as_matrix, as_vectors, return_vectors
 
 THRESHOLD = 0.9
-BLOCK_SYMBOLS = 4096
+# Returns per block of vectors. A tile holds two blocks, or 64 MB.
+BLOCK_VALUES = 4_000_000
 
-_MIN_BLOCKS = 4
-_STRIP_ROWS = 512
+_TILES_PER_CORE = 3
+_STRIP_CELLS = 1 << 20
 
 
 def most_traded_correlations(
@@ -54,7 +55,7 @@ def most_traded_correlations(
 
 
 def linked_groups(
-    daily_bars: DataFrame, threshold: float = THRESHOLD, block_symbols: int = BLOCK_SYMBOLS
+    daily_bars: DataFrame, threshold: float = THRESHOLD, block_values: int = BLOCK_VALUES
 ) -> DataFrame:
     """Group the symbols that a chain of correlations of at least ``threshold`` connects. Exact.
 
@@ -73,7 +74,9 @@ def linked_groups(
         return pa.table(summary).filter(links > 0)
 
     vectors = materialize(return_vectors(daily_bars))
-    blocks = max(_MIN_BLOCKS, math.ceil(vectors.count() / block_symbols))
+    # Every vector is shuffled once per block, so use as few as fit in memory and occupy all cores.
+    tiles_wanted = _TILES_PER_CORE * daily_bars.sparkSession.sparkContext.defaultParallelism
+    blocks = max(vectors.agg(_blocks(block_values)).first()[0] or 1, math.isqrt(2 * tiles_wanted))
     tiles = _tiles(vectors.withColumn("bucket", F.lit(0)), F.lit(blocks))
     linked = materialize(tiles.applyInArrow(summarise, "symbol STRING, reaches STRING, links LONG"))
     roots = connected_components(linked.select("symbol", "reaches")).toDF("symbol", "root")
@@ -97,7 +100,7 @@ def correlated_pairs(
     threshold: float = THRESHOLD,
     miss_chance: float = 0.02,
     bucket_symbols: int = 512,
-    block_symbols: int = BLOCK_SYMBOLS,
+    block_values: int = BLOCK_VALUES,
     seed: int = 0,
 ) -> DataFrame:
     """Pairs whose exact correlation reaches ``threshold``, each missed with up to ``miss_chance``.
@@ -123,11 +126,8 @@ def correlated_pairs(
     same_bucket = (1 - math.acos(threshold) / math.pi) ** planes
     tries = math.ceil(math.log(miss_chance) / math.log1p(-same_bucket)) if same_bucket < 1 else 1
     hashed = _hash_vectors(vectors, planes, tries, seed)
-    oversized = Lookup(
-        hashed.groupBy("bucket")
-        .agg(F.ceil(F.count("*") / block_symbols).alias("blocks"))
-        .where(F.col("blocks") > 1)
-    )
+    buckets = hashed.groupBy("bucket").agg(_blocks(block_values).alias("blocks"))
+    oversized = Lookup(buckets.where(F.col("blocks") > 1))
     sized = oversized.join_to(hashed, ["bucket"], "symbol", "left")
     return (
         _tiles(sized, F.coalesce("blocks", F.lit(1)))
@@ -150,6 +150,11 @@ def _hash_vectors(vectors: DataFrame, planes: int, tries: int, seed: int) -> Dat
     return vectors.withColumn("bucket", F.explode(buckets("vector")))
 
 
+def _blocks(block_values: int) -> Column:
+    """The number of blocks that a group of vectors needs."""
+    return F.ceil(F.sum(F.size("vector")) / block_values)
+
+
 def _tiles(vectors: DataFrame, blocks: Column) -> GroupedData:
     """Deal each bucket's vectors into ``blocks``, and group them once for every two blocks."""
     block, partner = F.col("block"), F.col("partner")
@@ -174,7 +179,7 @@ def _links(tile: pa.Table, threshold: float) -> Iterator[tuple[np.ndarray, np.nd
     row_block, column_block = tile["row_block"][0].as_py(), tile["column_block"][0].as_py()
     rows, columns = np.flatnonzero(block == row_block), np.flatnonzero(block == column_block)
     others = matrix[columns].T
-    for strip in np.array_split(rows, len(rows) // _STRIP_ROWS + 1):
+    for strip in np.array_split(rows, len(rows) * len(columns) // _STRIP_CELLS + 1):
         correlations = (matrix[strip] @ others).ravel()
         hits = np.flatnonzero(correlations >= threshold)
         left, right = strip[hits // len(columns)], columns[hits % len(columns)]

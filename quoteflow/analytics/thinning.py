@@ -76,13 +76,16 @@ def _leaves_band(price: float, anchor: float, band: float) -> bool:
 
 def _walk(band: float, stretches: pa.Table, bounds: np.ndarray) -> pa.Table:
     """Thin stretches of ticks that each begin with a kept one."""
-    prices = stretches["price"].to_numpy().tolist()
-    kept = []
-    for start, stop in pairwise(bounds.tolist()):
-        kept.append(start)
-        for row in range(start + 1, stop):
-            if _leaves_band(prices[row], prices[kept[-1]], band):
-                kept.append(row)
+    prices = stretches["price"].to_numpy()
+    is_first = np.zeros(len(prices), dtype=bool)
+    is_first[bounds[:-1]] = True
+    # Most polls repeat the previous price, and such a tick is never kept.
+    rows = np.flatnonzero(is_first | (np.diff(prices, prepend=0.0) != 0))
+    kept, anchor = [], 0.0
+    for row, price in zip(rows.tolist(), prices[rows].tolist(), strict=True):
+        if is_first[row] or _leaves_band(price, anchor, band):
+            kept.append(row)
+            anchor = price
     stands_for = np.diff(kept, append=len(prices))
     last_kept = np.searchsorted(kept, bounds[1:]) - 1
     stands_for[last_kept] += stretches["dropped_later"].to_numpy()[bounds[:-1]]

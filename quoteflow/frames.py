@@ -1,5 +1,6 @@
 """Small DataFrame utilities shared by all jobs."""
 
+import json
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
@@ -7,7 +8,7 @@ from typing import Any
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from quoteflow.session import session_setting, shared_folder
 
@@ -35,10 +36,10 @@ def report_frame(
 ) -> DataFrame:
     """Present the few figures that a job reported as a DataFrame."""
     fields = as_struct(schema)
-    if not rows:
-        return empty_frame(spark, fields)
-    structs = [F.struct(*map(F.lit, row)).cast(fields) for row in rows]
-    return spark.range(0, 1, numPartitions=1).select(F.inline(F.array(*structs)))
+    # One literal, unlike createDataFrame, needs no Python workers to be read back.
+    text = json.dumps([dict(zip(fields.names, row, strict=True)) for row in rows])
+    records = F.from_json(F.lit(text), ArrayType(fields), {"mode": "FAILFAST"})
+    return spark.range(0, 1, numPartitions=1).select(F.inline(records))
 
 
 def with_costly_column(rows: DataFrame, name: str, expression: Column) -> DataFrame:

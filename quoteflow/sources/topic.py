@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteflow import schemas
-from quoteflow.frames import Tally
+from quoteflow.frames import Tally, cached
 from quoteflow.functions.payloads import json_encode
 from quoteflow.functions.times import period_start
 from quoteflow.sources.folders import ParquetFolder
@@ -55,8 +55,7 @@ class Topic(ABC):
 
     def publish(self, quotes: DataFrame, token: str | None = None) -> int:
         """Append one message per quote and return how many were sent."""
-        tally = Tally(quotes.select(json_encode().alias("value")), sent=F.count("*"))
-        sent = tally.counts()["sent"] if self._send(tally.rows, token) else 0
+        sent = self._send(quotes.select(json_encode().alias("value")), token)
         log.info("Sent %d messages to %s", sent, self.name)
         return sent
 
@@ -69,8 +68,8 @@ class Topic(ABC):
         """At least the messages beyond ``after``."""
 
     @abstractmethod
-    def _send(self, values: DataFrame, token: str | None) -> bool:
-        """Append ``values``, unless ``token`` shows that they were appended before."""
+    def _send(self, values: DataFrame, token: str | None) -> int:
+        """Append and count ``values``, unless ``token`` shows that they were appended before."""
 
 
 class KafkaTopic(Topic):
@@ -131,9 +130,11 @@ class KafkaTopic(Topic):
         log.info("Reading Kafka with %s", redact(options))
         return from_kafka_columns(self.spark.read.format("kafka").options(**options).load())
 
-    def _send(self, values: DataFrame, token: str | None) -> bool:
-        values.write.format("kafka").options(**self.write_options()).mode("append").save()
-        return True
+    def _send(self, values: DataFrame, token: str | None) -> int:
+        # The connector's own job reports no observations, so a Tally would wait for ever.
+        with cached(values):
+            values.write.format("kafka").options(**self.write_options()).mode("append").save()
+            return values.count()
 
 
 def from_kafka_columns(records: DataFrame) -> DataFrame:
@@ -174,7 +175,7 @@ class ParquetTopic(Topic):
     def _scan(self, after: Offsets) -> DataFrame:
         return self._folder.read().select(*schemas.MESSAGES.names)
 
-    def _send(self, values: DataFrame, token: str | None) -> bool:
+    def _send(self, values: DataFrame, token: str | None) -> int:
         partition = F.spark_partition_id()
         first_free = F.coalesce(offset_for(partition, self._last_offsets()) + 1, F.lit(0))
         row_number = F.monotonically_increasing_id().bitwiseAND(_ROW_NUMBER_MASK)
@@ -186,7 +187,9 @@ class ParquetTopic(Topic):
             "timestamp": period_start(F.current_timestamp(), timedelta(milliseconds=1)),
             "timestamp_type": F.lit(0),
         }
-        return self._folder.append(values.withColumns(envelope), token)
+        tally = Tally(values, sent=F.count("*"))
+        is_new = self._folder.append(tally.rows.withColumns(envelope), token)
+        return tally.counts()["sent"] if is_new else 0
 
     def _last_offsets(self) -> Offsets:
         return {} if self._folder.location.is_empty() else last_offsets(self.read())

@@ -55,8 +55,8 @@ class PriceTable(ABC):
     def append_all_or_nothing(self, rows: DataFrame) -> int:
         """Check every row before writing any, and return their number.
 
-        Raises ``RequiredValueError`` on a null in a required column. Unlike a write that fails
-        midway, this leaves nothing behind even where each task commits on its own.
+        Raises ``RequiredValueError``, with the count of nulls in each required column. Unlike a
+        write that fails midway, this leaves nothing behind under any output committer.
         """
         with cached(rows):
             offered = check_required(rows)
@@ -176,8 +176,11 @@ class ConnectorTable(PriceTable):
         return conform(stored, self.as_of)
 
     def _write(self, rows: DataFrame, token: str | None) -> None:
-        log.info("Appending through %s with %s", self.data_format, redact(self.options))
-        rows.write.format(self.data_format).options(**self.options).mode("append").save()
+        # Counting first meets any bad row before a task has committed. It also completes the
+        # caller's tallies, which a connector's own job may never report.
+        with cached(rows):
+            log.info("Appending %d rows with %s", rows.count(), redact(self.options))
+            rows.write.format(self.data_format).options(**self.options).mode("append").save()
 
 
 def run_sql(

@@ -30,15 +30,15 @@ def start_dedup_load(
 ) -> StreamingQuery:
     """Append each distinct quote once, however late it is resent and whoever stored it first.
 
-    A batch is compared with the stored rows of its own hours, which also makes a replay harmless.
+    The table itself is the memory: a batch is compared with the stored rows of its own hours.
     """
 
-    def append_unseen(parsed: DataFrame, _: str) -> None:
+    def append_unseen(parsed: DataFrame, token: str) -> None:
         offered = enforce_not_null(rules.price_rows(parsed)).select(*QUOTE_FIELDS).distinct()
         with cached(offered):
             stored = polled_in_same_hours(table.read(), offered)
             same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in QUOTE_FIELDS]
             unseen = offered.alias("new").join(stored.alias("old"), same, "left_anti")
-            table.append(stamp_processing_time(unseen, rules.as_of))
+            table.append(stamp_processing_time(unseen, rules.as_of), token)
 
     return run.start(rules.parse(messages).select(*QUOTE_FIELDS), append_unseen)

@@ -1,6 +1,7 @@
 """Feeding stored history to a streaming job, to build its tables or to rehearse a change."""
 
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -22,11 +23,11 @@ class Replay:
         self, rows: DataFrame, position: Column, folder: str, deliveries: int = DELIVERIES
     ):
         spark = rows.sparkSession
-        home = Location(spark, folder).new_folder()
+        self._home = Location(spark, folder).new_folder()
         self.deliveries = deliveries
-        self.inbox = ParquetFolder(spark, (home / "inbox").uri, rows.schema)
+        self.inbox = ParquetFolder(spark, (self._home / "inbox").uri, rows.schema)
         self.inbox.location.make_folder()
-        self._waiting = home / "waiting"
+        self._waiting = self._home / "waiting"
         numbered = with_even_slices(rows, "delivery", position, deliveries)
         with timestamp_statistics(spark):
             writer = numbered.write.option("parquet.block.size", _ROW_GROUP_BYTES)
@@ -41,14 +42,19 @@ class Replay:
         files = self._waiting / f"delivery={delivery}"
         files.move_files_into(self.inbox.location, prefix=f"{delivery}-")
 
+    def discard(self) -> None:
+        """Remove the copy of the rows that this replay made."""
+        self._home.remove()
+
 
 def run_replay(start: Callable[[], StreamingQuery], *replays: Replay) -> None:
     """For each delivery, start the job from its checkpoint and let it catch up and stop."""
-    for delivery in range(max(replay.deliveries for replay in replays)):
+    with ExitStack() as clean_up:
         for replay in replays:
-            replay.release(delivery)
-        query = start()
-        try:
+            clean_up.callback(replay.discard)
+        for delivery in range(max(replay.deliveries for replay in replays)):
+            for replay in replays:
+                replay.release(delivery)
+            query = start()
+            clean_up.callback(query.stop)
             query.awaitTermination()
-        finally:
-            query.stop()

@@ -50,7 +50,8 @@ def test_correlation_groups(spark, snapshot):
 
 def test_correlation_groups_across_many_tiles(families):
     rows, symbols, matrix = families
-    assert_same_rows(correlation.linked_groups(rows, block_symbols=20), groups_of(symbols, matrix))
+    found = correlation.linked_groups(rows, block_values=20 * 80)
+    assert_same_rows(found, groups_of(symbols, matrix))
 
 
 def test_correlated_pairs(spark, snapshot):
@@ -60,7 +61,7 @@ def test_correlated_pairs(spark, snapshot):
 
 def test_correlated_pairs_with_small_buckets_and_an_oversized_one(families):
     rows, symbols, matrix = families
-    found = rows_of(correlation.correlated_pairs(rows, bucket_symbols=8, block_symbols=30))
+    found = rows_of(correlation.correlated_pairs(rows, bucket_symbols=8, block_values=30 * 80))
     assert_nearly_all_pairs(found, symbols, matrix)
     borderline = [row for row in found if row[2] < 0.95]
     assert_nearly_all_pairs(borderline, symbols, np.where(matrix < 0.95, matrix, 0))

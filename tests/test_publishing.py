@@ -6,6 +6,7 @@ from unittest import mock
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from quoteflow.operators import feed
@@ -98,3 +99,9 @@ def test_kafka_seeks_past_saved_offsets_and_waits_for_all_replicas(spark):
     assert starts == {"quotes": {"0": -2, "1": 42}}
     wanted = {"topic": "quotes", "kafka.acks": "all", "kafka.retries": "5"}
     assert wanted.items() <= topic.write_options().items()
+
+
+def test_publishing_to_kafka_reports_its_count(spark):
+    with mock.patch.object(DataFrameWriter, "save") as save:
+        assert publish.replay_bars(bars(spark, [("A", NOW, 1.0)] * 3), KafkaTopic(spark)) == 3
+    save.assert_called_once()

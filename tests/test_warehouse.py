@@ -1,15 +1,18 @@
 """The price table's definition, its rules and SQL against it."""
 
 import logging
+from unittest import mock
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter
 
 from quoteflow.operators import monitor
 from quoteflow.operators.constraints import RequiredValueError
+from quoteflow.plans.load import LoadReport, load_topic
 from quoteflow.sources.secrets import redact
 from quoteflow.sources.warehouse import CatalogTable, ConnectorTable, run_sql
-from tests.builders import NOW, at, prices
+from tests.builders import NOW, ScriptedTopic, at, prices, quote
 from tests.compare import assert_same_rows, rows_of
 
 ROW = ("A", 1.5, NOW, "bar", NOW)
@@ -77,6 +80,13 @@ def test_a_connector_table_appends_and_logs_no_password(spark, tmp_path, caplog)
     assert str(tmp_path) in caplog.text and "made-up-secret" not in caplog.text
 
 
+def test_a_load_reports_counts_even_if_the_connector_runs_no_spark_query(spark, work):
+    topic = ScriptedTopic(spark, work.path("topic"), quote(), quote(price=0))
+    with mock.patch.object(DataFrameWriter, "save") as save:
+        assert load_topic(topic, ConnectorTable(spark, "jdbc", {})) == LoadReport(2, 1, 1)
+    save.assert_called_once()
+
+
 def test_secrets_inside_values_are_hidden_too():
     # These credentials are made up for this test.
     secret = {
