@@ -5,7 +5,6 @@ the tails it lies (empirical-distribution outlier detection; Li et al., 2022).
 """
 
 import math
-from collections import defaultdict
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -25,21 +24,24 @@ _FEATURES = {
 # Bins widen geometrically and end at a fixed number, which bounds the model's size.
 _BINS_PER_E_FOLD = 4
 _LAST_BIN = 120
-_NO_VALUE = _LAST_BIN + 1
+_BINS = 2 * _LAST_BIN + 1
+# The usual range leaves out this share of quotes at either end.
+_UNUSUAL_SHARE = 0.01
 
 
 def anomaly_scores(prices: DataFrame) -> DataFrame:
     """One row per distinct symbol, poll time and price, with its features and scores.
 
     Each score is ``-ln`` of the share of quotes that are at least as extreme, so 7 means about one
-    in a thousand. ``anomaly_score`` is their sum, and ``main_reason`` names the greatest.
+    in a thousand. A value outside the usual range also gets the logarithm of how many times outside
+    it is. ``anomaly_score`` is the sum of the scores, and ``main_reason`` names the greatest.
     """
     quotes = materialize(quote_features(prices))
     bins = {score: _bin(F.col(feature), unit) for score, (feature, unit) in _FEATURES.items()}
-    histograms = defaultdict(dict)
+    histograms = np.zeros((len(bins), _BINS))
     counted = quotes.select(F.posexplode(F.array(*bins.values()))).groupBy("pos", "col").count()
-    for feature, number, count in counted.collect():
-        histograms[feature][number] = count
+    for feature, number, count in counted.dropna().collect():
+        histograms[feature, number] = count
     scored = quotes.withColumns(
         {score: _surprise(bins[score], histograms[place]) for place, score in enumerate(bins)}
     )
@@ -86,18 +88,14 @@ def quote_features(prices: DataFrame) -> DataFrame:
 
 def _bin(value: Column, unit: float) -> Column:
     size = F.least(F.log1p(F.abs(value) / unit) * _BINS_PER_E_FOLD, F.lit(_LAST_BIN))
-    return F.coalesce(F.floor(F.signum(value) * size), F.lit(_NO_VALUE)).cast("int")
-
-
-def _surprise(bin_number: Column, histogram: dict[int, int]) -> Column:
-    """Look up ``-ln`` of each bin's smaller tail. A missing value scores by how rare it is."""
-    total = sum(histogram.values())
-    below, above = 0, total - histogram.get(_NO_VALUE, 0)
-    scores = []
-    for number in range(-_LAST_BIN, _NO_VALUE + 1):
-        count = histogram.get(number, 0)
-        below += count
-        tail = count if number == _NO_VALUE else min(below, above)
-        scores.append(math.log(total / tail) if count else 0.0)
-        above -= count
-    return F.get(F.lit(np.array(scores)), bin_number + _LAST_BIN)
+    return F.floor(F.signum(value) * size).cast("int") + _LAST_BIN
+
+
+def _surprise(bin_number: Column, histogram: np.ndarray) -> Column:
+    """Look up each bin's score. A missing value is no evidence and scores 0."""
+    total = max(histogram.sum(), 1)
+    tails = np.minimum(np.cumsum(histogram), np.cumsum(histogram[::-1])[::-1]).clip(min=1) / total
+    usual, numbers = np.flatnonzero(tails >= _UNUSUAL_SHARE), np.arange(_BINS)
+    bins_outside = np.abs(numbers - numbers.clip(usual[0], usual[-1]))
+    scores = np.log(1 / tails) + bins_outside / _BINS_PER_E_FOLD
+    return F.coalesce(F.get(F.lit(scores), bin_number), F.lit(0.0))

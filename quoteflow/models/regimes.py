@@ -1,7 +1,7 @@
 """Calm and turbulent market states, from a two-state hidden Markov model (Rabiner, 1989)."""
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteflow.operators.grouped import with_arrays
@@ -12,8 +12,8 @@ from quoteflow.operators.series import returns, symbol_history
 _LARGEST_MOVE = 0.25
 _MAX_ITERATIONS = 200
 _TOLERANCE = 1e-6
-# Keeps a state from collapsing onto a single day. Features are standardised first.
-_SMALLEST_VARIANCE = 0.05
+# Added to the variance of each standardised feature, so that the covariance can be inverted.
+_RIDGE = 0.01
 
 
 def label_regimes(daily_bars: DataFrame) -> DataFrame:
@@ -24,34 +24,44 @@ def label_regimes(daily_bars: DataFrame) -> DataFrame:
     """
     days = market_days(daily_bars).toArrow().sort_by("trade_date")
     move, market_return, volume = (
-        days[name].to_numpy() for name in ("mean_move", "market_return", "relative_volume")
+        days[name].to_numpy() for name in ("relative_move", "market_return", "relative_volume")
     )
-    features = np.column_stack((np.log(move + 1e-6), np.sqrt(np.abs(market_return)), volume))
+    features = np.column_stack((np.log1p(move), np.abs(market_return), volume))
     labelled = with_arrays(days, turbulent_probability=turbulence(features))
     regime = F.when(F.col("turbulent_probability") > 0.5, "turbulent").otherwise("calm")
     return daily_bars.sparkSession.createDataFrame(labelled).withColumn("regime", regime)
 
 
 def market_days(daily_bars: DataFrame) -> DataFrame:
-    """Per day: mean return, mean absolute return, and log volume against each symbol's norm."""
+    """Per day: the mean return, and the size of moves and log volume against each symbol's norm."""
+
+    def usual(value: Column) -> Column:
+        return F.avg(value).over(all_rows(symbol_history()))
+
     log_volume = F.log(F.when(F.col("volume") > 0, F.col("volume")))
-    usual_volume = F.avg(log_volume).over(all_rows(symbol_history()))
     move = F.greatest(F.least("daily_return", F.lit(_LARGEST_MOVE)), F.lit(-_LARGEST_MOVE))
+    relative = {
+        "relative_move": F.try_divide(F.abs(move), usual(F.abs(move))),
+        "relative_volume": log_volume - usual(log_volume),
+    }
     return (
         returns(daily_bars)
-        .withColumn("relative_volume", log_volume - usual_volume)
+        .withColumns(relative)
         .groupBy("trade_date")
         .agg(
             F.count("*").alias("symbols"),
             F.avg(move).alias("market_return"),
-            F.avg(F.abs(move)).alias("mean_move"),
-            F.coalesce(F.avg("relative_volume"), F.lit(0.0)).alias("relative_volume"),
+            *(F.coalesce(F.avg(name), F.lit(0.0)).alias(name) for name in relative),
         )
     )
 
 
 def turbulence(features: np.ndarray) -> np.ndarray:
-    """For each day, the probability of the hidden state in which the first feature is higher."""
+    """For each day, the probability of the hidden state in which the first feature is higher.
+
+    Both states share one full covariance. A single shock lifts all features together, and would
+    pass for a change of state if each counted as separate evidence.
+    """
     if len(features) < 2 or np.ptp(features[:, 0]) == 0:
         return np.zeros(len(features))
     varying = features[:, np.ptp(features, axis=0) > 0]
@@ -60,10 +70,11 @@ def turbulence(features: np.ndarray) -> np.ndarray:
     posterior = np.column_stack((~is_high, is_high)).astype(float)
     transitions = np.array([[0.9, 0.1], [0.1, 0.9]])
     for _ in range(_MAX_ITERATIONS):
-        weights = posterior / posterior.sum(axis=0)
-        squares = (observed[:, None, :] - weights.T @ observed) ** 2
-        variances = np.maximum(np.einsum("ds,dsf->sf", weights, squares), _SMALLEST_VARIANCE)
-        log_density = -0.5 * (squares / variances + np.log(variances)).sum(axis=2)
+        means = (posterior / posterior.sum(axis=0)).T @ observed
+        offsets = observed[:, None, :] - means
+        covariance = np.einsum("ds,dsf,dsg->fg", posterior, offsets, offsets) / len(observed)
+        precision = np.linalg.inv(covariance + _RIDGE * np.eye(len(covariance)))
+        log_density = -0.5 * np.einsum("dsf,fg,dsg->ds", offsets, precision, offsets)
         previous = posterior
         posterior, transitions = _smooth(log_density, transitions)
         if np.abs(posterior - previous).max() < _TOLERANCE:

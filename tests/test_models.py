@@ -147,7 +147,7 @@ def test_every_trading_day_gets_a_regime(spark, snapshot):
     calendar = {day for days, _ in plain.daily_returns(snapshot).values() for day in days}
     assert sorted(row.trade_date for row in labelled) == sorted(calendar)
     calm, turbulent = (
-        np.mean([row.mean_move for row in labelled if row.regime == regime])
+        np.mean([row.relative_move for row in labelled if row.regime == regime])
         for regime in ("calm", "turbulent")
     )
     assert calm < turbulent
