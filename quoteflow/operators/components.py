@@ -11,7 +11,6 @@ from quoteflow.frames import materialize
 from quoteflow.operators.joins import Lookup
 
 SINGLE_TASK_EDGES = 200_000
-_HUB_SALTS = 8
 
 
 def smallest_connected(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -50,8 +49,8 @@ def _downwards(edges: DataFrame) -> DataFrame:
 
 
 def _smallest_neighbours(edges: DataFrame, key: str) -> Lookup:
-    smallest = edges.groupBy(F.col("node").alias("owner")).agg(F.min("root").alias("smallest"))
-    return Lookup(smallest.withColumnRenamed("owner", key), salts=_HUB_SALTS)
+    """For each node with a smaller neighbour, the ``smallest``. The node's column is ``key``."""
+    return Lookup(edges.groupBy("node").agg(F.min("root")).toDF(key, "smallest"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

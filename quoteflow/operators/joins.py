@@ -10,19 +10,28 @@ from quoteflow.frames import materialize
 from quoteflow.operators.ordered import SLICE, TIME_SLICE, before_row, time_slice, up_to_row
 
 BROADCAST_ROWS = 500_000
-SALTS = 256
+ROWS_PER_SALT = 500_000
+
+# No key outside this many busiest ones can hold a share of the rows that matters.
+_BUSIEST_KEYS = 10_000
 
 
 class Lookup:
     """A table of narrow rows, computed and counted once, for joining to much larger data.
 
-    It is broadcast if the count allows. Otherwise each key is dealt out over ``salts`` tasks.
+    It is broadcast if the count allows. Otherwise both sides are shuffled, with busy keys salted.
     """
 
-    def __init__(self, rows: DataFrame, broadcast_rows: int = BROADCAST_ROWS, salts: int = SALTS):
+    def __init__(
+        self,
+        rows: DataFrame,
+        broadcast_rows: int = BROADCAST_ROWS,
+        rows_per_salt: int = ROWS_PER_SALT,
+    ):
         self.rows = materialize(rows)
         self.size = self.rows.count()
-        self._salts = 1 if self.size <= broadcast_rows else salts
+        self._broadcast_rows = broadcast_rows
+        self._rows_per_salt = rows_per_salt
 
     def join_to(
         self,
@@ -33,18 +42,34 @@ class Lookup:
         where: Column | None = None,
     ) -> DataFrame:
         """Join on ``keys`` and ``where``. ``spread_by`` is a column that varies within a key."""
-        matches = {key: F.col(key) for key in keys}
-        lookup = self.rows.withColumnsRenamed({key: f"_lookup_{key}" for key in keys})
-        if self._salts == 1:
-            lookup = F.broadcast(lookup)
+        if self.size <= self._broadcast_rows:
+            lookup = F.broadcast(self.rows)
         else:
-            matches["salt"] = F.pmod(F.hash(spread_by), F.lit(self._salts))
-            every_salt = F.explode(F.sequence(F.lit(0), F.lit(self._salts - 1)))
-            lookup = lookup.withColumn("_lookup_salt", every_salt).hint("merge")
-        conditions = [value == F.col(f"_lookup_{name}") for name, value in matches.items()]
+            rows, lookup = self._salted(rows, list(keys), spread_by)
+            keys = [*keys, "_salt"]
+        renamed = {key: f"_lookup_{key}" for key in keys}
+        conditions = [F.col(key) == F.col(other) for key, other in renamed.items()]
         if where is not None:
             conditions.append(where)
-        return rows.join(lookup, conditions, how).drop(*(f"_lookup_{name}" for name in matches))
+        joined = rows.join(lookup.withColumnsRenamed(renamed), conditions, how)
+        return joined.drop("_salt", *renamed.values())
+
+    def _salted(
+        self, rows: DataFrame, keys: list[str], spread_by: str
+    ) -> tuple[DataFrame, DataFrame]:
+        """Deal each busy key's rows over as many salts as it needs, and copy only its entries."""
+        needed = F.ceil(F.count("*") / self._rows_per_salt).alias("_salts")
+        busy = rows.groupBy(*keys).agg(needed).where(F.col("_salts") > 1)
+        busiest = F.broadcast(materialize(busy.orderBy(F.desc("_salts")).limit(_BUSIEST_KEYS)))
+        salts = F.coalesce("_salts", F.lit(1))
+
+        def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+            return side.join(busiest, keys, "left").select(*side.columns, salt.alias("_salt"))
+
+        return (
+            with_salt(rows, F.pmod(F.xxhash64(spread_by), salts)),
+            with_salt(self.rows, F.explode(F.sequence(F.lit(0), salts - 1))).hint("merge"),
+        )
 
 
 def asof_join(

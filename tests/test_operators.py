@@ -118,7 +118,7 @@ def test_asof_join_takes_the_latest_row_at_or_before(spark, slice_seconds):
 @pytest.mark.parametrize("broadcast_rows", [0, 10])
 def test_lookup_joins_alike_whether_broadcast_or_salted(spark, rows, how, broadcast_rows):
     names = frame(spark, [("hot", 1), ("hot", 2), ("a", 3)], "key STRING, number INT")
-    joined = Lookup(names, broadcast_rows, salts=5).join_to(rows, ["key"], "place", how)
+    joined = Lookup(names, broadcast_rows, rows_per_salt=70).join_to(rows, ["key"], "place", how)
     assert_same_rows(joined, rows.join(names, "key", how))
 
 
