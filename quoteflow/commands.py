@@ -298,13 +298,9 @@ def alert_jumps(job: Job) -> StreamingQuery:
 @command("alert-close-moves", STORE, *STREAM)
 def alert_close_moves(job: Job) -> StreamingQuery:
     """Count the watched quotes that stray from the previous daily close."""
-    return alerts.start_close_move_alerts(
-        job.topic.read_stream(),
-        job.settings.read_daily_bars(job.spark),
-        job.watchlist,
-        alerts.close_move_table(job.spark, job.args.store),
-        job.stream_run,
-    )
+    closes = alerts.previous_closes(job.settings.read_daily_bars(job.spark), job.watchlist)
+    table = alerts.close_move_table(job.spark, job.args.store)
+    return alerts.start_close_move_alerts(job.topic.read_stream(), closes, table, job.stream_run)
 
 
 @command(

@@ -227,11 +227,10 @@ def stream_close_move_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     data, work = Dataset(spark, data_dir), Workspace(spark)
     table = alerts.close_move_table(spark, work.path("alerts"))
     messages = _replay_topic(work, data_dir)
+    closes = alerts.previous_closes(data.daily_bars, data.watchlist)
 
     def start() -> StreamingQuery:
-        return alerts.start_close_move_alerts(
-            messages.stream(), data.daily_bars, data.watchlist, table, work.stream_run
-        )
+        return alerts.start_close_move_alerts(messages.stream(), closes, table, work.stream_run)
 
     run_replay(start, messages)
     return table.read()

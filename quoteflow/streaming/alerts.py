@@ -81,19 +81,28 @@ def close_move_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, schema, Partitioning("day", F.col("trade_date")))
 
 
+def previous_closes(daily_bars: DataFrame, watchlist: Watchlist) -> DataFrame:
+    """Each watched close with the dates, ``(after, through]``, for which it is the previous one.
+
+    They are computed here, once, so prepare them anew after each day's bars have come.
+    """
+    closes = daily_closes(daily_bars).select(
+        "symbol",
+        F.col("close").alias("previous_close"),
+        F.col("trade_date").alias("after"),
+        F.lead("trade_date").over(symbol_history()).alias("through"),
+    )
+    return materialize(watchlist_filter(closes, watchlist))
+
+
 def start_close_move_alerts(
     messages: DataFrame,
-    daily_bars: DataFrame,
-    watchlist: Watchlist,
+    closes: DataFrame,
     table: VersionedTable,
     run: StreamRun,
     threshold: float = 0.02,
 ) -> StreamingQuery:
-    """Count the quotes of watched symbols that lie over ``threshold`` from the last daily close.
-
-    The closes are fixed when the stream starts, so restart it after each day's bars have come.
-    """
-    closes = materialize(watchlist_filter(_previous_closes(daily_bars), watchlist))
+    """Count the quotes that lie over ``threshold`` from their entry in ``previous_closes``."""
     totals = F.sum("breaches").alias("breaches"), F.min("first_breach").alias("first_breach")
 
     def combine(rows: DataFrame) -> DataFrame:
@@ -118,16 +127,6 @@ def start_close_move_alerts(
     return run.start(candidates, check_batch)
 
 
-def _previous_closes(daily_bars: DataFrame) -> DataFrame:
-    """Each close with the dates, ``(after, through]``, for which it is the latest earlier one."""
-    return daily_closes(daily_bars).select(
-        "symbol",
-        F.col("close").alias("previous_close"),
-        F.col("trade_date").alias("after"),
-        F.lead("trade_date").over(symbol_history()).alias("through"),
-    )
-
-
 def _in_force_on(closes: DataFrame, dates: list[str]) -> DataFrame:
     """One close per symbol and date, picked out of the whole history without shuffling it."""
     covered = F.filter(
