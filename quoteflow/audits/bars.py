@@ -24,9 +24,9 @@ def bar_quality(bars: DataFrame) -> DataFrame:
         "bad_range": good_prices & (below_low | above_high),
         "bad_volume": F.col("volume").isNull() | (F.col("volume") < 0),
     }
-    judged = bars.withColumns(faults).select("symbol", "seq", "bar_ts", *faults)
+    checked = bars.withColumns(faults).select("symbol", "seq", "bar_ts", *faults)
     arrivals = with_running(
-        with_even_slices(judged, "stretch", F.col("seq")),
+        with_even_slices(checked, "stretch", F.col("seq")),
         keys=["symbol"],
         order=["seq"],
         slice_of=F.col("stretch"),

@@ -128,6 +128,13 @@ def backfill(job: Job) -> int:
     return publish.publish_polls(job.bars.read(), job.watchlist, job.topic, *span, *cadence)
 
 
+@command("fill-gaps")
+def fill_gaps(job: Job) -> int:
+    """Publish the polls that are missing from the price table although bars exist for them."""
+    stored, period = job.table.read(), job.settings.period
+    return publish.publish_missed_polls(stored, job.bars.read(), job.topic, period)
+
+
 @command("replay-bars")
 def replay_bars(job: Job) -> int:
     """Refill the topic with one quote per stored bar."""

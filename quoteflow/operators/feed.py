@@ -10,6 +10,7 @@ from quoteflow.functions.prices import round_price
 from quoteflow.functions.times import (
     DAY,
     MARKET_ZONE,
+    MINUTE,
     as_utc,
     clock,
     floor_div,
@@ -19,9 +20,12 @@ from quoteflow.functions.times import (
     micros_between,
     shifted,
 )
+from quoteflow.operators.joins import asof_join
+from quoteflow.operators.series import current_bars
 
 Watchlist = DataFrame | Sequence[str]
 
+# What is polled unless settings say otherwise: these symbols, this often, from bars this recent.
 DEFAULT_SYMBOLS = ("AAPL", "MSFT", "GOOGL", "AMZN", "META")
 POLL_PERIOD = timedelta(seconds=10)
 LOOKBACK = DAY
@@ -139,3 +143,27 @@ def poll_snapshots(
         .withColumn("poll", F.explode(F.sequence("first", F.col("stop") - 1)))
         .select("symbol", poll_ts.alias("poll_ts"), "bar_ts", "close")
     )
+
+
+def missed_polls(bars: DataFrame, gaps: DataFrame, period: timedelta = POLL_PERIOD) -> DataFrame:
+    """The polls that are absent from ``gaps`` although the symbol was trading, with their bars.
+
+    Polls continue every ``period`` from ``gap_start``. A bar that begins inside a gap serves those
+    of its own minute, so nights and halts stay empty. Returns ``symbol, poll_ts, bar_ts, close``.
+    """
+
+    def first_poll_from(instant: Column | str) -> Column:
+        return -floor_div(micros_between(instant, "gap_start"), micros(period))
+
+    closes = current_bars(bars.select("symbol", "bar_ts", "seq", "close"))
+    spans = gaps.select("symbol", "gap_start", "gap_end")
+    first = first_poll_from("bar_ts")
+    stop = first_poll_from(F.least("gap_end", shifted("bar_ts", MINUTE)))
+    poll_ts = F.timestamp_micros(F.unix_micros("gap_start") + F.col("poll") * micros(period))
+    served = (
+        asof_join(closes, spans, ["symbol"], "bar_ts", "gap_start", slice_width=DAY)
+        .where((first > 0) & (first < stop))
+        .withColumn("poll", F.explode(F.sequence(first, stop - 1)))
+        .withColumn("poll_ts", poll_ts)
+    )
+    return last_close(served, by=("symbol", "poll_ts"))

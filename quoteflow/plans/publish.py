@@ -7,6 +7,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quoteflow.audits.loads import poll_gaps
 from quoteflow.frames import materialize
 from quoteflow.operators import feed
 from quoteflow.operators.feed import LOOKBACK, POLL_PERIOD, Watchlist
@@ -58,6 +59,14 @@ def publish_polls(
     return topic.publish(feed.build_quotes(snapshots, F.col("poll_ts")))
 
 
+def publish_missed_polls(
+    prices: DataFrame, bars: DataFrame, topic: Topic, period: timedelta = POLL_PERIOD
+) -> int:
+    """Find the holes in each symbol's stored quotes and publish what bars can fill them with."""
+    polls = feed.missed_polls(bars, poll_gaps(prices, bars, period=period), period)
+    return topic.publish(feed.build_quotes(polls, F.col("poll_ts")))
+
+
 def replay_bars(bars: DataFrame, topic: Topic) -> int:
     """Publish every bar, revisions included, as if it had been polled at its own time."""
     return topic.publish(feed.build_quotes(bars, F.col("bar_ts")))

@@ -28,10 +28,10 @@ def load_with_quarantine(
     topic: Topic, table: PriceTable, quarantine: VersionedTable, rules: LoadRules = LoadRules()
 ) -> LoadReport:
     """Load the topic and put every refused message in quarantine, where it is kept once."""
-    judged = rules.parse(topic.read()).withColumn("reason", refusal_reason())
+    checked = rules.parse(topic.read()).withColumn("reason", refusal_reason())
     is_refused = F.col("reason").isNotNull()
     # Both writes share one parse. Only refused payloads are needed again, so only they are cached.
-    with cached(judged.withColumn("value", F.when(is_refused, F.col("value")))) as parsed:
+    with cached(checked.withColumn("value", F.when(is_refused, F.col("value")))) as parsed:
         quarantine.upsert(_as_sent(parsed.where(is_refused)), MESSAGE_ID)
         return load_parsed(parsed, table, rules)
 

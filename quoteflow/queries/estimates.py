@@ -8,7 +8,7 @@ from quoteflow.analytics import correlation, sketches
 from quoteflow.models import anomalies, forecasts, garch, regimes, structure
 from quoteflow.sources.dataset import Dataset
 
-# Forecasts learn from the days before this one and are judged on the rest.
+# Forecasts learn from the days before this one and are applied to the rest.
 TRAIN_BEFORE = date(2025, 2, 3)
 
 

@@ -11,8 +11,14 @@ from quoteflow.functions.prices import round_price
 from quoteflow.functions.times import HOUR, iso_timestamp, market_timestamp_text
 from quoteflow.operators import feed
 from quoteflow.operators.ingest import LoadRules, flatten_quotes
-from quoteflow.plans.publish import publish_and_load, publish_cycle, replay_bars
+from quoteflow.plans.publish import (
+    publish_and_load,
+    publish_cycle,
+    publish_missed_polls,
+    replay_bars,
+)
 from quoteflow.queries.common_sql import NOW, QUOTED_BARS
+from quoteflow.queries.quality import POLL_GAP_REPORT_SQL
 from quoteflow.queries.workspace import SNAPSHOT_TIME, Workspace
 from quoteflow.schemas import QUOTE_FIELDS
 from quoteflow.sources.dataset import Dataset
@@ -180,6 +186,29 @@ WITH {QUOTED_BARS} SELECT symbol, price, bar_text AS timestamp, market_timestamp
 """
 
 
+def poll_gap_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the polls that the price table lacks while bars exist, and return those quotes."""
+    data, topic = Dataset(spark, data_dir), Workspace(spark).topic()
+    publish_missed_polls(data.stock_prices, data.price_bars, topic)
+    return _read_back(topic)
+
+
+POLL_GAP_BACKFILL_SQL = f"""
+WITH {QUOTED_BARS},
+polls AS (
+    SELECT b.*, g.gap_end,
+           (epoch_us(b.bar_ts) - epoch_us(g.gap_start) + 9999999) // 10000000 AS first_step,
+           g.gap_start + to_seconds(10 * (first_step + unnest(range(6)))) AS poll_ts
+    FROM quoted_bars b JOIN ({POLL_GAP_REPORT_SQL}) g
+        ON g.symbol = b.symbol AND b.bar_ts > g.gap_start AND b.bar_ts < g.gap_end)
+SELECT symbol, price,
+       replace(strftime(poll_ts, '%Y-%m-%dT%H:%M:%S.%f'), '.000000', '') AS timestamp,
+       market_timestamp
+FROM polls WHERE poll_ts < gap_end
+QUALIFY row_number() OVER (PARTITION BY symbol, poll_ts ORDER BY bar_ts DESC, seq DESC) = 1
+"""
+
+
 def bars_to_warehouse(
     spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
 ) -> DataFrame:

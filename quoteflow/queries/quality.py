@@ -257,7 +257,7 @@ def bar_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BAR_QUALITY_REPORT_SQL = """
-WITH judged AS (
+WITH checked AS (
     SELECT *, seq < max(seq) OVER (PARTITION BY symbol, bar_ts) AS is_superseded,
            bar_ts < max(bar_ts) OVER (PARTITION BY symbol ORDER BY seq) AS is_late,
            len([p FOR p IN [open, high, low, close] IF isfinite(p) AND p > 0]) = 4 AS good_prices
@@ -267,7 +267,7 @@ SELECT symbol, count(*) AS bar_rows, count(*) FILTER (is_superseded) AS supersed
        count(*) FILTER (good_prices AND NOT (
            open BETWEEN low AND high AND close BETWEEN low AND high)) AS bad_range,
        count(*) FILTER (volume IS NULL OR volume < 0) AS bad_volume
-FROM judged GROUP BY ALL
+FROM checked GROUP BY ALL
 """
 
 

@@ -122,7 +122,7 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_QUALITY_MONITOR_SQL = f"""
 WITH {QUOTES},
-judged AS (
+checked AS (
     SELECT sent_at, CASE WHEN symbol IS NULL THEN 1 WHEN price IS NULL OR price <= 0 THEN 2
                          WHEN timestamp IS NULL THEN 3 END AS fault
     FROM parsed)
@@ -130,7 +130,7 @@ SELECT time_bucket(INTERVAL 10 MINUTE, sent_at) AS window_start, count(*) AS mes
        count(*) FILTER (fault = 1) AS no_symbol, count(*) FILTER (fault = 2) AS bad_price,
        count(*) FILTER (fault = 3) AS bad_timestamp, count(*) - count(fault) AS loadable,
        10 * count(fault) > count(*) AS alert
-FROM judged GROUP BY ALL
+FROM checked GROUP BY ALL
 """
 
 

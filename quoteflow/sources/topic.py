@@ -18,6 +18,7 @@ from quoteflow.sources.secrets import redact
 
 log = logging.getLogger(__name__)
 
+# The topic and the broker address to use unless settings name others.
 DEFAULT_TOPIC = "stock_prices"
 DEFAULT_BROKERS = "kafka:9092"
 
@@ -164,6 +165,8 @@ class ParquetTopic(Topic):
         self.name = name
         self._folder = ParquetFolder(spark, path, schemas.MESSAGES)
         self._max_batch_bytes = max_batch_bytes
+        self._known_files: set[str] = set()
+        self._known_offsets: dict[int, int] = {}
 
     def create(self) -> None:
         """Make the topic exist, so that it can be read before its first message."""
@@ -192,7 +195,12 @@ class ParquetTopic(Topic):
         return tally.counts()["sent"] if is_new else 0
 
     def _last_offsets(self) -> Offsets:
-        return {} if self._folder.location.is_empty() else last_offsets(self.read())
+        """Where each partition ends. A long-running publisher reads each file only once."""
+        if files := set(self._folder.read_if_present().inputFiles()) - self._known_files:
+            added = self._folder.spark.read.schema(schemas.MESSAGES).parquet(*files)
+            self._known_offsets |= last_offsets(added)
+            self._known_files |= files
+        return self._known_offsets
 
 
 def last_offsets(messages: DataFrame) -> dict[int, int]:

@@ -19,6 +19,7 @@ from quoteflow.sources.secrets import redact
 
 log = logging.getLogger(__name__)
 
+# The price table's namespace and name, unless settings give others.
 DEFAULT_NAMESPACE = "PUBLIC"
 DEFAULT_TABLE = "STOCK_PRICES"
 

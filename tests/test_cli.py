@@ -72,6 +72,16 @@ def test_backfills_and_incremental_loads(run, table, work):
     assert table.read().count() == 3 + 4
 
 
+def test_filling_gaps_closes_them(run, table, work, capsys):
+    for clock in ("2025-03-14T19:59:05", "2025-03-14T20:01:10"):
+        run("publish", "--symbols", "A", "--as-of", clock)
+    for expected in ("6", "0"):
+        run("load-new", "--progress", work.path("offsets"))
+        run("fill-gaps")
+        assert capsys.readouterr().out.split()[-1] == expected
+    assert table.read().count() == 8
+
+
 def test_quarantine_commands(spark, run, table, work):
     messages(spark, [quote(), quote(price="2"), b"junk"]).write.parquet(work.path("topic"))
     run("load-with-quarantine", "--store", work.path("refused"))
