@@ -44,7 +44,7 @@ def close_grid(daily_bars: DataFrame) -> DataFrame:
         )
     )
     return carried.join(calendar, "day_index").select(
-        "symbol", "trade_date", "close", "source_date", "days_carried"
+        "symbol", "trade_date", "close", "source_date", F.col("days_carried").cast("long")
     )
 
 

@@ -7,7 +7,7 @@ from quoteflow.functions.statistics import correlation, varies
 from quoteflow.functions.times import floor_div
 from quoteflow.operators.feed import Watchlist, watchlist_filter
 from quoteflow.operators.ordered import up_to_row, with_position
-from quoteflow.operators.series import calendar_order, daily_closes, returns
+from quoteflow.operators.series import daily_closes, returns
 
 
 def biggest_movers(daily_bars: DataFrame, watchlist: Watchlist, places: int = 10) -> DataFrame:
@@ -27,7 +27,8 @@ def biggest_movers(daily_bars: DataFrame, watchlist: Watchlist, places: int = 10
 def equal_weighted_index(daily_bars: DataFrame, base: float = 100.0) -> DataFrame:
     """A price index of all symbols, with each day's advancers and decliners."""
     close, previous = F.col("close"), F.col("previous_close")
-    growth = F.product(1 + F.col("market_return")).over(up_to_row(calendar_order()))
+    # This window needs no key, since by then there is one row per trading day.
+    growth = F.product(1 + F.col("market_return")).over(up_to_row(Window.orderBy("trade_date")))
     return (
         returns(daily_bars)
         .groupBy("trade_date")

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from quoteflow.functions.prices import is_positive_finite
 from quoteflow.functions.times import HOUR, in_periods, period_number
-from quoteflow.operators.ordered import all_rows
 
 
 def ticks(prices: DataFrame) -> DataFrame:
@@ -86,14 +85,8 @@ def trading_calendar(rows: DataFrame) -> DataFrame:
 
     It gains about 250 rows a year whatever the data's size, so it is safe to broadcast.
     """
-    return (
-        rows.select("trade_date")
-        .distinct()
-        .withColumn("day_index", F.row_number().over(calendar_order()).cast("long") - 1)
-        .withColumn("trading_days", F.count("*").over(all_rows(calendar_order())))
+    dates = rows.agg(F.sort_array(F.collect_set("trade_date")).alias("dates"))
+    return dates.select(
+        F.posexplode("dates").alias("day_index", "trade_date"),
+        F.size("dates").alias("trading_days"),
     )
-
-
-def calendar_order() -> WindowSpec:
-    """Date order over a frame that has already been reduced to one row per trading day."""
-    return Window.orderBy("trade_date")
