@@ -59,7 +59,7 @@ def parse_quote(value: Column, price_type: DataType = FloatType()) -> Column:
     """Read message bytes with the quote schema, by the rules of ``json_parse``.
 
     Over nine in ten payloads are plain ASCII in the publishers' own layout. Cutting those at their
-    quotation marks gives the same fields in half the time that a JSON parser per row takes.
+    quotation marks gives the same fields much sooner than setting up a JSON parser per row.
     """
     text = value.cast("string")
 

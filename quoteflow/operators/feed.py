@@ -11,7 +11,6 @@ from quoteflow.functions.times import (
     DAY,
     MARKET_ZONE,
     MINUTE,
-    as_utc,
     clock,
     floor_div,
     iso_timestamp,
@@ -121,28 +120,16 @@ def poll_snapshots(
     poll, so however busy a symbol is, the window holds at most one row per poll. Each remaining bar
     then lists the polls that it serves; no grid of symbols and polls is ever joined.
     """
-    first_poll = clock(start)
-    poll_count = -((as_utc(start) - as_utc(end)) // period)
-
-    def first_poll_from(instant: Column | str) -> Column:
-        return F.greatest(-floor_div(micros_between(instant, first_poll), micros(period)), F.lit(0))
-
+    origin = clock(start)
     visible = bars.where(
-        (F.col("bar_ts") > shifted(first_poll, -lookback)) & (F.col("bar_ts") < clock(end))
-    ).withColumn("first", first_poll_from("bar_ts"))
+        (F.col("bar_ts") > shifted(origin, -lookback)) & (F.col("bar_ts") < clock(end))
+    ).withColumn("first", _first_poll_from("bar_ts", origin, period))
     shown = watchlist_filter(last_close(visible, by=("symbol", "first")), watchlist)
     stop = F.least(
         F.lead("first").over(Window.partitionBy("symbol").orderBy("first")),
-        first_poll_from(shifted("bar_ts", lookback)),
-        F.lit(poll_count),
-    )
-    poll_ts = F.timestamp_micros(F.unix_micros(first_poll) + F.col("poll") * micros(period))
-    return (
-        shown.withColumn("stop", stop)
-        .where(F.col("first") < F.col("stop"))
-        .withColumn("poll", F.explode(F.sequence("first", F.col("stop") - 1)))
-        .select("symbol", poll_ts.alias("poll_ts"), "bar_ts", "close")
+        _first_poll_from(F.least(shifted("bar_ts", lookback), clock(end)), origin, period),
     )
+    return _one_row_per_poll(shown.withColumn("stop", stop), origin, period)
 
 
 def missed_polls(bars: DataFrame, gaps: DataFrame, period: timedelta = POLL_PERIOD) -> DataFrame:
@@ -151,19 +138,30 @@ def missed_polls(bars: DataFrame, gaps: DataFrame, period: timedelta = POLL_PERI
     Polls continue every ``period`` from ``gap_start``. A bar that begins inside a gap serves those
     of its own minute, so nights and halts stay empty. Returns ``symbol, poll_ts, bar_ts, close``.
     """
-
-    def first_poll_from(instant: Column | str) -> Column:
-        return -floor_div(micros_between(instant, "gap_start"), micros(period))
-
+    gap_start = F.col("gap_start")
     closes = current_bars(bars.select("symbol", "bar_ts", "seq", "close"))
     spans = gaps.select("symbol", "gap_start", "gap_end")
-    first = first_poll_from("bar_ts")
-    stop = first_poll_from(F.least("gap_end", shifted("bar_ts", MINUTE)))
-    poll_ts = F.timestamp_micros(F.unix_micros("gap_start") + F.col("poll") * micros(period))
-    served = (
+    next_bar = F.lead("bar_ts").over(Window.partitionBy("symbol", "gap_start").orderBy("bar_ts"))
+    serving = (
         asof_join(closes, spans, ["symbol"], "bar_ts", "gap_start", slice_width=DAY)
-        .where((first > 0) & (first < stop))
-        .withColumn("poll", F.explode(F.sequence(first, stop - 1)))
-        .withColumn("poll_ts", poll_ts)
+        .where((F.col("bar_ts") > gap_start) & (F.col("bar_ts") < F.col("gap_end")))
+        .withColumn("until", F.least("gap_end", next_bar, shifted("bar_ts", MINUTE)))
+        .withColumn("first", _first_poll_from("bar_ts", gap_start, period))
+        .withColumn("stop", _first_poll_from("until", gap_start, period))
+    )
+    return _one_row_per_poll(serving, gap_start, period)
+
+
+def _first_poll_from(instant: Column | str, origin: Column, period: timedelta) -> Column:
+    """The number of the first poll at or after ``instant``, where poll 0 is at ``origin``."""
+    return F.greatest(-floor_div(micros_between(instant, origin), micros(period)), F.lit(0))
+
+
+def _one_row_per_poll(bars: DataFrame, origin: Column, period: timedelta) -> DataFrame:
+    """Repeat each bar for the polls numbered from its ``first`` until before its ``stop``."""
+    poll_ts = F.timestamp_micros(F.unix_micros(origin) + F.col("poll") * micros(period))
+    return (
+        bars.where(F.col("first") < F.col("stop"))
+        .withColumn("poll", F.explode(F.sequence("first", F.col("stop") - 1)))
+        .select("symbol", poll_ts.alias("poll_ts"), "bar_ts", "close")
     )
-    return last_close(served, by=("symbol", "poll_ts"))

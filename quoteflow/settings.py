@@ -130,17 +130,14 @@ class Settings:
         )
 
     def open_table(self, spark: SparkSession) -> PriceTable:
-        if self.connector:
-            options = self.connector_options
-            return ConnectorTable(
-                spark, self.connector, options, self.namespace, self.table, self.as_of
-            )
         name, folder = (self.namespace, self.table), self.namespace_path
+        if self.connector:
+            return ConnectorTable(spark, self.connector, self.connector_options, *name)
         if self.catalog or spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
-            return CatalogTable(spark, *name, folder, self.catalog, self.as_of)
+            return CatalogTable(spark, *name, folder, self.catalog)
         # Without a metastore, each process has to declare the table over its folder anew.
         folder = folder or f"{spark.conf.get('spark.sql.warehouse.dir')}/{self.namespace.lower()}"
-        table = CatalogTable(spark, *name, folder, as_of=self.as_of)
+        table = CatalogTable(spark, *name, folder)
         table.provision()
         return table
 

@@ -27,7 +27,8 @@ DEFAULT_TABLE = "STOCK_PRICES"
 class PriceTable(ABC):
     """An append-only table with the ``PRICES`` columns and no key.
 
-    ``as_of`` fixes the clock that fills an omitted ``processing_time``.
+    ``as_of`` fixes the clock that fills an omitted ``processing_time``, and becomes the column's
+    lasting default if this object creates the table.
     """
 
     def __init__(self, spark: SparkSession, as_of: datetime | None):

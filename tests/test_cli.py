@@ -49,6 +49,12 @@ def test_flags_override_variables_and_empty_means_default(spark):
     assert isinstance(settings.open_topic(spark), KafkaTopic)
 
 
+def test_a_fixed_clock_does_not_become_the_table_default(spark, run, work):
+    run("provision")
+    column = spark.table(f"{work.namespace}.stock_prices").schema["processing_time"]
+    assert column.metadata["CURRENT_DEFAULT"] == "current_timestamp()"
+
+
 def test_publish_load_and_check(run, table, capsys):
     run("provision")
     run("publish")
