@@ -19,6 +19,7 @@ from quoteflow.queries.catalog import snapshot_queries
 from quoteflow.settings import Settings, duration, instant
 from quoteflow.sources.folders import ParquetFolder
 from quoteflow.sources.topic import Topic
+from quoteflow.sources.versioned import VersionedTable
 from quoteflow.sources.warehouse import PriceTable, run_sql
 from quoteflow.streaming import alerts, monitors, prices
 from quoteflow.streaming.load import start_dedup_load, start_load
@@ -48,6 +49,10 @@ class Job:
     def bars(self) -> ParquetFolder:
         return self.settings.open_bars(self.spark)
 
+    @cached_property
+    def bar_stream(self) -> DataFrame:
+        return self.bars.read_stream(self.settings.max_batch_bytes)
+
     @cached_property
     def watchlist(self) -> Watchlist:
         return self.settings.read_watchlist(self.spark)
@@ -113,7 +118,7 @@ def publish_once(job: Job) -> DataFrame:
 @command("publish-stream", *STREAM, switch("--only-new-bars", "stay silent while no bars arrive"))
 def publish_stream(job: Job) -> StreamingQuery:
     """Keep publishing each watched symbol's latest close, every period."""
-    bars, while_idle = job.bars.read_stream(), not job.args.only_new_bars
+    bars, while_idle = job.bar_stream, not job.args.only_new_bars
     return start_publisher(bars, job.watchlist, job.topic, job.stream_run, job.as_of, while_idle)
 
 
@@ -265,6 +270,18 @@ def archive_topic(job: Job) -> None:
     raw_archive.archive_topic(job.topic, raw_archive.message_archive(job.spark, job.args.archive))
 
 
+@command("show", STORE)
+def show(job: Job) -> DataFrame:
+    """Print the current rows of a store or live table, or export them with --output."""
+    return VersionedTable.for_reading(job.spark, job.args.store).read()
+
+
+@command("superseded", STORE)
+def superseded(job: Job) -> str:
+    """List the folders of a store or live table that hold no current row."""
+    return "\n".join(VersionedTable.for_reading(job.spark, job.args.store).superseded_folders())
+
+
 TOPIC_TABLES = {
     "latest-prices": (prices.latest_price_table, prices.start_latest_prices),
     "candles": (prices.candle_table, prices.start_candles),
@@ -291,7 +308,7 @@ def track_freshness(job: Job) -> StreamingQuery:
 def track_bars(job: Job) -> StreamingQuery:
     """Keep comparing live quotes with the live bar feed."""
     table, messages = prices.comparison_table(job.spark, job.args.store), job.topic.read_stream()
-    return prices.start_bar_comparison(messages, job.bars.read_stream(), table, job.stream_run)
+    return prices.start_bar_comparison(messages, job.bar_stream, table, job.stream_run)
 
 
 @command("alert-jumps", argument("alerts", "folder that takes the alerts"), STORE, *STREAM)
@@ -299,7 +316,7 @@ def alert_jumps(job: Job) -> StreamingQuery:
     """Raise an alert whenever a symbol's newest close jumps."""
     raised = alerts.jump_alert_folder(job.spark, job.args.alerts)
     last_bars = alerts.last_bar_table(job.spark, job.args.store)
-    return alerts.start_jump_alerts(job.bars.read_stream(), raised, last_bars, job.stream_run)
+    return alerts.start_jump_alerts(job.bar_stream, raised, last_bars, job.stream_run)
 
 
 @command("alert-close-moves", STORE, *STREAM)

@@ -96,6 +96,7 @@ class Settings:
     as_of: datetime | None = _setting(None, "fixed clock as ISO text, instead of now", instant)
     lookback: timedelta = _setting(LOOKBACK, "how old a quoted bar may be", duration)
     period: timedelta = _setting(POLL_PERIOD, "time between polls and stream batches", duration)
+    max_batch_bytes: int | None = _setting(None, "most file bytes in one stream batch", int)
     transforms: tuple[Transform, ...] = _setting(
         (), "load steps as module:function, comma-separated", _functions
     )
@@ -124,7 +125,7 @@ class Settings:
 
     def open_topic(self, spark: SparkSession) -> Topic:
         if self.topic_path:
-            return ParquetTopic(spark, self.topic_path, self.topic)
+            return ParquetTopic(spark, self.topic_path, self.topic, self.max_batch_bytes)
         return KafkaTopic(
             spark, self.brokers, self.topic, self.topic_options, self.topic_partitions
         )

@@ -1,4 +1,4 @@
-"""A snapshot of the whole system: a folder with one ``NAME.parquet`` per table."""
+"""A snapshot of the whole system: a folder with one ``NAME.parquet`` or ``NAME`` per table."""
 
 from dataclasses import dataclass
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from quoteflow import schemas
+from quoteflow.sources.files import Location
 from quoteflow.sources.topic import ParquetTopic
 
 
@@ -52,7 +53,8 @@ class Dataset:
         return self._read("load_runs", schemas.LOAD_RUNS)
 
     def _path(self, table: str) -> str:
-        return f"{self.folder.rstrip('/')}/{table}.parquet"
+        suffixed = Location(self.spark, self.folder) / f"{table}.parquet"
+        return suffixed.uri if suffixed.exists() else suffixed.uri.removesuffix(".parquet")
 
     def _read(self, table: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self._path(table))

@@ -5,6 +5,8 @@ goes to a new folder, and a small record then says which folder holds each parti
 stops before that record leaves the table as it was.
 """
 
+from __future__ import annotations
+
 import time
 import uuid
 from collections.abc import Callable, Collection, Sequence
@@ -45,6 +47,7 @@ def by_hour(instant: str) -> Partitioning:
 
 @dataclass
 class _Version:
+    columns: str
     layout: str
     number: int = 0
     writes: dict[str, str] = field(default_factory=dict)
@@ -71,12 +74,22 @@ class VersionedTable:
         self.spark = spark
         self.schema = as_struct(schema)
         self._partitioning = partitioning
+        self._columns = self.schema.simpleString()
         self._layout = partitioning.name if partitioning else "rows"
         self._grace = grace
         self._data = Location(spark, path) / "data"
         self._journal = Journal(Location(spark, path) / "versions")
         self._last_in_use: dict[OwnFolder, float] = {}
 
+    @classmethod
+    def for_reading(cls, spark: SparkSession, path: str) -> VersionedTable:
+        """Open any existing table by the columns and layout that it has recorded."""
+        _, record = Journal(Location(spark, path) / "versions").latest()
+        if record is None:
+            raise FileNotFoundError(f"Nothing has been stored in {path}")
+        unknown = F.raise_error("This table was opened for reading").cast("string")
+        return cls(spark, path, record["columns"], Partitioning(record["layout"], unknown))
+
     def partitions(self) -> list[str]:
         """The values of the stored partitions."""
         return sorted(self._current().writes)
@@ -167,9 +180,10 @@ class VersionedTable:
 
     def _current(self) -> _Version:
         _, record = self._journal.latest()
-        version = _Version(**record) if record else _Version(self._layout)
-        if version.layout != self._layout:
-            raise ValueError(f"{self._data.uri} is stored by {version.layout}, not {self._layout}")
+        version = _Version(**record) if record else _Version(self._columns, self._layout)
+        if (version.columns, version.layout) != (self._columns, self._layout):
+            held = f"{version.columns}, stored by {version.layout}"
+            raise ValueError(f"{self._data.uri} holds another kind of table: {held}")
         return version
 
     def _read(self, version: _Version, partitions: Collection[str] | None) -> DataFrame:
@@ -195,7 +209,9 @@ class VersionedTable:
         if strays := sorted(written.keys() - replaced):
             raise ValueError(f"Rows fall outside the partitions being replaced: {strays}")
         kept = {value: write for value, write in base.writes.items() if value not in replaced}
-        version = _Version(self._layout, base.number + 1, kept | written, token or base.token)
+        version = _Version(
+            self._columns, self._layout, base.number + 1, kept | written, token or base.token
+        )
         self._journal.add(version.number, asdict(version))
         self._last_in_use[target] = time.monotonic()
         self._remove_own_leftovers(in_use={*base.writes.values(), *version.writes.values()})

@@ -95,14 +95,17 @@ def test_quarantine_commands(spark, run, table, work):
     assert table.read().count() == 2
 
 
-def test_maintenance_commands(spark, run, work):
+def test_maintenance_commands(spark, run, work, capsys):
     store = "--store", work.path("store")
     run("publish-and-run", "--polls", "2")
     run("store-by-day", *store, "--keyed")
     run("merge", *store)
     run("reload-day", "2025-03-14", *store)
     run("archive", work.path("old"), *store, "--keep", "5s")
-    assert merge.prices_by_day(spark, store[1]).read().count() == 2
+    run("show", *store, "--output", work.path("export"))
+    assert spark.read.parquet(work.path("export")).count() == 2
+    run("superseded", *store)
+    assert capsys.readouterr().out.count("day=2025-03-14") == 3
     assert maintenance.price_archive(spark, work.path("old")).read().count() == 1
     run("compact", "--store", work.path("compact"))
     assert maintenance.compacted_prices(spark, work.path("compact")).read().count() == 3
@@ -147,6 +150,19 @@ def test_a_snapshot_query_follows_the_clock_and_can_be_saved(spark, run, work, a
     assert spark.read.parquet(work.path("out")).first().record_count == 0
 
 
+def test_a_namespace_folder_serves_as_a_snapshot(run, work, capsys):
+    run("publish-and-run")
+    run("query", "quote_candles", work.path("tables"))
+    assert capsys.readouterr().out.count("|minute") == 2
+
+
+def test_a_backlog_can_be_streamed_in_small_batches(run, table, work, stream):
+    for _ in range(3):
+        run("publish")
+    run("load-stream", *stream, "--max-batch-bytes", "1")
+    assert table.read().count() == 6 and os.path.exists(work.path("progress/commits/2"))
+
+
 def test_a_failure_gives_status_1_and_no_password(spark, caplog):
     # The password is made up, and doubles as a bad format name so that the error quotes it.
     options = "--connector", "madeup", "--connector-options", '{"password": "madeup"}'

@@ -93,9 +93,17 @@ def test_rows_of_other_days_are_refused(spark, days):
         days.replace(frame(spark, [(YESTERDAY, 9)], SCHEMA), ["2025-03-14"])
 
 
-def test_a_table_cannot_be_opened_with_another_layout(spark, days, tmp_path):
-    with pytest.raises(ValueError, match="stored by day"):
-        VersionedTable(spark, str(tmp_path), SCHEMA, by_hour("time")).read()
+@pytest.mark.parametrize(("schema", "stored"), [(SCHEMA, by_hour), ("time TIMESTAMP", by_day)])
+def test_a_table_cannot_be_opened_as_another_kind(spark, days, tmp_path, schema, stored):
+    with pytest.raises(ValueError, match="another kind of table"):
+        VersionedTable(spark, str(tmp_path), schema, stored("time")).read()
+
+
+def test_a_table_can_be_read_but_not_written_by_its_path_alone(spark, days, tmp_path):
+    reader = VersionedTable.for_reading(spark, str(tmp_path))
+    with pytest.raises(Exception, match="opened for reading"):
+        reader.replace(days.read())
+    assert_same_rows(reader.read(), [(YESTERDAY, 1), (NOW, 2)])
 
 
 def test_a_merge_that_lost_a_race_fails_instead_of_undoing_the_winner(spark, days, open_days):
