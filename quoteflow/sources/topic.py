@@ -5,6 +5,7 @@ import logging
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from datetime import timedelta
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -197,7 +198,7 @@ class ParquetTopic(Topic):
     def _last_offsets(self) -> Offsets:
         """Where each partition ends. A long-running publisher reads each file only once."""
         if files := set(self._folder.read_if_present().inputFiles()) - self._known_files:
-            added = self._folder.spark.read.schema(schemas.MESSAGES).parquet(*files)
+            added = self._folder.spark.read.schema(schemas.MESSAGES).parquet(*map(unquote, files))
             self._known_offsets |= last_offsets(added)
             self._known_files |= files
         return self._known_offsets

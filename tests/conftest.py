@@ -10,13 +10,13 @@ from tests import awkward
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session far from UTC and with tiny Arrow batches, since neither may affect a result."""
+    """Far from UTC, with tiny Arrow batches and a space in its paths: none of that may matter."""
     conf = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "97",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared folder")),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
     }
