@@ -43,7 +43,8 @@ class Lookup:
     ) -> DataFrame:
         """Join on ``keys`` and ``where``. ``spread_by`` is a column that varies within a key."""
         if self.size <= self._broadcast_rows:
-            lookup = F.broadcast(self.rows)
+            # A lookup that is known to be empty lets the optimizer drop the join altogether.
+            lookup = F.broadcast(self.rows if self.size else self.rows.limit(0))
         else:
             rows, lookup = self._salted(rows, list(keys), spread_by)
             keys = [*keys, "_salt"]

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType
 
 from quoteflow import schemas
+from quoteflow.frames import materialize
 from quoteflow.functions.times import HOUR, period_number, period_start, utc_date
 from quoteflow.operators.ingest import MESSAGE_ID
+from quoteflow.operators.joins import Lookup
 from quoteflow.sources.folders import ParquetFolder
 from quoteflow.sources.topic import Topic
 
@@ -18,10 +20,7 @@ def message_archive(spark: SparkSession, path: str) -> ParquetFolder:
 
 
 def archive_topic(topic: Topic, archive: ParquetFolder) -> None:
-    """Add the messages that the archive lacks, bytes unchanged. Safe to repeat or to stop.
-
-    Only the identifiers of archived messages are read, and only for dates the topic still retains.
-    """
+    """Add the messages that the archive lacks, bytes unchanged. Safe to repeat or to stop."""
     messages = topic.read().withColumns(
         {
             "send_date": utc_date("timestamp"),
@@ -29,12 +28,27 @@ def archive_topic(topic: Topic, archive: ParquetFolder) -> None:
         }
     )
     if archive.location.exists():
-        oldest = messages.agg(F.min("send_date").cast("string")).first()[0]
-        stored = archive.read().where(F.col("send_date") >= F.lit(oldest).cast("date"))
-        messages = messages.join(stored.select(*MESSAGE_ID), list(MESSAGE_ID), "left_anti")
+        messages = _not_archived(messages, archive.read())
     archive.append(messages)
 
 
+def _not_archived(messages: DataFrame, archived: DataFrame) -> DataFrame:
+    """Most hours are archived already. Checksums of offsets find the others without a payload."""
+    hour_keys = ["send_date", "send_hour", "msg_partition"]
+
+    def checksums(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*hour_keys).agg(F.count("*"), F.bit_xor(F.xxhash64("msg_offset")))
+
+    retained = materialize(checksums(messages))
+    oldest = retained.agg(F.min("send_date").cast("string")).first()[0]
+    recent = archived.where(F.col("send_date") >= F.lit(oldest).cast("date"))
+    differing = Lookup(retained.subtract(checksums(recent)))
+    offered, stored = (
+        differing.join_to(rows, hour_keys, "msg_offset", "left_semi") for rows in (messages, recent)
+    )
+    return offered.join(stored.select(*MESSAGE_ID), list(MESSAGE_ID), "left_anti")
+
+
 def archive_manifest(messages: DataFrame) -> DataFrame:
     """What each hour of each topic partition holds."""
     hour = period_start("timestamp", HOUR).alias("hour_start")

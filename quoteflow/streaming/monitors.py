@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -122,8 +123,12 @@ def start_session_tracker(
         with cached(periods.select(*table.schema.names)) as spans:
             reach = F.explode(F.array(shifted(start, -max_pause), shifted(end, max_pause)))
             days = periods_of(spans.select(reach.alias("reach")), "reach", DAY)
-            # A session that the batch touches may be stored under a later day than its own.
-            near = table.read().where(overlaps_periods(start, end, days, DAY))
+            if not days:
+                return
+            # A session that the batch touches is stored under one of these days, or a later one.
+            first_day = str(np.datetime64(min(days), "D"))
+            stored = table.read([day for day in table.partitions() if day >= first_day])
+            near = stored.where(overlaps_periods(start, end, days, DAY))
             affected = table.partitions_of(near.unionByName(spans))
             table.fold(spans, lambda rows: join_spans(rows, max_pause), token, affected)
 

@@ -18,7 +18,7 @@ from quoteflow.sources.topic import ParquetTopic
 from quoteflow.sources.versioned import VersionedTable
 from quoteflow.sources.warehouse import CatalogTable
 from quoteflow.streaming.load import start_dedup_load, start_load
-from tests.builders import NOW, ScriptedTopic, at, bars, prices, quote, stopped_at
+from tests.builders import NOW, ScriptedTopic, at, bars, messages, prices, quote, stopped_at
 from tests.compare import assert_same_rows, rows_of
 
 # Made-up payloads: three loadable ones, two that a repair can mend, and two hopeless ones.
@@ -217,3 +217,12 @@ def test_the_raw_archive_outlives_retention_and_replays_as_a_topic(spark, topic,
     replayed = ParquetTopic(spark, work.path("archive"))
     assert_same_rows(replayed.read(), topic.read())
     assert load.load_topic(replayed, table) == load.LoadReport(9, 5, 4)
+
+
+def test_the_raw_archive_notices_a_new_message_where_an_old_one_expired(spark, work):
+    archive = raw_archive.message_archive(spark, work.path("archive"))
+    for first_offset in (0, 1):
+        retained = work.path(f"retained-{first_offset}")
+        messages(spark, [quote()] * 3, first_offset).write.parquet(retained)
+        raw_archive.archive_topic(ParquetTopic(spark, retained), archive)
+    assert_same_rows(archive.read().select("msg_offset"), spark.range(4))

@@ -115,6 +115,7 @@ def test_late_quotes_join_sessions_that_are_stored_under_other_days(spark, work)
         monitors.start_session_tracker(stream, sessions, work.stream_run).awaitTermination()
         return sorted(row.quotes for row in sessions.read().select("quotes").collect())
 
+    assert after() == []
     assert after(1, *range(3, 3003)) == [1, 3000]
     assert after(2) == [3002]
     assert after(0, -1.01) == [1, 3003]
