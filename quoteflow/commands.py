@@ -244,7 +244,7 @@ def compact(job: Job) -> None:
 
 @command("reload-day", STORE, argument("day", "the UTC date to rebuild", type=date.fromisoformat))
 def reload_day(job: Job) -> None:
-    """Rebuild one day of a price store from the topic."""
+    """Replace one day of a price store with whatever the topic still holds of it."""
     store = merge.prices_by_day(job.spark, job.args.store)
     maintenance.reload_day(job.topic, store, job.args.day, job.rules)
 

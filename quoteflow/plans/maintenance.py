@@ -50,7 +50,8 @@ def reload_day(
 ) -> None:
     """Replace one UTC day with the topic's quotes of that day, and touch no other.
 
-    The whole topic is read, because a quote may be sent long before or after its poll time.
+    The whole topic is read, because a quote may be sent long before or after its poll time. A day
+    that the topic no longer retains ends up empty; rebuild such days from the raw archive.
     """
     rows = enforce_not_null(rules.price_rows(rules.parse(topic.read())))
     table.replace(rows.where(utc_date("timestamp") == day), [day.isoformat()])

@@ -1,5 +1,6 @@
 """Results that are defined step by step, against plain loops."""
 
+import math
 import random
 import statistics
 import unicodedata
@@ -9,7 +10,7 @@ from itertools import accumulate, pairwise
 import pytest
 
 from quoteflow.analytics import clipping, intraday, thinning
-from quoteflow.queries import history, quality
+from quoteflow.queries import history, quality, streams
 from quoteflow.queries import intraday as intraday_queries
 from quoteflow.sources.dataset import Dataset
 from tests import plain
@@ -88,6 +89,18 @@ def test_relative_strength_remembers_moves_through_days_without_any(spark):
     assert_same_rows(computed, strength("A", closes))
 
 
+def test_jump_alerts(spark, snapshot):
+    accepted, expected = {}, []
+    arrivals = duck(snapshot, "SELECT seq, symbol, bar_ts, close FROM price_bars ORDER BY seq")
+    for seq, symbol, bar_ts, close in rows_of(arrivals):
+        last_time, last_close = accepted.get(symbol, (bar_ts, close))
+        if close is not None and 0 < close < math.inf and bar_ts >= last_time:
+            accepted[symbol] = bar_ts, close
+            if abs(move := close / last_close - 1) > 0.01:
+                expected.append((seq, symbol, bar_ts, close, last_close, move))
+    assert_same_rows(streams.stream_jump_alerts(spark, snapshot), expected)
+
+
 def test_exponential_means(spark, snapshot):
     def smooth(values, span):
         return list(accumulate(values, lambda mean, x: mean + 2 / (span + 1) * (x - mean)))
