@@ -27,7 +27,7 @@ def smallest_connected(labels: np.ndarray, left: np.ndarray, right: np.ndarray)
 
 
 def connected_components(edges: DataFrame, single_task_edges: int = SINGLE_TASK_EDGES) -> DataFrame:
-    """Map text nodes to ``root``, the smallest node that a chain of edges reaches.
+    """Map text or integer nodes to ``root``, the smallest node that a chain of edges reaches.
 
     ``edges`` has two columns. The result has ``node, root`` and leaves out the roots themselves.
     The number of passes grows with the logarithm of the longest chain. A graph of at most
@@ -38,7 +38,7 @@ def connected_components(edges: DataFrame, single_task_edges: int = SINGLE_TASK_
         if _is_star_forest(edges):
             return edges
         edges = materialize(_small_star(materialize(_large_star(edges))))
-    return edges.coalesce(1).mapInArrow(_label_in_memory, "node STRING, root STRING")
+    return edges.coalesce(1).mapInArrow(_label_in_memory, edges.schema)
 
 
 def _downwards(edges: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ class Lookup:
     """A table of narrow rows, computed and counted once, for joining to much larger data.
 
     It is broadcast if the count allows. Otherwise both sides are shuffled, with busy keys salted.
+    Where rows hold arrays, ``weight`` says for how many narrow rows each one counts, at least 1.
     """
 
     def __init__(
@@ -27,9 +28,11 @@ class Lookup:
         rows: DataFrame,
         broadcast_rows: int = BROADCAST_ROWS,
         rows_per_salt: int = ROWS_PER_SALT,
+        weight: Column | None = None,
     ):
         self.rows = materialize(rows)
-        self.size = self.rows.count()
+        counted = F.count("*") if weight is None else F.sum(weight)
+        self.size = self.rows.agg(counted).first()[0] or 0
         self._broadcast_rows = broadcast_rows
         self._rows_per_salt = rows_per_salt
 
