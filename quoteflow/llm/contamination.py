@@ -46,7 +46,8 @@ def find_contamination(
     """Give ``doc_id, item_id, similarity, start_word, distance`` for each item in each document.
 
     ``benchmark`` has ``item_id`` and ``text``. The row describes the best passage, or the first of
-    equally good ones. Words are runs of letters and digits, whatever their case and punctuation.
+    equally good ones: where its first common shingle starts, and the bits between the nearest
+    windows. Words are runs of letters and digits, whatever their case and punctuation.
     An item whose words all stand in order is always found, anywhere in a text of any length; an
     edited one is found if a window stays within the radius.
 
@@ -102,7 +103,9 @@ def _verified_passages(docs: DataFrame, benchmark: DataFrame, matching: Matching
     verified = with_costly_column(scored, "similarity", held / F.col("full_weight")).where(
         F.col("similarity") >= matching.threshold - 1e-9
     )
-    found = verified.drop("passage", "classes")
+    first_held = F.array_intersect("passage", F.flatten("classes.shingles"))[0]
+    start_word = F.col("passage_start") + F.array_position("passage", first_held) - 1
+    found = verified.withColumn("start_word", start_word).drop("passage", "classes")
     return Lookup(items.select("item_key", "item_id")).join_to(found, ["item_key"], "doc_id")
 
 
@@ -133,14 +136,13 @@ def _candidates(texts: DataFrame, wordings: DataFrame, radius: int) -> DataFrame
     shapes = sorted(row[0] for row in used) or [0]
     index = Lookup(
         _item_windows(wordings, shapes)
-        .withColumn("block", F.explode(block_keys(F.col("shape"), F.col("item_fingerprint"))))
+        .withColumn("block", F.explode(block_keys("shape", "item_fingerprint")))
         .withColumn("flip", F.explode(F.lit(block_flips(radius))))
         .withColumn("block", F.col("block").bitwiseXOR(F.col("flip")))
         .drop("shape", "flip")
     )
     windows = window_fingerprints(texts.select("text_key", words_of("text").alias("words")), shapes)
-    keys = block_keys(F.col("shape"), F.col("fingerprint"))
-    probes = windows.withColumn("block", F.explode(keys)).drop("shape")
+    probes = windows.withColumn("block", F.explode(block_keys("shape", "fingerprint")))
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
     start = (F.col("start") - F.col("item_start")).alias("start")
     return (
@@ -160,7 +162,7 @@ def _passages(texts: DataFrame, candidates: DataFrame) -> DataFrame:
         first = F.greatest(place["start"] - margin, F.lit(0))
         return F.struct(
             place["item_key"].alias("item_key"),
-            F.greatest(place["start"], F.lit(0)).cast("long").alias("start_word"),
+            first.alias("passage_start"),
             place["distance"].alias("distance"),
             F.slice("words", first + 1, place["n_words"] + 2 * margin).alias("passage"),
         )
@@ -173,13 +175,13 @@ def _passages(texts: DataFrame, candidates: DataFrame) -> DataFrame:
 
 def _shingles(words: Column, width: int) -> Column:
     firsts = F.sequence(F.lit(1), F.greatest(F.size(words) - width + 1, F.lit(1)))
-    runs = F.transform(firsts, lambda first: F.array_join(F.slice(words, first, width), " "))
-    return F.array_distinct(runs)
+    return F.transform(firsts, lambda first: F.array_join(F.slice(words, first, width), " "))
 
 
 def _weighted_shingles(wordings: DataFrame, width: int) -> DataFrame:
     """Each item's shingles in ``classes`` of one weight, their inverse frequency among items."""
-    held = wordings.select("item_key", F.explode(_shingles(F.col("words"), width)).alias("shingle"))
+    distinct = F.array_distinct(_shingles(F.col("words"), width))
+    held = wordings.select("item_key", F.explode(distinct).alias("shingle"))
     weight = F.log1p(wordings.count() / F.count("*")).alias("weight")
     full_weight = F.aggregate(
         "classes",

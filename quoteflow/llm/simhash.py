@@ -1,13 +1,12 @@
 """SimHash fingerprints of word windows, and their multi-index blocks, in built-in expressions.
 
-The 64 votes of a word's hash are added as 8 longs of 8 one-byte counters. Votes are summed once for
-each *chunk* of 1, 2, 4, ... words, and a window is a few neighbouring chunks.
+The 64 vote counters of a window are kept as bit planes: the long ``p0`` holds the lowest bit of
+every counter, ``p1`` the next, and so on. A few bitwise operations then add all 64 at once. Votes
+are summed once for each *chunk* of 2, 4, 8, ... words, and a window is three or four such chunks.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 from itertools import combinations
-from operator import add
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -19,89 +18,74 @@ BLOCK_BITS = 16
 # Long texts are handled in overlapping segments of this many words, which bounds every array.
 SEGMENT_WORDS = 2048
 
-_LANES = [f"lane{number}" for number in range(8)]
-_LOW_BITS = 0x0101010101010101
+# Words up to this many bytes are mostly function words.
+_SHORT_WORD = 3
 
 
 class Shape(NamedTuple):
-    """Windows of ``chunks`` times ``stride`` words, one starting at every ``stride``-th word."""
+    """Windows of ``chunks`` chunks of ``2 ** level`` words. One starts at every chunk."""
 
-    stride: int
+    level: int
     chunks: int
 
+    @property
+    def stride(self) -> int:
+        return 1 << self.level
+
     @property
     def words(self) -> int:
         return self.stride * self.chunks
 
     @property
     def reach(self) -> int:
-        """A passage of this many words holds a whole window, wherever it starts."""
-        return self.words + self.stride - 1
+        """A passage this long holds a whole window and the word after it, wherever it starts."""
+        return self.words + self.stride
 
 
-# In ascending size. One-byte counters allow for no more than 126 words.
-SHAPES = tuple(Shape(1 << level, chunks) for level in range(5) for chunks in (4, 6))
+# In ascending size. A longer item is covered by many windows of the last one.
+SHAPES = tuple(Shape(level, chunks) for level in range(6) for chunks in (3, 4))
 
 
 def fitting_shape(n_words: Column) -> Column:
     """The number in ``SHAPES`` of the largest window that such a passage is sure to hold."""
-    return reduce(add, [(n_words >= shape.reach).cast("int") for shape in SHAPES]) - 1
+    reaches = F.lit([shape.reach for shape in SHAPES])
+    return F.size(F.filter(reaches, lambda reach: reach <= n_words)) - 1
 
 
 def window_fingerprints(rows: DataFrame, shapes: Sequence[int]) -> DataFrame:
-    """Replace the array ``words`` by one row of ``shape, start, fingerprint`` for each window."""
+    """Replace the array ``words`` by one row of ``shape, start, fingerprint`` for each window.
+
+    Each word but a text's last casts one vote. A short word votes together with the next one;
+    alone, the few most frequent words would make all long windows look alike.
+    """
     carried = [name for name in rows.columns if name != "words"]
-    overlap = max(SHAPES[number].words for number in shapes)
-    firsts = F.sequence(F.lit(0), F.greatest(F.size("hashes") - 1, F.lit(0)), F.lit(SEGMENT_WORDS))
-    segments = F.transform(firsts, lambda at: F.slice("hashes", at + 1, SEGMENT_WORDS + overlap))
-    rows = (
-        rows.select(*carried, F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"))
-        .select(*carried, F.posexplode(segments).alias("segment", "hashes"))
-        .withColumn("votes1", F.transform("hashes", _votes))
-    )
-    stride = 1
-    while stride < max(SHAPES[number].stride for number in shapes):
-        rows = rows.withColumn(f"votes{2 * stride}", _summed_in_pairs(F.col(f"votes{stride}")))
-        stride *= 2
-
-    options = [
-        F.struct(
-            F.lit(number).alias("shape"),
-            F.lit(SHAPES[number].stride).alias("stride"),
-            F.lit(SHAPES[number].chunks).alias("chunks"),
-            F.col(f"votes{SHAPES[number].stride}").alias("votes"),
-        )
+    top = max(SHAPES[number].level for number in shapes)
+    chunked = _segments(rows, carried, overlap=max(SHAPES[number].words for number in shapes))
+    for level in range(top):
+        chunked = chunked.withColumn(f"level{level + 1}", _chunks_above(level, top))
+    options = ", ".join(
+        f"named_struct('shape', {number}, 'level', {level}, 'chunks', {chunks}, "
+        f"'votes', {_as_counters(level, top)})"
         for number in shapes
-    ]
-    per_segment = (SEGMENT_WORDS / F.col("stride")).cast("int")
-    last = F.least(F.size("votes") - F.col("chunks"), per_segment - 1)
-    chunks = {
-        f"chunk{step}": F.when(step < F.col("chunks"), F.get("votes", F.col("at") + step))
-        for step in range(max(SHAPES[number].chunks for number in shapes))
-    }
-    return (
-        rows.select(*carried, "segment", F.inline(F.array(*options)))
-        .withColumn("at", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
-        .withColumns(chunks)
-        .select(
-            *carried,
-            "shape",
-            (F.col("segment") * SEGMENT_WORDS + F.col("at") * F.col("stride")).alias("start"),
-            _majority(list(chunks), F.col("stride") * F.col("chunks")).alias("fingerprint"),
-        )
+        for level, chunks in [SHAPES[number]]
+    )
+    last = f"least(size(votes) - chunks, shiftright({SEGMENT_WORDS}, level) - 1)"
+    windows = (
+        chunked.selectExpr(*carried, "segment", f"inline(array({options}))")
+        .withColumn("at", F.expr(f"explode(IF({last} >= 0, sequence(0, {last}), NULL))"))
+        .withColumn("start", F.expr(f"segment * {SEGMENT_WORDS} + shiftleft(at, level)"))
     )
+    return _with_majority(windows, top + 1).select(*carried, "shape", "start", "fingerprint")
 
 
-def block_keys(shape: Column, fingerprint: Column) -> Column:
+def block_keys(shape: str, fingerprint: str) -> Column:
     """One key for each block of a fingerprint. It also names the block and the window's shape."""
-    return F.array(
-        *(
-            F.shiftleft((shape * BLOCKS + block).cast("long"), BLOCK_BITS).bitwiseOR(
-                F.shiftright(fingerprint, block * BLOCK_BITS).bitwiseAND((1 << BLOCK_BITS) - 1)
-            )
-            for block in range(BLOCKS)
-        )
+    keys = ", ".join(
+        f"shiftleft(bigint({shape}) * {BLOCKS} + {block}, {BLOCK_BITS})"
+        f" | (shiftright({fingerprint}, {block * BLOCK_BITS}) & {(1 << BLOCK_BITS) - 1})"
+        for block in range(BLOCKS)
     )
+    return F.expr(f"array({keys})")
 
 
 def block_flips(radius: int) -> list[int]:
@@ -117,32 +101,73 @@ def block_flips(radius: int) -> list[int]:
     ]
 
 
-def _votes(word_hash: Column) -> Column:
-    return F.struct(
-        *(
-            F.shiftright(word_hash, shift).bitwiseAND(_LOW_BITS).alias(lane)
-            for shift, lane in enumerate(_LANES)
-        )
-    )
+def _segments(rows: DataFrame, carried: list[str], overlap: int) -> DataFrame:
+    """One row for each ``segment`` of a text, with its words' votes as the hashes ``level0``."""
+
+    def vote(word: Column, following: Column) -> Column:
+        return F.xxhash64(word, F.when(F.octet_length(word) <= _SHORT_WORD, following))
+
+    voters = F.greatest(F.size("words") - 1, F.lit(0))
+    votes = F.zip_with(F.slice("words", 1, voters), F.slice("words", 2, voters), vote)
+    firsts = F.sequence(F.lit(0), F.greatest(F.size("votes") - 1, F.lit(0)), F.lit(SEGMENT_WORDS))
+    segments = F.transform(firsts, lambda at: F.slice("votes", at + 1, SEGMENT_WORDS + overlap))
+    hashed = rows.select(*carried, votes.alias("votes"))
+    return hashed.select(*carried, F.posexplode(segments).alias("segment", "level0"))
 
 
-def _summed_in_pairs(votes: Column) -> Column:
-    seconds = F.filter(votes, lambda _, at: at.bitwiseAND(1) == 1)
-    firsts = F.filter(votes, lambda _, at: at.bitwiseAND(1) == 0)
-    return F.zip_with(
-        F.slice(firsts, 1, F.shiftright(F.size(votes), 1)),
-        seconds,
-        lambda one, other: F.struct(*((one[lane] + other[lane]).alias(lane) for lane in _LANES)),
+def _added(one: Sequence[str], other: Sequence[str]) -> list[str]:
+    """The planes of the sum of two counters, as SQL: a ripple-carry adder."""
+    planes, carry = [f"({one[0]} ^ {other[0]})"], f"({one[0]} & {other[0]})"
+    for mine, theirs in zip(one[1:], other[1:], strict=True):
+        planes.append(f"({mine} ^ {theirs} ^ {carry})")
+        carry = f"(({mine} & {theirs}) | (({mine} | {theirs}) & {carry}))"
+    return [*planes, carry]
+
+
+def _counter(planes: Sequence[str], top: int) -> str:
+    """A struct of ``planes``, filled up with zeros to the width of chunks of level ``top``."""
+    filled = [*planes, *["0L"] * (top + 1 - len(planes))]
+    fields = ", ".join(f"{plane} AS p{number}" for number, plane in enumerate(filled))
+    return f"struct({fields})"
+
+
+def _as_counters(level: int, top: int) -> str:
+    return f"level{level}" if level else f"transform(level0, vote -> {_counter(['vote'], top)})"
+
+
+def _chunks_above(level: int, top: int) -> Column:
+    """The sums of the chunks of one level, two by two."""
+    chunks = f"level{level}"
+    firsts, seconds = (
+        f"transform(sequence({side}, size({chunks}) - 2 + {side}, 2), at -> {chunks}[at])"
+        for side in (0, 1)
+    )
+    one, other = (
+        [f"{side}.p{number}" for number in range(level + 1)] if level else [side]
+        for side in ("one", "other")
     )
+    summed = f"zip_with({firsts}, {seconds}, (one, other) -> {_counter(_added(one, other), top)})"
+    return F.expr(f"IF(size({chunks}) > 1, {summed}, array())")
+
 
+def _with_majority(windows: DataFrame, width: int) -> DataFrame:
+    """Add the ``fingerprint``: the bits that more than half of a window's words vote for."""
 
-def _majority(chunks: Sequence[str], n_words: Column) -> Column:
-    """The bits that more than half of the words vote for. A null chunk is outside the window."""
-    # Starting from here, a counter reaches 64 exactly when it passes half of the words.
-    head_start = (63 - F.shiftright(n_words, 1)).cast("long") * _LOW_BITS
-    bits = []
-    for shift, lane in enumerate(_LANES):
-        votes = [F.coalesce(F.col(chunk)[lane], F.lit(0)) for chunk in chunks]
-        won = F.shiftright(reduce(add, votes, head_start), 6).bitwiseAND(_LOW_BITS)
-        bits.append(F.shiftleft(won, shift))
-    return reduce(lambda one, other: one.bitwiseOR(other), bits)
+    def named(name: str, planes: Sequence[str]) -> list[str]:
+        nonlocal windows
+        columns = {f"{name}{number}": F.expr(plane) for number, plane in enumerate(planes)}
+        windows = windows.withColumns(columns)
+        return list(columns)
+
+    chunks = named("chunk", [f"IF({step} < chunks, votes[at + {step}], NULL)" for step in range(4)])
+    first, second, third, fourth = (
+        named(f"{chunk}_", [f"coalesce({chunk}.p{number}, 0L)" for number in range(width)])
+        for chunk in chunks
+    )
+    halves = named("front", _added(first, second)), named("back", _added(third, fourth))
+    total = named("total", _added(*halves))
+    # Adding the complement of half the words carries out of the last plane just if there are more.
+    (half,) = named("half", ["bigint(shiftright(shiftleft(chunks, level), 1))"])
+    signs = [f"~shiftright(shiftleft({half}, {63 - bit}), 63)" for bit in range(len(total))]
+    complement = named("complement", signs)
+    return windows.withColumn("fingerprint", F.expr(_added(total, complement)[-1]))
