@@ -9,11 +9,12 @@ import re
 from dataclasses import dataclass, field
 
 _NAME = r"[A-Za-z_][\w.-]*+"
+_TEXT_TYPE = r"(?:\w++\[|&)?(?:[Ss]tring|(?:SecretS|s)tr|bytes|Final)[\]?]?"
 
 _TARGET = re.compile(
     rf"""
       (?<![\w.$-]) (?:\$|--?)? (?P<name>{_NAME}) ["']? \]?
-      (?: [ \t]*+ : [ \t]*+ &? [\w.\[\]]++ (?=[ \t]++=) | [ \t]++ string \b | \[\] )?
+      (?: [ \t]*+ : [ \t]*+ {_TEXT_TYPE} (?=[ \t]++=) | [ \t]++ string \b | \[\] )?
       [ \t]*+ (?: := | => | =(?!=) | :(?!//|:) ) [ \t]*+
     | \#define [ \t]++ (?P<macro>{_NAME}) [ \t]++
     | < (?P<element>{_NAME}) > (?=[^<>\s]++</)
@@ -74,7 +75,7 @@ def _read_value(text: str, start: int, latest: dict[str, int], assignment: Assig
         kind = term.lastgroup
         if kind == "bare" and (name := _OWNER.sub("", term[kind])) in latest:
             assignment.sources.append(latest[name])
-        elif kind == "bare" and _TARGET.match(text, term.start(kind)) and _is_chained(text, term):
+        elif kind == "bare" and _is_next_target(text, *term.span(kind)):
             return term.start(kind)
         else:
             assignment.quoted |= kind != "bare"
@@ -87,9 +88,12 @@ def _read_value(text: str, start: int, latest: dict[str, int], assignment: Assig
     return position
 
 
-def _is_chained(text: str, term: re.Match) -> bool:
-    """Whether a bare word is itself the next target, as in ``Example: pin = 1234``."""
-    return term["bare"].endswith(":") or text.startswith((" =", " :", '"', "'"), term.end())
+def _is_next_target(text: str, start: int, end: int) -> bool:
+    """Whether a whole bare word is itself a target, as in ``Example: pin = 1234``."""
+    target = _TARGET.match(text, start)
+    # A value in Base64 can end in an equals sign too, but no quotation mark follows it.
+    padded = text[end - 1] == "=" and not text.startswith(('"', "'"), end)
+    return bool(target) and target.end() >= end and not padded
 
 
 def _read_literal(
