@@ -3,6 +3,7 @@
 import json
 import os
 from collections.abc import Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quoteflow.llm.arrays import bounds_of, pack, slices, unpack
+from quoteflow.llm.arrays import SLICE_BYTES, bounds_of, pack, slices, unpack
 from quoteflow.llm.tables import whole_text
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -20,9 +21,13 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # How operators hand ids to their callers: one binary value of little-endian 32-bit integers.
 ID_TYPE = "<u4"
 
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 1_000_000
 
-_WORDS_PER_CALL = 2_000
+# Letters below U+0800 after an optional space: one piece under any version of Unicode.
+_PLAIN_WORD = r"^ ?[^\PL\x{800}-\x{10FFFF}]+$"
+
+# The bytes that a byte-level vocabulary spells as themselves. The others follow from U+0100 on.
+_PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
 # The first UTF-8 bytes of all white-space characters.
 _WHITE_SPACE_LEADS = (*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3)
@@ -57,7 +62,7 @@ class Vocabulary:
         tokenizer.no_padding()
         encoder = (_WordEncoder if self._word_by_word else _TextEncoder)(tokenizer)
         for batch in batches:
-            for part in slices(batch["text"]):
+            for part in slices(batch["text"], 2 * SLICE_BYTES):
                 ids, bounds = encoder.encode(batch["text"][part])
                 ids = np.insert(ids.astype(self.compact_type), bounds[1:], self._end_id)
                 bounds = bounds + np.arange(len(bounds))
@@ -79,7 +84,7 @@ def texts_to_encode(docs: DataFrame) -> DataFrame:
 
 
 def _splits_before_words(definition: dict) -> bool:
-    """Whether the tokenizer starts afresh at every space that a visible character follows."""
+    """Whether the tokenizer only cuts texts by the usual byte-level pattern before merging."""
     splitter = definition.get("pre_tokenizer") or {}
     return (
         splitter.get("type") == "ByteLevel"
@@ -110,20 +115,34 @@ class _WordEncoder:
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
         self._is_visible = ~np.isin(np.arange(256), _WHITE_SPACE_LEADS)
+        unprintable = sorted(set(range(256)) - set(_PRINTABLE_BYTES))
+        self._spelling = np.arange(256, dtype="<u2")
+        self._spelling[unprintable] = 0x100 + np.arange(len(unprintable))
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_bounds = unpack(texts)
-        is_cut = np.zeros(len(data) + 1, dtype=bool)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut[spaces] = self._is_visible[data[spaces + 1]]
-        is_cut[text_bounds] = True
-        word_bounds = np.flatnonzero(is_cut)
+        word_bounds = self._safe_cuts(data, text_bounds)
         numbers = self._look_up(pack(data, word_bounds))
         encoded = self._ids.take(numbers)
         bounds = encoded.offsets.to_numpy()[np.searchsorted(word_bounds, text_bounds)]
         return encoded.flatten().to_numpy(), bounds.astype(np.int64)
 
+    def _safe_cuts(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+        """Places at which the tokenizer cuts too, whatever stands further left or right."""
+        is_cut = np.zeros(len(data) + 1, dtype=bool)
+        is_cut[text_bounds] = True
+
+        def before_visible(character: str) -> np.ndarray:
+            places = np.flatnonzero(data[:-1] == ord(character))
+            return places[self._is_visible[data[places + 1]] & ~is_cut[places + 1]]
+
+        spaces, line_ends = before_visible(" "), before_visible("\n")
+        is_cut[spaces] = is_cut[line_ends] = is_cut[line_ends + 1] = True
+        is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+        is_cut[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
+        return np.flatnonzero(is_cut)
+
     def _look_up(self, words: pa.Array) -> pa.Array:
         """The number of each word among the remembered ones, to which new words are added."""
         if len(self._words) > REMEMBERED_WORDS:
@@ -131,19 +150,23 @@ class _WordEncoder:
         known = len(self._words)
         coded = pc.dictionary_encode(pa.concat_arrays([self._words, words]))
         self._words = coded.dictionary
-        learnt = [
-            self._encode_words(self._words[start : start + _WORDS_PER_CALL])
-            for start in range(known, len(self._words), _WORDS_PER_CALL)
-        ]
-        self._ids = pa.concat_arrays([self._ids, *learnt])
+        self._ids = pa.concat_arrays([self._ids, self._encode_words(self._words[known:])])
         return coded.indices[known:]
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        encoding = self._tokenizer.encode(
-            words.cast(pa.string()).to_pylist(), is_pretokenized=True, add_special_tokens=False
-        )
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        return pa.ListArray.from_arrays(bounds, pa.array(encoding.ids, pa.uint32()))
+        """A plain word needs no splitting, and so goes straight to the tokenizer's model."""
+        texts, merge = words.cast(pa.string()), self._tokenizer.model.tokenize
+        data, bounds = unpack(words)
+        spelt = self._spelling[data].tobytes().decode("utf-16-le")
+        is_plain = pc.match_substring_regex(texts, _PLAIN_WORD).to_numpy(False).tolist()
+        ids, ends = [], [0]
+        for number, (start, end) in enumerate(pairwise(bounds.tolist())):
+            if is_plain[number]:
+                ids += [token.id for token in merge(spelt[start:end])]
+            else:
+                ids += self._tokenizer.encode(texts[number].as_py(), add_special_tokens=False).ids
+            ends.append(len(ids))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.uint32()))
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.binary())
