@@ -1,12 +1,15 @@
 """Joins that stay balanced when one symbol holds a large share of the rows."""
 
+from __future__ import annotations
+
 from collections.abc import Sequence
+from copy import copy
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quoteflow.frames import materialize
+from quoteflow.frames import Tally, materialize
 from quoteflow.operators.ordered import SLICE, TIME_SLICE, before_row, time_slice, up_to_row
 
 BROADCAST_ROWS = 500_000
@@ -30,12 +33,18 @@ class Lookup:
         rows_per_salt: int = ROWS_PER_SALT,
         weight: Column | None = None,
     ):
-        self.rows = materialize(rows)
-        counted = F.count("*") if weight is None else F.sum(weight)
-        self.size = self.rows.agg(counted).first()[0] or 0
+        tally = Tally(rows, size=F.count("*") if weight is None else F.sum(weight))
+        self.rows = materialize(tally.rows)
+        self.size = tally.counts()["size"] or 0
         self._broadcast_rows = broadcast_rows
         self._rows_per_salt = rows_per_salt
 
+    def select(self, *columns: Column | str) -> Lookup:
+        """Other columns of the same rows, which need not be stored or counted again."""
+        narrowed = copy(self)
+        narrowed.rows = self.rows.select(*columns)
+        return narrowed
+
     def join_to(
         self,
         rows: DataFrame,
@@ -94,14 +103,15 @@ def asof_join(
         *keys, time_slice(right_time, slice_width).alias(SLICE), F.struct(*carried).alias("_match")
     )
     requests = left.withColumn(SLICE, time_slice(left_time, slice_width))
-    requested = requests.groupBy(*keys, SLICE).agg(F.lit(True).alias("_requested"))
+    # A mark that needs every column gives both uses of the left side one plan, which Spark reuses.
+    requested = requests.groupBy(*keys, SLICE).agg(F.max(F.hash(*left.columns)).alias("_requested"))
     slices = before_row(Window.partitionBy(*keys).orderBy(SLICE))
     inherited = (
         offers.unionByName(requested, allowMissingColumns=True)
         .groupBy(SLICE, *keys)
         .agg(F.max("_match").alias("_match"), F.max("_requested").alias("_requested"))
         .withColumn("_match", F.last("_match", ignorenulls=True).over(slices))
-        .where(F.col("_requested") & F.col("_match").isNotNull())
+        .where(F.col("_requested").isNotNull() & F.col("_match").isNotNull())
         .drop("_requested")
     )
     interleaved = requests.withColumn("_is_left", F.lit(True)).unionByName(
