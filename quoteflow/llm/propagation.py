@@ -6,6 +6,7 @@ few nodes that are large beside a shard, are ever collected.
 """
 
 import heapq
+from collections import Counter
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -25,7 +26,11 @@ SETTLED_SHARE = 0.005
 
 @dataclass(frozen=True)
 class Balance:
-    """``shards`` of equal size, from which propagation may depart by the share ``slack``."""
+    """``shards`` of equal size, from which propagation may depart by the share ``slack``.
+
+    The slack is used only if nearly all nodes are linked. A pass can then move no more than that
+    share of each shard, so such a graph needs more slack or more passes.
+    """
 
     shards: int
     slack: float = 0.02
@@ -51,31 +56,32 @@ def balanced_labels(nodes: DataFrame, links: DataFrame, balance: Balance) -> Dat
     degrees = edges.groupBy("node").agg(F.count("*").alias("degree"))
     nodes = materialize(nodes.select("node", "size").join(degrees, "node", "left"))
     linked = F.col("degree").isNotNull()
-    total, linked_total = nodes.agg(F.sum("size"), F.sum(F.when(linked, F.col("size")))).first()
-    fair = (total or 0) / balance.shards
-    bulky = F.col("size") > fair / BULKY_PARTS
+    sums = nodes.agg(F.sum("size"), F.sum(F.when(linked, F.col("size")))).first()
+    total, linked_total = (size or 0 for size in sums)
+    fair = total / balance.shards
+    is_bulky = F.col("size") > fair / BULKY_PARTS
+    bulky = _largest_first(nodes.where(is_bulky), balance.shards)
+    fixed = _loads(bulky.where(~linked), balance.shards)
+    spread = _levelled(bulky, nodes.where(linked & ~is_bulky), linked_total + sum(fixed), balance)
 
-    placed = _largest_first(nodes.where(bulky), balance.shards)
-    placed = Lookup(_levelled(placed, nodes.where(linked & ~bulky), balance.shards))
     # While unlinked nodes can make up for it, a shard may fill up with linked ones or lose all.
-    usual = (linked_total or 0) / balance.shards
+    usual = linked_total / balance.shards
     most = max(fair, usual * (1 + balance.slack))
     least = usual * (1 - balance.slack) if most > fair else 0
-    for number in range(balance.max_passes):
-        loads = _loads(placed.rows, balance.shards)
-        wishes = _wishes(placed, edges, number)
-        wishes = _within_quota(wishes, "target", [most - load for load in loads])
-        if least:
-            wishes = _within_quota(wishes, "shard", [load - least for load in loads])
-        moves = Lookup(wishes)
-        placed = Lookup(_moved(placed.rows, moves))
-        if moves.size <= SETTLED_SHARE * placed.size:
+    limits = [(least - load, most - load) for load in fixed]
+    placed = Lookup(spread.where(linked))
+    for seed in range(balance.max_passes if placed.size else 0):
+        wishes, moves = _within_limits(Lookup(_wishes(placed, edges, seed)), limits)
+        shard = F.coalesce("target", "shard").alias("shard")
+        placed = wishes.select("node", "size", "degree", shard)
+        if moves <= SETTLED_SHARE * placed.size:
             break
-    return _levelled(placed.rows, nodes.where(~linked & ~bulky), balance.shards).drop("degree")
+    settled = placed.rows.unionByName(bulky.where(~linked))
+    return _levelled(settled, nodes.where(~linked & ~is_bulky), total, balance).drop("degree")
 
 
-def _loads(placed: DataFrame, shards: int, by: str = "shard") -> list[int]:
-    sums = dict(placed.groupBy(by).agg(F.sum("size")).collect())
+def _loads(placed: DataFrame, shards: int) -> list[int]:
+    sums = dict(placed.groupBy("shard").agg(F.sum("size")).collect())
     return [sums.get(shard, 0) for shard in range(shards)]
 
 
@@ -90,20 +96,20 @@ def _largest_first(bulky: DataFrame, shards: int) -> DataFrame:
     return report_frame(bulky.sparkSession, placed, schema)
 
 
-def _levelled(placed: DataFrame, loose: DataFrame, shards: int) -> DataFrame:
-    """``placed`` and the ``loose`` nodes, which fill the emptier shards up to one level."""
-    loads = _loads(placed, shards)
-    volume = loose.agg(F.sum("size")).first()[0] or 0
+def _levelled(placed: DataFrame, loose: DataFrame, total: int, balance: Balance) -> DataFrame:
+    """Both sets of nodes, ``total`` in size. The ``loose`` fill the emptier shards to one level."""
+    loads = _loads(placed, balance.shards)
+    volume = total - sum(loads)
     level = min((volume + held) / count for count, held in enumerate(accumulate(sorted(loads)), 1))
     ends = [*accumulate(max(level - load, 0.0) for load in loads)]
     middle = F.col("before") + F.col("size") / 2
-    shard = F.least(count_at_most(F.lit(ends), shards, middle), F.lit(shards - 1))
+    shard = F.least(count_at_most(F.lit(ends), len(ends), middle), F.lit(balance.shards - 1))
     poured = RangeOrder(loose, ["node"]).with_total_before("before", F.col("size"))
     return placed.unionByName(poured.withColumn("shard", shard).drop("before"))
 
 
 def _wishes(placed: Lookup, edges: DataFrame, seed: int) -> DataFrame:
-    """The nodes that would ``gain`` link weight in a ``target`` shard.
+    """All linked nodes, each with the ``target`` shard in which it would ``gain`` most, or null.
 
     A node follows only neighbours of higher rank, so that two never just trade places. Ranks are
     drawn anew in each pass and favour nodes with many links.
@@ -122,31 +128,46 @@ def _wishes(placed: Lookup, edges: DataFrame, seed: int) -> DataFrame:
     gain = F.col("best.pull") - F.coalesce("home", F.lit(0))
     return (
         placed.join_to(pulls, ["node"], "target")
-        .groupBy("node", "size", "shard")
+        .groupBy("node", "size", "degree", "shard")
         .agg(F.max(offer).alias("best"), F.max(F.when(at_home, F.col("pull"))).alias("home"))
-        .select("node", "size", "shard", "best.target", gain.alias("gain"))
-        .where(F.col("gain") > 0)
+        .withColumns({"target": F.when(gain > 0, F.col("best.target")), "gain": gain})
+        .drop("best", "home")
     )
 
 
-def _within_quota(wishes: DataFrame, side: str, quotas: list[float]) -> DataFrame:
-    """The wishes that gain most for their size, up to the quota of each value of ``side``."""
+def _within_limits(wishes: Lookup, limits: list[tuple[float, float]]) -> tuple[Lookup, int]:
+    """Cancel the moves that could take a shard's load beyond its limits, and count the rest."""
+    roles = "map('load', shard, 'target', target, 'shard', IF(target IS NULL, NULL, shard))"
+    rows = wishes.rows
+    flows = (
+        rows.select(F.explode(F.expr(roles)).alias("role", "place"), "size")
+        .groupBy("role", "place")
+        .agg(F.sum("size").alias("size"), F.count("place").alias("nodes"))
+        .collect()
+    )
+    sizes = Counter({(flow.role, flow.place): flow.size for flow in flows})
+    quotas = {
+        "target": [max(most - sizes["load", at], 0) for at, (_, most) in enumerate(limits)],
+        "shard": [max(sizes["load", at] - least, 0) for at, (least, _) in enumerate(limits)],
+    }
+    moves, granted = rows.where(F.col("target").isNotNull()), None
+    for side, allowed in quotas.items():
+        if any(sizes[side, at] > quota for at, quota in enumerate(allowed)):
+            granted = Lookup(_first_come(moves, side, allowed))
+            moves = granted.rows
+    if granted is None:
+        return wishes, sum(flow.nodes for flow in flows if flow.role == "target")
+    targets = granted.select("node", "target")
+    return Lookup(targets.join_to(rows.drop("target"), ["node"], "node", "left")), granted.size
+
+
+def _first_come(moves: DataFrame, side: str, quotas: list[float]) -> DataFrame:
+    """The moves that gain most for their size, up to the quota of each value of ``side``."""
     quota = F.get(F.lit([float(quota) for quota in quotas]), F.col(side))
-    wishes = materialize(wishes.where(F.col("size") <= quota))
-    wanted = _loads(wishes, len(quotas), side)
-    if all(size <= max(allowed, 0) for size, allowed in zip(wanted, quotas, strict=True)):
-        return wishes
-    queue = wishes.withColumn("cost", F.col("size") / F.col("gain"))
+    queue = moves.where(F.col("size") <= quota).withColumn("cost", F.try_divide("size", "gain"))
     return (
         RangeOrder(queue, [side, "cost", "node"])
         .with_total_before("before", F.col("size"), by=[side])
         .where(F.col("before") + F.col("size") <= quota)
-        .select(*wishes.columns)
-    )
-
-
-def _moved(placed: DataFrame, moves: Lookup) -> DataFrame:
-    staying = placed.select("node", "degree", F.struct("size", "shard").alias("was"))
-    return moves.join_to(staying, ["node"], "node", "left").select(
-        "node", "was.size", "degree", F.coalesce("target", "was.shard").alias("shard")
+        .select(*moves.columns)
     )
