@@ -1,6 +1,11 @@
-"""Daily mean prices that wrong quotes cannot distort, by iterative sigma clipping."""
+"""Daily mean prices that wrong quotes cannot distort, by iterative sigma clipping.
 
-from functools import partial
+What remains of a group is always a range of prices. That range is cut into a bounded number of
+bins, Spark sums the ticks of each bin, and one task clips the bins. When a limit falls inside a
+bin, the narrower range is binned afresh. So all groups take one route, however large they are.
+"""
+
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -13,96 +18,103 @@ from quoteflow.operators.grouped import group_numbers, map_groups, with_arrays
 from quoteflow.operators.joins import Lookup
 from quoteflow.operators.series import ticks
 
-PRICES_PER_TASK = 250_000
+BINS = 65_536
+
+# A price within this many rounding steps of a limit lies on the limit, and stays.
+_ROUNDING_STEPS = 4
 
 _GROUP = ["symbol", "quote_date"]
 _CLIPPED = (
     "symbol STRING, quote_date DATE, ticks BIGINT, removed BIGINT, rounds INT, "
-    "mean_price DOUBLE, low_price DOUBLE, high_price DOUBLE"
+    "mean_price DOUBLE, low_price DOUBLE, high_price DOUBLE, settled BOOLEAN"
 )
 
 
-def sigma_clip(
-    prices: DataFrame, sigmas: float = 3.0, prices_per_task: int = PRICES_PER_TASK
-) -> DataFrame:
+def sigma_clip(prices: DataFrame, sigmas: float = 3.0, bins: int = BINS) -> DataFrame:
     """Per symbol and UTC day, drop ticks over ``sigmas`` deviations from the mean, repeatedly.
 
-    Ticks are first counted by distinct price. Prices lie on a grid, so even a very busy day shrinks
-    to a short list that one task clips in memory. A day that still has more than
-    ``prices_per_task`` is clipped by repeated Spark aggregations instead.
+    ``bins`` bounds what a task holds of one group. Fewer take more passes to the same result.
     """
     if sigmas < 1:
         raise ValueError("A limit below one deviation could remove every tick")
     levels = materialize(
         ticks(prices).groupBy("symbol", utc_date("timestamp").alias("quote_date"), "price").count()
     )
-    sizes = levels.groupBy(*_GROUP).agg(F.count("*").alias("levels"))
-    crowded = Lookup(sizes.where(F.col("levels") > prices_per_task))
-    in_memory = partial(_clip_in_memory, sigmas)
-    if not crowded.size:
-        return map_groups(levels, _GROUP, ["price"], in_memory, _CLIPPED)
-    small = crowded.join_to(levels, _GROUP, "price", "left_anti")
-    large = materialize(crowded.join_to(levels, _GROUP, "price", "left_semi"))
-    return map_groups(small, _GROUP, ["price"], in_memory, _CLIPPED).unionByName(
-        _clip_by_aggregation(large, sigmas)
+    ranges = Lookup(
+        levels.groupBy(*_GROUP).agg(
+            F.sum("count").alias("ticks"),
+            F.lit(0).alias("rounds"),
+            F.min("price").alias("low_price"),
+            F.max("price").alias("high_price"),
+        )
+    )
+    settled, kernel = [], partial(_clip, sigmas)
+    while ranges.size or not settled:
+        binned = _binned(levels, ranges, bins)
+        clipped = materialize(map_groups(binned, _GROUP, ["low"], kernel, _CLIPPED))
+        settled.append(clipped.where("settled").drop("settled"))
+        ranges = Lookup(clipped.where("NOT settled"))
+    return reduce(DataFrame.unionByName, settled)
+
+
+def _binned(levels: DataFrame, ranges: Lookup, bins: int) -> DataFrame:
+    """Each bin's ticks, their extremes and ``centre``, and their summed ``squares`` around it."""
+    price, weight, floor = F.col("price"), F.col("count"), F.col("low_price")
+    span = F.col("high_price") - floor
+    number = F.coalesce(F.floor(F.try_divide(price - floor, span) * bins), F.lit(0))
+    edge = floor + number / bins * span
+    offset = price - F.col("edge")
+    mean_offset = F.sum(weight * offset) / F.sum(weight)
+    squares = F.sum(weight * offset * offset) - F.sum(weight) * mean_offset * mean_offset
+    is_mixed = F.min(price) < F.max(price)
+    return (
+        ranges.join_to(levels, _GROUP, "price", where=price.between(floor, F.col("high_price")))
+        .withColumn("edge", edge)
+        .groupBy(*_GROUP, "ticks", "rounds", "edge")
+        .agg(
+            F.sum(weight).alias("weight"),
+            F.min(price).alias("low"),
+            F.max(price).alias("high"),
+            F.when(is_mixed, F.col("edge") + mean_offset).otherwise(F.min(price)).alias("centre"),
+            F.when(is_mixed & (squares > 0), squares).otherwise(0.0).alias("squares"),
+        )
     )
 
 
-def _clip_in_memory(sigmas: float, levels: pa.Table, bounds: np.ndarray) -> pa.Table:
+def _clip(sigmas: float, bins: pa.Table, bounds: np.ndarray) -> pa.Table:
+    """Remove whole bins, until each group is ``settled`` or has a limit inside one of its bins."""
     starts, group = bounds[:-1], group_numbers(bounds)
-    price, weight = levels["price"].to_numpy(), levels["count"].to_numpy().copy()
-    initial = np.add.reduceat(weight, starts)
-    passes = np.zeros(len(starts), dtype=np.int32)
+    lows, highs, centres, squares, weight, passes = (
+        bins[name].to_numpy().copy()
+        for name in ("low", "high", "centre", "squares", "weight", "rounds")
+    )
+    passes, settled = passes[starts], np.ones(len(starts), dtype=bool)
     while True:
-        count = np.add.reduceat(weight, starts)
-        low = np.minimum.reduceat(np.where(weight > 0, price, np.inf), starts)
+        remains, count = weight > 0, np.add.reduceat(weight, starts)
+        low = np.minimum.reduceat(np.where(remains, lows, np.inf), starts)
+        high = np.maximum.reduceat(np.where(remains, highs, -np.inf), starts)
         # Measuring from the lowest price keeps equal prices at a deviation of exactly 0.
-        above_low = np.where(weight > 0, price - low[group], 0.0)
+        above_low = np.where(remains, centres - low[group], 0.0)
         mean_above_low = np.add.reduceat(weight * above_low, starts) / count
-        distance = np.abs(above_low - mean_above_low[group])
-        variance = np.add.reduceat(weight * distance**2, starts) / np.maximum(count - 1, 1)
-        outlying = (weight > 0) & (distance > sigmas * np.sqrt(variance)[group])
-        if not outlying.any():
+        scatter = weight * (above_low - mean_above_low[group]) ** 2 + remains * squares
+        deviation = np.sqrt(np.add.reduceat(scatter, starts) / np.maximum(count - 1, 1))
+        mean = low + mean_above_low
+        reach = sigmas * deviation + _ROUNDING_STEPS * np.spacing(high)
+        low, high = np.maximum(low, mean - reach), np.minimum(high, mean + reach)
+        outside = remains & ((highs < low[group]) | (lows > high[group]))
+        straddles = remains & ~outside & ((lows < low[group]) | (highs > high[group]))
+        passes += settled & np.logical_or.reduceat(outside | straddles, starts)
+        settled &= ~np.logical_or.reduceat(straddles, starts)
+        if not (removed := outside & settled[group]).any():
             break
-        passes += np.logical_or.reduceat(outlying, starts)
-        weight[outlying] = 0
+        weight[removed] = 0
+    groups = bins.select([*_GROUP, "ticks"]).take(starts)
     return with_arrays(
-        levels.select(_GROUP).take(starts),
-        ticks=initial,
-        removed=initial - count,
+        groups,
+        removed=groups["ticks"].to_numpy() - count,
         rounds=passes,
-        mean_price=low + mean_above_low,
+        mean_price=mean,
         low_price=low,
-        high_price=np.maximum.reduceat(np.where(weight > 0, price, -np.inf), starts),
-    )
-
-
-def _clip_by_aggregation(levels: DataFrame, sigmas: float) -> DataFrame:
-    """What remains of a group is always a price range, so only that range is carried along."""
-    price, weight = F.col("price"), F.col("count")
-    remaining = F.col("ticks") - F.col("removed")
-    remains = price.between(F.col("low_price"), F.col("high_price"))
-    distance = F.abs(price - F.col("mean_price"))
-    deviation = F.sqrt(F.sum(weight * distance * distance) / F.greatest(remaining - 1, F.lit(1)))
-    summary = (
-        (F.sum(weight * price) / F.sum(weight)).alias("mean_price"),
-        F.min(price).alias("low_price"),
-        F.max(price).alias("high_price"),
+        high_price=high,
+        settled=settled,
     )
-    unclipped = F.sum(weight).alias("ticks"), F.lit(0).alias("removed"), F.lit(0).alias("rounds")
-    state = Lookup(levels.groupBy(*_GROUP).agg(*unclipped, *summary))
-    while True:
-        limits = Lookup(
-            state.join_to(levels, _GROUP, "price", where=remains)
-            .groupBy(*state.rows.columns)
-            .agg((sigmas * deviation).alias("limit"))
-        )
-        state = Lookup(
-            limits.join_to(levels, _GROUP, "price", where=remains & (distance <= F.col("limit")))
-            .groupBy(*_GROUP, "ticks", "removed", "rounds")
-            .agg((remaining - F.sum(weight)).alias("just_removed"), *summary)
-            .withColumn("removed", F.col("removed") + F.col("just_removed"))
-            .withColumn("rounds", F.col("rounds") + (F.col("just_removed") > 0).cast("int"))
-        )
-        if state.rows.where(F.col("just_removed") > 0).isEmpty():
-            return state.rows.drop("just_removed")
