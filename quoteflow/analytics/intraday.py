@@ -15,6 +15,9 @@ from quoteflow.operators.ordered import (
 )
 from quoteflow.operators.series import minute_closes
 
+# Nothing beside any change of a price, yet far enough above 0 for a ratio to stay exact.
+_FAINTEST_SUM = 1e-150
+
 
 def running_vwap(bars: DataFrame) -> DataFrame:
     """The running volume-weighted mean price of each trading day, null until something trades."""
@@ -64,6 +67,7 @@ def strength_index(bars: DataFrame, period: int = 14) -> DataFrame:
         keys=["symbol"],
         step=F.greatest("number", F.lit(period)),
         decay=(period - 1) / period,
+        faintest=_FAINTEST_SUM,
         gain=F.greatest(change, F.lit(0.0)) / period,
         loss=F.greatest(-change, F.lit(0.0)) / period,
     )

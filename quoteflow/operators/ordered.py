@@ -26,8 +26,6 @@ TIME_SLICE = timedelta(minutes=5)
 _MOST_EVEN_SLICES = 8192
 # A chunk of a fading sum spans this many powers of e, which doubles hold with room to spare.
 _CHUNK_FADE = 300.0
-# Whatever lies further back has faded below the smallest double.
-_CHUNKS_THAT_MATTER = 3
 
 
 def time_slice(instant: Column | str, width: timedelta = TIME_SLICE) -> Column:
@@ -167,13 +165,21 @@ def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 
 def with_fading_sums(
-    rows: DataFrame, keys: Sequence[str], step: Column, decay: float, **values: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    step: Column,
+    decay: float,
+    faintest: float = 0.0,
+    **values: Column,
 ) -> DataFrame:
     """Add, for each non-negative value, the sum of ``value * decay ** age`` up to the row's step.
 
     This is the recurrence ``s = decay * s + value`` without a sequential pass. ``step`` numbers a
     key's rows without holes, though rows may share a step. Within a chunk of steps, values are
     scaled up so that an ordinary running sum applies, and the sum is scaled back down.
+
+    Sums that have all faded to ``faintest`` are carried into later chunks at that size. However
+    long the values stay 0, the sums then keep their proportions instead of underflowing.
     """
     chunk_steps = max(1, int(_CHUNK_FADE / -math.log(decay)))
     fade = F.pow(F.lit(decay), F.col("_step") - F.col(SLICE) * chunk_steps)
@@ -181,17 +187,18 @@ def with_fading_sums(
         {name: value / fade for name, value in values.items()}
     )
 
-    def carried(name: str) -> Column:
-        chunks = Window.partitionBy(*keys).orderBy(SLICE)
-        total = F.lit(0.0)
-        for back in range(_CHUNKS_THAT_MATTER, 0, -1):
-            total = (total + F.lag(name, back, 0.0).over(chunks)) * decay**chunk_steps
-        return total
+    def carry(so_far: Column, chunk: Column) -> Column:
+        sums = F.zip_with(so_far, chunk, lambda old, new: old + new)
+        least = F.least(F.try_divide(F.lit(faintest), F.array_max(sums)), F.lit(1.0))
+        return F.transform(sums, lambda total: total * F.greatest(least, F.lit(decay**chunk_steps)))
 
+    # A chunk spans thousands of steps, so a key has few of them.
+    earlier = F.collect_list("_sums").over(before_row(Window.partitionBy(*keys).orderBy(SLICE)))
     heads = (
         scaled.groupBy(*keys, SLICE)
-        .agg(*(F.sum(name).alias(name) for name in values))
-        .withColumns({name: carried(name) for name in values})
+        .agg(F.array(*map(F.sum, values)).alias("_sums"))
+        .withColumn("_sums", F.aggregate(earlier, F.lit([0.0] * len(values)), carry))
+        .select(*keys, SLICE, *(F.col("_sums")[at].alias(name) for at, name in enumerate(values)))
     )
     in_chunk = Window.partitionBy(*keys, SLICE).orderBy("_step")
     return (
