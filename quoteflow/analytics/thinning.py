@@ -1,14 +1,14 @@
 """Thinning a quote history to the ticks that moved noticeably.
 
-Whether a tick is kept depends on the last one kept, its anchor, so a day has to be walked in order.
-A day too large for one task is still thinned exactly, in three passes:
+Whether a tick is kept depends on the last one kept, its anchor, so a day is a chain in which each
+kept tick points to the next. All those pointers are found at once, and chains are followed by
+doubling. A day too large for one task is still thinned exactly, in three passes:
 
 1. Each time slice works out how it would end for every tick that could be its first kept one.
 2. A walk over those short summaries finds each slice's true first kept tick.
 3. Each slice is thinned from that tick on, like a day of its own.
 """
 
-from bisect import insort
 from functools import partial
 from itertools import pairwise
 
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from quoteflow.frames import materialize
 from quoteflow.functions.times import DAY, SECOND, period_number
-from quoteflow.operators.grouped import map_groups, with_arrays
+from quoteflow.operators.grouped import group_numbers, map_groups, with_arrays
 from quoteflow.operators.joins import Lookup
 from quoteflow.operators.ordered import up_to_row
 from quoteflow.operators.series import ticks
@@ -70,23 +70,43 @@ def _from_first_kept(slices: DataFrame, band: float) -> DataFrame:
     return from_entry.drop("entry")
 
 
-def _leaves_band(price: float, anchor: float, band: float) -> bool:
-    return abs(price - anchor) > band * anchor
+def _leaves_band(prices: np.ndarray, anchors: np.ndarray, band: float) -> np.ndarray:
+    return np.abs(prices - anchors) > band * anchors
+
+
+def _successors(prices: np.ndarray, bounds: np.ndarray, band: float) -> np.ndarray:
+    """For each tick, the first later one of its stretch that leaves its band, or else itself.
+
+    Every tick skips runs of halving length, whenever a run's extremes both stay in its band.
+    """
+    lows, highs = [prices], [prices]
+    while (length := 1 << len(lows) - 1) * 2 < np.diff(bounds).max():
+        lows.append(np.minimum(lows[-1][:-length], lows[-1][length:]))
+        highs.append(np.maximum(highs[-1][:-length], highs[-1][length:]))
+    rows, ends = np.arange(len(prices)), bounds[1:][group_numbers(bounds)]
+    reached = rows + 1
+    for level in reversed(range(len(lows))):
+        extremes = [side[level].take(reached, mode="clip") for side in (lows, highs)]
+        stays = ~_leaves_band(np.array(extremes), prices, band).any(axis=0)
+        reached += (stays & (reached + (1 << level) <= ends)) << level
+    return np.where(reached < ends, reached, rows)
+
+
+def _follow(successors: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ticks on the chains from ``firsts``, and for every tick the end of its own chain."""
+    on_chain = np.zeros(len(successors), dtype=bool)
+    on_chain[firsts] = True
+    while True:
+        on_chain[successors[on_chain]] = True
+        if np.array_equal(further := successors[successors], successors):
+            return np.flatnonzero(on_chain), successors
+        successors = further
 
 
 def _walk(band: float, stretches: pa.Table, bounds: np.ndarray) -> pa.Table:
     """Thin stretches of ticks that each begin with a kept one."""
-    prices = stretches["price"].to_numpy()
-    is_first = np.zeros(len(prices), dtype=bool)
-    is_first[bounds[:-1]] = True
-    # Most polls repeat the previous price, and such a tick is never kept.
-    rows = np.flatnonzero(is_first | (np.diff(prices, prepend=0.0) != 0))
-    kept, anchor = [], 0.0
-    for row, price in zip(rows.tolist(), prices[rows].tolist(), strict=True):
-        if is_first[row] or _leaves_band(price, anchor, band):
-            kept.append(row)
-            anchor = price
-    stands_for = np.diff(kept, append=len(prices))
+    kept, _ = _follow(_successors(stretches["price"].to_numpy(), bounds, band), bounds[:-1])
+    stands_for = np.diff(kept, append=len(stretches))
     last_kept = np.searchsorted(kept, bounds[1:]) - 1
     stands_for[last_kept] += stretches["dropped_later"].to_numpy()[bounds[:-1]]
     kept_ticks = stretches.select(["symbol", "timestamp", "price"]).take(kept)
@@ -94,58 +114,41 @@ def _walk(band: float, stretches: pa.Table, bounds: np.ndarray) -> pa.Table:
 
 
 def _openings(band: float, slices: pa.Table, bounds: np.ndarray) -> pa.Table:
-    """List the ticks that could be a slice's first kept one, with the anchor each would end on."""
-    prices = slices["price"].to_numpy().tolist()
-    openings = [
-        (start + position, position, stop - start, anchor)
-        for start, stop in pairwise(bounds.tolist())
-        for position, anchor in _last_anchors(prices[start:stop], band).items()
-    ]
-    rows, skipped, sizes, anchors = map(np.array, zip(*openings, strict=True))
-    return with_arrays(slices.take(rows), skipped=skipped, slice_ticks=sizes, last_anchor=anchors)
-
-
-def _last_anchors(prices: list[float], band: float) -> dict[int, float]:
-    """Walk from every possible first kept tick at once, and map each to its final anchor.
-
-    The first tick to leave a band is higher or lower than all before it, so only such records start
-    a walk. Walks that keep the same tick agree from then on and are merged.
+    """List the ticks that could be a slice's first kept one, with the anchor each would end on.
+
+    The first tick to leave a band is higher or lower than all before it, so only records count.
     """
-    walks: list[tuple[float, list[int]]] = []
-    low, high = np.inf, -np.inf
-    for position, price in enumerate(prices):
-        merged = []
-        if not low <= price <= high:
-            low, high = min(low, price), max(high, price)
-            merged.append(position)
-        # The walks are sorted by anchor, so those whose band is left sit at either end.
-        for end in (0, -1):
-            while walks and _leaves_band(price, walks[end][0], band):
-                shorter, merged = sorted((merged, walks.pop(end)[1]), key=len)
-                merged.extend(shorter)
-        if merged:
-            insort(walks, (price, merged), key=lambda walk: walk[0])
-    return {opening: anchor for anchor, openings in walks for opening in openings}
+    prices, group = slices["price"].to_numpy(), group_numbers(bounds)
+    _, chain_ends = _follow(_successors(prices, bounds, band), bounds[:-1])
+    ranks = np.unique(prices, return_inverse=True)[1]
+    # Lifting each slice above all earlier ones lets one running maximum serve them all.
+    lifted = 2 * len(prices) * group + np.array([ranks, -ranks])
+    rises = np.diff(np.maximum.accumulate(lifted, axis=1), prepend=-len(prices))
+    rows = np.flatnonzero(rises.any(axis=0))
+    return with_arrays(
+        slices.take(rows),
+        skipped=rows - bounds[group[rows]],
+        slice_ticks=np.diff(bounds)[group[rows]],
+        last_anchor=prices[chain_ends[rows]],
+    )
 
 
 def _entries(band: float, openings: pa.Table, bounds: np.ndarray) -> pa.Table:
     """Follow each day's anchor through its slices, picking the opening that each really has."""
     prices, skipped, sizes, last_anchors = (
-        openings[name].to_pylist() for name in ("price", "skipped", "slice_ticks", "last_anchor")
+        openings[name].to_numpy() for name in ("price", "skipped", "slice_ticks", "last_anchor")
     )
-    chosen, dropped_later = [], []
-    for start, stop in pairwise(bounds.tolist()):
-        chosen.append(start)
-        dropped_later.append(0)
-        later_slices = [row for row in range(start + 1, stop) if skipped[row] == 0]
-        for first, end in pairwise([*later_slices, stop]):
-            anchor = last_anchors[chosen[-1]]
-            leaving = (row for row in range(first, end) if _leaves_band(prices[row], anchor, band))
-            if (entry := next(leaving, None)) is None:
+    day_starts, chosen, dropped_later = set(bounds.tolist()), [], []
+    for first, end in pairwise([*np.flatnonzero(skipped == 0), len(prices)]):
+        entry = first
+        if first not in day_starts:
+            leaving = _leaves_band(prices[first:end], last_anchors[chosen[-1]], band)
+            if not leaving.any():
                 dropped_later[-1] += sizes[first]
-            else:
-                dropped_later[-1] += skipped[entry]
-                chosen.append(entry)
-                dropped_later.append(0)
+                continue
+            entry += leaving.argmax()
+            dropped_later[-1] += skipped[entry]
+        chosen.append(entry)
+        dropped_later.append(0)
     entries = openings.select([*_SLICE_KEYS, "timestamp"]).take(chosen)
     return with_arrays(entries, dropped_later=np.array(dropped_later))

@@ -8,6 +8,7 @@ from collections import Counter
 from itertools import accumulate, pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from quoteflow.analytics import clipping, intraday, thinning
 from quoteflow.queries import history, quality, streams
@@ -67,13 +68,26 @@ def test_thinning_a_crowded_day_of_a_random_walk(spark, step):
     assert_same_rows(thinning.thin(rows, ticks_per_task=50), thinned("A", ticks))
 
 
-def test_sigma_clipping_in_memory_and_by_aggregation(spark, snapshot):
+def test_sigma_clipping_with_fine_and_coarse_bins(spark, snapshot):
     days = {day: [price for _, price in rows] for day, rows in plain.ticks_by_day(snapshot).items()}
     expected = [(*day, *clipped(values)) for day, values in days.items()]
     assert max(row[4] for row in expected) > 1
     assert_same_rows(intraday_queries.sigma_clipped_prices(spark, snapshot), expected)
     stored = Dataset(spark, snapshot).stock_prices
-    assert_same_rows(clipping.sigma_clip(stored, prices_per_task=4), expected)
+    assert_same_rows(clipping.sigma_clip(stored, bins=4), expected)
+
+
+@pytest.mark.parametrize("bins", [1, 2, clipping.BINS])
+def test_ticks_on_the_limit_stay_however_they_are_binned(spark, bins):
+    chance = random.Random(0)
+    cents = [(44944, 7), *((chance.randint(100, 99999), chance.randint(1, 50)) for _ in range(300))]
+    rows = [
+        (str(group), price / 100, at(seconds=second))
+        for group, (usual, step) in enumerate(cents)
+        for second, price in enumerate([usual] * 17 + [usual - step, usual + step])
+    ]
+    result = clipping.sigma_clip(prices(spark, rows), bins=bins)
+    assert_same_rows(result.select("ticks", "removed"), [(19, 0)] * len(cents))
 
 
 def test_relative_strength(spark, snapshot):
@@ -89,6 +103,19 @@ def test_relative_strength_remembers_moves_through_days_without_any(spark):
     assert_same_rows(computed, strength("A", closes))
 
 
+def test_relative_strength_stays_as_it_was_through_any_number_of_flat_bars(spark):
+    moves = {"UP": [1.0] * 19, "MIXED": [3.0, -1.0] * 7}
+    rows = [
+        (symbol, at(minutes=minute), close)
+        for symbol, changes in moves.items()
+        for minute, close in enumerate(accumulate(changes + [0.0] * 25_000, initial=100.0))
+    ]
+    extremes = (
+        intraday.strength_index(bars(spark, rows)).groupBy("symbol").agg(F.min("rsi"), F.max("rsi"))
+    )
+    assert_same_rows(extremes, [("UP", 100.0, 100.0), ("MIXED", 75.0, 75.0)])
+
+
 def test_jump_alerts(spark, snapshot):
     accepted, expected = {}, []
     arrivals = duck(snapshot, "SELECT seq, symbol, bar_ts, close FROM price_bars ORDER BY seq")
