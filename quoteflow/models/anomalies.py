@@ -7,13 +7,13 @@ the tails it lies (empirical-distribution outlier detection; Li et al., 2022).
 import math
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteflow.frames import materialize
 from quoteflow.functions.prices import is_positive_finite
 from quoteflow.functions.times import seconds_between
-from quoteflow.operators.ordered import time_slice, with_neighbours
+from quoteflow.operators.ordered import SLICE, time_slice, with_neighbours
 
 # Per score: its feature, and the size below which that feature's values count as alike.
 _FEATURES = {
@@ -27,6 +27,8 @@ _LAST_BIN = 120
 _BINS = 2 * _LAST_BIN + 1
 # The usual range leaves out this share of quotes at either end.
 _UNUSUAL_SHARE = 0.01
+# A local median takes this many quotes on either side, and so withstands as many wrong ones.
+_NEARBY = 4
 
 
 def anomaly_scores(prices: DataFrame) -> DataFrame:
@@ -59,18 +61,22 @@ def quote_features(prices: DataFrame) -> DataFrame:
 
     Move and cadence are measured to the nearer of the symbol's previous and next quote. A wrong
     price differs from both, whereas the good quote after it, or the first of a day, does not. A
-    price that is not finite and positive counts as an infinite move.
+    wrong price that is polled again has itself for a neighbour, so the move is no less than the
+    distance from the median of the nearby quotes. A price that is not finite and positive counts
+    as an infinite move.
     """
     quotes = prices.groupBy("symbol", "timestamp", "price").agg(
         F.count("*").alias("copies"), F.min("processing_time").alias("loaded")
     )
     order = ["timestamp", "price"]
-    paired = with_neighbours(quotes, ["symbol"], order, time_slice("timestamp"), order)
+    paired = with_neighbours(_with_medians(quotes), ["symbol"], order, F.col(SLICE), order)
 
     def move_from(other: str) -> Column:
         return F.when(is_positive_finite(F.col(other)), F.abs(F.log("price") - F.log(other)))
 
-    move = F.least(move_from("previous_price"), move_from("next_price"))
+    to_neighbour = F.least(move_from("previous_price"), move_from("next_price"))
+    to_median = F.least(move_from("lower_median"), move_from("upper_median"))
+    move = F.when(to_neighbour.isNotNull(), F.greatest(to_neighbour, to_median))
     gap = F.least(
         seconds_between("previous_timestamp", "timestamp"),
         seconds_between("timestamp", "next_timestamp"),
@@ -86,6 +92,19 @@ def quote_features(prices: DataFrame) -> DataFrame:
     )
 
 
+def _with_medians(quotes: DataFrame) -> DataFrame:
+    """Add the two middle prices of the usable quotes around each one, within its time slice."""
+    around = Window.partitionBy("symbol", SLICE).orderBy("timestamp", "price")
+    usable = F.when(is_positive_finite(F.col("price")), F.col("price"))
+    nearby = F.sort_array(F.collect_list(usable).over(around.rowsBetween(-_NEARBY, _NEARBY)))
+    medians = {
+        "lower_median": F.get("nearby", F.shiftright(F.size("nearby") - 1, 1)),
+        "upper_median": F.get("nearby", F.shiftright(F.size("nearby"), 1)),
+    }
+    sliced = quotes.withColumn(SLICE, time_slice("timestamp"))
+    return sliced.withColumn("nearby", nearby).withColumns(medians).drop("nearby")
+
+
 def _bin(value: Column, unit: float) -> Column:
     size = F.least(F.log1p(F.abs(value) / unit) * _BINS_PER_E_FOLD, F.lit(_LAST_BIN))
     return F.floor(F.signum(value) * size).cast("int") + _LAST_BIN

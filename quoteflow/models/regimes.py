@@ -8,8 +8,6 @@ from quoteflow.operators.grouped import with_arrays
 from quoteflow.operators.ordered import all_rows
 from quoteflow.operators.series import returns, symbol_history
 
-# A wrong close can fake a return of any size, so no symbol's move counts for more than this.
-_LARGEST_MOVE = 0.25
 _MAX_ITERATIONS = 200
 _TOLERANCE = 1e-6
 # Added to the variance of each standardised feature, so that the covariance can be inverted.
@@ -20,29 +18,34 @@ def label_regimes(daily_bars: DataFrame) -> DataFrame:
     """Label each trading day ``calm`` or ``turbulent``, with the probability of the latter.
 
     Spark reduces all symbols to one row per day; the model is fitted to those few rows. Labels use
-    the whole history, later days included, so they describe the past and are no forecast.
+    the whole history, later days included, so they describe the past and are no forecast. A market
+    that gives no evidence of two lasting states is calm throughout.
     """
     days = market_days(daily_bars).toArrow().sort_by("trade_date")
-    move, market_return, volume = (
-        days[name].to_numpy() for name in ("relative_move", "market_return", "relative_volume")
+    move, median_return, volume = (
+        days[name].to_numpy() for name in ("relative_move", "median_return", "relative_volume")
     )
-    features = np.column_stack((np.log1p(move), np.abs(market_return), volume))
+    features = np.column_stack((np.log1p(move), np.abs(median_return), volume))
     labelled = with_arrays(days, turbulent_probability=turbulence(features))
     regime = F.when(F.col("turbulent_probability") > 0.5, "turbulent").otherwise("calm")
     return daily_bars.sparkSession.createDataFrame(labelled).withColumn("regime", regime)
 
 
 def market_days(daily_bars: DataFrame) -> DataFrame:
-    """Per day: the mean return, and the size of moves and log volume against each symbol's norm."""
+    """Per day: the mean return, and the size of moves and log volume against each symbol's norm.
+
+    A wrong close can fake a return of any size. The model therefore sees the median return instead
+    of the mean, and moves that are averaged as logarithms.
+    """
 
     def usual(value: Column) -> Column:
         return F.avg(value).over(all_rows(symbol_history()))
 
     log_volume = F.log(F.when(F.col("volume") > 0, F.col("volume")))
-    move = F.greatest(F.least("daily_return", F.lit(_LARGEST_MOVE)), F.lit(-_LARGEST_MOVE))
+    move = F.abs(F.log(F.col("close") / F.col("previous_close")))
     relative = {
-        "relative_move": F.try_divide(F.abs(move), usual(F.abs(move))),
-        "relative_volume": log_volume - usual(log_volume),
+        "log_move": F.log1p(F.try_divide(move, usual(move))),
+        "log_volume": log_volume - usual(log_volume),
     }
     return (
         returns(daily_bars)
@@ -50,9 +53,12 @@ def market_days(daily_bars: DataFrame) -> DataFrame:
         .groupBy("trade_date")
         .agg(
             F.count("*").alias("symbols"),
-            F.avg(move).alias("market_return"),
-            *(F.coalesce(F.avg(name), F.lit(0.0)).alias(name) for name in relative),
+            F.avg("daily_return").alias("market_return"),
+            F.percentile_approx("daily_return", 0.5).alias("median_return"),
+            F.expm1(F.avg("log_move")).alias("relative_move"),
+            F.avg("log_volume").alias("relative_volume"),
         )
+        .fillna(0.0, ["relative_move", "relative_volume"])
     )
 
 
@@ -70,24 +76,50 @@ def turbulence(features: np.ndarray) -> np.ndarray:
     posterior = np.column_stack((~is_high, is_high)).astype(float)
     transitions = np.array([[0.9, 0.1], [0.1, 0.9]])
     for _ in range(_MAX_ITERATIONS):
-        means = (posterior / posterior.sum(axis=0)).T @ observed
-        offsets = observed[:, None, :] - means
-        covariance = np.einsum("ds,dsf,dsg->fg", posterior, offsets, offsets) / len(observed)
-        precision = np.linalg.inv(covariance + _RIDGE * np.eye(len(covariance)))
-        log_density = -0.5 * np.einsum("dsf,fg,dsg->ds", offsets, precision, offsets)
+        log_density = _log_density(observed, posterior)
         previous = posterior
-        posterior, transitions = _smooth(log_density, transitions)
+        posterior, transitions, fit = _smooth(log_density, transitions)
         if np.abs(posterior - previous).max() < _TOLERANCE:
             break
+    if not _has_two_states(observed, posterior, fit):
+        return np.zeros(len(features))
     return posterior[:, np.argmax(observed[:, 0] @ posterior)].copy()
 
 
-def _smooth(log_density: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One forward-backward pass: state probabilities per day, and re-estimated transitions."""
+def _log_density(observed: np.ndarray, posterior: np.ndarray) -> np.ndarray:
+    """Each day's log density in each state, as estimated from the days' shares in the states."""
+    means = (posterior / posterior.sum(axis=0)).T @ observed
+    offsets = observed[:, None, :] - means
+    covariance = np.einsum("ds,dsf,dsg->fg", posterior, offsets, offsets) / len(observed)
+    precision = np.linalg.inv(covariance + _RIDGE * np.eye(len(covariance)))
+    distances = np.einsum("dsf,fg,dsg->ds", offsets, precision, offsets)
+    return (np.linalg.slogdet(precision).logabsdet - distances) / 2
+
+
+def _has_two_states(observed: np.ndarray, posterior: np.ndarray, fit: float) -> bool:
+    """Whether the log likelihood ``fit`` wins by the Bayesian information criterion.
+
+    Its rivals are a single state, and the same two states drawn afresh each day. The latter is how
+    a steady market with an occasional large move looks.
+    """
+    days, features = observed.shape
+    per_parameter = np.log(days) / 2
+    single = _log_density(observed, np.ones((days, 1))).sum()
+    weighted = _log_density(observed, posterior) + np.log(posterior.mean(axis=0))
+    memoryless = np.logaddexp.reduce(weighted, axis=1).sum()
+    return fit > max(single + (features + 2) * per_parameter, memoryless + 2 * per_parameter)
+
+
+def _smooth(
+    log_density: np.ndarray, transitions: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, float]:
+    """A forward-backward pass: each day's state probabilities, new transitions, log likelihood."""
+    fit = log_density.max(axis=1).sum()
     density = np.exp(log_density - log_density.max(axis=1, keepdims=True)) + 1e-12
     forward, backward = np.empty_like(density), np.ones_like(density)
     belief = np.array([0.5, 0.5])
     for day, evidence in enumerate(density):
+        fit += np.log(belief @ evidence)
         forward[day] = belief * evidence / (belief @ evidence)
         belief = forward[day] @ transitions
     for day in range(len(density) - 2, -1, -1):
@@ -100,4 +132,5 @@ def _smooth(log_density: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarra
     return (
         posterior / posterior.sum(axis=1, keepdims=True),
         counts / counts.sum(axis=1, keepdims=True),
+        fit,
     )

@@ -142,10 +142,29 @@ def test_planted_regimes_are_recovered(spark):
     assert np.mean([row.regime == "turbulent" for row in labelled] == turbulent) >= 0.95
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_a_steady_market_is_calm(spark, seed):
+    chance = np.random.default_rng(seed)
+    market = chance.normal(size=130)
+    returns = {f"S{n}": 0.01 * (market + chance.normal(size=130)) for n in range(30)}
+    labelled = regimes.label_regimes(daily_bars(spark, returns))
+    assert rows_of(labelled.select("regime").distinct()) == [("calm",)]
+
+
+def test_regimes_report_the_true_mean_of_huge_returns(spark):
+    history = daily_bars(spark, {"A": [0.01, 99.0, -0.99], "B": [0.03, 0.0, 0.01]})
+    labelled = regimes.label_regimes(history).orderBy("trade_date")
+    assert [row.market_return for row in labelled.collect()] == pytest.approx([0.02, 49.5, -0.49])
+
+
 def test_every_trading_day_gets_a_regime(spark, snapshot):
     labelled = estimates.market_regimes(spark, snapshot).collect()
     calendar = {day for days, _ in plain.daily_returns(snapshot).values() for day in days}
     assert sorted(row.trade_date for row in labelled) == sorted(calendar)
+
+
+def test_turbulent_days_of_the_sample_move_more(spark, sample_dir):
+    labelled = estimates.market_regimes(spark, sample_dir).collect()
     calm, turbulent = (
         np.mean([row.relative_move for row in labelled if row.regime == regime])
         for regime in ("calm", "turbulent")
@@ -163,12 +182,13 @@ def test_planted_anomalies_score_highest_for_the_right_reason(spark):
         rows.append(["A", price, at(seconds=second), None, loaded])
     rows[100][1] *= 100
     rows[200][1] = math.nan
+    rows[400][1] = rows[401][1] = 100 * rows[400][1]
     rows[300][4] = at(days=30)
     rows.append(["A", price, at(days=9), None, at(days=9, seconds=300)])
-    planted = {100: "move", 200: "move", 300: "delay", -1: "cadence"}
+    planted = {100: "move", 200: "move", 300: "delay", 400: "move", 401: "move", -1: "cadence"}
     scored = anomalies.anomaly_scores(prices(spark, map(tuple, rows)))
     worst = scored.orderBy("anomaly_score", ascending=False).select("timestamp", "main_reason")
-    assert_same_rows(worst.limit(4), [(rows[row][2], reason) for row, reason in planted.items()])
+    assert_same_rows(worst.limit(6), [(rows[row][2], reason) for row, reason in planted.items()])
 
 
 def test_every_stored_row_is_covered_by_a_finite_score(spark, snapshot):
