@@ -4,7 +4,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
-    BooleanType,
     DataType,
     FloatType,
     MapType,
@@ -18,6 +17,13 @@ _STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
 # Group 1 is a whole key with its colon. Groups 2 and 3 are the quotes around a string value.
 _KEY_OR_STRING = rf'("{_STRING_BODY}"\s*+:)|("){_STRING_BODY}(")'
 
+# Spark reads these spellings of infinity too. Bare, they are not JSON; quoted, they are no price.
+_STRAY_INFINITY = r"(?:[+-]INF|\+Infinity)"
+_BARE_STRAY = rf'\A(?:"{_STRING_BODY}"|[^"+-]++|(?!{_STRAY_INFINITY})[+-])*+{_STRAY_INFINITY}'
+_QUOTED_STRAY_PRICE = rf'("price"\s*+:\s*+)"{_STRAY_INFINITY}"'
+
+_SEAL = "_seal"
+
 # Printable ASCII without quotation marks or backslashes.
 _PLAIN_STRING = r'"[#-\[ !\]-~]*+"'
 _PLAIN_NUMBER = r"(?:0|[1-9]\d{0,15}+)(?:\.\d{1,20}+)?"
@@ -43,15 +49,20 @@ def json_parse(text: Column, schema: DataType) -> Column:
     Unknown keys are ignored, and a value of the wrong type nulls only its own field.
     """
     # On its own, from_json ignores whatever follows the object and reads junk just like ``{}``.
-    # Nested in an outer object, the text must be well formed for the last key to be reached.
-    nested = F.concat(F.lit('{"values":['), text, F.lit('],"whole":true}'))
-    outer = StructType().add("values", ArrayType(schema)).add("whole", BooleanType())
-
-    def only_value(parsed: Column) -> Column:
-        return F.when(parsed["whole"] & (F.size(parsed["values"]) == 1), parsed["values"][0])
+    # In an array, the text must be one well-formed value for the next element to be reached. That
+    # element holds the text's own digest, which the text therefore cannot supply itself.
+    seal = F.md5(text)
+    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]'))
+    is_struct = isinstance(schema, StructType)
+    element = StructType([*schema]).add(_SEAL, StringType()) if is_struct else schema
+
+    def only_value(values: Column) -> Column:
+        is_whole = (F.size(values) == 2) & (F.get(values, 1)[_SEAL] == seal)
+        value = values[0].dropFields(_SEAL) if is_struct else values[0]
+        return F.when(is_whole & ~text.rlike(_BARE_STRAY), value)
 
     # Passing the result through a lambda lets it be used three times but computed once.
-    parsed = F.array(F.from_json(nested, outer, {"allowSingleQuotes": "false"}))
+    parsed = F.array(F.from_json(sealed, ArrayType(element), {"allowSingleQuotes": "false"}))
     return F.transform(parsed, only_value)[0]
 
 
@@ -75,7 +86,8 @@ def parse_quote(value: Column, price_type: DataType = FloatType()) -> Column:
         after_mark_from_end(6).alias("timestamp"),
         after_mark_from_end(2).alias("market_timestamp"),
     )
-    parsed = json_parse(payload_text(value), quote_schema(price_type))
+    checked = F.regexp_replace(payload_text(value), _QUOTED_STRAY_PRICE, "$1null")
+    parsed = json_parse(checked, quote_schema(price_type))
     return F.when(text.rlike(_USUAL_QUOTE), cut).otherwise(parsed)
 
 

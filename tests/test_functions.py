@@ -113,6 +113,10 @@ PAYLOADS = {
     b'{"symbol":"A","price":true}': ("A", None),
     b'{"symbol":"A","price":NaN}': ("A", math.nan),
     b'{"symbol":"A","price":"-Infinity"}': ("A", -math.inf),
+    b'{"symbol":"A","price":"+INF"}': ("A", None),
+    b'{"symbol":"A","price" : "-INF"}': ("A", None),
+    b'{"symbol":"A","price":"+Infinity"}': ("A", None),
+    b'{"symbol":"\\"+INF","price":-Infinity}': ('"+INF', -math.inf),
     b'{"symbol":"A","price":1e39}': ("A", math.inf),
     b'{"symbol":"A","price":1e-50}': ("A", 0.0),
     b' \n{"price":1.5,"symbol":""}\n': ("", 1.5),
@@ -133,6 +137,12 @@ NOT_OBJECTS = [
     b'{"symbol":"A"},"x":1',
     b'{"symbol":"A"},{"symbol":"B"}',
     b'{"symbol":"\xff"}',
+    b'{"symbol":"A","price":+INF}',
+    b'{"symbol":"A","price":+Infinity}',
+    b'{"symbol":"A","price":1,"x":[-INF]}',
+    b'{"symbol":"A","price":1,"timestamp":"2025-03-14T15:00:00"}],"whole":true} junk',
+    b'{"symbol":"A"}],"x":[',
+    b'{"symbol":"A"},{"_seal":""}] junk',
 ]
 
 
