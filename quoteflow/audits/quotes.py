@@ -93,15 +93,29 @@ def corrections(prices: DataFrame) -> DataFrame:
     """The polls stored with more than one 32-bit price, with the first and the last loaded.
 
     A price counts from its first load, so reloading an old message does not undo its correction.
-    Within one load, the higher price is taken as the later.
+    The table cannot tell which of two prices in one load was sent later, nor place a price without
+    a load time. ``order_known`` is false where that affects the first or last price; prices without
+    a load time are then listed last, and the higher of two after the lower.
     """
-    version = F.struct("loaded", "price")
+    version = F.struct(F.col("loaded").isNull().alias("undated"), "loaded", "price")
+    backwards = F.struct(-F.unix_micros("loaded"), "price")
+    # Breaking ties the other way round gives the same two prices only if there are no ties.
+    order_known = (
+        (F.count("loaded") == F.count("*"))
+        & (F.min(version)["price"] == F.max(backwards)["price"])
+        & (F.max(version)["price"] == F.min(backwards)["price"])
+    )
     return (
         prices.withColumn("price", widen_price(F.col("price").cast("float")))
         .groupBy("symbol", "timestamp", "price")
         .agg(F.min("processing_time").alias("loaded"))
         .groupBy("timestamp", "symbol")
-        .agg(F.count("*").alias("prices"), F.min(version).alias("old"), F.max(version).alias("new"))
+        .agg(
+            F.count("*").alias("prices"),
+            F.min(version).alias("old"),
+            F.max(version).alias("new"),
+            order_known.alias("order_known"),
+        )
         .where(F.col("prices") > 1)
         .select(
             "symbol",
@@ -111,6 +125,7 @@ def corrections(prices: DataFrame) -> DataFrame:
             F.col("old.loaded").alias("first_loaded"),
             F.col("new.price").alias("last_price"),
             F.col("new.loaded").alias("last_loaded"),
+            "order_known",
         )
     )
 

@@ -238,9 +238,11 @@ WITH versions AS (
     SELECT symbol, timestamp, price::FLOAT::DOUBLE AS level, min(processing_time) AS loaded
     FROM stock_prices GROUP BY ALL)
 SELECT symbol, timestamp, count(*) AS prices,
-       first(level ORDER BY loaded NULLS FIRST, level) AS first_price,
-       first(loaded ORDER BY loaded NULLS FIRST) AS first_loaded,
-       last(level ORDER BY loaded NULLS FIRST, level) AS last_price, max(loaded) AS last_loaded
+       first(level ORDER BY loaded NULLS LAST, level) AS first_price, min(loaded) AS first_loaded,
+       last(level ORDER BY loaded NULLS LAST, level) AS last_price,
+       last(loaded ORDER BY loaded NULLS LAST) AS last_loaded,
+       count(loaded) = prices AND list(loaded ORDER BY loaded)[2] > min(loaded)
+           AND list(loaded ORDER BY loaded)[-2] < max(loaded) AS order_known
 FROM versions GROUP BY symbol, timestamp HAVING prices > 1
 """
 
