@@ -29,6 +29,8 @@ DEFAULT_SYMBOLS = ("AAPL", "MSFT", "GOOGL", "AMZN", "META")
 POLL_PERIOD = timedelta(seconds=10)
 LOOKBACK = DAY
 
+BAR_LENGTH = MINUTE
+
 
 def watched_symbols(spark: SparkSession, watchlist: Watchlist) -> DataFrame:
     """One row per distinct watched symbol."""
@@ -135,18 +137,22 @@ def poll_snapshots(
 def missed_polls(bars: DataFrame, gaps: DataFrame, period: timedelta = POLL_PERIOD) -> DataFrame:
     """The polls that are absent from ``gaps`` although the symbol was trading, with their bars.
 
-    Polls continue every ``period`` from ``gap_start``. A bar that begins inside a gap serves those
-    of its own minute, so nights and halts stay empty. Returns ``symbol, poll_ts, bar_ts, close``.
+    Polls continue every ``period`` after ``gap_start``. A bar serves those of its own minute, so
+    nights and halts stay empty. Gaps must be longer than a bar, which can then touch only the two
+    that hold its first and its last instant. Returns ``symbol, poll_ts, bar_ts, close``.
     """
     gap_start = F.col("gap_start")
+    ends = F.array("bar_ts", shifted("bar_ts", BAR_LENGTH - timedelta.resolution))
     closes = current_bars(bars.select("symbol", "bar_ts", "seq", "close"))
+    probes = closes.withColumn("instant", F.explode(ends))
     spans = gaps.select("symbol", "gap_start", "gap_end")
+    finds_new_gap = (F.col("instant") == F.col("bar_ts")) | (gap_start > F.col("bar_ts"))
     next_bar = F.lead("bar_ts").over(Window.partitionBy("symbol", "gap_start").orderBy("bar_ts"))
     serving = (
-        asof_join(closes, spans, ["symbol"], "bar_ts", "gap_start", slice_width=DAY)
-        .where((F.col("bar_ts") > gap_start) & (F.col("bar_ts") < F.col("gap_end")))
-        .withColumn("until", F.least("gap_end", next_bar, shifted("bar_ts", MINUTE)))
-        .withColumn("first", _first_poll_from("bar_ts", gap_start, period))
+        asof_join(probes, spans, ["symbol"], "instant", "gap_start", slice_width=DAY)
+        .where(finds_new_gap & (F.col("bar_ts") < F.col("gap_end")))
+        .withColumn("until", F.least("gap_end", next_bar, shifted("bar_ts", BAR_LENGTH)))
+        .withColumn("first", F.greatest(_first_poll_from("bar_ts", gap_start, period), F.lit(1)))
         .withColumn("stop", _first_poll_from("until", gap_start, period))
     )
     return _one_row_per_poll(serving, gap_start, period)

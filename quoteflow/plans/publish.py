@@ -3,22 +3,28 @@
 import logging
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime, timedelta
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteflow.audits.loads import poll_gaps
 from quoteflow.frames import materialize
+from quoteflow.functions.times import clock, shifted
 from quoteflow.operators import feed
 from quoteflow.operators.feed import LOOKBACK, POLL_PERIOD, Watchlist
 from quoteflow.operators.ingest import LoadRules
 from quoteflow.plans.load import RunReport, scheduled_run
+from quoteflow.sources.folders import ParquetFolder
 from quoteflow.sources.topic import Topic
 from quoteflow.sources.warehouse import PriceTable
 
 log = logging.getLogger(__name__)
 
-_NAMES_IN_LOG = 20
+# Older poll times come from a wrong clock, or lie too far back to be worth mending.
+GAP_HORIZON = timedelta(days=30)
+
+_NAMES_PER_LOG_LINE = 50
 
 
 @dataclass(frozen=True)
@@ -35,16 +41,32 @@ def publish_cycle(
     topic: Topic,
     as_of: datetime | None = None,
     lookback: timedelta = LOOKBACK,
+    skipped_path: str | None = None,
 ) -> CycleReport:
-    """Publish each watched symbol's latest close. Symbols without a recent bar are reported."""
+    """Publish each watched symbol's latest close, and report every symbol without a recent bar.
+
+    The log gets their number. The names go to the log too, or to the folder ``skipped_path``.
+    """
     quotes = materialize(feed.poll_quotes(bars, watchlist, as_of, lookback))
     sent = topic.publish(quotes)
     skipped = feed.watched_symbols(bars.sparkSession, watchlist).join(quotes, "symbol", "left_anti")
-    if examples := [row.symbol for row in skipped.orderBy("symbol").take(_NAMES_IN_LOG)]:
-        log.warning("No recent bars for some watched symbols, starting with %s", examples)
+    skipped = materialize(skipped)
+    _report_skipped(skipped, skipped_path)
     return CycleReport(sent, skipped)
 
 
+def _report_skipped(skipped: DataFrame, path: str | None) -> None:
+    if not (count := skipped.count()):
+        return
+    log.warning("No recent bars for %d watched symbols, listed in %s", count, path or "this log")
+    if path:
+        ParquetFolder(skipped.sparkSession, path, skipped.schema).append(skipped)
+        return
+    names = (row.symbol for row in skipped.toLocalIterator())
+    while line := list(islice(names, _NAMES_PER_LOG_LINE)):
+        log.warning("Skipped %s", line)
+
+
 def publish_polls(
     bars: DataFrame,
     watchlist: Watchlist,
@@ -60,10 +82,23 @@ def publish_polls(
 
 
 def publish_missed_polls(
-    prices: DataFrame, bars: DataFrame, topic: Topic, period: timedelta = POLL_PERIOD
+    prices: DataFrame,
+    bars: DataFrame,
+    topic: Topic,
+    period: timedelta = POLL_PERIOD,
+    as_of: datetime | None = None,
+    horizon: timedelta = GAP_HORIZON,
 ) -> int:
-    """Find the holes in each symbol's stored quotes and publish what bars can fill them with."""
-    polls = feed.missed_polls(bars, poll_gaps(prices, bars, period=period), period)
+    """Find the holes in each symbol's stored quotes and publish what bars can fill them with.
+
+    A quote stamped more than ``horizon`` before ``as_of`` opens no hole, and no poll is published
+    for a time after ``as_of``.
+    """
+    now = clock(as_of)
+    since = shifted(now, -horizon)
+    recent_bars = bars.where(F.col("bar_ts").between(shifted(since, -feed.BAR_LENGTH), now))
+    gaps = poll_gaps(prices.where(F.col("timestamp") >= since), recent_bars, period=period)
+    polls = feed.missed_polls(recent_bars, gaps, period).where(F.col("poll_ts") <= now)
     return topic.publish(feed.build_quotes(polls, F.col("poll_ts")))
 
 

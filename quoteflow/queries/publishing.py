@@ -165,9 +165,13 @@ SELECT 'stock_prices' AS topic, NULL::BLOB AS key, * FROM ({POLLED_QUOTES_SQL})
 def quote_publish_cycle(
     spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
-    """Run one publisher cycle into an empty topic, and return the quotes found there."""
-    data, topic = Dataset(spark, data_dir), Workspace(spark).topic()
-    publish_cycle(data.price_bars, data.watchlist, topic, as_of)
+    """Run one publisher cycle into an empty topic, and return the quotes found there.
+
+    All skipped symbols are written beside the topic; the log says how many, and where.
+    """
+    data, work = Dataset(spark, data_dir), Workspace(spark)
+    topic = work.topic()
+    publish_cycle(data.price_bars, data.watchlist, topic, as_of, skipped_path=work.path("skipped"))
     return _read_back(topic)
 
 
@@ -186,25 +190,28 @@ WITH {QUOTED_BARS} SELECT symbol, price, bar_text AS timestamp, market_timestamp
 """
 
 
-def poll_gap_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def poll_gap_backfill(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """Publish the polls that the price table lacks while bars exist, and return those quotes."""
     data, topic = Dataset(spark, data_dir), Workspace(spark).topic()
-    publish_missed_polls(data.stock_prices, data.price_bars, topic)
+    publish_missed_polls(data.stock_prices, data.price_bars, topic, as_of=as_of)
     return _read_back(topic)
 
 
 POLL_GAP_BACKFILL_SQL = f"""
 WITH {QUOTED_BARS},
 polls AS (
-    SELECT b.*, g.gap_end,
-           (epoch_us(b.bar_ts) - epoch_us(g.gap_start) + 9999999) // 10000000 AS first_step,
+    SELECT b.*, g.gap_start, g.gap_end,
+           (epoch_us(b.bar_ts) - epoch_us(g.gap_start) + 69999999) // 10000000 - 6 AS first_step,
            g.gap_start + to_seconds(10 * (first_step + unnest(range(6)))) AS poll_ts
-    FROM quoted_bars b JOIN ({POLL_GAP_REPORT_SQL}) g
-        ON g.symbol = b.symbol AND b.bar_ts > g.gap_start AND b.bar_ts < g.gap_end)
+    FROM quoted_bars b JOIN ({POLL_GAP_REPORT_SQL}) g ON g.symbol = b.symbol
+        AND b.bar_ts + INTERVAL 1 MINUTE > g.gap_start AND b.bar_ts < g.gap_end
+    WHERE g.gap_start >= {NOW} - INTERVAL 30 DAY)
 SELECT symbol, price,
        replace(strftime(poll_ts, '%Y-%m-%dT%H:%M:%S.%f'), '.000000', '') AS timestamp,
        market_timestamp
-FROM polls WHERE poll_ts < gap_end
+FROM polls WHERE poll_ts > gap_start AND poll_ts < gap_end AND poll_ts <= {NOW}
 QUALIFY row_number() OVER (PARTITION BY symbol, poll_ts ORDER BY bar_ts DESC, seq DESC) = 1
 """
 
