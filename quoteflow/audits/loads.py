@@ -25,6 +25,8 @@ from quoteflow.operators.series import first_loads
 
 # Later than any load time, and still clear of overflow.
 _END_OF_TIME_MICROS = 1 << 62
+# Sets would keep every NaN apart. No 32-bit price can have this value.
+_IN_PLACE_OF_NAN = 1e300
 
 
 def reconcile(messages: DataFrame, prices: DataFrame) -> DataFrame:
@@ -33,30 +35,23 @@ def reconcile(messages: DataFrame, prices: DataFrame) -> DataFrame:
     ``price_conflicts`` are those in both for which the sides have no 32-bit price in common.
     """
 
-    def side(rows: DataFrame, on_topic: bool) -> DataFrame:
-        return rows.select(
-            "symbol",
-            "timestamp",
-            F.col("price").cast("float"),
-            F.lit(on_topic).alias("on_topic"),
-            F.lit(not on_topic).alias("in_table"),
-        )
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        price = F.nanvl(F.col("price").cast("float").cast("double"), F.lit(_IN_PLACE_OF_NAN))
+        return rows.select("timestamp", "symbol", price.alias(name))
 
-    on_topic, in_table = F.col("on_topic"), F.col("in_table")
-    sides = F.bool_or(on_topic).alias("on_topic"), F.bool_or(in_table).alias("in_table")
+    on_topic, in_table = F.size("sent") > 0, F.size("stored") > 0
+    agreed = F.arrays_overlap("sent", "stored")
     return (
-        side(loadable_quotes(messages), on_topic=True)
-        .unionByName(side(prices, on_topic=False))
-        .groupBy("symbol", "timestamp", "price")
-        .agg(*sides)
-        .groupBy("symbol", "timestamp")
-        .agg(F.bool_or(on_topic & in_table).alias("agreed"), *sides)
+        side(loadable_quotes(messages), "sent")
+        .unionByName(side(prices, "stored"), allowMissingColumns=True)
+        .groupBy("timestamp", "symbol")
+        .agg(F.collect_set("sent").alias("sent"), F.collect_set("stored").alias("stored"))
         .groupBy("symbol", utc_date("timestamp").alias("quote_date"))
         .agg(
             F.count_if(~in_table).alias("topic_only"),
             F.count_if(~on_topic).alias("table_only"),
             F.count_if(on_topic & in_table).alias("in_both"),
-            F.count_if(on_topic & in_table & ~F.col("agreed")).alias("price_conflicts"),
+            F.count_if(on_topic & in_table & ~agreed).alias("price_conflicts"),
         )
     )
 

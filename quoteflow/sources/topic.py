@@ -48,12 +48,12 @@ class Topic(ABC):
         messages = self._scan(after or {})
         if not after:
             return messages
-        partition, offset = F.col("msg_partition"), F.col("msg_offset")
-        unseen_partition = ~partition.isin(list(after))
-        # The first filter is implied by the second, but only it can be pushed into a scan.
-        return messages.where(unseen_partition | (offset > min(after.values()))).where(
-            unseen_partition | (offset > offset_for(partition, after))
+        # Plain comparisons, unlike a lookup of each row's offset, can be pushed into a scan.
+        beyond = " OR ".join(
+            f"(msg_partition = {partition:d} AND msg_offset > {offset:d}L)"
+            for partition, offset in after.items()
         )
+        return messages.where(F.expr(beyond) | ~F.col("msg_partition").isin(list(after)))
 
     def publish(self, quotes: DataFrame, token: str | None = None) -> int:
         """Append one message per quote and return how many were sent."""
@@ -128,6 +128,8 @@ class KafkaTopic(Topic):
         return from_kafka_columns(reader.load())
 
     def _scan(self, after: Offsets) -> DataFrame:
+        if after and not self._partitions:
+            log.warning("Reading all of %s again: set topic-partitions to seek instead", self.name)
         options = self.read_options(after)
         log.info("Reading Kafka with %s", redact(options))
         return from_kafka_columns(self.spark.read.format("kafka").options(**options).load())

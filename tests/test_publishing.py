@@ -2,6 +2,9 @@
 
 import json
 import logging
+import random
+from collections import Counter
+from itertools import pairwise
 from unittest import mock
 
 import pytest
@@ -13,7 +16,7 @@ from quoteflow.operators import feed
 from quoteflow.plans import publish
 from quoteflow.sources.dataset import Dataset
 from quoteflow.sources.topic import KafkaTopic, ParquetTopic
-from tests.builders import NOW, at, bars, messages, quote
+from tests.builders import NOW, at, bars, messages, prices, quote
 from tests.compare import assert_same_rows, rows_of
 
 
@@ -42,6 +45,43 @@ def test_a_cycle_sends_last_bars_as_they_are_and_reports_the_rest(spark, work, c
     )
 
 
+def test_every_skipped_symbol_is_reported(spark, work, caplog):
+    watchlist, history = [f"GONE{number}" for number in range(120)], bars(spark, [])
+    with caplog.at_level(logging.WARNING, "quoteflow"):
+        publish.publish_cycle(history, watchlist, work.topic(), NOW)
+    assert "120 watched" in caplog.text and all(repr(name) in caplog.text for name in watchlist)
+    publish.publish_cycle(history, watchlist, work.topic(), NOW, skipped_path=work.path("skipped"))
+    assert_same_rows(spark.read.parquet(work.path("skipped")), zip(watchlist))
+
+
+def test_gaps_are_filled_as_a_plain_loop_fills_them(spark, work):
+    chance = random.Random(0)
+    # Per symbol: the seconds of its stored quotes, and the minutes of its bars.
+    feeds = {
+        "FIRST_MINUTE": ([5, 125], [0, 1]),
+        "EPOCH": ([-int(NOW.timestamp()), 300], range(5)),
+        "AHEAD": ([3000, 9000], range(200)),
+    }
+    for symbol in "ABC":
+        feeds[symbol] = sorted(chance.sample(range(4000), 45)), chance.sample(range(70), 50)
+    expected = [
+        (symbol, at(seconds=poll).replace(tzinfo=None).isoformat(), poll // 60)
+        for symbol, (seconds, minutes) in feeds.items()
+        for start, end in pairwise(seconds)
+        if start >= 0 and end - start > 60
+        for poll in range(start + 10, min(end, 3601), 10)
+        if poll // 60 in minutes
+    ]
+    stored = [(name, 1.0, at(seconds=n)) for name, (seconds, _) in feeds.items() for n in seconds]
+    history = [(name, at(minutes=n), n) for name, (_, minutes) in feeds.items() for n in minutes]
+    sources, topic = (prices(spark, stored), bars(spark, history)), work.topic()
+    publish.publish_missed_polls(*sources, topic, as_of=at(hours=1))
+    sent = [json.loads(message.value) for message in topic.read().collect()]
+    assert sorted((q["symbol"], q["timestamp"], q["price"]) for q in sent) == sorted(expected)
+    counts = Counter(q["symbol"] for q in sent)
+    assert (counts["FIRST_MINUTE"], counts["EPOCH"], counts["AHEAD"]) == (11, 0, 60)
+
+
 def test_each_watched_symbol_is_quoted_or_missing(spark, snapshot):
     data = Dataset(spark, snapshot)
     quoted = feed.poll_quotes(data.price_bars, data.watchlist, NOW).select("symbol")
@@ -101,6 +141,12 @@ def test_kafka_seeks_past_saved_offsets_and_waits_for_all_replicas(spark):
     assert wanted.items() <= topic.write_options().items()
 
 
+def test_kafka_says_so_when_it_cannot_seek(caplog):
+    with caplog.at_level(logging.WARNING, "quoteflow"):
+        KafkaTopic(mock.MagicMock())._scan(after={0: 41})
+    assert "topic-partitions" in caplog.text
+
+
 def test_publishing_to_kafka_reports_its_count(spark):
     with mock.patch.object(DataFrameWriter, "save") as save:
         assert publish.replay_bars(bars(spark, [("A", NOW, 1.0)] * 3), KafkaTopic(spark)) == 3

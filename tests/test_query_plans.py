@@ -6,6 +6,7 @@ import pytest
 
 from quoteflow.queries import history, intraday, loading, publishing, quality, tables
 from quoteflow.queries.catalog import snapshot_queries
+from quoteflow.sources.dataset import Dataset
 
 REPORT_MODULES = {module.__name__ for module in (quality, intraday, history)}
 REPORTS = [
@@ -55,6 +56,20 @@ def test_filters_reach_the_scan(plan_of, query, pushed):
     assert any(pushed in line for line in re.findall("PushedFilters: .*", plan_of(query)))
 
 
+def test_an_incremental_read_pushes_a_bound_for_each_partition(plan_of):
+    plan = plan_of(lambda spark, folder: Dataset(spark, folder).topic.read(after={0: 7, 1: 900}))
+    (pushed,) = re.findall("PushedFilters: .*", plan)
+    for partition, offset in ((0, 7), (1, 900)):
+        assert f"And(EqualTo(msg_partition,{partition}),GreaterThan(msg_offset,{offset}))" in pushed
+
+
+def test_audits_scan_each_table_once_and_reconciling_shuffles_twice(plan_of):
+    for query in (quality.quote_bar_audit, quality.topic_table_reconcile):
+        final_plan = plan_of(query, executed=True).partition("== Initial Plan ==")[0]
+        assert final_plan.count("Scan parquet") == 2
+    assert final_plan.count("Exchange") == 2
+
+
 def test_the_freshness_count_reads_only_load_times(plan_of):
     assert "ReadSchema: struct<processing_time:timestamp>" in plan_of(tables.freshness_count)
 
