@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from quoteflow.frames import materialize
+from quoteflow.frames import materialize, with_costly_column
 from quoteflow.functions.prices import traded_volume
 from quoteflow.functions.statistics import correlation
 from quoteflow.operators.components import connected_components, smallest_connected
@@ -26,6 +26,8 @@ BLOCK_VALUES = 4_000_000
 
 _TILES_PER_CORE = 3
 _STRIP_CELLS = 1 << 20
+# More than rounding can change an angle.
+_ROUNDING = 1e-6
 
 
 def most_traded_correlations(
@@ -60,8 +62,9 @@ def linked_groups(
     """Group the symbols that a chain of correlations of at least ``threshold`` connects. Exact.
 
     A tile reports one row per linked symbol, with its number of links and the smallest symbol it
-    reaches there, so thousands of identical series don't turn into millions of edges. The
-    arithmetic still grows with the square of the symbols; ``correlated_pairs`` avoids that.
+    reaches there, so thousands of identical series don't turn into millions of edges. Blocks
+    that provably lie too far apart never meet. Among the rest the arithmetic still grows with the
+    square of the symbols; ``correlated_pairs`` avoids that.
     """
 
     def summarise(tile: pa.Table) -> pa.Table:
@@ -74,10 +77,7 @@ def linked_groups(
         return pa.table(summary).filter(links > 0)
 
     vectors = materialize(return_vectors(daily_bars))
-    # Every vector is shuffled once per block, so use as few as fit in memory and occupy all cores.
-    tiles_wanted = _TILES_PER_CORE * daily_bars.sparkSession.sparkContext.defaultParallelism
-    blocks = max(vectors.agg(_blocks(block_values)).first()[0] or 1, math.isqrt(2 * tiles_wanted))
-    tiles = _tiles(vectors.withColumn("bucket", F.lit(0)), F.lit(blocks))
+    tiles = _tiles(ring_blocks(vectors, threshold, block_values))
     linked = materialize(tiles.applyInArrow(summarise, "symbol STRING, reaches STRING, links LONG"))
     roots = connected_components(linked.select("symbol", "reaches")).toDF("symbol", "root")
     members = (
@@ -95,6 +95,37 @@ def linked_groups(
     )
 
 
+def ring_blocks(vectors: DataFrame, threshold: float, block_values: int) -> DataFrame:
+    """Add each vector's ``block``, and the ``partners``: the blocks that could hold a link of it.
+
+    Blocks are rings around the mean of all vectors, the market. Linked vectors are at most
+    ``acos(threshold)`` apart, so their angles to the market cannot differ by more than that.
+    """
+    days = vectors.select(F.posexplode("vector")).groupBy("pos").agg(F.avg("col"), F.count("*"))
+    _, market, counts = np.array(sorted(days.collect()) or [(0, 0, 0)], dtype=float).T
+    length = np.linalg.norm(market)
+    direction = F.lit(market / length if length > _ROUNDING else np.eye(len(market))[0])
+    products = F.zip_with("vector", direction, lambda one, other: one * other)
+    cosine = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+    # The nudge spreads equal series, however many there are, over several rings.
+    nudge = F.hash("symbol") / 2**31 * _ROUNDING
+    angle = F.acos(F.greatest(F.least(cosine, F.lit(1.0)), F.lit(-1.0))) + nudge
+    placed = with_costly_column(vectors, "angle", angle)
+
+    # A vector is shuffled once per partner, so use as few blocks as fit memory and fill all cores.
+    tiles_wanted = _TILES_PER_CORE * vectors.sparkSession.sparkContext.defaultParallelism
+    blocks = max(math.ceil(counts.sum() / block_values), math.isqrt(2 * tiles_wanted))
+    shares = [number / blocks for number in range(1, blocks)]
+    cuts = F.lit(np.array(placed.approxQuantile("angle", shares, 0.1 / blocks), dtype=float))
+
+    def ring_at(offset: float) -> Column:
+        return F.size(F.filter(cuts, lambda cut: cut < F.col("angle") + offset))
+
+    reach = math.acos(threshold) + 4 * _ROUNDING
+    partners = F.sequence(ring_at(-reach), ring_at(reach))
+    return placed.withColumns({"bucket": F.lit(0), "block": ring_at(0.0), "partners": partners})
+
+
 def correlated_pairs(
     daily_bars: DataFrame,
     threshold: float = THRESHOLD,
@@ -128,9 +159,14 @@ def correlated_pairs(
     hashed = _hash_vectors(vectors, planes, tries, seed)
     buckets = hashed.groupBy("bucket").agg(_blocks(block_values).alias("blocks"))
     oversized = Lookup(buckets.where(F.col("blocks") > 1))
-    sized = oversized.join_to(hashed, ["bucket"], "symbol", "left")
+    blocks = F.coalesce("blocks", F.lit(1))
+    dealt = (
+        oversized.join_to(hashed, ["bucket"], "symbol", "left")
+        .withColumn("block", F.pmod(F.xxhash64("symbol"), blocks))
+        .withColumn("partners", F.sequence(F.lit(0), blocks - 1))
+    )
     return (
-        _tiles(sized, F.coalesce("blocks", F.lit(1)))
+        _tiles(dealt)
         .applyInArrow(pairs, "symbol_a STRING, symbol_b STRING, correlation DOUBLE")
         .groupBy("symbol_a", "symbol_b")
         .agg(F.max("correlation").alias("correlation"))
@@ -155,12 +191,11 @@ def _blocks(block_values: int) -> Column:
     return F.ceil(F.sum(F.size("vector")) / block_values)
 
 
-def _tiles(vectors: DataFrame, blocks: Column) -> GroupedData:
-    """Deal each bucket's vectors into ``blocks``, and group them once for every two blocks."""
+def _tiles(vectors: DataFrame) -> GroupedData:
+    """Group a bucket's vectors once for each pair of their ``block`` and one of ``partners``."""
     block, partner = F.col("block"), F.col("partner")
     return (
-        vectors.withColumn("block", F.pmod(F.xxhash64("symbol"), blocks))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        vectors.withColumn("partner", F.explode("partners"))
         .select(
             "bucket",
             F.least(block, partner).alias("row_block"),

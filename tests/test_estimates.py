@@ -1,11 +1,13 @@
 """Sketches and correlation searches against exact answers."""
 
 import math
+from itertools import combinations
 
 import numpy as np
 import pytest
 
 from quoteflow.analytics import correlation, sketches
+from quoteflow.operators.vectors import return_vectors
 from quoteflow.queries import estimates, history
 from quoteflow.queries.common_sql import QUOTES
 from tests import plain
@@ -54,6 +56,19 @@ def test_correlation_groups_across_many_tiles(families):
     assert_same_rows(found, groups_of(symbols, matrix))
 
 
+def test_blocks_that_lie_far_apart_never_meet(spark):
+    chance = np.random.default_rng(0)
+    market = chance.normal(0, 0.01, 70)
+    betas = np.linspace(-2, 4, 60)
+    returns = {f"S{n}": beta * market + chance.normal(0, 0.01, 70) for n, beta in enumerate(betas)}
+    vectors = return_vectors(daily_bars(spark, returns))
+    placed = correlation.ring_blocks(vectors, correlation.THRESHOLD, block_values=3 * 70).collect()
+    assert len({row.block for row in placed}) == 20
+    assert np.mean([len(row.partners) for row in placed]) < 10
+    for one, other in combinations(placed, 2):
+        assert other.block in one.partners or np.dot(one.vector, other.vector) < 0.9
+
+
 def test_correlated_pairs(spark, snapshot):
     found = estimates.approx_correlated_pairs(spark, snapshot)
     assert_nearly_all_pairs(found, *plain.correlations(snapshot))
