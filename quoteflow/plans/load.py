@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quoteflow.frames import Tally
 from quoteflow.operators.ingest import MESSAGE_ID, LoadRules, is_valid, process_quotes
-from quoteflow.operators.monitor import freshness_count, preview
+from quoteflow.operators.monitor import preview
 from quoteflow.sources.topic import Topic
 from quoteflow.sources.warehouse import PriceTable
 
@@ -59,9 +59,8 @@ def scheduled_run(topic: Topic, table: PriceTable, rules: LoadRules = LoadRules(
     """Ensure that the table exists, load the topic into it and measure how fresh it is."""
     table.provision()
     loaded = load_topic(topic, table, rules)
-    stored = table.read()
-    fresh = freshness_count(stored, rules.as_of).first().record_count
-    report = RunReport(**asdict(loaded), table_rows=stored.count(), record_count=fresh)
+    fresh = table.count_fresh(rules.as_of)
+    report = RunReport(**asdict(loaded), table_rows=table.count(), record_count=fresh)
     log.info("%s", report)
     return report
 

@@ -3,16 +3,18 @@
 import logging
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
-from datetime import datetime
+from datetime import UTC, datetime
 from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quoteflow import schemas
 from quoteflow.frames import cached, empty_frame
-from quoteflow.functions.times import as_utc
+from quoteflow.functions.times import as_utc, clock
 from quoteflow.operators.constraints import check_required, conform, enforce_not_null
+from quoteflow.operators.monitor import FRESHNESS_WINDOW
 from quoteflow.sources.files import Location
 from quoteflow.sources.folders import ParquetFolder, timestamp_statistics
 from quoteflow.sources.secrets import redact
@@ -23,6 +25,11 @@ log = logging.getLogger(__name__)
 DEFAULT_NAMESPACE = "PUBLIC"
 DEFAULT_TABLE = "STOCK_PRICES"
 
+_STANDARD_TYPES = {"string": "VARCHAR", "double": "DOUBLE PRECISION", "timestamp": "TIMESTAMP"}
+
+# Options that describe a scan of the whole table, and cannot stand beside a query.
+_SCAN_OPTIONS = ("dbtable", "partitioncolumn", "lowerbound", "upperbound")
+
 
 class PriceTable(ABC):
     """An append-only table with the ``PRICES`` columns and no key.
@@ -65,6 +72,17 @@ class PriceTable(ABC):
             self.append(rows)
         return offered
 
+    def count(self, loaded_since: datetime | None = None) -> int:
+        """The number of all rows, or of those loaded at or after an instant."""
+        rows = self.read()
+        if loaded_since:
+            rows = rows.where(F.col("processing_time") >= clock(loaded_since))
+        return rows.count()
+
+    def count_fresh(self, as_of: datetime | None = None) -> int:
+        """The number of rows loaded in the hour before ``as_of``, or later."""
+        return self.count(as_utc(as_of or datetime.now(UTC)) - FRESHNESS_WINDOW)
+
     @abstractmethod
     def _write(self, rows: DataFrame, token: str | None) -> None:
         """Append rows that already have the table's columns."""
@@ -104,8 +122,7 @@ class CatalogTable(PriceTable):
         insert_clock = "current_timestamp()"
         if self.as_of:
             insert_clock = f"TIMESTAMP '{as_utc(self.as_of).isoformat()}'"
-        rules = dict.fromkeys(schemas.REQUIRED_COLUMNS, "NOT NULL")
-        rules["processing_time"] = f"DEFAULT {insert_clock}"
+        rules = _column_rules(insert_clock)
         columns = ", ".join(
             f"`{column.name}` {column.dataType.simpleString()} {rules.get(column.name, '')}"
             for column in schemas.PRICES
@@ -149,7 +166,12 @@ class CatalogTable(PriceTable):
 class ConnectorTable(PriceTable):
     """A table reached through any Spark connector that takes ``dbtable``, such as ``jdbc``.
 
-    Its namespace must exist. Tokens are not recognised, so a replayed append repeats its rows.
+    The warehouse itself runs the statements that create the table, and the counts. They are in
+    standard SQL, with times in UTC. Statements travel as ``sessionInitStatement`` for JDBC and as
+    ``preactions`` for other connectors; counts use the option ``query``. With the option ``path``,
+    the connector is taken to be a file format, for which Spark does that work.
+
+    Tokens are not recognised, so a replayed append repeats its rows.
     """
 
     def __init__(
@@ -164,10 +186,38 @@ class ConnectorTable(PriceTable):
         super().__init__(spark, as_of)
         self.data_format = data_format
         self.options = {"dbtable": f"{namespace or DEFAULT_NAMESPACE}.{name}", **options}
+        self._runs_sql = "path" not in options
 
     def provision(self) -> None:
-        # Connectors create a missing table on the first append.
-        self._write(empty_frame(self.spark, schemas.PRICES), None)
+        no_rows = empty_frame(self.spark, schemas.PRICES)
+        if not self._runs_sql:
+            self._save(no_rows)
+        elif self.data_format.lower() == "jdbc":
+            for statement in self.definition():
+                self._ask("SELECT 1 AS done", sessionInitStatement=statement)
+        else:
+            self._save(no_rows, preactions="; ".join(self.definition()))
+        log.info("Table %s is in place", self.options["dbtable"])
+
+    def definition(self) -> list[str]:
+        """The statements that create the namespace and the table if they are absent."""
+        table = self.options["dbtable"]
+        rules = _column_rules(_timestamp_literal(self.as_of) if self.as_of else "CURRENT_TIMESTAMP")
+        columns = ", ".join(
+            f'"{name}" {_STANDARD_TYPES[kind]} {rules.get(name, "")}'.rstrip()
+            for name, kind in ((field.name, field.dataType.typeName()) for field in schemas.PRICES)
+        )
+        namespace = table.rpartition(".")[0]
+        first = [f"CREATE SCHEMA IF NOT EXISTS {namespace}"] if namespace else []
+        return [*first, f"CREATE TABLE IF NOT EXISTS {table} ({columns})"]
+
+    def count(self, loaded_since: datetime | None = None) -> int:
+        if not self._runs_sql:
+            return super().count(loaded_since)
+        query = f"SELECT COUNT(*) AS record_count FROM {self.options['dbtable']}"
+        if loaded_since:
+            query += f' WHERE "processing_time" >= {_timestamp_literal(loaded_since)}'
+        return int(self._ask(query))
 
     def read(self) -> DataFrame:
         stored = self.spark.read.format(self.data_format).options(**self.options).load()
@@ -182,7 +232,16 @@ class ConnectorTable(PriceTable):
         # caller's tallies, which a connector's own job may never report.
         with cached(rows):
             log.info("Appending %d rows with %s", rows.count(), redact(self.options))
-            rows.write.format(self.data_format).options(**self.options).mode("append").save()
+            self._save(rows)
+
+    def _save(self, rows: DataFrame, **extra: str) -> None:
+        rows.write.format(self.data_format).options(**self.options | extra).mode("append").save()
+
+    def _ask(self, query: str, **extra: str) -> Any:
+        """The single value that the warehouse gives for ``query``."""
+        kept = {key: text for key, text in self.options.items() if key.lower() not in _SCAN_OPTIONS}
+        reader = self.spark.read.format(self.data_format).options(**kept | extra, query=query)
+        return reader.load().collect()[0][0]
 
 
 def run_sql(
@@ -210,5 +269,14 @@ def run_sql(
             shadowed.createOrReplaceTempView(view)
 
 
+def _column_rules(insert_clock: str) -> dict[str, str]:
+    required = dict.fromkeys(schemas.REQUIRED_COLUMNS, "NOT NULL")
+    return required | {"processing_time": f"DEFAULT {insert_clock}"}
+
+
+def _timestamp_literal(moment: datetime) -> str:
+    return f"TIMESTAMP '{as_utc(moment).replace(tzinfo=None).isoformat(' ')}'"
+
+
 def _identifier(*parts: str | None) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts if part)

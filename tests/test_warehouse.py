@@ -3,6 +3,7 @@
 import logging
 from unittest import mock
 
+import duckdb
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrameWriter
@@ -80,6 +81,38 @@ def test_a_connector_table_appends_and_logs_no_password(spark, tmp_path, caplog)
     assert str(tmp_path) in caplog.text and "made-up-secret" not in caplog.text
 
 
+def test_a_warehouse_is_provisioned_and_counted_by_its_own_sql():
+    session = mock.Mock()
+    table = ConnectorTable(session, "jdbc", {"partitionColumn": "timestamp"}, namespace="markets")
+    with duckdb.connect() as stand_in:
+        stand_in.execute("SET TimeZone = 'UTC'")
+
+        def answer(query, **options):
+            stand_in.execute(options.pop("sessionInitStatement", ""))
+            assert not options
+            reader = mock.Mock()
+            reader.load().collect.return_value = stand_in.sql(query).fetchall()
+            return reader
+
+        session.read.format().options = answer
+        table.provision()
+        insert = "INSERT INTO markets.stock_prices (symbol, price, timestamp) VALUES (?, 1, now())"
+        stand_in.execute(insert, ["now"])
+        stand_in.execute("INSERT INTO markets.stock_prices VALUES (?, ?, ?, ?, ?)", ROW)
+        table.provision()
+        with pytest.raises(duckdb.ConstraintException, match="NOT NULL"):
+            stand_in.execute(insert, [None])
+        assert (table.count(), table.count_fresh()) == (2, 1)
+        assert [table.count_fresh(at(hours=1, microseconds=n)) for n in (0, 1)] == [2, 1]
+
+
+def test_other_warehouses_get_the_definition_before_an_empty_append(spark):
+    table = ConnectorTable(spark, "some.warehouse", {})
+    with mock.patch.object(DataFrameWriter, "options") as options:
+        table.provision()
+    assert options.call_args.kwargs["preactions"].split("; ") == table.definition()
+
+
 def test_a_load_reports_counts_even_if_the_connector_runs_no_spark_query(spark, work):
     topic = ScriptedTopic(spark, work.path("topic"), quote(), quote(price=0))
     with mock.patch.object(DataFrameWriter, "save") as save:
