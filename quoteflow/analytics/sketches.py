@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quoteflow.frames import materialize
 from quoteflow.functions.times import seconds_between, utc_date
 from quoteflow.operators.ingest import MESSAGE_ID, flatten_quotes, loadable_quotes
-from quoteflow.operators.series import first_loads, polled_in_same_hours
+from quoteflow.operators.series import first_loads, polled_near
 
 # Theta sketches of 2^14 entries: exact up to that count, with a standard error of 0.8% beyond.
 _SKETCH_BITS = 14
@@ -77,7 +77,7 @@ def unloaded_quotes(messages: DataFrame, prices: DataFrame) -> DataFrame:
     """
     fingerprint = F.xxhash64("symbol", "timestamp")
     quotes = materialize(loadable_quotes(messages).select(*MESSAGE_ID, "symbol", "timestamp"))
-    known = polled_in_same_hours(prices, quotes).select(fingerprint.alias("known")).distinct()
+    known = polled_near(prices, quotes).select(fingerprint.alias("known")).distinct()
     # Joining on the complement gives the distinct side a shuffle of its own, without which Spark
     # could not split the partition of a message that was resent very often.
     return quotes.join(known, F.bitwise_not(fingerprint) == F.bitwise_not("known"), "left_anti")

@@ -11,9 +11,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from quoteflow.frames import report_frame
 from quoteflow.operators.feed import Watchlist
 from quoteflow.operators.ingest import LoadRules
-from quoteflow.operators.monitor import freshness_count
 from quoteflow.plans import incremental, load, maintenance, merge, publish, quarantine, raw_archive
 from quoteflow.queries.catalog import snapshot_queries
 from quoteflow.settings import Settings, duration, instant
@@ -133,11 +133,14 @@ def backfill(job: Job) -> int:
     return publish.publish_polls(job.bars.read(), job.watchlist, job.topic, *span, *cadence)
 
 
-@command("fill-gaps")
+@command(
+    "fill-gaps",
+    argument("--horizon", "how far back to look", type=duration, default=publish.GAP_HORIZON),
+)
 def fill_gaps(job: Job) -> int:
     """Publish the polls that are missing from the price table although bars exist for them."""
-    stored, period = job.table.read(), job.settings.period
-    return publish.publish_missed_polls(stored, job.bars.read(), job.topic, period)
+    sources, span = (job.table.read(), job.bars.read()), (job.as_of, job.args.horizon)
+    return publish.publish_missed_polls(*sources, job.topic, job.settings.period, *span)
 
 
 @command("replay-bars")
@@ -204,7 +207,7 @@ def repair(job: Job) -> DataFrame:
 @command("freshness")
 def freshness(job: Job) -> DataFrame:
     """Count the rows loaded in the last hour."""
-    return freshness_count(job.table.read(), job.as_of)
+    return report_frame(job.spark, [[job.table.count_fresh(job.as_of)]], "record_count BIGINT")
 
 
 @command(
@@ -270,10 +273,18 @@ def archive_topic(job: Job) -> None:
     raw_archive.archive_topic(job.topic, raw_archive.message_archive(job.spark, job.args.archive))
 
 
+TABLES_WITH_PARTS = (
+    prices.candle_table,
+    prices.comparison_table,
+    monitors.SessionTable,
+    alerts.close_move_table,
+)
+
+
 @command("show", STORE)
 def show(job: Job) -> DataFrame:
     """Print the current rows of a store or live table, or export them with --output."""
-    return VersionedTable.for_reading(job.spark, job.args.store).read()
+    return VersionedTable.for_reading(job.spark, job.args.store, TABLES_WITH_PARTS).read()
 
 
 @command("superseded", STORE)
@@ -286,7 +297,7 @@ TOPIC_TABLES = {
     "latest-prices": (prices.latest_price_table, prices.start_latest_prices),
     "candles": (prices.candle_table, prices.start_candles),
     "quality": (monitors.quality_table, monitors.start_quality_monitor),
-    "sessions": (monitors.session_table, monitors.start_session_tracker),
+    "sessions": (monitors.SessionTable, monitors.start_session_tracker),
 }
 
 

@@ -7,12 +7,16 @@ it. Ticks have no such bound, so work on them is cut into time slices (see ``ord
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quoteflow.functions.prices import is_positive_finite
 from quoteflow.functions.times import HOUR, in_periods, period_number
 
+MAX_PERIODS = 512
+
+_WIDENING = 24
+
 
 def ticks(prices: DataFrame) -> DataFrame:
     """One usable price per symbol and poll time: the one loaded last, then the highest."""
@@ -70,14 +74,23 @@ def returns(daily_bars: DataFrame) -> DataFrame:
     return with_returns(daily_closes(daily_bars)).where(F.col("previous_close").isNotNull())
 
 
-def periods_of(rows: DataFrame, instant: str, width: timedelta) -> list[int]:
-    """The numbers of the periods in which ``instant`` falls. The calendar bounds the list."""
-    return [row[0] for row in rows.select(period_number(instant, width)).distinct().collect()]
+def periods_of(
+    rows: DataFrame, instant: Column | str, width: timedelta
+) -> tuple[list[int], timedelta]:
+    """At most ``MAX_PERIODS`` numbered periods that cover every ``instant``, and their width.
+
+    Poll times come from payloads and can lie anywhere, so periods are widened until few are left.
+    """
+    while True:
+        numbers = rows.select(period_number(instant, width)).distinct().take(MAX_PERIODS + 1)
+        if len(numbers) <= MAX_PERIODS:
+            return [row[0] for row in numbers], width
+        width *= _WIDENING
 
 
-def polled_in_same_hours(prices: DataFrame, quotes: DataFrame) -> DataFrame:
+def polled_near(prices: DataFrame, quotes: DataFrame) -> DataFrame:
     """The part of a large price table in which any of ``quotes`` could already be stored."""
-    return prices.where(in_periods("timestamp", periods_of(quotes, "timestamp", HOUR), HOUR))
+    return prices.where(in_periods("timestamp", *periods_of(quotes, "timestamp", HOUR)))
 
 
 def trading_calendar(rows: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The streaming jobs, fed from a snapshot in several deliveries with a restart after each."""
+"""The streaming jobs, fed from a snapshot in several deliveries with a restart before the last."""
 
 from collections.abc import Callable
 from datetime import datetime
@@ -16,7 +16,7 @@ from quoteflow.queries.loading import TIDIED_ROWS_SQL
 from quoteflow.queries.workspace import SNAPSHOT_TIME, Workspace
 from quoteflow.schemas import QUOTE_FIELDS
 from quoteflow.sources.dataset import Dataset
-from quoteflow.sources.versioned import VersionedTable, by_day
+from quoteflow.sources.versioned import VersionedTable
 from quoteflow.streaming import alerts, load, monitors, prices
 from quoteflow.streaming.publish import start_publisher
 from quoteflow.streaming.replay import Replay, run_replay
@@ -27,7 +27,7 @@ def topic_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into an empty price table, and return the table."""
     work = Workspace(spark)
     table, messages = work.price_table(), _replay_topic(work, data_dir)
-    run_replay(lambda: load.start_load(messages.stream(), table, work.stream_run), messages)
+    run_replay(partial(load.start_load, messages.stream(), table), messages)
     return table.read()
 
 
@@ -38,7 +38,7 @@ def tidied_stream_load(
     work = Workspace(spark)
     table, messages = work.price_table(), _replay_topic(work, data_dir)
     rules = LoadRules(as_of, [tidy_symbols])
-    run_replay(lambda: load.start_load(messages.stream(), table, work.stream_run, rules), messages)
+    run_replay(partial(load.start_load, messages.stream(), table, rules=rules), messages)
     return table.read()
 
 
@@ -49,7 +49,7 @@ def stream_dedup_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into an empty price table, storing each distinct quote once."""
     work = Workspace(spark)
     table, messages = work.price_table(), _replay_topic(work, data_dir)
-    run_replay(lambda: load.start_dedup_load(messages.stream(), table, work.stream_run), messages)
+    run_replay(partial(load.start_dedup_load, messages.stream(), table), messages)
     return table.read()
 
 
@@ -59,9 +59,7 @@ def quote_publish_stream(
     """Run the continuous publisher over all bars, and return each symbol's last message."""
     data, work = Dataset(spark, data_dir), Workspace(spark)
     topic, bars = work.topic(), work.replay(data.price_bars, F.col("seq"))
-    run_replay(
-        lambda: start_publisher(bars.stream(), data.watchlist, topic, work.stream_run, as_of), bars
-    )
+    run_replay(partial(start_publisher, bars.stream(), data.watchlist, topic, as_of=as_of), bars)
     last_sent = F.max_by(F.struct(*QUOTE_FIELDS), "sent_at").alias("quote")
     published = flatten_quotes(topic.read(), DoubleType())
     return published.groupBy("symbol").agg(last_sent).select("quote.*")
@@ -99,9 +97,7 @@ QUALIFY row_number() OVER (
 
 def stream_minute_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live minute candles, as revised by every late quote."""
-    # Each replayed batch spans about a day, where a live one spans seconds.
-    open_table = partial(prices.candle_table, stored=by_day)
-    candles = _kept_from_topic(spark, data_dir, open_table, prices.start_candles)
+    candles = _kept_from_topic(spark, data_dir, prices.candle_table, prices.start_candles)
     return candles.drop("opened_by", "closed_by")
 
 
@@ -136,7 +132,7 @@ FROM checked GROUP BY ALL
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spells in which each symbol was polled without a pause of over a minute."""
-    return _kept_from_topic(spark, data_dir, monitors.session_table, monitors.start_session_tracker)
+    return _kept_from_topic(spark, data_dir, monitors.SessionTable, monitors.start_session_tracker)
 
 
 STREAM_FEED_SESSIONS_SQL = f"""
@@ -158,9 +154,7 @@ def stream_sliding_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark)
     table = monitors.freshness_table(spark, work.path("freshness"))
     rows = work.replay(Dataset(spark, data_dir).stock_prices, F.unix_micros("timestamp"))
-    run_replay(
-        lambda: monitors.start_freshness_monitor(rows.stream(), table, work.stream_run), rows
-    )
+    run_replay(partial(monitors.start_freshness_monitor, rows.stream(), table), rows)
     return table.read()
 
 
@@ -176,13 +170,10 @@ GROUP BY window_start
 def stream_quote_bar_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each minute's live quotes against its live bar."""
     work = Workspace(spark)
-    table = prices.comparison_table(spark, work.path("comparison"), stored=by_day)
+    table = prices.comparison_table(spark, work.path("comparison"))
     messages = _replay_topic(work, data_dir)
     bars = work.replay(Dataset(spark, data_dir).price_bars, F.col("seq"))
-
-    def start() -> StreamingQuery:
-        return prices.start_bar_comparison(messages.stream(), bars.stream(), table, work.stream_run)
-
+    start = partial(prices.start_bar_comparison, messages.stream(), bars.stream(), table)
     run_replay(start, messages, bars)
     return prices.compared_minutes(table)
 
@@ -205,9 +196,7 @@ def stream_jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     raised = alerts.jump_alert_folder(spark, work.path("alerts"))
     last_bars = alerts.last_bar_table(spark, work.path("last_bars"))
     bars = work.replay(Dataset(spark, data_dir).price_bars, F.col("seq"))
-    run_replay(
-        lambda: alerts.start_jump_alerts(bars.stream(), raised, last_bars, work.stream_run), bars
-    )
+    run_replay(partial(alerts.start_jump_alerts, bars.stream(), raised, last_bars), bars)
     return raised.read_if_present()
 
 
@@ -228,11 +217,7 @@ def stream_close_move_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     table = alerts.close_move_table(spark, work.path("alerts"))
     messages = _replay_topic(work, data_dir)
     closes = alerts.previous_closes(data.daily_bars, data.watchlist)
-
-    def start() -> StreamingQuery:
-        return alerts.start_close_move_alerts(messages.stream(), closes, table, work.stream_run)
-
-    run_replay(start, messages)
+    run_replay(partial(alerts.start_close_move_alerts, messages.stream(), closes, table), messages)
     return table.read()
 
 
@@ -261,5 +246,5 @@ def _kept_from_topic(
     """The final rows of a table that one stream keeps current from the topic alone."""
     work = Workspace(spark)
     table, messages = open_table(spark, work.path("table")), _replay_topic(work, data_dir)
-    run_replay(lambda: start(messages.stream(), table, work.stream_run), messages)
+    run_replay(partial(start, messages.stream(), table), messages)
     return table.read()

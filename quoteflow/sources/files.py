@@ -4,10 +4,16 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+_RENAMING_THREADS = 16
+_RENAMES_PER_THREAD = 4
+
 
 class Location:
     """A file or folder on local disk, HDFS or an object store."""
@@ -15,8 +21,14 @@ class Location:
     def __init__(self, spark: SparkSession, uri: str):
         self.spark = spark
         self.uri = uri.rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    @cached_property
+    def _path(self) -> Any:
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
+
+    @cached_property
+    def _fs(self) -> Any:
+        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.uri}/{name}")
@@ -56,19 +68,32 @@ class Location:
             stream.write(json.dumps(content).encode())
         finally:
             stream.close()
-        draft._rename(self)
+        draft.rename(self)
+
+    def move_files_into(self, target: Location) -> None:
+        """Move the data files below this folder into ``target``, keeping partition folders.
+
+        A rename mostly waits for the file system, so several run at a time.
+        """
+        moves = list(self._moves_into(target))
+
+        def move(first: int) -> None:
+            for source, destination in moves[first : first + _RENAMES_PER_THREAD]:
+                source.rename(destination)
+
+        with ThreadPoolExecutor(_RENAMING_THREADS) as threads:
+            list(threads.map(move, range(0, len(moves), _RENAMES_PER_THREAD)))
 
-    def move_files_into(self, target: Location, prefix: str = "") -> None:
-        """Move the data files below this folder into ``target``, keeping partition folders."""
+    def _moves_into(self, target: Location) -> Iterator[tuple[Location, Location]]:
         target.make_folder()
         for name in self.names():
-            child = self / name
-            if self._fs.isDirectory(child._path):
-                child.move_files_into(target / name, prefix)
+            if "=" in name:
+                yield from (self / name)._moves_into(target / name)
             else:
-                child._rename(target / f"{prefix}{name}")
+                yield self / name, target / name
 
-    def _rename(self, target: Location) -> None:
+    def rename(self, target: Location) -> None:
+        """Move this file or folder, in one step, to a name that is still free."""
         if target.exists():
             raise FileExistsError(target.uri)
         if not self._fs.rename(self._path, target._path):

@@ -3,6 +3,9 @@
 Overwriting a Parquet partition in place deletes it before its successor is there. Here each write
 goes to a new folder, and a small record then says which folder holds each partition. A job that
 stops before that record leaves the table as it was.
+
+A table of aggregates can also take *parts*: partial aggregates that are only appended, combined
+with the stored rows on reading, and folded into them now and then.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +26,11 @@ from quoteflow.functions.times import HOUR, iso_timestamp, utc_date
 from quoteflow.sources.files import Journal, Location, OwnFolder
 from quoteflow.sources.folders import write_parquet
 
+Combine = Callable[[DataFrame], DataFrame]
+
+# Parts are folded in once this many are waiting: every ten minutes at the default stream period.
+MAX_WAITING_PARTS = 60
+
 
 class TableReservedError(RuntimeError):
     """Rows are on their way out of the table, and that job has to finish first."""
@@ -54,6 +63,7 @@ class _Version:
     token: str | None = None
     reserved_token: str | None = None
     reserved_for: str | None = None
+    parts: list[str] = field(default_factory=list)
 
 
 class VersionedTable:
@@ -61,6 +71,9 @@ class VersionedTable:
 
     Folders that this object wrote and later superseded are removed once readers have had
     ``grace`` to finish. Those of earlier runs are only listed, by ``superseded_folders``.
+
+    ``combine`` lets the table take parts. It reduces rows to one per key, must give the same result
+    however they were grouped before, and merges only rows of one partition.
     """
 
     def __init__(
@@ -70,9 +83,11 @@ class VersionedTable:
         schema: StructType | str,
         partitioning: Partitioning | None = None,
         grace: timedelta = HOUR,
+        combine: Combine | None = None,
     ):
         self.spark = spark
         self.schema = as_struct(schema)
+        self.combine = combine
         self._partitioning = partitioning
         self._columns = self.schema.simpleString()
         self._layout = partitioning.name if partitioning else "rows"
@@ -82,11 +97,19 @@ class VersionedTable:
         self._last_in_use: dict[OwnFolder, float] = {}
 
     @classmethod
-    def for_reading(cls, spark: SparkSession, path: str) -> VersionedTable:
-        """Open any existing table by the columns and layout that it has recorded."""
+    def for_reading(
+        cls,
+        spark: SparkSession,
+        path: str,
+        kinds: Sequence[Callable[[SparkSession, str], VersionedTable]] = (),
+    ) -> VersionedTable:
+        """Open any existing table by its recorded columns. One with parts must be of ``kinds``."""
         _, record = Journal(Location(spark, path) / "versions").latest()
         if record is None:
             raise FileNotFoundError(f"Nothing has been stored in {path}")
+        for table in (kind(spark, path) for kind in kinds):
+            if table._columns == record["columns"]:
+                return table
         unknown = F.raise_error("This table was opened for reading").cast("string")
         return cls(spark, path, record["columns"], Partitioning(record["layout"], unknown))
 
@@ -95,13 +118,48 @@ class VersionedTable:
         return sorted(self._current().writes)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions to which ``rows`` belong. The calendar bounds the list's length."""
+        """The partitions to which ``rows`` belong, each of which gets an entry in the record."""
         values = rows.select(self._partitioning.value.alias("value")).distinct()
         return sorted(row[0] for row in values.select(F.col("value").cast("string")).collect())
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or of some. Later writes don't affect them."""
-        return self._read(self._current(), partitions)
+        version = self._current()
+        if not version.parts:
+            return self._read(version, partitions)
+        if self.combine is None or partitions is not None:
+            raise ValueError(f"{self._data.uri} has parts: read it whole, as its own kind of table")
+        parts = self._read_parts(version)
+        stored = partial(self._read, version, None)
+        touched = self._reached_by(parts, stored) if version.writes else []
+        combined = self.combine(self._read(version, touched).unionByName(parts))
+        return self._read(version, version.writes.keys() - touched).unionByName(combined)
+
+    def add_part(self, rows: DataFrame, token: str) -> None:
+        """Combine ``rows`` and append them, at a cost that depends on these rows alone.
+
+        Repeating the latest ``token`` does nothing, which makes a replayed stream batch harmless.
+        """
+        version = self._current()
+        if token == version.token:
+            return
+        target = self._data.new_folder()
+        write_parquet(with_schema(self.combine(rows), self.schema), target / "part")
+        version.number, version.token = version.number + 1, token
+        version.parts.append(target.name)
+        self._journal.add(version.number, asdict(version))
+        self._last_in_use[target] = time.monotonic()
+        if len(version.parts) >= MAX_WAITING_PARTS:
+            self.fold_parts()
+
+    def fold_parts(self) -> None:
+        """Rewrite the partitions that the waiting parts touch. The table's rows stay the same."""
+        base = self._current()
+        if base.parts:
+            parts = self._read_parts(base)
+            touched = self._reached_by(parts, partial(self._read, base, None))
+            folded = self.combine(self._read(base, touched).unionByName(parts))
+            self._write(base, folded, touched, token=None, holds_parts=True)
 
     def replace(
         self, rows: DataFrame, partitions: Collection[str] | None = None, token: str | None = None
@@ -170,7 +228,9 @@ class VersionedTable:
 
     def superseded_folders(self) -> list[str]:
         """Folders without a current row, for a retention job to clear while nothing writes."""
-        in_use = {self._folder(write, value) for value, write in self._current().writes.items()}
+        version = self._current()
+        in_use = {self._folder(write, value) for value, write in version.writes.items()}
+        in_use.update(self._part_folders(version))
         stored = (
             f"{self._data.uri}/{write}/{name}"
             for write in self._data.names()
@@ -193,9 +253,26 @@ class VersionedTable:
         paths = [self._folder(version.writes[value], value) for value in sorted(wanted)]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def _read_parts(self, version: _Version) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*self._part_folders(version))
+
+    def _part_folders(self, version: _Version) -> list[str]:
+        return [f"{self._data.uri}/{write}/part" for write in version.parts]
+
+    def _reached_by(self, parts: DataFrame, stored: Callable[[], DataFrame]) -> list[str]:
+        """The partitions that hold or will hold the rows which ``parts`` change."""
+        return self.partitions_of(parts) if self._partitioning else ["all"]
+
     def _write(
-        self, base: _Version, rows: DataFrame, partitions: Collection[str] | None, token: str | None
+        self,
+        base: _Version,
+        rows: DataFrame,
+        partitions: Collection[str] | None,
+        token: str | None,
+        holds_parts: bool = False,
     ) -> None:
+        if base.parts and not holds_parts:
+            raise ValueError(f"Fold the parts of {self._data.uri} before replacing any of its rows")
         if base.reserved_token not in (None, token):
             raise TableReservedError(f"Repeat the stopped job first: {base.reserved_for}")
         rows, target = with_schema(rows, self.schema), self._data.new_folder()
@@ -214,7 +291,7 @@ class VersionedTable:
         )
         self._journal.add(version.number, asdict(version))
         self._last_in_use[target] = time.monotonic()
-        self._remove_own_leftovers(in_use={*base.writes.values(), *version.writes.values()})
+        self._remove_own_leftovers({*base.writes.values(), *base.parts, *version.writes.values()})
 
     def _folder(self, write: str, value: str) -> str:
         return f"{self._data.uri}/{write}/{self._layout}={value}"

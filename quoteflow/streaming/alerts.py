@@ -1,6 +1,6 @@
 """Live alerts on sudden price moves."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -78,7 +78,17 @@ def close_move_table(spark: SparkSession, path: str) -> VersionedTable:
         "symbol STRING, trade_date DATE, previous_close DOUBLE, breaches BIGINT, "
         "first_breach TIMESTAMP"
     )
-    return VersionedTable(spark, path, schema, Partitioning("day", F.col("trade_date")))
+    by_date = Partitioning("day", F.col("trade_date"))
+    return VersionedTable(spark, path, schema, by_date, combine=_combine_breaches)
+
+
+def _breach_totals() -> tuple[Column, Column]:
+    return F.sum("breaches").alias("breaches"), F.min("first_breach").alias("first_breach")
+
+
+def _combine_breaches(rows: DataFrame) -> DataFrame:
+    close = F.min_by("previous_close", "first_breach").alias("previous_close")
+    return rows.groupBy("symbol", "trade_date").agg(close, *_breach_totals())
 
 
 def previous_closes(daily_bars: DataFrame, watchlist: Watchlist) -> DataFrame:
@@ -103,19 +113,15 @@ def start_close_move_alerts(
     threshold: float = 0.02,
 ) -> StreamingQuery:
     """Count the quotes that lie over ``threshold`` from their entry in ``previous_closes``."""
-    totals = F.sum("breaches").alias("breaches"), F.min("first_breach").alias("first_breach")
-
-    def combine(rows: DataFrame) -> DataFrame:
-        close = F.min_by("previous_close", "first_breach").alias("previous_close")
-        return rows.groupBy("symbol", "trade_date").agg(close, *totals)
 
     def check_batch(batch: DataFrame, token: str) -> None:
         # A price stands for many polls, so each is looked up once per day.
-        with cached(batch.groupBy("symbol", "trade_date", "price").agg(*totals)) as prices:
+        prices = batch.groupBy("symbol", "trade_date", "price").agg(*_breach_totals())
+        with cached(prices):
             in_force = Lookup(_in_force_on(closes, table.partitions_of(prices)))
             compared = in_force.join_to(prices, ["symbol", "trade_date"], spread_by="price")
             move = F.col("price") / F.col("previous_close") - 1
-            table.fold(combine(compared.where(F.abs(move) > threshold)), combine, token)
+            table.add_part(compared.where(F.abs(move) > threshold), token)
 
     candidates = finite_quotes(messages).select(
         "symbol",

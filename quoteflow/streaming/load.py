@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quoteflow.frames import cached
 from quoteflow.operators.constraints import enforce_not_null
 from quoteflow.operators.ingest import LoadRules, stamp_processing_time
-from quoteflow.operators.series import polled_in_same_hours
+from quoteflow.operators.series import polled_near
 from quoteflow.schemas import QUOTE_FIELDS
 from quoteflow.sources.warehouse import PriceTable
 from quoteflow.streaming.runner import StreamRun
@@ -36,7 +36,7 @@ def start_dedup_load(
     def append_unseen(parsed: DataFrame, token: str) -> None:
         offered = enforce_not_null(rules.price_rows(parsed)).select(*QUOTE_FIELDS).distinct()
         with cached(offered):
-            stored = polled_in_same_hours(table.read(), offered)
+            stored = polled_near(table.read(), offered)
             same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in QUOTE_FIELDS]
             unseen = offered.alias("new").join(stored.alias("old"), same, "left_anti")
             table.append(stamp_processing_time(unseen, rules.as_of), token)

@@ -1,13 +1,13 @@
 """Live health tables: refused messages, freshness, and the spells in which symbols were polled."""
 
+from collections.abc import Callable
 from datetime import timedelta
+from functools import partial
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quoteflow.frames import cached
 from quoteflow.functions.times import (
     DAY,
     MINUTE,
@@ -100,37 +100,40 @@ def start_freshness_monitor(
     return run.start(loaded, add_batch)
 
 
-def session_table(spark: SparkSession, path: str) -> VersionedTable:
+class SessionTable(VersionedTable):
     """Unbroken spells of polling, stored by the day on which they end."""
-    schema = "symbol STRING, session_start TIMESTAMP, session_end TIMESTAMP, quotes BIGINT"
-    return VersionedTable(spark, path, schema, by_day("session_end"))
+
+    def __init__(self, spark: SparkSession, path: str, max_pause: timedelta = MINUTE):
+        schema = "symbol STRING, session_start TIMESTAMP, session_end TIMESTAMP, quotes BIGINT"
+        combine = partial(join_spans, max_pause=max_pause)
+        super().__init__(spark, path, schema, by_day("session_end"), combine=combine)
+        self.max_pause = max_pause
+
+    def _reached_by(self, parts: DataFrame, stored: Callable[[], DataFrame]) -> list[str]:
+        """A new span can join sessions that are stored under other days."""
+        start, end = F.col("session_start"), F.col("session_end")
+        first, last = shifted(start, -self.max_pause), shifted(end, self.max_pause)
+        days = F.sequence(period_number(first, DAY), period_number(last, DAY))
+        reach = parts.select(F.explode(days).alias("day"))
+        periods, width = periods_of(reach, F.timestamp_micros(F.col("day") * micros(DAY)), DAY)
+        near = stored().where(overlaps_periods(start, end, periods, width))
+        return self.partitions_of(near.unionByName(parts))
 
 
 def start_session_tracker(
-    messages: DataFrame, table: VersionedTable, run: StreamRun, max_pause: timedelta = MINUTE
+    messages: DataFrame, table: SessionTable, run: StreamRun
 ) -> StreamingQuery:
     """Group each symbol's poll times into sessions. A late quote can join two of them."""
-    start, end = F.col("session_start"), F.col("session_end")
 
     def add_batch(batch: DataFrame, token: str) -> None:
         # Quotes within one period of max_pause share a session, so a busy symbol shrinks to one
         # row per period before anything is sorted.
-        periods = batch.groupBy("symbol", period_number("timestamp", max_pause)).agg(
+        periods = batch.groupBy("symbol", period_number("timestamp", table.max_pause)).agg(
             F.min("timestamp").alias("session_start"),
             F.max("timestamp").alias("session_end"),
             F.count("*").alias("quotes"),
         )
-        with cached(periods.select(*table.schema.names)) as spans:
-            reach = F.explode(F.array(shifted(start, -max_pause), shifted(end, max_pause)))
-            days = periods_of(spans.select(reach.alias("reach")), "reach", DAY)
-            if not days:
-                return
-            # A session that the batch touches is stored under one of these days, or a later one.
-            first_day = str(np.datetime64(min(days), "D"))
-            stored = table.read([day for day in table.partitions() if day >= first_day])
-            near = stored.where(overlaps_periods(start, end, days, DAY))
-            affected = table.partitions_of(near.unionByName(spans))
-            table.fold(spans, lambda rows: join_spans(rows, max_pause), token, affected)
+        table.add_part(periods, token)
 
     polls = parse_messages(messages).select("symbol", "timestamp").dropna()
     return run.start(polls, add_batch)

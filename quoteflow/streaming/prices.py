@@ -1,7 +1,5 @@
 """Live price tables: the current price, minute candles, and quotes against the bar feed."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,9 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from quoteflow.functions.prices import is_finite
 from quoteflow.functions.times import MINUTE, period_start
 from quoteflow.operators.ingest import MESSAGE_ID, finite_quotes, loadable_quotes
-from quoteflow.sources.versioned import Partitioning, VersionedTable, by_hour
+from quoteflow.sources.versioned import VersionedTable, by_hour
 from quoteflow.streaming.runner import StreamRun
-from quoteflow.streaming.sinks import fold_into, upsert_into
+from quoteflow.streaming.sinks import upsert_into
 
 _PLACE_IN_TOPIC = "STRUCT<timestamp: TIMESTAMP, msg_partition: INT, msg_offset: BIGINT>"
 
@@ -39,18 +37,13 @@ def start_latest_prices(
     return upsert_into(table, latest, ["symbol"], run)
 
 
-def candle_table(
-    spark: SparkSession, path: str, stored: Callable[[str], Partitioning] = by_hour
-) -> VersionedTable:
-    """Minute candles. ``opened_by`` and ``closed_by`` let late quotes find their place.
-
-    A batch rewrites the partitions it touches, so these should not be much longer than a batch.
-    """
+def candle_table(spark: SparkSession, path: str) -> VersionedTable:
+    """Minute candles. ``opened_by`` and ``closed_by`` let late quotes find their place."""
     schema = (
         "symbol STRING, minute_start TIMESTAMP, open DOUBLE, high DOUBLE, low DOUBLE, "
         f"close DOUBLE, quotes BIGINT, opened_by {_PLACE_IN_TOPIC}, closed_by {_PLACE_IN_TOPIC}"
     )
-    return VersionedTable(spark, path, schema, stored("minute_start"))
+    return VersionedTable(spark, path, schema, by_hour("minute_start"), combine=_combine_candles)
 
 
 def start_candles(messages: DataFrame, table: VersionedTable, run: StreamRun) -> StreamingQuery:
@@ -64,30 +57,28 @@ def start_candles(messages: DataFrame, table: VersionedTable, run: StreamRun) ->
         place.alias("opened_by"),
         place.alias("closed_by"),
     )
-
-    def combine(candles: DataFrame) -> DataFrame:
-        return candles.groupBy("minute_start", "symbol").agg(
-            F.min_by("open", "opened_by").alias("open"),
-            F.max("high").alias("high"),
-            F.min("low").alias("low"),
-            F.max_by("close", "closed_by").alias("close"),
-            F.sum("quotes").alias("quotes"),
-            F.min("opened_by").alias("opened_by"),
-            F.max("closed_by").alias("closed_by"),
-        )
-
-    return fold_into(table, single_quotes, combine, run)
+    return run.start(single_quotes, table.add_part)
+
+
+def _combine_candles(candles: DataFrame) -> DataFrame:
+    return candles.groupBy("minute_start", "symbol").agg(
+        F.min_by("open", "opened_by").alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", "closed_by").alias("close"),
+        F.sum("quotes").alias("quotes"),
+        F.min("opened_by").alias("opened_by"),
+        F.max("closed_by").alias("closed_by"),
+    )
 
 
-def comparison_table(
-    spark: SparkSession, path: str, stored: Callable[[str], Partitioning] = by_hour
-) -> VersionedTable:
+def comparison_table(spark: SparkSession, path: str) -> VersionedTable:
     """Per symbol and minute, what the bar feed and the quotes have shown so far."""
     schema = (
         "symbol STRING, bar_ts TIMESTAMP, bar_seq BIGINT, bar_low DOUBLE, bar_high DOUBLE, "
         "quotes BIGINT, quote_low DOUBLE, quote_high DOUBLE"
     )
-    return VersionedTable(spark, path, schema, stored("bar_ts"))
+    return VersionedTable(spark, path, schema, by_hour("bar_ts"), combine=_combine_sides)
 
 
 def start_bar_comparison(
@@ -108,19 +99,18 @@ def start_bar_comparison(
     from_bars = bars.select(
         "symbol", "bar_ts", *(F.col(name).alias(f"bar_{name}") for name in ("seq", "low", "high"))
     )
+    return run.start(from_quotes.unionByName(from_bars, allowMissingColumns=True), table.add_part)
 
-    def combine(sides: DataFrame) -> DataFrame:
-        return sides.groupBy("symbol", "bar_ts").agg(
-            F.max("bar_seq").alias("bar_seq"),
-            F.max_by("bar_low", "bar_seq").alias("bar_low"),
-            F.max_by("bar_high", "bar_seq").alias("bar_high"),
-            F.sum("quotes").alias("quotes"),
-            F.min("quote_low").alias("quote_low"),
-            F.max("quote_high").alias("quote_high"),
-        )
-
-    both = from_quotes.unionByName(from_bars, allowMissingColumns=True)
-    return fold_into(table, both, combine, run)
+
+def _combine_sides(sides: DataFrame) -> DataFrame:
+    return sides.groupBy("symbol", "bar_ts").agg(
+        F.max("bar_seq").alias("bar_seq"),
+        F.max_by("bar_low", "bar_seq").alias("bar_low"),
+        F.max_by("bar_high", "bar_seq").alias("bar_high"),
+        F.sum("quotes").alias("quotes"),
+        F.min("quote_low").alias("quote_low"),
+        F.max("quote_high").alias("quote_high"),
+    )
 
 
 def compared_minutes(table: VersionedTable, tolerance: float = 0.01) -> DataFrame:

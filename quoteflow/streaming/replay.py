@@ -2,13 +2,15 @@
 
 from collections.abc import Callable
 from contextlib import ExitStack
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from quoteflow.operators.ordered import with_even_slices
 from quoteflow.sources.files import Location
-from quoteflow.sources.folders import ParquetFolder, timestamp_statistics
+from quoteflow.sources.folders import timestamp_statistics
+from quoteflow.streaming.runner import StreamRun
 
 DELIVERIES = 3
 
@@ -17,7 +19,7 @@ _ROW_GROUP_BYTES = 4 << 20
 
 
 class Replay:
-    """Stored rows, cut into deliveries that are released one by one into the folder ``inbox``."""
+    """Stored rows, cut into deliveries that are released one by one to a stream."""
 
     def __init__(
         self, rows: DataFrame, position: Column, folder: str, deliveries: int = DELIVERIES
@@ -25,9 +27,10 @@ class Replay:
         spark = rows.sparkSession
         self._home = Location(spark, folder).new_folder()
         self.deliveries = deliveries
-        self.inbox = ParquetFolder(spark, (self._home / "inbox").uri, rows.schema)
-        self.inbox.location.make_folder()
-        self._waiting = self._home / "waiting"
+        self.checkpoint = (self._home / "checkpoint").uri
+        self._schema = rows.schema
+        self._inbox, self._waiting = self._home / "inbox", self._home / "waiting"
+        self._inbox.make_folder()
         numbered = with_even_slices(rows, "delivery", position, deliveries)
         with timestamp_statistics(spark):
             writer = numbered.write.option("parquet.block.size", _ROW_GROUP_BYTES)
@@ -35,26 +38,40 @@ class Replay:
 
     def stream(self) -> DataFrame:
         """The released rows, as a stream."""
-        return self.inbox.read_stream()
+        reader = self._inbox.spark.readStream.schema(self._schema)
+        return reader.option("recursiveFileLookup", "true").parquet(self._inbox.uri)
 
     def release(self, delivery: int) -> None:
-        """Let the stream see one more delivery."""
+        """Let the stream see one more delivery, all at once."""
         files = self._waiting / f"delivery={delivery}"
-        files.move_files_into(self.inbox.location, prefix=f"{delivery}-")
+        if files.exists():
+            files.rename(self._inbox / str(delivery))
 
     def discard(self) -> None:
         """Remove the copy of the rows that this replay made."""
         self._home.remove()
 
 
-def run_replay(start: Callable[[], StreamingQuery], *replays: Replay) -> None:
-    """For each delivery, start the job from its checkpoint and let it catch up and stop."""
+def run_replay(start: Callable[[StreamRun], StreamingQuery], *replays: Replay) -> None:
+    """Feed a running job all deliveries but the last, stop it, and let a restart catch up."""
+    *earlier, last = range(max(replay.deliveries for replay in replays))
+    checkpoint = replays[0].checkpoint
     with ExitStack() as clean_up:
         for replay in replays:
             clean_up.callback(replay.discard)
-        for delivery in range(max(replay.deliveries for replay in replays)):
+
+        def release(delivery: int) -> None:
             for replay in replays:
                 replay.release(delivery)
-            query = start()
-            clean_up.callback(query.stop)
-            query.awaitTermination()
+
+        running = start(StreamRun(checkpoint, period=timedelta(0)))
+        clean_up.callback(running.stop)
+        for delivery in earlier:
+            release(delivery)
+            running.processAllAvailable()
+        running.stop()
+
+        release(last)
+        restarted = start(StreamRun(checkpoint))
+        clean_up.callback(restarted.stop)
+        restarted.awaitTermination()

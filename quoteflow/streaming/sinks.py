@@ -1,6 +1,6 @@
-"""The two ways in which a stream keeps a table current."""
+"""Keeping a table current from an aggregate in Spark's state store."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -18,17 +18,3 @@ def upsert_into(
         lambda changed, token: table.upsert(changed, keys, token),
         mode="update",
     )
-
-
-def fold_into(
-    table: VersionedTable,
-    parts: DataFrame,
-    combine: Callable[[DataFrame], DataFrame],
-    run: StreamRun,
-) -> StreamingQuery:
-    """Aggregate a stream with the table as its only state.
-
-    ``parts`` has the table's columns. ``combine`` reduces such rows to one per key, and must give
-    the same result however they were grouped before.
-    """
-    return run.start(parts, lambda batch, token: table.fold(combine(batch), combine, token))

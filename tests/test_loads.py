@@ -126,7 +126,7 @@ def test_incremental_loads_take_new_offsets_and_new_partitions(topic, table, wor
 
 @pytest.mark.parametrize(
     "moment",
-    [(Journal, "add"), (ParquetFolder, "append"), (Location, "_rename", 2), (Journal, "add", 1)],
+    [(Journal, "add"), (ParquetFolder, "append"), (Location, "rename", 2), (Journal, "add", 1)],
 )
 def test_a_stopped_incremental_load_loses_and_doubles_nothing(topic, table, work, moment):
     with stopped_at(*moment):

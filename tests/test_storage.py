@@ -38,7 +38,7 @@ def days(spark, open_days):
 
 def test_an_append_stopped_among_its_files_is_completed_once(spark, tmp_path):
     folder = ParquetFolder(spark, str(tmp_path), "id LONG")
-    with stopped_at(Location, "_rename", after_calls=2):
+    with stopped_at(Location, "rename", after_calls=2):
         folder.append(spark.range(0, 40, numPartitions=4), "first")
     for _ in range(2):
         assert not folder.append(spark.range(0, 40, numPartitions=3), "first")

@@ -6,18 +6,25 @@ import signal
 import threading
 import time
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from quoteflow import schemas
+from quoteflow.analytics.sketches import unloaded_quotes
+from quoteflow.commands import TABLES_WITH_PARTS
+from quoteflow.operators.series import MAX_PERIODS, periods_of
 from quoteflow.plans.load import load_topic
+from quoteflow.sources import versioned
 from quoteflow.sources.folders import ParquetFolder
 from quoteflow.sources.versioned import VersionedTable
 from quoteflow.streaming import alerts, load, monitors, prices
 from quoteflow.streaming.publish import start_publisher
 from quoteflow.streaming.runner import StreamRun, run_until_stopped, stop_after_batch
-from tests.builders import NOW, ScriptedTopic, at, bars, quote, stopped_at, utc
+from tests.builders import NOW, ScriptedTopic, at, bars, daily_bars, quote, stopped_at, utc
+from tests.builders import prices as stored_rows
 from tests.compare import assert_same_rows, rows_of
 
 
@@ -73,7 +80,7 @@ def test_dedup_compares_values_across_restarts(topic, table, work):
     [
         (prices.latest_price_table, prices.start_latest_prices, "quotes_seen", 3),
         (prices.candle_table, prices.start_candles, "quotes", 3),
-        (monitors.session_table, monitors.start_session_tracker, "quotes", 3),
+        (monitors.SessionTable, monitors.start_session_tracker, "quotes", 3),
         (monitors.quality_table, monitors.start_quality_monitor, "messages", 4),
     ],
 )
@@ -90,6 +97,76 @@ def test_a_replayed_batch_is_counted_once(spark, topic, work, open_table, start,
     assert rows_of(catch_up().read().select(counter)) == [(expected,)]
 
 
+def with_a_replay(run, catch_up, add_more):
+    """Run a stream, run its last batch again, and run it once more on further rows."""
+    catch_up().awaitTermination()
+    forget_last_commit(run)
+    catch_up().awaitTermination()
+    add_more()
+    catch_up().awaitTermination()
+
+
+def test_a_replayed_batch_of_loaded_rows_is_counted_once(spark, table, work):
+    live, run = monitors.freshness_table(spark, work.path("live")), work.stream_run
+    add_row = partial(table.append, stored_rows(spark, [("A", 1.0, NOW, None, NOW)]))
+    add_row()
+    start = partial(monitors.start_freshness_monitor, table.read_stream(), live, run)
+    with_a_replay(run, start, add_row)
+    assert rows_of(live.read().select("record_count")) == [(2,)] * 12
+
+
+def test_a_replayed_batch_of_quotes_and_bars_is_counted_once(spark, topic, feed, work):
+    live, run = prices.comparison_table(spark, work.path("live")), work.stream_run
+    feed.append(bars(spark, [("A", NOW, 1.5)]))
+    start = partial(prices.start_bar_comparison, topic.read_stream(), feed.read_stream(), live, run)
+    with_a_replay(run, start, lambda: topic.add(quote("A")))
+    assert rows_of(prices.compared_minutes(live).select("quotes")) == [(3,)]
+
+
+def test_a_replayed_batch_of_breaches_is_counted_once(spark, topic, work):
+    live, run = alerts.close_move_table(spark, work.path("live")), work.stream_run
+    closes = alerts.previous_closes(daily_bars(spark, {"A": []}), ["A"])
+    start = partial(alerts.start_close_move_alerts, topic.read_stream(), closes, live, run)
+    with_a_replay(run, start, lambda: topic.add(quote("A")))
+    assert rows_of(live.read().select("breaches")) == [(3,)]
+
+
+@pytest.mark.parametrize(
+    ("open_table", "start"),
+    [
+        (prices.candle_table, prices.start_candles),
+        (monitors.SessionTable, monitors.start_session_tracker),
+    ],
+)
+def test_one_late_quote_writes_one_row(spark, topic, work, open_table, start):
+    live = open_table(spark, work.path("live"))
+
+    def rows_on_disk():
+        files = Path(work.path("live")).rglob("*.parquet")
+        return sum(pq.read_metadata(file).num_rows for file in files)
+
+    topic.add(*(quote(f"S{number}") for number in range(50)))
+    start(topic.read_stream(), live, work.stream_run).awaitTermination()
+    live.fold_parts()
+    before = rows_on_disk()
+    topic.add(quote("A"))
+    start(topic.read_stream(), live, work.stream_run).awaitTermination()
+    assert rows_on_disk() == before + 1
+    shown = VersionedTable.for_reading(spark, work.path("live"), TABLES_WITH_PARTS)
+    assert_same_rows(shown.read().select("quotes"), [(3,), *[(1,)] * 50])
+
+
+def test_scattered_poll_hours_are_covered_by_few_periods(spark, table, work):
+    topic = ScriptedTopic(spark, work.path("messages"))
+    scattered = [quote(polled=at(hours=-3 * number)) for number in range(100_000)]
+    for arrivals in (scattered[::2], scattered):
+        topic.add(*arrivals)
+        assert unloaded_quotes(topic.read(), table.read()).count() == 50_000
+        load.start_dedup_load(topic.read_stream(), table, work.stream_run).awaitTermination()
+    assert table.read().count() == 100_000
+    assert len(periods_of(table.read(), "timestamp", timedelta(hours=1))[0]) <= MAX_PERIODS
+
+
 def test_late_quotes_revise_candles_but_not_the_latest_price(spark, topic, work):
     candles = prices.candle_table(spark, work.path("candles"))
     latest = prices.latest_price_table(spark, work.path("latest"))
@@ -105,9 +182,11 @@ def test_late_quotes_revise_candles_but_not_the_latest_price(spark, topic, work)
     assert rows_of(latest.read().select("price", "quotes_seen")) == [(5.0, 5)]
 
 
-def test_late_quotes_join_sessions_that_are_stored_under_other_days(spark, work):
+@pytest.mark.parametrize("waiting_parts", [1, 2])
+def test_late_quotes_join_sessions_of_other_days(spark, work, monkeypatch, waiting_parts):
+    monkeypatch.setattr(versioned, "MAX_WAITING_PARTS", waiting_parts)
     topic = ScriptedTopic(spark, work.path("messages"))
-    sessions, start = monitors.session_table(spark, work.path("sessions")), utc("2025-03-10T23:58")
+    sessions, start = monitors.SessionTable(spark, work.path("sessions")), utc("2025-03-10T23:58")
 
     def after(*minutes):
         topic.add(*(quote(price=None, polled=start + timedelta(minutes=m)) for m in minutes))
