@@ -63,7 +63,8 @@ def mention_pattern(text: Column, given_names: GivenNames) -> Column:
     person = rf"(?=\p{{Lu}}){_WORD_START}(?!(?:{titles})\b)(?:{full}|{titled})"
     persons = F.regexp_extract_all(text, F.lit(person), 0)
     words = F.array_distinct(F.flatten(F.transform(persons, lambda name: F.split(name, " "))))
-    names = F.array_join(F.array_append(words, "(?!)"), "|")
+    # In descending order, a double name is tried before its first half.
+    names = F.array_join(F.array_append(F.sort_array(words, asc=False), "(?!)"), "|")
     identifiers = "|".join(IDENTIFIERS.values())
     return F.concat(F.lit(f"{_WORD_START}(?:{identifiers}|(?:"), names, F.lit(r")(?!\p{L}))"))
 

@@ -43,7 +43,8 @@ def replace_personal_data(
     mention, kind = F.col("mention"), F.col("kind")
     found = F.regexp_extract_all("text", mention_pattern(F.col("text"), given_names), 0)
     mentions = materialize(
-        docs.select(_text_key().alias("text_key"), F.posexplode(found).alias("number", "mention"))
+        docs.select(_text_key().alias("text_key"), "text")
+        .select("text_key", F.posexplode(found).alias("number", "mention"))
         .distinct()
         .withColumn("kind", kind_of(mention, given_names))
         .withColumn("value", canonical(mention, kind))
