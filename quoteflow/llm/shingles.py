@@ -8,7 +8,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quoteflow.llm.arrays import SLICE_BYTES, bounds_of, pack, run_starts, slices, unpack
 from quoteflow.session import shuffle_partitions
@@ -63,8 +62,8 @@ def unshared_at_least(texts: DataFrame, width: int, share: float, shingles: int)
 
     All texts are compared, on the ``share`` of all hashes that is lowest. Looking at fewer hashes,
     or confusing two of them, can only lower the bound. ``shingles`` is the summed size of all sets,
-    and decides the number of buckets. Hashes travel in packed blocks, and a shingle leaves each
-    slice of texts at most once, so that a very common one burdens no bucket.
+    and decides the number of buckets. Hashes travel there, and counts back, in packed blocks. A
+    shingle leaves each slice of texts at most once, so that a very common one burdens no bucket.
     """
     needed = int(shingles * share / SHINGLES_PER_BUCKET)
     buckets = max(needed, shuffle_partitions(texts.sparkSession))
@@ -76,15 +75,22 @@ def unshared_at_least(texts: DataFrame, width: int, share: float, shingles: int)
                 sets = ShingleSets.of(batch["text"][part], width)
                 looked_at = sets.hashes <= highest
                 hashes, owners = sets.hashes[looked_at], np.repeat(sets.keys, sets.sizes)[looked_at]
-                yield _blocks(hashes, owners, buckets)
+                hashes, owners = _sole_owners(hashes, owners)
+                numbers = (hashes >> np.uint64(32)) % np.uint64(buckets)
+                yield _blocks(numbers, hashes=hashes.astype(np.uint32), owners=owners)
+
+    def count(blocks: pa.Table) -> pa.Table:
+        _, owners = _sole_owners(_joined(blocks, "hashes", "u4"), _joined(blocks, "owners", "i8"))
+        keys, counts = np.unique(owners[owners != _SHARED], return_counts=True)
+        return pa.table(_blocks(keys % buckets, owners=keys, counts=counts.astype(np.uint32)))
 
     return (
         texts.select("text")
         .mapInArrow(deal, "bucket BIGINT, hashes BINARY, owners BINARY")
         .groupBy("bucket")
-        .applyInArrow(_count_unshared, "set_key BIGINT, unshared BIGINT")
-        .groupBy("set_key")
-        .agg(F.sum("unshared").alias("unshared"))
+        .applyInArrow(count, "bucket BIGINT, owners BINARY, counts BINARY")
+        .groupBy("bucket")
+        .applyInArrow(_summed_counts, "set_key BIGINT, unshared BIGINT")
     )
 
 
@@ -113,24 +119,22 @@ def _sole_owners(hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np
     return hashes[kept], owners[kept]
 
 
-def _blocks(hashes: np.ndarray, owners: np.ndarray, buckets: int) -> pa.RecordBatch:
-    hashes, owners = _sole_owners(hashes, owners)
-    numbers = ((hashes >> np.uint64(32)) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-    order = np.argsort(numbers, kind="stable")
-    starts = run_starts(numbers[order])
+def _blocks(buckets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row for each ``bucket``, with all its entries of each column in one binary value."""
+    # A stable sort is fastest on the narrowest type.
+    buckets = buckets.astype(np.min_scalar_type(buckets.max(initial=0)))
+    order = np.argsort(buckets, kind="stable")
+    starts = run_starts(buckets[order])
     bounds = np.append(starts, len(order))
-    return pa.record_batch(
-        {
-            "bucket": numbers[order[starts]].astype(np.int64),
-            "hashes": pack(hashes[order].astype(np.uint32), bounds),
-            "owners": pack(owners[order], bounds),
-        }
-    )
+    packed = {name: pack(values[order], bounds) for name, values in columns.items()}
+    return pa.record_batch({"bucket": buckets[order[starts]].astype(np.int64), **packed})
+
+
+def _joined(blocks: pa.Table, column: str, dtype: str) -> np.ndarray:
+    return unpack(blocks[column].combine_chunks(), dtype)[0]
 
 
-def _count_unshared(blocks: pa.Table) -> pa.Table:
-    hashes, _ = unpack(blocks["hashes"].combine_chunks(), np.uint32)
-    owners, _ = unpack(blocks["owners"].combine_chunks(), np.int64)
-    _, owners = _sole_owners(hashes, owners)
-    keys, counts = np.unique(owners[owners != _SHARED], return_counts=True)
-    return pa.table({"set_key": keys, "unshared": counts})
+def _summed_counts(blocks: pa.Table) -> pa.Table:
+    keys, numbers = np.unique(_joined(blocks, "owners", "i8"), return_inverse=True)
+    sums = np.bincount(numbers, weights=_joined(blocks, "counts", "u4"))
+    return pa.table({"set_key": keys, "unshared": sums.astype(np.int64)})
