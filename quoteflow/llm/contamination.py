@@ -29,11 +29,15 @@ class Matching:
     One of its windows lies within ``radius`` bits of one of the item's, and it holds at least
     ``threshold`` of the weight of the item's distinct shingles of ``width`` words. A shingle weighs
     less the more items hold it, so that a template which many items share convicts no document.
+
+    An index of up to ``broadcast_rows``, at about 100 bytes each, is broadcast. A larger one gives
+    the same result, but every window of every document is shuffled to meet it.
     """
 
     radius: int = 7
     width: int = 5
     threshold: float = 0.8
+    broadcast_rows: int = 4_000_000
 
     def __post_init__(self):
         if self.radius < 0 or self.width < 1 or not 0 < self.threshold <= 1:
@@ -87,7 +91,7 @@ def _verified_passages(docs: DataFrame, benchmark: DataFrame, matching: Matching
         .withColumn("item_key", F.xxhash64("words"))
     )
     wordings = items.select("item_key", "words").distinct()
-    passages = _passages(texts, _candidates(texts, wordings, matching.radius))
+    passages = _passages(texts, _candidates(texts, wordings, matching))
     weighted = Lookup(_weighted_shingles(wordings, matching.width), weight=F.col("n_shingles"))
     held = F.aggregate(
         "classes",
@@ -130,8 +134,9 @@ def _item_windows(wordings: DataFrame, shapes: list[int]) -> DataFrame:
     )
 
 
-def _candidates(texts: DataFrame, wordings: DataFrame, radius: int) -> DataFrame:
-    """Where an item would start in a text, for all pairs of windows within ``radius``."""
+def _candidates(texts: DataFrame, wordings: DataFrame, matching: Matching) -> DataFrame:
+    """Where an item would start in a text, for all pairs of windows within the radius."""
+    radius = matching.radius
     used = wordings.select(fitting_shape(F.size("words"))).distinct().collect()
     shapes = sorted(row[0] for row in used) or [0]
     index = Lookup(
@@ -139,7 +144,8 @@ def _candidates(texts: DataFrame, wordings: DataFrame, radius: int) -> DataFrame
         .withColumn("block", F.explode(block_keys("shape", "item_fingerprint")))
         .withColumn("flip", F.explode(F.lit(block_flips(radius))))
         .withColumn("block", F.col("block").bitwiseXOR(F.col("flip")))
-        .drop("shape", "flip")
+        .drop("shape", "flip"),
+        matching.broadcast_rows,
     )
     windows = window_fingerprints(texts.select("text_key", words_of("text").alias("words")), shapes)
     probes = windows.withColumn("block", F.explode(block_keys("shape", "fingerprint")))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quoteflow.llm import queries, simhash
-from quoteflow.llm.contamination import drop_contaminated, find_contamination
+from quoteflow.llm.contamination import Matching, drop_contaminated, find_contamination
 from tests.builders import frame
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import documents, prose, words
@@ -91,7 +91,7 @@ def test_similarity_is_the_weighted_share_of_shingles(spark):
 def test_odd_rows_on_both_sides(spark, odd_docs):
     tail = " ".join(words(30_000, 4)[-20:])
     items = [(1, tail), (1, tail), (None, prose(50, 7, "bb")), (2, None), (3, ""), (4, "12 34")]
-    found = find_contamination(odd_docs, benchmark(spark, items))
+    found = find_contamination(odd_docs, benchmark(spark, items), Matching(broadcast_rows=0))
     assert_same_rows(found.select("doc_id", "item_id"), [(4, 1), (7, None)])
     clean = odd_docs.where("NOT (doc_id <=> 4 OR lang <=> 'bb')")
     assert_same_rows(drop_contaminated(odd_docs, benchmark(spark, items)), clean)
