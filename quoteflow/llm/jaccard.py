@@ -147,9 +147,8 @@ def _contenders(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> Da
 
 def _rare_first(contenders: DataFrame, percent: int) -> DataFrame:
     """Each set's shared ``tokens``, rarest first, and the ``cells`` of those in its prefix."""
-    postings = contenders.select(
-        "set_key", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
-    )
+    sized = contenders.withColumn("size", F.size("shingles"))
+    postings = sized.select("set_key", "size", F.explode("shingles").alias("shingle"))
     shared = (
         postings.groupBy("shingle")
         .agg(
