@@ -63,7 +63,8 @@ def format_conversations(
 
     A null text or role is empty. A null turn number comes last in part 0, equal numbers are ordered
     by role and text, and a repeated row is a repeated turn. Rows without a ``conv_id`` form one
-    conversation. Other columns are ignored, and an empty table stays empty.
+    conversation. Turns of one number always share a part. Other columns are ignored, and an empty
+    table stays empty.
     """
     turn = F.struct(
         F.col("turn").isNull().alias("unnumbered"),

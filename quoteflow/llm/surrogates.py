@@ -73,15 +73,15 @@ class Surrogates:
 
 def written_like(mention: Column, kind: Column, surrogate: Column) -> Column:
     """A canonical ``surrogate`` with the case, grouping and country code of ``mention``."""
+    digits = F.length(canonical(mention, kind))
 
     def digit_or_sign(character: Column, at: Column) -> Column:
-        later = F.regexp_count(F.substr(mention, at + 2), F.lit(r"\d"))
-        digit = F.substr(surrogate, F.length(surrogate) - later, F.lit(1))
-        replaced = character.between("0", "9") & (later < F.length(canonical(mention, kind)))
-        return F.when(replaced, digit).otherwise(character)
+        place = digits - F.regexp_count(F.substr(mention, at + 2), F.lit(r"\d"))
+        is_replaced = character.between("0", "9") & (place > 0)
+        return F.when(is_replaced, F.substr(surrogate, place, F.lit(1))).otherwise(character)
 
     grouped = F.array_join(F.transform(F.split(mention, ""), digit_or_sign), "")
-    surplus = F.left(surrogate, F.length(surrogate) - F.length(canonical(mention, kind)))
+    surplus = F.substr(surrogate, digits + 1)
     return (
         F.when(is_number(kind), F.concat(grouped, surplus))
         .when((kind == "email") & (mention == F.upper(mention)), F.upper(surrogate))
