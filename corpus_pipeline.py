@@ -4,16 +4,19 @@ Each stage takes all that the one before it kept. Its result is written to the s
 read back, so no stage is computed twice and a lost executor costs only part of one stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quoteflow.llm.contamination import drop_contaminated
 from quoteflow.llm.jaccard import drop_near_duplicates
 from quoteflow.llm.language import fit_languages, keep_identified
-from quoteflow.llm.packing import pack_along_curve
+from quoteflow.llm.packing import assemble_sequences, pack_along_curve
 from quoteflow.llm.queries import PACKING_END_ID
 from quoteflow.llm.secret_scan import redact_secrets
 from quoteflow.llm.tables import read_table, staged
 from quoteflow.llm.tokens import tokenizer_path
+from quoteflow.session import build_session
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,3 +59,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the padded sequences")
+    arguments = parser.parse_args()
+    pieces = run(build_session("corpus-pipeline"), arguments.tables)
+    assemble_sequences(pieces, pad_id=PACKING_END_ID).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
