@@ -1,11 +1,13 @@
 """What all corpus operators share: reading texts, carrying rows along, and staging results."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteflow.session import work_folder
+from quoteflow.session import shared_folder, work_folder
+from quoteflow.sources.files import Location
 
 ROW = "row"
 
@@ -53,7 +55,19 @@ def staged(rows: DataFrame, label: str) -> DataFrame:
 
     Unlike a checkpoint, the table lets later steps read its narrow columns without the wide ones.
     """
-    spark = rows.sparkSession
-    folder = work_folder(spark, label)
+    return _stored(rows, work_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def staged_briefly(rows: DataFrame) -> Iterator[DataFrame]:
+    """``staged`` for the actions inside the block. Its new folder is removed afterwards."""
+    folder = Location(rows.sparkSession, shared_folder(rows.sparkSession)).new_folder()
+    try:
+        yield _stored(rows, folder.uri)
+    finally:
+        folder.remove()
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

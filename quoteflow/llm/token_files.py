@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from quoteflow.llm.arrays import SLICE_BYTES, bounds_of, pack, slices, unpack
 from quoteflow.llm.huffman import Coded, HuffmanCode, code_lengths
 from quoteflow.llm.ordering import RangeOrder
-from quoteflow.llm.tables import staged
+from quoteflow.llm.tables import staged_briefly
 from quoteflow.llm.tokens import ID_TYPE, TOKENIZED, Vocabulary, texts_to_encode
 
 _DOCUMENTS = "doc_id BIGINT, start BIGINT, n_tokens BIGINT, checkpoints ARRAY<BIGINT>, bits BINARY"
@@ -48,13 +48,13 @@ def write_token_files(
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (rows for rows, _, _ in vocabulary.encode(batches))
 
-    tokenized = staged(texts_to_encode(docs).mapInArrow(tokenize, TOKENIZED), "tokens")
-    code = HuffmanCode(code_lengths(_id_counts(tokenized, vocabulary), max_bits), block_tokens)
-    # Coding comes before the sort, so that the shuffle moves the smallest form of the ids.
-    coded = tokenized.withColumn("coded", _encoded("ids", code, vocabulary.compact_type))
-    order = RangeOrder(coded.drop("ids"), ["doc_id", "text_key"])
-    documents = order.with_total_before("start", F.col("n_tokens"))
-    documents.select("doc_id", "start", "n_tokens", "coded.*").write.parquet(f"{folder}/documents")
+    with staged_briefly(texts_to_encode(docs).mapInArrow(tokenize, TOKENIZED)) as tokenized:
+        code = HuffmanCode(code_lengths(_id_counts(tokenized, vocabulary), max_bits), block_tokens)
+        # Coding comes before the sort, so that the shuffle moves the smallest form of the ids.
+        coded = tokenized.withColumn("coded", _encoded("ids", code, vocabulary.compact_type))
+        order = RangeOrder(coded.drop("ids"), ["doc_id", "text_key"])
+        placed = order.with_total_before("start", F.col("n_tokens"))
+        placed.select("doc_id", "start", "n_tokens", "coded.*").write.parquet(f"{folder}/documents")
     spark.range(0, 1, numPartitions=1).select(
         F.lit(code.lengths.tobytes()).alias("lengths"), F.lit(block_tokens).alias("block_tokens")
     ).write.parquet(f"{folder}/code")

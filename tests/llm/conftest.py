@@ -1,5 +1,7 @@
 import pyarrow.parquet as pq
 import pytest
+from pyspark import SparkContext
+from pyspark.sql.udf import UserDefinedFunction
 
 from tests.llm.corpora import documents, odd_rows, with_clashing_columns
 
@@ -14,6 +16,13 @@ def no_docs(spark):
     return documents(spark, [])
 
 
+@pytest.fixture
+def built_in_only(monkeypatch):
+    """Fail a test whose operator sends any Python to the executors."""
+    monkeypatch.delattr(UserDefinedFunction, "_create_judf")
+    monkeypatch.delattr(SparkContext, "parallelize")
+
+
 @pytest.fixture(scope="session")
 def sample_docs(sample_dir):
     return pq.read_table(f"{sample_dir}/documents.parquet").sort_by("doc_id").to_pylist()

@@ -102,6 +102,7 @@ def test_empty_tables(spark, odd_docs, no_docs):
     assert_same_rows(drop_contaminated(odd_docs, benchmark(spark, [])), odd_docs)
 
 
+@pytest.mark.usefixtures("built_in_only")
 def test_every_item_in_the_sample_is_found(spark, sample_dir, sample_docs):
     items = pq.read_table(f"{sample_dir}/benchmark.parquet").to_pylist()
     verbatim = {

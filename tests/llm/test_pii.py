@@ -21,6 +21,7 @@ TEXTS = {
     "others": "192.0.2.17 / 078-05-1120",
     "names": "Anna Kalomi met Peter Kalomi. Later Dr. Terasi thanked Anna and Terasi.",
     "scripts": "Ирина Каломова / Иван Каломов / Ελένη Καλομίδου / 田中@example.jp",
+    "double": "Mrs Kalo met Mrs Kalo-Terasi.",
     "far": f"{prose(40_000, 1)} kalo.mi7@mail.example.com",
     "clean": "Version 2.0.1 of 2025-03-14, at 3.14159265358979 or 1.2.3.4.5, by The Kalomi Group.",
 }
@@ -80,6 +81,7 @@ def test_names_keep_gender_family_and_later_mentions(new):
     assert first in GIVEN_NAMES["latin female"] and second in GIVEN_NAMES["latin male"]
     assert not {first, family, second, doctor} & {"Anna", "Kalomi", "Peter", "Terasi"}
     assert shape(family) == shape("Kalomi") and family != doctor
+    assert shape(new["double"]) == shape(TEXTS["double"]) and "Terasi" not in new["double"]
 
 
 def test_names_keep_their_script_and_gendered_endings(new):
@@ -110,6 +112,7 @@ def test_odd_and_empty_tables(odd_docs, no_docs):
         assert_same_rows(replace_personal_data(docs, SECRET), docs)
 
 
+@pytest.mark.usefixtures("built_in_only")
 def test_nothing_real_is_left_in_the_sample(spark, sample_dir, sample_docs):
     pattern = re.compile(r"[\w.]+@[\w.]+\w|\(\d{3}\) \d{3}-\d{4}|\b\d{16}\b|\d+(?:\.\d+){3}")
     rows = sorted(rows_of(queries.pii_surrogates(spark, sample_dir)))

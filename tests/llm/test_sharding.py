@@ -67,6 +67,7 @@ def test_odd_and_empty_tables(odd_docs, no_docs):
     assert shard_documents(no_docs, Balance(3)).isEmpty()
 
 
+@pytest.mark.usefixtures("built_in_only")
 def test_the_sample_is_even_and_keeps_equal_texts_together(spark, sample_dir, sample_docs):
     rows = queries.balanced_shards(spark, sample_dir).orderBy("doc_id").collect()
     groups = defaultdict(list)
