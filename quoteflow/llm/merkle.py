@@ -2,8 +2,9 @@
 
 A paragraph is a line. A section starts at a Markdown heading, after a blank line, and after about
 every eighth paragraph, chosen by its own digest. An edit therefore changes only the branch that
-holds it, however much it shifts the text behind it. All digests are SHA-256 in lower-case hex, with
-a different first byte on each level, so that no paragraph can pose as a section.
+holds it, however much it shifts the text behind it. Below each paragraph hang its sentences, so
+that a text of one long paragraph still resembles its edited self. All digests are SHA-256 in
+lower-case hex, with a different first byte on each level, so that no node can pose as another.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 from quoteflow.frames import with_costly_column
 from quoteflow.llm.tables import let
 
-_PARAGRAPH, _SECTION, _ROOT = "\x00", "\x01", "\x02"
+_SENTENCE, _PARAGRAPH, _SECTION, _ROOT = "\x00", "\x01", "\x02", "\x03"
+_SPACE_AFTER_SENTENCE = " (?<=[.!?] )"
 _DIGEST_CHARS = 64
 
 # One digest in eight sorts below this text.
@@ -33,23 +35,19 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
 def merkle_tree(text: Column) -> Column:
     """A struct of ``root`` and ``sections``, each with its ``digest`` and ``paragraphs``.
 
-    A paragraph has its ``digest`` and its number of ``chars``.
+    A paragraph has its ``digest`` and its number of ``chars``, as has each of its ``sentences``.
     """
-    leaves = F.transform(
-        F.split(F.coalesce(text, F.lit("")), "\n"),
-        lambda line: F.struct(
-            _digest(_PARAGRAPH, line).alias("digest"),
-            F.length(line).alias("chars"),
-            line.startswith("#").alias("heading"),
-        ),
+    paragraphs = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), _paragraph)
+    return let(
+        let(paragraphs, _sections),
+        lambda found: F.struct(_digest_above(_ROOT, found).alias("root"), found.alias("sections")),
     )
-    return let(let(leaves, _sections), lambda found: _branch(_ROOT, "root", found, "sections"))
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """1 for two trees with equal roots, else the share of their text in common paragraphs.
+    """1 for two trees with equal roots, else the share of their text in common leaves.
 
-    Each distinct paragraph counts once, by its length. Unequal texts always stay below 1.
+    Each distinct sentence counts once, by its length. Unequal texts always stay below 1.
     """
     mine, theirs = _leaf_labels(one), _leaf_labels(other)
     shared = _labelled_chars(F.array_intersect(mine, theirs))
@@ -93,31 +91,46 @@ def _digest(level: str, content: Column) -> Column:
     return F.sha2(F.concat(F.lit(level), content), 256)
 
 
-def _branch(level: str, name: str, children: Column, children_name: str) -> Column:
-    digest = _digest(level, F.array_join(children["digest"], ""))
-    return F.struct(digest.alias(name), children.alias(children_name))
+def _digest_above(level: str, children: Column) -> Column:
+    return _digest(level, F.array_join(children["digest"], ""))
 
 
-def _sections(leaves: Column) -> Column:
+def _paragraph(line: Column) -> Column:
+    def leaf(sentence: Column) -> Column:
+        digest = _digest(_SENTENCE, sentence)
+        return F.struct(digest.alias("digest"), F.length(sentence).alias("chars"))
+
+    return let(
+        F.transform(F.split(line, _SPACE_AFTER_SENTENCE), leaf),
+        lambda sentences: F.struct(
+            _digest_above(_PARAGRAPH, sentences).alias("digest"),
+            F.length(line).alias("chars"),
+            line.startswith("#").alias("heading"),
+            sentences.alias("sentences"),
+        ),
+    )
+
+
+def _sections(paragraphs: Column) -> Column:
     def starts_section(at: Column) -> Column:
-        previous = F.get(leaves, at - 1)
+        previous = F.get(paragraphs, at - 1)
         closed = (previous["chars"] == 0) | (previous["digest"] < _CLOSING_DIGESTS)
-        return (at == 0) | (at == F.size(leaves)) | closed | F.get(leaves, at)["heading"]
+        return (at == 0) | (at == F.size(paragraphs)) | closed | F.get(paragraphs, at)["heading"]
+
+    def section(start: Column, end: Column) -> Column:
+        run = F.slice(paragraphs, start + 1, end - start)
+        return F.struct(_digest_above(_SECTION, run).alias("digest"), run.alias("paragraphs"))
 
     def between(cuts: Column) -> Column:
-        runs = F.zip_with(
-            F.slice(cuts, 1, F.size(cuts) - 1),
-            F.slice(cuts, 2, F.size(cuts)),
-            lambda start, end: F.slice(leaves, start + 1, end - start),
-        )
-        return F.transform(runs, lambda run: _branch(_SECTION, "digest", run, "paragraphs"))
+        count = F.size(cuts) - 1
+        return F.zip_with(F.slice(cuts, 1, count), F.slice(cuts, 2, count), section)
 
-    return let(F.filter(F.sequence(F.lit(0), F.size(leaves)), starts_section), between)
+    return let(F.filter(F.sequence(F.lit(0), F.size(paragraphs)), starts_section), between)
 
 
 def _leaf_labels(tree: Column) -> Column:
-    """Each paragraph as its digest and length in one string, which set functions can hash."""
-    leaves = F.flatten(tree["sections"]["paragraphs"])
+    """Each sentence as its digest and length in one string, which set functions can hash."""
+    leaves = F.flatten(F.flatten(tree["sections"]["paragraphs"])["sentences"])
     return F.transform(leaves, lambda leaf: F.concat(leaf["digest"], leaf["chars"]))
 
 

@@ -1,6 +1,7 @@
 """Merkle trees against plain hashing, and the edits that they locate."""
 
 import hashlib
+import re
 
 from pyspark.sql import functions as F
 
@@ -16,19 +17,23 @@ def digest(level, content):
     return hashlib.sha256(f"{chr(level)}{content}".encode()).hexdigest()
 
 
+def paragraph_digest(line):
+    return digest(1, "".join(digest(0, sentence) for sentence in re.split("(?<=[.!?]) ", line)))
+
+
 def sections_of(text):
     sections, closed = [], True
     for line in (text or "").split("\n"):
         if closed or line.startswith("#"):
             sections.append([])
         sections[-1].append(line)
-        closed = not line or digest(0, line)[0] in "01"
+        closed = not line or paragraph_digest(line)[0] in "01"
     return sections
 
 
 def root_of(text):
-    branches = ("".join(digest(0, line) for line in section) for section in sections_of(text))
-    return digest(2, "".join(digest(1, branch) for branch in branches))
+    branches = ("".join(map(paragraph_digest, section)) for section in sections_of(text))
+    return digest(3, "".join(digest(2, branch) for branch in branches))
 
 
 def tree_pairs(spark, pairs):
@@ -39,7 +44,7 @@ def tree_pairs(spark, pairs):
 
 def test_roots_equal_plain_hashing_and_differ_with_any_change(spark):
     texts = ["a", "a\n", "\na", "a\n\n", "a\r\n", "a\nb", "b\na", "a\n# b\nc"]
-    texts.append("\n".join(LINES * 100))
+    texts += ["a. b", "a.\nb", "a.  b", "a. b! ", "\n".join(LINES * 100)]
     rows = rows_of(fingerprint_documents(documents(spark, enumerate(texts))).drop("tree"))
     assert_same_rows(rows, enumerate(map(root_of, texts)))
     assert len({fingerprint for _, fingerprint in rows}) == len(texts)
@@ -51,10 +56,11 @@ def test_odd_and_empty_tables(odd_docs, no_docs):
     assert fingerprint_documents(no_docs).isEmpty()
 
 
-def test_likeness_is_the_share_of_text_in_common_paragraphs(spark):
+def test_likeness_is_the_share_of_text_in_common_leaves(spark):
     pairs = [("abc", "abc"), (None, ""), ("abc", "xyz"), ("abcd\nef", "abcd\ng"), ("a\nb", "b\na")]
+    pairs.append(("One. Two.", "One. Three."))
     alike = tree_pairs(spark, pairs).select("doc_id", likeness(F.col("before"), F.col("after")))
-    assert_same_rows(alike, enumerate([1.0, 1.0, 0.0, 4 / 8, 2 / 3]))
+    assert_same_rows(alike, enumerate([1.0, 1.0, 0.0, 4 / 8, 2 / 3, 4 / 15]))
 
 
 def test_edits_are_located_although_they_shift_the_rest(spark):
