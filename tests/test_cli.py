@@ -81,11 +81,11 @@ def test_backfills_and_incremental_loads(run, table, work):
 def test_filling_gaps_closes_them(run, table, work, capsys):
     for clock in ("2025-03-14T19:59:05", "2025-03-14T20:01:10"):
         run("publish", "--symbols", "A", "--as-of", clock)
-    for expected in ("6", "0"):
+    for expected in ("11", "0"):
         run("load-new", "--progress", work.path("offsets"))
-        run("fill-gaps")
+        run("fill-gaps", "--as-of", clock)
         assert capsys.readouterr().out.split()[-1] == expected
-    assert table.read().count() == 8
+    assert table.read().count() == 13
 
 
 def test_quarantine_commands(spark, run, table, work):
