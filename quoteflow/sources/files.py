@@ -70,10 +70,10 @@ class Location:
             stream.close()
         draft.rename(self)
 
-    def move_files_into(self, target: Location) -> None:
+    def move_files_into(self, target: Location) -> list[str]:
         """Move the data files below this folder into ``target``, keeping partition folders.
 
-        A rename mostly waits for the file system, so several run at a time.
+        Returns their new paths. A rename mostly waits for the file system, so several run at once.
         """
         moves = list(self._moves_into(target))
 
@@ -83,6 +83,7 @@ class Location:
 
         with ThreadPoolExecutor(_RENAMING_THREADS) as threads:
             list(threads.map(move, range(0, len(moves), _RENAMES_PER_THREAD)))
+        return [destination.uri for _, destination in moves]
 
     def _moves_into(self, target: Location) -> Iterator[tuple[Location, Location]]:
         target.make_folder()

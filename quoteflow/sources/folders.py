@@ -62,24 +62,26 @@ class ParquetFolder:
         return reader.parquet(self.location.uri)
 
     def append(self, rows: DataFrame, token: str | None = None) -> bool:
-        """Add ``rows``, and return whether they had to be computed.
+        """Add ``rows``, once for each ``token``, and return whether they had to be computed."""
+        if token is not None:
+            return self.append_once(rows, token) is not None
+        write_parquet(with_schema(rows, self.schema), self.location, self.partition_by)
+        return True
+
+    def append_once(self, rows: DataFrame, token: str) -> list[str] | None:
+        """Add ``rows`` and return their files, or ``None`` if ``token`` had been used before.
 
-        Appends with the same ``token`` take effect once, wherever an earlier one was stopped: the
-        rows are written to a hidden folder, and only a complete set of files is moved into view.
+        That holds wherever an earlier append was stopped: the rows are written to a hidden folder,
+        and only a complete set of files is moved into view.
         """
-        rows = with_schema(rows, self.schema)
-        if token is None:
-            write_parquet(rows, self.location, self.partition_by)
-            return True
         attempts = self.location / f"_appends/{token}"
         for name in attempts.names():
             if (attempts / f"{name}/_SUCCESS").exists():
                 (attempts / name).move_files_into(self.location)
-                return False
+                return None
         attempt = attempts.new_folder()
-        write_parquet(rows, attempt, self.partition_by)
+        write_parquet(with_schema(rows, self.schema), attempt, self.partition_by)
         marker = attempt / "_SUCCESS"
         if not marker.exists():
             marker.create_json({})
-        attempt.move_files_into(self.location)
-        return True
+        return attempt.move_files_into(self.location)

@@ -5,7 +5,6 @@ import logging
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from datetime import timedelta
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -168,8 +167,7 @@ class ParquetTopic(Topic):
         self.name = name
         self._folder = ParquetFolder(spark, path, schemas.MESSAGES)
         self._max_batch_bytes = max_batch_bytes
-        self._known_files: set[str] = set()
-        self._known_offsets: dict[int, int] = {}
+        self._last_append: tuple[dict[int, int], list[str]] | None = None
 
     def create(self) -> None:
         """Make the topic exist, so that it can be read before its first message."""
@@ -182,8 +180,8 @@ class ParquetTopic(Topic):
         return self._folder.read().select(*schemas.MESSAGES.names)
 
     def _send(self, values: DataFrame, token: str | None) -> int:
-        partition = F.spark_partition_id()
-        first_free = F.coalesce(offset_for(partition, self._last_offsets()) + 1, F.lit(0))
+        partition, taken = F.spark_partition_id(), self._last_offsets()
+        first_free = F.coalesce(offset_for(partition, taken) + 1, F.lit(0))
         row_number = F.monotonically_increasing_id().bitwiseAND(_ROW_NUMBER_MASK)
         envelope = {
             "msg_offset": first_free + row_number,
@@ -194,16 +192,24 @@ class ParquetTopic(Topic):
             "timestamp_type": F.lit(0),
         }
         tally = Tally(values, sent=F.count("*"))
-        is_new = self._folder.append(tally.rows.withColumns(envelope), token)
-        return tally.counts()["sent"] if is_new else 0
-
-    def _last_offsets(self) -> Offsets:
-        """Where each partition ends. A long-running publisher reads each file only once."""
-        if files := set(self._folder.read_if_present().inputFiles()) - self._known_files:
-            added = self._folder.spark.read.schema(schemas.MESSAGES).parquet(*map(unquote, files))
-            self._known_offsets |= last_offsets(added)
-            self._known_files |= files
-        return self._known_offsets
+        messages = tally.rows.withColumns(envelope)
+        self._last_append = None
+        if token is None:
+            self._folder.append(messages)
+        elif (files := self._folder.append_once(messages, token)) is None:
+            return 0
+        elif files:
+            self._last_append = taken, files
+        return tally.counts()["sent"]
+
+    def _last_offsets(self) -> dict[int, int]:
+        """Where each partition ends. A running stream reads only what its last batch wrote."""
+        if self._last_append is None:
+            stored = self._folder.read_if_present()
+            return last_offsets(stored) if stored.inputFiles() else {}
+        before, files = self._last_append
+        added = self._folder.spark.read.schema(schemas.MESSAGES).parquet(*files)
+        return before | last_offsets(added)
 
 
 def last_offsets(messages: DataFrame) -> dict[int, int]:
