@@ -5,7 +5,7 @@ bounded size, each tile is one matrix product, and only what passes the threshol
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -138,12 +138,15 @@ def correlated_pairs(
 
     Only symbols on the same side of some random hyperplanes are compared (Charikar, 2002). The
     number of planes grows with the symbols, keeping buckets near ``bucket_symbols``; a bucket that
-    is much larger all the same is cut into tiles.
+    is much larger all the same is cut into tiles. Only the first try that finds a pair gives it.
     """
 
     def pairs(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("symbol")
         left, right, value = map(np.concatenate, zip(*_links(tile, threshold), strict=True))
+        for earlier in as_matrix(tile["buckets"]).T[: tile["bucket"][0].as_py() >> planes]:
+            is_new = earlier[left] != earlier[right]
+            left, right, value = left[is_new], right[is_new], value[is_new]
         return pa.table(
             {
                 "symbol_a": tile["symbol"].take(np.minimum(left, right)),
@@ -165,12 +168,8 @@ def correlated_pairs(
         .withColumn("block", F.pmod(F.xxhash64("symbol"), blocks))
         .withColumn("partners", F.sequence(F.lit(0), blocks - 1))
     )
-    return (
-        _tiles(dealt)
-        .applyInArrow(pairs, "symbol_a STRING, symbol_b STRING, correlation DOUBLE")
-        .groupBy("symbol_a", "symbol_b")
-        .agg(F.max("correlation").alias("correlation"))
-    )
+    tiles = _tiles(dealt, carried=["buckets"])
+    return tiles.applyInArrow(pairs, "symbol_a STRING, symbol_b STRING, correlation DOUBLE")
 
 
 def _hash_vectors(vectors: DataFrame, planes: int, tries: int, seed: int) -> DataFrame:
@@ -183,7 +182,8 @@ def _hash_vectors(vectors: DataFrame, planes: int, tries: int, seed: int) -> Dat
         sides = (matrix @ normals > 0).reshape(len(matrix), tries, planes)
         return as_vectors((np.arange(tries) << planes) + sides @ (1 << np.arange(planes)))
 
-    return vectors.withColumn("bucket", F.explode(buckets("vector")))
+    hashed = with_costly_column(vectors, "buckets", buckets("vector"))
+    return hashed.withColumn("bucket", F.explode("buckets"))
 
 
 def _blocks(block_values: int) -> Column:
@@ -191,7 +191,7 @@ def _blocks(block_values: int) -> Column:
     return F.ceil(F.sum(F.size("vector")) / block_values)
 
 
-def _tiles(vectors: DataFrame) -> GroupedData:
+def _tiles(vectors: DataFrame, carried: Sequence[str] = ()) -> GroupedData:
     """Group a bucket's vectors once for each pair of their ``block`` and one of ``partners``."""
     block, partner = F.col("block"), F.col("partner")
     return (
@@ -203,6 +203,7 @@ def _tiles(vectors: DataFrame) -> GroupedData:
             "block",
             "symbol",
             "vector",
+            *carried,
         )
         .groupBy("bucket", "row_block", "column_block")
     )

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quoteflow.frames import materialize
 from quoteflow.functions.times import (
     DAY,
     MINUTE,
@@ -72,7 +73,7 @@ def audit_runs(runs: DataFrame, prices: DataFrame) -> DataFrame:
     open_ended = F.coalesce("ended_at", F.timestamp_micros(F.lit(_END_OF_TIME_MICROS)))
     edges = F.create_map(F.lit(start), "started_at", F.lit(end), open_ended)
     timed = prices.where(F.col("processing_time").isNotNull())
-    timeline = (
+    timeline = materialize(
         runs.select("run_id", "run_state", F.explode(edges).alias("event", "at"))
         .unionByName(loads(timed, "written"), allowMissingColumns=True)
         .unionByName(loads(first_loads(prices), "new"), allowMissingColumns=True)
