@@ -30,22 +30,23 @@ class RangeOrder:
     The cuts are drawn once, from the key columns alone, and then stand in the plan as constants.
     A repeated task therefore rebuilds the same range, which ``repartitionByRange`` does not promise
     across jobs. Results never depend on where the cuts fall. ``rows`` are read several times.
+    Ranges are even in their number of rows, or else in their sum of the column ``size``.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], size: str | None = None):
         self._rows, self._keys = rows, list(keys)
-        narrow = rows.select(*keys)
-        ranges = shuffle_partitions(rows.sparkSession)
-        share = min(1.0, ranges * SAMPLES_PER_RANGE / max(narrow.count(), 1))
+        weight = F.col(size) if size else F.lit(1)
+        wanted = shuffle_partitions(rows.sparkSession) * SAMPLES_PER_RANGE
+        chance = weight * (wanted / (rows.agg(F.sum(weight)).first()[0] or 1))
+        weighed = rows.select(*keys, chance.alias("_chance"))
         drawn = sorted(
-            narrow.sample(share, seed=0).collect(),
+            weighed.where(F.rand(0) < F.col("_chance")).drop("_chance").collect(),
             key=lambda row: [(value is not None, value or 0) for value in row],
         )
         cuts = dict.fromkeys(drawn[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE])
         self._last = len(cuts)
-        self._cuts = F.from_json(
-            F.lit(json.dumps([cut.asDict() for cut in cuts])), ArrayType(narrow.schema)
-        )
+        listed = json.dumps([cut.asDict() for cut in cuts])
+        self._cuts = F.from_json(F.lit(listed), ArrayType(rows.select(*keys).schema))
         self._range = count_at_most(self._cuts, len(cuts), F.struct(*keys))
 
     def with_total_before(self, name: str, weight: Column, by: Sequence[str] = ()) -> DataFrame:

@@ -53,7 +53,8 @@ def pack_along_curve(
                 yield _pieces(batch[part], id_type, sequence_tokens)
 
     located = texts_to_encode(docs).mapInArrow(locate, f"{TOKENIZED}, curve_key BIGINT")
-    order = RangeOrder(staged(located, "tokens"), ["curve_key", "doc_id", "text_key"])
+    # Long documents lie close together on the curve, so ranges are cut by tokens, not by rows.
+    order = RangeOrder(staged(located, "tokens"), ["curve_key", "doc_id", "text_key"], "n_tokens")
     return order.with_total_before("position", F.col("n_tokens")).mapInArrow(cut, _PIECES)
 
 

@@ -31,6 +31,13 @@ def test_totals_restart_for_each_group(spark):
     assert_same_rows(counted.select("id", "place"), [(n, n // 3) for n in range(900)])
 
 
+def test_ranges_can_be_even_in_size_where_large_rows_bunch_up(spark):
+    rows = spark.range(20_000).withColumn("size", F.when(F.col("id") < 1000, 100).otherwise(1))
+    totals = RangeOrder(rows, ["id"], "size").with_total_before("before", F.col("size"))
+    loads = [load for _, load in totals.groupBy(F.spark_partition_id()).sum("size").collect()]
+    assert max(loads) < sum(loads) / 4
+
+
 def test_successors_cross_ranges_and_wrap_around(spark):
     for keys in ([None, *range(300), 299, *range(300, 600)], [5], []):
         paired = RangeOrder(shuffled_keys(spark, keys), ["key"]).with_next("next", "label")
