@@ -59,7 +59,7 @@ def json_parse(text: Column, schema: DataType) -> Column:
     def only_value(values: Column) -> Column:
         is_whole = (F.size(values) == 2) & (F.get(values, 1)[_SEAL] == seal)
         value = values[0].dropFields(_SEAL) if is_struct else values[0]
-        return F.when(is_whole & ~text.rlike(_BARE_STRAY), value)
+        return F.when(is_whole & ~(_may_be_stray(text) & text.rlike(_BARE_STRAY)), value)
 
     # Passing the result through a lambda lets it be used three times but computed once.
     parsed = F.array(F.from_json(sealed, ArrayType(element), {"allowSingleQuotes": "false"}))
@@ -86,8 +86,10 @@ def parse_quote(value: Column, price_type: DataType = FloatType()) -> Column:
         after_mark_from_end(6).alias("timestamp"),
         after_mark_from_end(2).alias("market_timestamp"),
     )
-    checked = F.regexp_replace(payload_text(value), _QUOTED_STRAY_PRICE, "$1null")
-    parsed = json_parse(checked, quote_schema(price_type))
+    valid = payload_text(value)
+    cleared = F.when(_may_be_stray(text), F.regexp_replace(valid, _QUOTED_STRAY_PRICE, "$1null"))
+    checked = F.array(cleared.otherwise(valid))
+    parsed = F.transform(checked, lambda once: json_parse(once, quote_schema(price_type)))[0]
     return F.when(text.rlike(_USUAL_QUOTE), cut).otherwise(parsed)
 
 
@@ -113,3 +115,8 @@ def json_key_types(value: Column) -> Column:
     parsed = F.transform(entries, lambda entry: member(entry["key"], type_of(entry["value"])))
     usual = [member(F.lit(k), F.lit("number" if k == "price" else "string")) for k in QUOTE_FIELDS]
     return F.when(value.cast("string").rlike(_USUAL_QUOTE), F.array(*usual)).otherwise(parsed)
+
+
+def _may_be_stray(text: Column) -> Column:
+    """A cheap test that spares nearly all payloads the patterns for stray infinities."""
+    return text.contains("INF") | text.contains("+Infinity")
