@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quoteflow.frames import with_schema
 from quoteflow.functions.times import clock
@@ -52,13 +53,16 @@ def check_required(rows: DataFrame) -> int:
     return offered
 
 
-def conform(rows: DataFrame, as_of: datetime | None = None) -> DataFrame:
+def conform(
+    rows: DataFrame, as_of: datetime | None = None, schema: StructType = PRICES
+) -> DataFrame:
     """Select the table's columns by name, with its types.
 
-    An omitted ``processing_time`` gets the clock and an omitted ``market_timestamp`` is null.
+    An omitted ``processing_time`` gets the clock, and any other omitted optional column is null.
     Explicit nulls stay null.
     """
-    given = {name.lower() for name in rows.columns}
-    defaults = {"market_timestamp": F.lit(None), "processing_time": clock(as_of)}
+    given = {*REQUIRED_COLUMNS, *(name.lower() for name in rows.columns)}
+    defaults = {name.lower(): F.lit(None) for name in schema.names}
+    defaults["processing_time"] = clock(as_of)
     filled = rows.withColumns({name: v for name, v in defaults.items() if name not in given})
-    return with_schema(filled, PRICES)
+    return with_schema(filled, schema)

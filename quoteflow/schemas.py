@@ -83,6 +83,9 @@ PRICES = _schema(
 # Columns of the price table that never hold a null.
 REQUIRED_COLUMNS = ("symbol", "price", "timestamp")
 
+# Optional columns of a price table that also keeps what payloads hold beyond the quote.
+EXTRA_COLUMNS = _schema(volume=LongType(), extras=StringType())
+
 LOAD_RUNS = _schema(
     run_id=LongType(),
     started_at=TimestampType(),

@@ -18,6 +18,7 @@ from quoteflow.functions.times import as_utc
 from quoteflow.operators.feed import DEFAULT_SYMBOLS, LOOKBACK, POLL_PERIOD, Watchlist
 from quoteflow.operators.ingest import LoadRules, Transform
 from quoteflow.sources.folders import ParquetFolder
+from quoteflow.sources.rehearsal import REHEARSAL, RehearsalTable
 from quoteflow.sources.secrets import scrub
 from quoteflow.sources.topic import DEFAULT_BROKERS, DEFAULT_TOPIC, KafkaTopic, ParquetTopic, Topic
 from quoteflow.sources.warehouse import (
@@ -85,7 +86,7 @@ class Settings:
     namespace: str = _setting(DEFAULT_NAMESPACE, "namespace of the price table")
     table: str = _setting(DEFAULT_TABLE, "name of the price table")
     namespace_path: str | None = _setting(None, "folder in which the namespace keeps its tables")
-    connector: str | None = _setting(None, "Spark format of an outside warehouse, such as jdbc")
+    connector: str | None = _setting(None, "a warehouse's Spark format, such as jdbc, or rehearsal")
     connector_options: Mapping[str, str] = _options("that connector's options, as a JSON object")
 
     bars_path: str | None = _setting(None, "folder of minute bars")
@@ -132,6 +133,8 @@ class Settings:
 
     def open_table(self, spark: SparkSession) -> PriceTable:
         name, folder = (self.namespace, self.table), self.namespace_path
+        if self.connector == REHEARSAL:
+            return RehearsalTable(spark, self._required("namespace_path"), *name, self.as_of)
         if self.connector:
             return ConnectorTable(spark, self.connector, self.connector_options, *name)
         if self.catalog or spark.conf.get("spark.sql.catalogImplementation") != "in-memory":

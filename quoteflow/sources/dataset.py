@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 from quoteflow import schemas
 from quoteflow.sources.files import Location
 from quoteflow.sources.topic import ParquetTopic
+from quoteflow.sources.warehouse import current_folder
 
 
 @dataclass(frozen=True)
@@ -53,8 +54,9 @@ class Dataset:
         return self._read("load_runs", schemas.LOAD_RUNS)
 
     def _path(self, table: str) -> str:
-        suffixed = Location(self.spark, self.folder) / f"{table}.parquet"
-        return suffixed.uri if suffixed.exists() else suffixed.uri.removesuffix(".parquet")
+        folder = Location(self.spark, self.folder)
+        suffixed = folder / f"{table}.parquet"
+        return (suffixed if suffixed.exists() else current_folder(folder / table)).uri
 
     def _read(self, table: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self._path(table))

@@ -4,18 +4,18 @@ import logging
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from datetime import UTC, datetime
-from functools import cached_property
-from typing import Any
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quoteflow import schemas
-from quoteflow.frames import cached, empty_frame
+from quoteflow.frames import as_struct, cached, empty_frame
 from quoteflow.functions.times import as_utc, clock
 from quoteflow.operators.constraints import check_required, conform, enforce_not_null
 from quoteflow.operators.monitor import FRESHNESS_WINDOW
-from quoteflow.sources.files import Location
+from quoteflow.sources.files import Journal, Location
 from quoteflow.sources.folders import ParquetFolder, timestamp_statistics
 from quoteflow.sources.secrets import redact
 
@@ -25,12 +25,21 @@ log = logging.getLogger(__name__)
 DEFAULT_NAMESPACE = "PUBLIC"
 DEFAULT_TABLE = "STOCK_PRICES"
 
-_STANDARD_TYPES = {"string": "VARCHAR", "double": "DOUBLE PRECISION", "timestamp": "TIMESTAMP"}
+# A table's rewrites lie beside its first folder, together with the records of its changes.
+_REWRITES, _CHANGES = "-rewrites", "_changes"
 
 # Options that describe a scan of the whole table, and cannot stand beside a query.
 _SCAN_OPTIONS = ("dbtable", "partitioncolumn", "lowerbound", "upperbound")
 
 
+class Census(NamedTuple):
+    """A table's rows: all, those without a load time, and those loaded in the last hour."""
+
+    table_rows: int
+    unstamped_rows: int
+    record_count: int
+
+
 class PriceTable(ABC):
     """An append-only table with the ``PRICES`` columns and no key.
 
@@ -59,7 +68,7 @@ class PriceTable(ABC):
 
         Where the table can recognise a ``token``, appends that repeat it add nothing.
         """
-        self._write(enforce_not_null(conform(rows, self.as_of)), token)
+        self._write(enforce_not_null(self._conform(rows)), token)
 
     def append_all_or_nothing(self, rows: DataFrame) -> int:
         """Check every row before writing any, and return their number.
@@ -81,7 +90,17 @@ class PriceTable(ABC):
 
     def count_fresh(self, as_of: datetime | None = None) -> int:
         """The number of rows loaded in the hour before ``as_of``, or later."""
-        return self.count(as_utc(as_of or datetime.now(UTC)) - FRESHNESS_WINDOW)
+        return self.count(_fresh_since(as_of))
+
+    def census(self, as_of: datetime | None = None) -> Census:
+        """Three counts from one pass over the load times."""
+        loaded = F.col("processing_time")
+        is_fresh = loaded >= clock(_fresh_since(as_of))
+        counts = self.read().agg(F.count("*"), F.count_if(loaded.isNull()), F.count_if(is_fresh))
+        return Census(*counts.first())
+
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        return conform(rows, self.as_of)
 
     @abstractmethod
     def _write(self, rows: DataFrame, token: str | None) -> None:
@@ -107,7 +126,7 @@ class CatalogTable(PriceTable):
         self.namespace = _identifier(catalog, namespace or DEFAULT_NAMESPACE)
         self.name = f"{self.namespace}.{_identifier(name)}"
         self._namespace_folder = Location(spark, location) if location else None
-        self._table_folder = self._namespace_folder / name.lower() if location else None
+        self._folder_name = name.lower()
 
     def provision(self) -> None:
         self.create_namespace()
@@ -123,11 +142,49 @@ class CatalogTable(PriceTable):
         if self.as_of:
             insert_clock = f"TIMESTAMP '{as_utc(self.as_of).isoformat()}'"
         rules = _column_rules(insert_clock)
+        schema, folder = self._last_declared()
         columns = ", ".join(
             f"`{column.name}` {column.dataType.simpleString()} {rules.get(column.name, '')}"
-            for column in schemas.PRICES
+            for column in schema
         )
-        self._create("TABLE", self.name, f"({columns}) USING parquet", self._table_folder)
+        self._create("TABLE", self.name, f"({columns}) USING parquet", folder)
+
+    def add_columns(self, columns: StructType) -> None:
+        """Add the optional ``columns`` that are absent. No file is rewritten: old rows read null.
+
+        Raises ``ValueError`` if one of them is there already with another type.
+        """
+        stored = {field.name.lower(): field.dataType for field in self.read().schema}
+        for field in columns:
+            if stored.get(field.name.lower(), field.dataType) != field.dataType:
+                raise ValueError(f"{self.name} has a column {field.name} of another type")
+        if absent := [field for field in columns if field.name.lower() not in stored]:
+            statement = f"ALTER TABLE IDENTIFIER(:name) ADD COLUMNS ({StructType(absent).toDDL()})"
+            self.spark.sql(statement, {"name": self.name})
+            self._record_change()
+
+    def folder(self) -> Location:
+        """Where the table's files are at present."""
+        described = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name)", {"name": self.name})
+        details = {row.col_name: row.data_type for row in described.collect()}
+        if details.get("Provider", "").lower() != "parquet" or "# Partition Information" in details:
+            raise ValueError(f"{self.name} must be an unpartitioned Parquet table for this job")
+        return Location(self.spark, details["Location"])
+
+    def rewrites(self) -> Location:
+        """The folder, beside the table's first one, that holds its rewritten versions."""
+        parent = self._namespace_folder
+        if parent is None:
+            statement = "DESCRIBE NAMESPACE IDENTIFIER(:name)"
+            details = dict(self.spark.sql(statement, {"name": self.namespace}).collect())
+            parent = Location(self.spark, details["Location"])
+        return parent / (self._folder_name + _REWRITES)
+
+    def switch_to(self, folder: Location) -> None:
+        """Make the files in ``folder`` the table's rows, in one step. The old files stay."""
+        names = {"name": self.name, "at": folder.absolute_uri()}
+        self.spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :at", names)
+        self._record_change()
 
     def read(self) -> DataFrame:
         self.spark.catalog.refreshTable(self.name)
@@ -136,6 +193,25 @@ class CatalogTable(PriceTable):
     def read_stream(self) -> DataFrame:
         return self.spark.readStream.table(self.name)
 
+    def _changes(self) -> Journal:
+        """The table's columns and folder, which a catalog without a metastore would forget."""
+        return Journal(self.rewrites() / _CHANGES)
+
+    def _record_change(self) -> None:
+        changes = self._changes()
+        record = {"columns": self.read().schema.simpleString(), "folder": self.folder().uri}
+        changes.add(changes.latest()[0] + 1, record)
+
+    def _last_declared(self) -> tuple[StructType, Location | None]:
+        if self._namespace_folder is None:
+            return schemas.PRICES, None
+        if record := self._changes().latest()[1]:
+            return as_struct(record["columns"]), Location(self.spark, record["folder"])
+        return schemas.PRICES, self._namespace_folder / self._folder_name
+
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        return conform(rows, self.as_of, self.spark.table(self.name).schema)
+
     def _create(self, kind: str, name: str, definition: str, folder: Location | None) -> None:
         statement = f"CREATE {kind} IF NOT EXISTS IDENTIFIER(:name) {definition}"
         if folder:
@@ -151,17 +227,9 @@ class CatalogTable(PriceTable):
             with timestamp_statistics(rows.sparkSession):
                 rows.write.insertInto(self.name)
         else:
-            ParquetFolder(self.spark, self._stored_folder, schemas.PRICES).append(rows, token)
+            ParquetFolder(self.spark, self.folder().uri, rows.schema).append(rows, token)
         self.spark.catalog.refreshTable(self.name)
 
-    @cached_property
-    def _stored_folder(self) -> str:
-        described = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name)", {"name": self.name})
-        details = {row.col_name: row.data_type for row in described.collect()}
-        if details.get("Provider", "").lower() != "parquet" or "# Partition Information" in details:
-            raise ValueError(f"{self.name} must be an unpartitioned Parquet table for this job")
-        return details["Location"]
-
 
 class ConnectorTable(PriceTable):
     """A table reached through any Spark connector that takes ``dbtable``, such as ``jdbc``.
@@ -171,9 +239,12 @@ class ConnectorTable(PriceTable):
     ``preactions`` for other connectors; counts use the option ``query``. With the option ``path``,
     the connector is taken to be a file format, for which Spark does that work.
 
-    Tokens are not recognised, so a replayed append repeats its rows.
+    Tokens are not recognised, so a replayed append repeats its rows. JDBC inserts by column name,
+    so there the warehouse's own default fills an omitted ``processing_time``.
     """
 
+    type_names = {"string": "VARCHAR", "double": "DOUBLE PRECISION", "timestamp": "TIMESTAMP"}
+
     def __init__(
         self,
         spark: SparkSession,
@@ -187,6 +258,7 @@ class ConnectorTable(PriceTable):
         self.data_format = data_format
         self.options = {"dbtable": f"{namespace or DEFAULT_NAMESPACE}.{name}", **options}
         self._runs_sql = "path" not in options
+        self._inserts_by_name = data_format.lower() == "jdbc"
 
     def provision(self) -> None:
         no_rows = empty_frame(self.spark, schemas.PRICES)
@@ -204,7 +276,7 @@ class ConnectorTable(PriceTable):
         table = self.options["dbtable"]
         rules = _column_rules(_timestamp_literal(self.as_of) if self.as_of else "CURRENT_TIMESTAMP")
         columns = ", ".join(
-            f'"{name}" {_STANDARD_TYPES[kind]} {rules.get(name, "")}'.rstrip()
+            f'"{name}" {self.type_names[kind]} {rules.get(name, "")}'.rstrip()
             for name, kind in ((field.name, field.dataType.typeName()) for field in schemas.PRICES)
         )
         namespace = table.rpartition(".")[0]
@@ -217,7 +289,18 @@ class ConnectorTable(PriceTable):
         query = f"SELECT COUNT(*) AS record_count FROM {self.options['dbtable']}"
         if loaded_since:
             query += f' WHERE "processing_time" >= {_timestamp_literal(loaded_since)}'
-        return int(self._ask(query))
+        return int(self._ask(query)[0])
+
+    def census(self, as_of: datetime | None = None) -> Census:
+        if not self._runs_sql:
+            return super().census(as_of)
+        since = _timestamp_literal(_fresh_since(as_of))
+        counts = self._ask(
+            'SELECT COUNT(*) AS table_rows, COUNT(*) - COUNT("processing_time") AS unstamped_rows, '
+            f'COUNT(CASE WHEN "processing_time" >= {since} THEN 1 END) AS record_count '
+            f"FROM {self.options['dbtable']}"
+        )
+        return Census(*map(int, counts))
 
     def read(self) -> DataFrame:
         stored = self.spark.read.format(self.data_format).options(**self.options).load()
@@ -227,6 +310,12 @@ class ConnectorTable(PriceTable):
         stored = self.spark.readStream.format(self.data_format).options(**self.options).load()
         return conform(stored, self.as_of)
 
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        conformed = super()._conform(rows)
+        if self._inserts_by_name and "processing_time" not in map(str.lower, rows.columns):
+            return conformed.drop("processing_time")
+        return conformed
+
     def _write(self, rows: DataFrame, token: str | None) -> None:
         # Counting first meets any bad row before a task has committed. It also completes the
         # caller's tallies, which a connector's own job may never report.
@@ -237,11 +326,17 @@ class ConnectorTable(PriceTable):
     def _save(self, rows: DataFrame, **extra: str) -> None:
         rows.write.format(self.data_format).options(**self.options | extra).mode("append").save()
 
-    def _ask(self, query: str, **extra: str) -> Any:
-        """The single value that the warehouse gives for ``query``."""
+    def _ask(self, query: str, **extra: str) -> Row:
+        """The single row that the warehouse gives for ``query``."""
         kept = {key: text for key, text in self.options.items() if key.lower() not in _SCAN_OPTIONS}
         reader = self.spark.read.format(self.data_format).options(**kept | extra, query=query)
-        return reader.load().collect()[0][0]
+        return reader.load().collect()[0]
+
+
+def current_folder(first: Location) -> Location:
+    """Where the files are of the catalog table that was created in the folder ``first``."""
+    _, record = Journal(Location(first.spark, first.uri + _REWRITES) / _CHANGES).latest()
+    return Location(first.spark, record["folder"]) if record else first
 
 
 def run_sql(
@@ -269,6 +364,10 @@ def run_sql(
             shadowed.createOrReplaceTempView(view)
 
 
+def _fresh_since(as_of: datetime | None) -> datetime:
+    return as_utc(as_of or datetime.now(UTC)) - FRESHNESS_WINDOW
+
+
 def _column_rules(insert_clock: str) -> dict[str, str]:
     required = dict.fromkeys(schemas.REQUIRED_COLUMNS, "NOT NULL")
     return required | {"processing_time": f"DEFAULT {insert_clock}"}
