@@ -24,6 +24,10 @@ _QUOTED_STRAY_PRICE = rf'("price"\s*+:\s*+)"{_STRAY_INFINITY}"'
 
 _SEAL = "_seal"
 
+# Wrapping makes every leaf a string that still shows its type: "a" becomes "|a", and 1.50 "1.50|".
+_WRAP_LEAVES = (rf'"({_STRING_BODY})"|([^\s"{{}}\[\],:]++)', '"$2|$1"')
+_UNWRAP_LEAVES = (rf'(")\|({_STRING_BODY}")|"([^"|]++)\|"', "$1$2$3")
+
 # Printable ASCII without quotation marks or backslashes.
 _PLAIN_STRING = r'"[#-\[ !\]-~]*+"'
 _PLAIN_NUMBER = r"(?:0|[1-9]\d{0,15}+)(?:\.\d{1,20}+)?"
@@ -117,6 +121,52 @@ def json_key_types(value: Column) -> Column:
     return F.when(value.cast("string").rlike(_USUAL_QUOTE), F.array(*usual)).otherwise(parsed)
 
 
+def beyond_quote(value: Column) -> Column:
+    """The ``volume`` and ``extras`` of a payload that is known to be a JSON object.
+
+    ``volume`` is that key's value if it is a bare integer that fits 64 bits. ``extras`` is a JSON
+    object of all other members that are no quote field, or null if there are none. Values keep
+    their type and nesting, and numbers their digits. Of a repeated key, the last value counts.
+    """
+
+    def quoted(text: Column) -> Column:
+        return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+
+    def written(member: Column) -> Column:
+        leaf_or_nested = member["value"]
+        is_nested = F.left(leaf_or_nested, F.lit(1)).isin("{", "[")
+        as_json = F.when(is_nested, leaf_or_nested).otherwise(quoted(leaf_or_nested))
+        return F.concat(quoted(member["key"]), F.lit(":"), as_json)
+
+    def volume_in(member: Column) -> Column:
+        digits = F.regexp_extract(member["value"], r"\A(-?\d++)\|", 1)
+        return F.when(member["key"] == "|volume", digits.try_cast("long"))
+
+    def is_extra(member: Column) -> Column:
+        is_known = member["key"].isin([f"|{name}" for name in QUOTE_FIELDS])
+        return ~is_known & volume_in(member).isNull()
+
+    def last_of_each_key(members: Column) -> Column:
+        def is_last(member: Column, at: Column) -> Column:
+            later = F.slice(members, at + 2, F.size(members))
+            return ~F.array_contains(later["key"], member["key"])
+
+        return F.filter(members, is_last)
+
+    def divided(members: Column) -> Column:
+        listed = F.array_join(F.transform(F.filter(members, is_extra), written), ",")
+        extras = F.concat(F.lit("{"), F.regexp_replace(listed, *_UNWRAP_LEAVES), F.lit("}"))
+        return F.struct(
+            F.array_max(F.transform(members, volume_in)).alias("volume"),
+            F.when(F.exists(members, is_extra), extras).alias("extras"),
+        )
+
+    text = value.cast("string")
+    wrapped = F.from_json(F.regexp_replace(text, *_WRAP_LEAVES), "MAP<STRING, STRING>")
+    members = F.transform(F.array(F.map_entries(wrapped)), last_of_each_key)
+    return F.when(~text.rlike(_USUAL_QUOTE), F.transform(members, divided)[0])
+
+
 def _may_be_stray(text: Column) -> Column:
     """A cheap test that spares nearly all payloads the patterns for stray infinities."""
     return text.contains("INF") | text.contains("+Infinity")

@@ -1,16 +1,19 @@
 """Loading the whole topic into the price table."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteflow.frames import Tally
+from quoteflow import schemas
+from quoteflow.frames import Tally, with_costly_column
+from quoteflow.functions.payloads import beyond_quote
 from quoteflow.operators.ingest import MESSAGE_ID, LoadRules, is_valid, process_quotes
 from quoteflow.operators.monitor import preview
 from quoteflow.sources.topic import Topic
-from quoteflow.sources.warehouse import PriceTable
+from quoteflow.sources.warehouse import CatalogTable, PriceTable
 
 log = logging.getLogger(__name__)
 
@@ -32,10 +35,12 @@ class RunReport(LoadReport):
     record_count: int
 
 
-def load_parsed(parsed: DataFrame, table: PriceTable, rules: LoadRules) -> LoadReport:
-    """Validate, stamp and append messages that ``rules`` have already parsed."""
+def load_parsed(
+    parsed: DataFrame, table: PriceTable, rules: LoadRules, keep: Sequence[str] = ()
+) -> LoadReport:
+    """Validate, stamp and append parsed messages, with their further columns in ``keep``."""
     messages = Tally(parsed, rows_read=F.count("*"), rows_valid=F.count_if(is_valid()))
-    rows = rules.price_rows(messages.rows)
+    rows = rules.price_rows(messages.rows, keep)
     if rules.strict:
         written = table.append_all_or_nothing(rows)
     else:
@@ -55,6 +60,20 @@ def load_topic(topic: Topic, table: PriceTable, rules: LoadRules = LoadRules())
     return load_parsed(rules.parse(topic.read()), table, rules)
 
 
+def load_with_extras(
+    topic: Topic, table: CatalogTable, rules: LoadRules = LoadRules()
+) -> LoadReport:
+    """``load_topic``, but keep the payloads' further keys as ``volume`` and ``extras``.
+
+    The table first gains those columns if it lacks them. Stored rows read null there, as do the
+    rows of writers that know only the five old columns.
+    """
+    table.add_columns(schemas.EXTRA_COLUMNS)
+    further = F.when(is_valid(), beyond_quote(F.col("value")))
+    parsed = with_costly_column(rules.parse(topic.read()), "further", further)
+    return load_parsed(parsed.select("*", "further.*"), table, rules, schemas.EXTRA_COLUMNS.names)
+
+
 def scheduled_run(topic: Topic, table: PriceTable, rules: LoadRules = LoadRules()) -> RunReport:
     """Ensure that the table exists, load the topic into it and measure how fresh it is."""
     table.provision()
