@@ -63,11 +63,26 @@ def compare_with_bars(
 def bad_ticks(
     prices: DataFrame, low_ratio: float = 0.95, high_ratio: float = 1.05, min_ticks: int = 5
 ) -> DataFrame:
-    """The ticks that lie far from the exact median of their symbol and hour.
+    """The ticks that lie far from the exact median of their symbol and hour."""
+    hourly = with_hour(ticks(prices))
+    suspects = stray_prices(hourly, low_ratio, high_ratio, min_ticks)
+    return hourly.join(suspects, ["symbol", "hour", "price"]).select(
+        "symbol", "timestamp", "price", "median_price", "ratio", "group_ticks"
+    )
+
+
+def with_hour(quotes: DataFrame) -> DataFrame:
+    """Add the number of each poll time's UTC ``hour``."""
+    return quotes.withColumn("hour", period_number("timestamp", HOUR))
+
+
+def stray_prices(
+    hourly: DataFrame, low_ratio: float, high_ratio: float, min_ticks: int
+) -> DataFrame:
+    """Each ``symbol, hour, price`` whose ratio to the hour's exact median is out of bounds.
 
     The median is read off a count per distinct price, which stays short however busy the hour was.
     """
-    hourly = ticks(prices).withColumn("hour", period_number("timestamp", HOUR))
     by_price = Window.partitionBy("symbol", "hour").orderBy("price")
 
     def least_price(condition: Column) -> Column:
@@ -75,7 +90,7 @@ def bad_ticks(
 
     twice_reached, size = 2 * F.col("reached"), F.col("group_ticks")
     median = (least_price(twice_reached >= size) + least_price(twice_reached > size)) / 2
-    suspect_prices = (
+    return (
         hourly.groupBy("symbol", "hour", "price")
         .count()
         .withColumn("reached", F.sum("count").over(up_to_row(by_price)))
@@ -84,9 +99,6 @@ def bad_ticks(
         .withColumn("ratio", F.col("price") / F.col("median_price"))
         .where((size >= min_ticks) & ~F.col("ratio").between(low_ratio, high_ratio))
     )
-    return hourly.join(suspect_prices, ["symbol", "hour", "price"]).select(
-        "symbol", "timestamp", "price", "median_price", "ratio", "group_ticks"
-    )
 
 
 def corrections(prices: DataFrame) -> DataFrame:
