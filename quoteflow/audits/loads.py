@@ -19,11 +19,14 @@ from quoteflow.functions.times import (
     utc_date,
 )
 from quoteflow.operators.feed import POLL_PERIOD, Watchlist, watched_symbols
-from quoteflow.operators.ingest import loadable_quotes
+from quoteflow.operators.ingest import MESSAGE_ID, loadable_quotes
+from quoteflow.operators.joins import Lookup
 from quoteflow.operators.monitor import FRESHNESS_WINDOW
 from quoteflow.operators.ordered import running_max, running_sum, time_slice, with_running
 from quoteflow.operators.series import first_loads
 
+RUNS_PER_BLOCK = 1024
+
 # Later than any load time, and still clear of overflow.
 _END_OF_TIME_MICROS = 1 << 62
 # Sets would keep every NaN apart. No 32-bit price can have this value.
@@ -101,6 +104,53 @@ def audit_runs(runs: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
+def lost_messages(
+    messages: DataFrame, prices: DataFrame, runs: DataFrame, runs_per_block: int = RUNS_PER_BLOCK
+) -> DataFrame:
+    """The loadable messages that finished runs lost, with their number and the first of them.
+
+    Each run reads the whole topic, so it lost what was sent before its start and not stored by its
+    end. ``stored_at`` is when the quote was first loaded after all, or null if it never was. Runs
+    are packed into arrays of about ``runs_per_block``, so no message and run form a row together.
+    """
+    quote = ["symbol", "timestamp", "price"]
+    narrow_price = F.col("price").cast("float")
+    first_stored = (
+        prices.where(F.col("processing_time").isNotNull())
+        .withColumn("price", narrow_price)
+        .groupBy(*quote)
+        .agg(F.min("processing_time").alias("stored_at"))
+    )
+    finished = runs.where(F.col("ended_at").isNotNull())
+    blocks = finished.count() // runs_per_block + 1
+    packed = finished.groupBy(F.pmod(F.hash("run_id"), F.lit(blocks)).alias("block")).agg(
+        F.collect_list(F.struct("started_at", "run_id", "ended_at")).alias("runs")
+    )
+
+    def lost_it(run: Column) -> Column:
+        in_time = (F.col("stored_at") <= run["ended_at"]).eqNullSafe(True)
+        return (F.col("sent_at") < run["started_at"]) & ~in_time
+
+    sent = (
+        loadable_quotes(messages)
+        .withColumn("price", narrow_price)
+        .select(*MESSAGE_ID, "sent_at", *quote)
+        .join(first_stored, quote, "left")
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    )
+    return (
+        Lookup(packed, weight=F.size("runs"))
+        .join_to(sent, ["block"], "msg_offset")
+        .withColumn("losers", F.filter("runs", lost_it))
+        .where(F.exists("runs", lost_it))
+        .groupBy(*MESSAGE_ID, "symbol", "timestamp", "stored_at")
+        .agg(
+            F.sum(F.size("losers")).alias("lost_runs"),
+            F.min(F.array_min("losers"))["run_id"].alias("first_run_id"),
+        )
+    )
+
+
 def staleness(
     prices: DataFrame,
     watchlist: Watchlist,
