@@ -11,16 +11,20 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from quoteflow import schemas
 from quoteflow.frames import report_frame
 from quoteflow.operators.feed import Watchlist
 from quoteflow.operators.ingest import LoadRules
 from quoteflow.plans import incremental, load, maintenance, merge, publish, quarantine, raw_archive
+from quoteflow.plans.curate import CurationRules, curate, set_aside_prices
+from quoteflow.plans.deploy import deploy
+from quoteflow.plans.upkeep import CycleReport, Upkeep
 from quoteflow.queries.catalog import snapshot_queries
 from quoteflow.settings import Settings, duration, instant
 from quoteflow.sources.folders import ParquetFolder
 from quoteflow.sources.topic import Topic
 from quoteflow.sources.versioned import VersionedTable
-from quoteflow.sources.warehouse import PriceTable, run_sql
+from quoteflow.sources.warehouse import CatalogTable, PriceTable, run_sql
 from quoteflow.streaming import alerts, monitors, prices
 from quoteflow.streaming.load import start_dedup_load, start_load
 from quoteflow.streaming.publish import start_publisher
@@ -45,6 +49,12 @@ class Job:
     def table(self) -> PriceTable:
         return self.settings.open_table(self.spark)
 
+    @property
+    def catalog_table(self) -> CatalogTable:
+        if not isinstance(self.table, CatalogTable):
+            raise ValueError(f"{self.args.command} needs a price table in Spark's catalog")
+        return self.table
+
     @cached_property
     def bars(self) -> ParquetFolder:
         return self.settings.open_bars(self.spark)
@@ -108,6 +118,13 @@ def provision(job: Job) -> None:
     job.table.provision()
 
 
+@command("deploy", argument("stored", "Parquet folder of the price rows to move in"))
+def deploy_table(job: Job) -> DataFrame:
+    """Provision a new warehouse, move stored rows in, load the topic, and count after each step."""
+    stored = ParquetFolder(job.spark, job.args.stored, schemas.PRICES).read()
+    return deploy(job.settings, stored, job.topic)
+
+
 @command("publish")
 def publish_once(job: Job) -> DataFrame:
     """Publish each watched symbol's latest close, and list the symbols without one."""
@@ -161,6 +178,12 @@ def load_all(job: Job) -> load.LoadReport:
     return load.load_topic(job.topic, job.table, job.rules)
 
 
+@command("load-extras")
+def load_extras(job: Job) -> load.LoadReport:
+    """Widen the price table if need be, and append the whole topic with its further keys."""
+    return load.load_with_extras(job.topic, job.catalog_table, job.rules)
+
+
 @command("run")
 def scheduled_run(job: Job) -> load.RunReport:
     """Provision, load the whole topic and check freshness."""
@@ -252,12 +275,28 @@ def reload_day(job: Job) -> None:
     maintenance.reload_day(job.topic, store, job.args.day, job.rules)
 
 
-@command(
-    "archive",
-    STORE,
+ARCHIVE = (
     argument("archive", "folder that takes the old quotes"),
-    argument("--keep", "how long quotes stay in the store", type=duration, default="7d"),
+    argument("--keep", "how long quotes stay out of the archive", type=duration, default="7d"),
 )
+
+
+@command("upkeep", *ARCHIVE)
+def upkeep(job: Job) -> CycleReport:
+    """Load the topic, drop the price table's copies and move its old quotes to an archive."""
+    cycle = Upkeep(job.catalog_table, job.args.archive, job.args.keep)
+    return cycle.run_cycle(job.topic, job.rules)
+
+
+@command("curate", STORE, argument("quarantine", "folder that takes the other rows"))
+def curate_prices(job: Job) -> None:
+    """Write the clean prices to a store, and set all other rows aside with their reason."""
+    curated = merge.prices_by_day(job.spark, job.args.store)
+    set_aside = set_aside_prices(job.spark, job.args.quarantine)
+    curate(job.table.read(), curated, set_aside, CurationRules(job.as_of))
+
+
+@command("archive", STORE, *ARCHIVE)
 def archive(job: Job) -> None:
     """Move old quotes from a price store to an archive."""
     maintenance.archive_old_quotes(

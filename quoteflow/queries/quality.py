@@ -299,3 +299,23 @@ SELECT symbol, trade_date, bars, least / factor AS minute_low, most / factor AS
             ELSE 'ok' END AS status
 FROM adjusted LEFT JOIN ranges USING (symbol, trade_date)
 """
+
+
+def run_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages that scheduled runs should have loaded but lost, and when they were stored."""
+    data = Dataset(spark, data_dir)
+    return loads.lost_messages(data.quote_messages, data.stock_prices, data.load_runs)
+
+
+RUN_LOSS_AUDIT_SQL = f"""
+WITH {QUOTES},
+stored AS (
+    SELECT symbol, timestamp, min(processing_time) AS stored_at,
+           coalesce(try_cast(price AS FLOAT), sign(price) * 'inf'::FLOAT) AS price_32
+    FROM stock_prices GROUP BY ALL)
+SELECT msg_partition, msg_offset, symbol, timestamp, stored_at, count(*) AS lost_runs,
+       first(run_id ORDER BY started_at, run_id) AS first_run_id
+FROM loadable LEFT JOIN stored USING (symbol, timestamp, price_32)
+JOIN load_runs ON sent_at < started_at AND coalesce(stored_at, 'infinity') > ended_at
+GROUP BY ALL
+"""

@@ -11,11 +11,13 @@ from quoteflow.functions.times import DAY, as_utc, utc_date
 from quoteflow.operators import monitor
 from quoteflow.operators.ingest import LoadRules
 from quoteflow.operators.ordered import with_even_slices
-from quoteflow.plans import maintenance, merge, raw_archive
+from quoteflow.plans import curate, deploy, load, maintenance, merge, raw_archive, upkeep
 from quoteflow.queries.common_sql import MINUTE_BARS, NOW, QUOTES
 from quoteflow.queries.loading import COMPLETE_ROWS_SQL, complete_rows
 from quoteflow.queries.workspace import SNAPSHOT_TIME, Workspace
+from quoteflow.settings import Settings
 from quoteflow.sources.dataset import Dataset
+from quoteflow.sources.rehearsal import REHEARSAL
 from quoteflow.sources.warehouse import run_sql
 
 
@@ -272,3 +274,73 @@ SELECT date_trunc('hour', timestamp) AS hour_start, msg_partition, count(*) AS m
        min(msg_offset) AS first_offset, max(msg_offset) AS last_offset
 FROM quote_messages GROUP BY ALL
 """
+
+
+def external_warehouse_run(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """Deploy to a stand-in for an outside warehouse, and return its own counts after each step."""
+    data, work = Dataset(spark, data_dir), Workspace(spark)
+    settings = Settings(
+        connector=REHEARSAL, namespace=work.namespace, namespace_path=work.folder, as_of=as_of
+    )
+    return deploy.deploy(settings, data.stock_prices, data.topic)
+
+
+EXTERNAL_WAREHOUSE_RUN_SQL = f"""
+WITH appended AS (
+    SELECT 2 AS since_step, processing_time FROM stock_prices
+    UNION ALL SELECT 4, processing_time FROM ({COMPLETE_ROWS_SQL}))
+SELECT step::INT AS step, count(since_step) AS table_rows,
+       count(since_step) - count(processing_time) AS unstamped_rows,
+       count(*) FILTER (processing_time >= {NOW} - INTERVAL 1 HOUR) AS record_count
+FROM range(1, 5) AS steps(step) LEFT JOIN appended ON since_step <= step GROUP BY ALL
+"""
+
+
+def price_table_upkeep(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, days: int = 2
+) -> DataFrame:
+    """Run the daily upkeep on a copy of the price table, and return the table and its archive."""
+    data, work = Dataset(spark, data_dir), Workspace(spark)
+    job = upkeep.Upkeep(work.price_table(), work.path("archive"))
+    job.start_with(data.stock_prices)
+    for day in range(days):
+        job.run_cycle(data.topic, LoadRules(as_utc(as_of) + day * DAY))
+    live = job.table.read().select(F.lit("live").alias("store"), "*")
+    archived = job.archive().read_if_present().withColumn("store", F.lit("archive"))
+    return live.unionByName(archived.drop("quote_date"))
+
+
+PRICE_TABLE_UPKEEP_SQL = f"""
+SELECT if(timestamp < {NOW} - INTERVAL 144 HOUR, 'archive', 'live') AS store,
+       symbol, price, timestamp, market_timestamp, min(processing_time) AS processing_time
+FROM ({APPENDED_TABLE_SQL}) GROUP BY ALL
+"""
+
+
+def curated_price_table(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """Write the clean prices and those set aside, and return every stored row with its status."""
+    work = Workspace(spark)
+    curated = merge.prices_by_day(spark, work.path("curated"))
+    set_aside = curate.set_aside_prices(spark, work.path("set-aside"))
+    rules = curate.CurationRules(as_of)
+    curate.curate(Dataset(spark, data_dir).stock_prices, curated, set_aside, rules)
+    return (
+        curated.read()
+        .withColumn("status", F.lit(curate.CLEAN))
+        .unionByName(curate.one_row_per_copy(set_aside.read()))
+        .select("symbol", "price", "timestamp", "processing_time", "status")
+    )
+
+
+def schema_evolution_load(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """Widen a copy of the price table, load the topic with its further keys, and return all."""
+    data, table = Dataset(spark, data_dir), Workspace(spark).price_table()
+    table.append(data.stock_prices)
+    load.load_with_extras(data.topic, table, LoadRules(as_of))
+    return table.read()

@@ -169,3 +169,17 @@ def test_a_failure_gives_status_1_and_no_password(spark, caplog):
     assert main(["provision", *options], spark) == 1
     failure = caplog.records[-1].getMessage()
     assert "DATA_SOURCE_NOT_FOUND" in failure and "madeup" not in failure
+
+
+def test_widen_keep_up_curate_and_deploy(spark, run, work, table):
+    run("publish")
+    run("load-extras")
+    run("upkeep", work.path("archive"))
+    assert (table.count(), table.read().columns[-2:]) == (2, ["volume", "extras"])
+    run("curate", work.path("set-aside"), "--store", work.path("curated"))
+    curated = merge.prices_by_day(spark, work.path("curated")).read()
+    assert sorted(row.symbol for row in curated.collect()) == ["A", "B"]
+    outside = "--connector", "rehearsal", "--namespace-path", work.path("outside")
+    run("deploy", table.folder().uri, *outside, "--output", work.path("report"))
+    counts = spark.read.parquet(work.path("report")).orderBy("step").collect()
+    assert [row.table_rows for row in counts] == [0, 2, 2, 4]
