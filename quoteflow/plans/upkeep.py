@@ -90,7 +90,7 @@ class Upkeep:
     def _add_to_archive(self, old: DataFrame) -> None:
         archive = self.archive()
         held = polled_near(archive.read_if_present(), old).alias("held")
-        same = [F.col(f"old.{key}").eqNullSafe(F.col(f"held.{key}")) for key in schemas.QUOTE_FIELDS]
+        same = [F.expr(f"old.{key} <=> held.{key}") for key in schemas.QUOTE_FIELDS]
         archive.append(_dated(old.alias("old").join(held, same, "left_anti")))
 
     def _rewrite(self, rows: DataFrame, folder: Location, files: list[str]) -> str | None:
