@@ -12,9 +12,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteflow.frames import with_costly_column
+from quoteflow.llm.ordering import RangeOrder
+from quoteflow.llm.tables import staged
+from quoteflow.operators.joins import Lookup
 
 TURNS_PER_PART = 256
 
+_TURN_ORDER = ("unnumbered", "turn", "role", "text")
+
+# Ranges of turns are cut by this many characters of role and text; the rest only orders a range.
+_HEAD_CHARS = 64
+
 
 @dataclass(frozen=True)
 class Template:
@@ -57,27 +65,22 @@ def format_conversations(
     """Turn rows of ``conv_id, turn, role, text`` into ``conv_id, part, formatted, loss_spans``.
 
     Neighbouring turns of one role merge into one message. ``loss_spans`` has the ``start`` and
-    ``length``, in code points, of each escaped text of ``trained_role``. A conversation is cut into
-    parts of ``turns_per_part`` turn numbers, each a complete example, so that an endless one is
-    never gathered in one task. Texts of any length are kept whole.
-
-    A null text or role is empty. A null turn number comes last in part 0, equal numbers are ordered
-    by role and text, and a repeated row is a repeated turn. Rows without a ``conv_id`` form one
-    conversation. Turns of one number always share a part. Other columns are ignored, and an empty
-    table stays empty.
+    ``length``, in code points, of each escaped text of ``trained_role``. A conversation is cut
+    after every ``turns_per_part`` turns, however they are numbered, so that an endless one is never
+    gathered in one task. Each part is a complete example, and ``is_whole`` says that it is the only
+    one. Texts of any length are kept whole.
+
+    A null text or role is empty. A null turn number comes last, equal numbers are ordered by role
+    and text, and a repeated row is a repeated turn. Rows without a ``conv_id`` form one
+    conversation. Other columns are ignored, and an empty table stays empty.
     """
-    turn = F.struct(
-        F.col("turn").isNull().alias("unnumbered"),
-        "turn",
-        F.coalesce("role", F.lit("")).alias("role"),
-        F.coalesce("text", F.lit("")).alias("text"),
-    )
-    part = F.floor(F.coalesce("turn", F.lit(0)) / turns_per_part).alias("part")
+    if turns_per_part < 1:
+        raise ValueError("A part holds at least one turn")
     escaped = F.transform(
-        F.sort_array(F.collect_list(turn)),
+        "turns",
         lambda turn: F.struct(*(template.escape(turn[key]).alias(key) for key in ("role", "text"))),
     )
-    parts = turns.groupBy("conv_id", part).agg(_merged(escaped).alias("messages"))
+    parts = _parts(turns, turns_per_part).withColumn("messages", _merged(escaped))
     pieces = _pieces(F.col("messages"), template, trained_role)
     written = F.transform("pieces", lambda piece: F.concat(piece["marks"], piece["text"]))
     closing = F.lit(template.end + template.finish)
@@ -86,6 +89,7 @@ def format_conversations(
         "part",
         F.concat(F.array_join(written, ""), closing).alias("formatted"),
         _loss_spans(F.col("pieces")).alias("loss_spans"),
+        "is_whole",
     )
 
 
@@ -114,6 +118,47 @@ def trained_texts(formatted: Column, loss_spans: Column, template: Template = Te
     )
 
 
+def _parts(turns: DataFrame, size: int) -> DataFrame:
+    """``conv_id, part, is_whole`` and at most ``size`` sorted ``turns``."""
+    rows = turns.select(
+        "conv_id",
+        F.xxhash64("conv_id").alias("conv_key"),
+        F.col("turn").isNull().alias("unnumbered"),
+        "turn",
+        *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
+    )
+    too_long = Lookup(rows.groupBy("conv_key").count().where(F.col("count") > size).drop("count"))
+    whole = (
+        too_long.join_to(rows, ["conv_key"], "turn", "left_anti")
+        .groupBy("conv_id")
+        .agg(F.sort_array(F.collect_list(F.struct(*_TURN_ORDER))).alias("turns"))
+        .withColumns({"part": F.lit(0).cast("long"), "is_whole": F.lit(True)})
+    )
+    if not too_long.size:
+        return whole
+    cut = _cut(too_long.join_to(rows, ["conv_key"], "turn", "left_semi"), size)
+    return whole.unionByName(cut.withColumn("is_whole", F.lit(False)))
+
+
+def _cut(rows: DataFrame, size: int) -> DataFrame:
+    """Number long conversations' turns across tasks. Repeats travel as one row and a count."""
+    head = F.left(F.concat("role", F.lit("\0"), "text"), F.lit(_HEAD_CHARS))
+    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"), head.alias("head"))
+    order = RangeOrder(staged(distinct, "turns"), ["conv_key", "unnumbered", "turn", "head"])
+    first, end, start = F.col("before"), F.col("before") + F.col("copies"), F.col("part") * size
+    held = F.least(end, start + size) - F.greatest(first, start)
+    counted = F.sort_array(F.collect_list(F.struct(*_TURN_ORDER, held.cast("int").alias("held"))))
+    repeated = F.transform(
+        counted, lambda turn: F.array_repeat(turn.dropFields("held"), turn["held"])
+    )
+    return (
+        order.with_total_before("before", F.col("copies"), ["conv_key"], ties=["role", "text"])
+        .withColumn("part", F.explode(F.sequence(F.floor(first / size), F.floor((end - 1) / size))))
+        .groupBy("conv_id", "part")
+        .agg(F.flatten(repeated).alias("turns"))
+    )
+
+
 def _merged(turns: Column) -> Column:
     """Fold sorted turns into messages, each with the ``texts`` of a run of one ``role``."""
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from quoteflow.operators.joins import Lookup
 from quoteflow.session import shuffle_partitions
 
 SAMPLES_PER_RANGE = 50
@@ -25,7 +26,7 @@ def count_at_most(ascending: Column, length: int, value: Column) -> Column:
 
 
 class RangeOrder:
-    """``rows`` in ascending order of numeric ``keys``, nulls first, cut into even ranges.
+    """``rows`` in ascending order of short ``keys``, nulls first, cut into even ranges.
 
     The cuts are drawn once, from the key columns alone, and then stand in the plan as constants.
     A repeated task therefore rebuilds the same range, which ``repartitionByRange`` does not promise
@@ -41,7 +42,7 @@ class RangeOrder:
         weighed = rows.select(*keys, chance.alias("_chance"))
         drawn = sorted(
             weighed.where(F.rand(0) < F.col("_chance")).drop("_chance").collect(),
-            key=lambda row: [(value is not None, value or 0) for value in row],
+            key=lambda row: [(value is not None, value) for value in row],
         )
         cuts = dict.fromkeys(drawn[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE])
         self._last = len(cuts)
@@ -49,25 +50,30 @@ class RangeOrder:
         self._cuts = F.from_json(F.lit(listed), ArrayType(rows.select(*keys).schema))
         self._range = count_at_most(self._cuts, len(cuts), F.struct(*keys))
 
-    def with_total_before(self, name: str, weight: Column, by: Sequence[str] = ()) -> DataFrame:
+    def with_total_before(
+        self, name: str, weight: Column, by: Sequence[str] = (), ties: Sequence[str] = ()
+    ) -> DataFrame:
         """Add ``name``, the summed ``weight`` of all earlier rows with the same values of ``by``.
 
-        ``by`` must have few values and no nulls, since one total per value and range is broadcast.
+        ``by`` must have no nulls. The columns ``ties``, of any length, order rows with equal keys.
         Without ``by``, the result's partitions and their rows are in ascending order.
         """
         ranged = self._rows.withColumn(_RANGE, self._range)
         earlier = (Window.unboundedPreceding, -1)
         ranges = Window.partitionBy(*by).orderBy(_RANGE).rowsBetween(*earlier)
-        rows = Window.partitionBy(_RANGE, *by).orderBy(*self._keys).rowsBetween(*earlier)
+        rows = Window.partitionBy(_RANGE, *by).orderBy(*self._keys, *ties).rowsBetween(*earlier)
         bases = (
             ranged.groupBy(_RANGE, *by)
             .agg(F.sum(weight).alias("_base"))
             .withColumn("_base", F.coalesce(F.sum("_base").over(ranges), F.lit(0)))
         )
         total = F.col("_base") + F.coalesce(F.sum(weight).over(rows), F.lit(0))
+        if by:
+            based = Lookup(bases).join_to(ranged, [_RANGE, *by], self._keys[-1])
+        else:
+            based = ranged.join(F.broadcast(bases), _RANGE)
         return (
-            ranged.join(F.broadcast(bases), [_RANGE, *by])
-            .repartitionById(self._last + 1, _RANGE)
+            based.repartitionById(self._last + 1, _RANGE)
             .withColumn(name, total)
             .sortWithinPartitions(_RANGE, *by, *self._keys)
             .drop(_RANGE, "_base")

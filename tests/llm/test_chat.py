@@ -77,6 +77,20 @@ def test_an_endless_conversation_comes_in_parts(spark):
     assert [text for part in sorted(parts) for text in parts[part][1]] == [row[3] for row in rows]
 
 
+def test_parts_count_turns_however_they_are_numbered(spark):
+    sparse = [(1, number * 10**9, "user", str(number)) for number in range(-2, 3)]
+    tied = [(None, 7, "user", f"{'x' * 70 * (number % 2)}{number:03d}") for number in range(450)]
+    crowded = [*sorted(tied), *[(None, None, "assistant", "again")] * 333]
+    formatted = format_conversations(turns(spark, sparse + crowded[::-1]), turns_per_part=100)
+    parts = {key: found for key, (found, _) in read_back(formatted).items()}
+    assert parts.pop((1, 0)) == [row[2:] for row in sparse]
+    assert parts == {
+        (None, part): [row[2:] for row in crowded[100 * part : 100 * part + 100]]
+        for part in range(8)
+    }
+    assert rows_of(formatted.where("is_whole").select("conv_id")) == [(1,)]
+
+
 def test_an_empty_table_and_a_bad_template(spark):
     assert rows_of(format_conversations(turns(spark, []))) == []
     with pytest.raises(ValueError, match="two or more"):
