@@ -1,6 +1,7 @@
 """Balanced label propagation (after Ugander and Backstrom, 2013), with DataFrame functions only.
 
-Linked nodes are spread evenly and then move towards their neighbours, as far as quotas allow.
+Linked nodes are spread evenly and then move towards their neighbours. Two shards trade equal
+volumes freely, and further moves go as far as quotas allow.
 Unlinked nodes wait until the end and level the shards. Only figures for each shard, and for the
 few nodes that are large beside a shard, are ever collected.
 """
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from quoteflow.frames import materialize, report_frame
 from quoteflow.llm.ordering import RangeOrder, count_at_most
+from quoteflow.llm.tables import staged
 from quoteflow.operators.joins import Lookup
 
 # A node is bulky beyond one in this many parts of a shard, so each shard accounts for no more.
@@ -23,13 +25,15 @@ BULKY_PARTS = 32
 # Propagation ends when no more than this share of the linked nodes has moved in a pass.
 SETTLED_SHARE = 0.005
 
+# The least and the most that each shard may hold.
+Limits = list[tuple[float, float]]
+
 
 @dataclass(frozen=True)
 class Balance:
     """``shards`` of equal size, from which propagation may depart by the share ``slack``.
 
-    The slack is used only if nearly all nodes are linked. A pass can then move no more than that
-    share of each shard, so such a graph needs more slack or more passes.
+    The slack is used only if nearly all nodes are linked.
     """
 
     shards: int
@@ -135,30 +139,68 @@ def _wishes(placed: Lookup, edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _within_limits(wishes: Lookup, limits: list[tuple[float, float]]) -> tuple[Lookup, int]:
+class _Flows:
+    """For each shard: its ``load``, and the sizes that wish to leave it or have it as target."""
+
+    def __init__(self, wishes: DataFrame, limits: Limits):
+        roles = "map('load', shard, 'target', target, 'shard', IF(target IS NULL, NULL, shard))"
+        flows = (
+            wishes.select(F.explode(F.expr(roles)).alias("role", "place"), "size")
+            .groupBy("role", "place")
+            .agg(F.sum("size").alias("size"), F.count("place").alias("nodes"))
+            .collect()
+        )
+        sizes = self.sizes = Counter({(flow.role, flow.place): flow.size for flow in flows})
+        self.moves = sum(flow.nodes for flow in flows if flow.role == "target")
+        self.quotas = {
+            "target": [max(most - sizes["load", at], 0) for at, (_, most) in enumerate(limits)],
+            "shard": [max(sizes["load", at] - least, 0) for at, (least, _) in enumerate(limits)],
+        }
+        self.crowded_sides = [
+            side
+            for side, allowed in self.quotas.items()
+            if any(sizes[side, at] > quota for at, quota in enumerate(allowed))
+        ]
+
+
+def _within_limits(wishes: Lookup, limits: Limits) -> tuple[Lookup, int]:
     """Cancel the moves that could take a shard's load beyond its limits, and count the rest."""
-    roles = "map('load', shard, 'target', target, 'shard', IF(target IS NULL, NULL, shard))"
-    rows = wishes.rows
-    flows = (
-        rows.select(F.explode(F.expr(roles)).alias("role", "place"), "size")
-        .groupBy("role", "place")
-        .agg(F.sum("size").alias("size"), F.count("place").alias("nodes"))
-        .collect()
-    )
-    sizes = Counter({(flow.role, flow.place): flow.size for flow in flows})
-    quotas = {
-        "target": [max(most - sizes["load", at], 0) for at, (_, most) in enumerate(limits)],
-        "shard": [max(sizes["load", at] - least, 0) for at, (least, _) in enumerate(limits)],
-    }
-    moves, granted = rows.where(F.col("target").isNotNull()), None
-    for side, allowed in quotas.items():
-        if any(sizes[side, at] > quota for at, quota in enumerate(allowed)):
-            granted = Lookup(_first_come(moves, side, allowed))
-            moves = granted.rows
-    if granted is None:
-        return wishes, sum(flow.nodes for flow in flows if flow.role == "target")
-    targets = granted.select("node", "target")
-    return Lookup(targets.join_to(rows.drop("target"), ["node"], "node", "left")), granted.size
+    wished = _Flows(wishes.rows, limits)
+    if not wished.crowded_sides:
+        return wishes, wished.moves
+    rows = _after_trades(wishes.rows, wished.quotas)
+    left = _Flows(rows, limits)
+    granted = Lookup(rows.where(F.col("target").isNotNull()))
+    for side in left.crowded_sides:
+        granted = Lookup(_first_come(granted.rows, side, left.quotas[side]))
+    moved = granted.select("node", "target").join_to(rows.drop("target"), ["node"], "node", "left")
+    # A checkpoint would pass on size estimates that multiply at each join until planning stalls.
+    return Lookup(staged(moved, "moves")), wished.moves - left.moves + granted.size
+
+
+def _after_trades(wishes: DataFrame, quotas: dict[str, list[float]]) -> DataFrame:
+    """Carry out the best moves between each two shards, up to the volume that comes back.
+
+    Whole nodes seldom add up exactly. A shard whose quota cannot take the difference trades none.
+    """
+    route, size, target = ["shard", "target"], F.col("size"), F.col("target")
+    moves = wishes.where(target.isNotNull()).withColumn("cost", F.try_divide(size, "gain"))
+    back = moves.groupBy(*reversed(route)).agg(F.sum(size)).toDF(*route, "back")
+    queued = RangeOrder(moves, [*route, "cost", "node"]).with_total_before("before", size, route)
+    offers = materialize(Lookup(back).join_to(queued, route, "node", "left"))
+    is_matched = F.col("before") + size / 2 <= F.coalesce("back", F.lit(0))
+    change = F.explode(F.create_map(target, size, "shard", -size)).alias("place", "change")
+    barred: list[int] = []
+    while True:
+        trades = is_matched & ~F.col("shard").isin(barred) & ~target.isin(barred)
+        changes = offers.where(trades).select(change).groupBy("place").sum("change").collect()
+        unfit = [at for at, by in changes if not -quotas["shard"][at] <= by <= quotas["target"][at]]
+        if not unfit:
+            break
+        barred += unfit
+    done = {"shard": F.coalesce(F.when(trades, target), "shard"), "target": F.when(~trades, target)}
+    traded = offers.withColumns(done).select(*wishes.columns)
+    return wishes.where(target.isNull()).unionByName(traded)
 
 
 def _first_come(moves: DataFrame, side: str, quotas: list[float]) -> DataFrame:

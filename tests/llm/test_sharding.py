@@ -27,7 +27,8 @@ def assert_gapless_slots(rows):
     assert_same_rows([(row.shard, row.slot) for row in rows], expected)
 
 
-def test_propagation_gathers_communities_within_the_slack(spark):
+@pytest.mark.parametrize("slack", [0.25, 0.01])
+def test_propagation_gathers_communities_within_the_slack(spark, slack):
     chance = random.Random(0)
     links = [(n, n % 200 + 200 * chance.randrange(8)) for n in range(1600) for _ in range(4)]
     graph = (
@@ -36,10 +37,10 @@ def test_propagation_gathers_communities_within_the_slack(spark):
     )
     cut_shares = []
     for passes in (0, 4):
-        rows = balanced_labels(*graph, Balance(4, slack=0.25, max_passes=passes)).collect()
+        rows = balanced_labels(*graph, Balance(4, slack, max_passes=passes)).collect()
         shard = {row.node: row.shard for row in rows}
         assert len(rows) == len(shard) == 1600
-        assert loads(rows) == pytest.approx([sum(loads(rows)) / 4] * 4, rel=0.25)
+        assert loads(rows) == pytest.approx([sum(loads(rows)) / 4] * 4, rel=slack)
         cut_shares.append(sum(shard[one] != shard[other] for one, other in links) / len(links))
     assert cut_shares[0] > 0.6 and cut_shares[1] < 0.25
 
