@@ -31,6 +31,9 @@ TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Mlle Señor Seño
 
 GIVEN_NAME, FAMILY_NAME = "given_name", "family_name"
 
+# Countries whose international account numbers have only digits after the bank's code.
+_IBAN_COUNTRIES = "AT BE CH CZ DE DK ES FI FR GB GR IE LU NL PL PT SE".split()
+
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _NUMBER_ENDS = r"(?![\p{L}\d]|[.-]\d)"
 
@@ -38,6 +41,10 @@ _NUMBER_ENDS = r"(?![\p{L}\d]|[.-]\d)"
 IDENTIFIERS = {
     "email": r"[\p{L}\d][\p{L}\d._%+-]{0,63}+@(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2,24}",
     "ip": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
+    "iban": (
+        rf"(?=[A-Z]{{2}}\d)(?:{'|'.join(_IBAN_COUNTRIES)})\d\d ?[A-Z\d]{{4}}"
+        r"(?: ?\d{4}){2,5}(?: ?\d{1,3})?" + _NUMBER_ENDS
+    ),
     "national_id": rf"\d{{3}}-\d\d-\d{{4}}{_NUMBER_ENDS}",
     "card": (
         r"(?<!\d\.)(?:\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{14,19})" + _NUMBER_ENDS
@@ -55,14 +62,16 @@ _WORD_START = r"(?<![\p{L}\d])"
 def mention_pattern(text: Column, given_names: GivenNames) -> Column:
     """A pattern for the identifiers in ``text``, and for each word of each name that it introduces.
 
-    A name is introduced by a title or a known given name. Its words are then found alone as well.
+    A name is introduced by a title or a known given name. Its words are then found alone as well,
+    and in capitals.
     """
     titles, given = "|".join(TITLES), "|".join(map(re.escape, _all_of(given_names)))
     titled = rf"(?<=(?<!\p{{L}})(?:{titles})\.? ){_NAME_WORD}(?: {_NAME_WORD})?"
     full = rf"(?:(?:{given or '(?!)'}) ){{1,3}}{_NAME_WORD}"
     person = rf"(?=\p{{Lu}}){_WORD_START}(?!(?:{titles})\b)(?:{full}|{titled})"
     persons = F.regexp_extract_all(text, F.lit(person), 0)
-    words = F.array_distinct(F.flatten(F.transform(persons, lambda name: F.split(name, " "))))
+    spellings = F.transform(persons, lambda it: F.split(F.concat_ws(" ", it, F.upper(it)), " "))
+    words = F.array_distinct(F.flatten(spellings))
     # In descending order, a double name is tried before its first half.
     names = F.array_join(F.array_append(F.sort_array(words, asc=False), "(?!)"), "|")
     identifiers = "|".join(IDENTIFIERS.values())
@@ -72,7 +81,7 @@ def mention_pattern(text: Column, given_names: GivenNames) -> Column:
 def kind_of(mention: Column, given_names: GivenNames) -> Column:
     """A key of ``IDENTIFIERS``, ``GIVEN_NAME`` or ``FAMILY_NAME``."""
     kinds = [F.when(mention.rlike(f"^{pattern}$"), kind) for kind, pattern in IDENTIFIERS.items()]
-    known = mention.isin(_all_of(given_names))
+    known = _as_name(mention).isin(_all_of(given_names))
     return F.coalesce(*kinds, F.when(known, GIVEN_NAME).otherwise(FAMILY_NAME))
 
 
@@ -87,9 +96,16 @@ def canonical(mention: Column, kind: Column) -> Column:
     return (
         F.when(is_number(kind), F.regexp_replace(national, r"\D", ""))
         .when(kind == "email", F.lower(mention))
-        .otherwise(mention)
+        .when(kind == "iban", F.replace(mention, F.lit(" ")))
+        .otherwise(_as_name(mention))
     )
 
 
+def _as_name(mention: Column) -> Column:
+    """A name in capitals as it is usually written. Any other stays."""
+    parts = F.transform(F.split(mention, "(?<=[-'’]|^MC)"), lambda part: F.initcap(part))
+    return F.when(mention == F.upper(mention), F.array_join(parts, "")).otherwise(mention)
+
+
 def _all_of(given_names: GivenNames) -> list[str]:
     return [name for group in given_names.values() for name in group]

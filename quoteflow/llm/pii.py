@@ -27,8 +27,9 @@ def replace_personal_data(
     given_names: GivenNames = GIVEN_NAMES,
     count_as: str | None = None,
 ) -> DataFrame:
-    """``docs`` with surrogates for names, e-mail and IP addresses, and phone, card and id numbers.
+    """``docs`` with surrogates for names, e-mail and IP addresses, and identifying numbers.
 
+    Those are phone, card, bank account and national id numbers.
     Across all of ``docs``, the mentions of one entity get one surrogate, each in its own format.
     Different entities get different ones. Given names trade places within their group of
     ``given_names``; no other surrogate equals anything real that was found. Another run with the

@@ -53,6 +53,7 @@ class Surrogates:
                 .when(kind == "email", _scrambled_before(longer, _TOP_LEVEL_DOMAIN, seed))
                 .when(kind == "ip", _address(value, seed, extra > 0))
                 .when(kind == "card", _card(value, seed))
+                .when(kind == "iban", _account(value, seed))
                 .otherwise(_scrambled(F.concat(value, F.repeat(F.lit("0"), extra)), seed))
             )
 
@@ -80,11 +81,17 @@ def written_like(mention: Column, kind: Column, surrogate: Column) -> Column:
         is_replaced = character.between("0", "9") & (place > 0)
         return F.when(is_replaced, F.substr(surrogate, place, F.lit(1))).otherwise(character)
 
+    def sign_or_space(character: Column, at: Column) -> Column:
+        place = F.length(F.replace(F.left(mention, at + 1), F.lit(" ")))
+        return F.when(character == " ", " ").otherwise(F.substr(surrogate, place, F.lit(1)))
+
+    spaced = F.array_join(F.transform(F.split(mention, ""), sign_or_space), "")
     grouped = F.array_join(F.transform(F.split(mention, ""), digit_or_sign), "")
     surplus = F.substr(surrogate, digits + 1)
     return (
         F.when(is_number(kind), F.concat(grouped, surplus))
-        .when((kind == "email") & (mention == F.upper(mention)), F.upper(surrogate))
+        .when(kind == "iban", spaced)
+        .when(mention == F.upper(mention), F.upper(surrogate))
         .otherwise(surrogate)
     )
 
@@ -158,6 +165,26 @@ def _card(number: Column, seed: Column) -> Column:
     )
 
 
+def _account(iban: Column, seed: Column) -> Column:
+    """An account number of the same country, whose check digits hold exactly if the old ones do."""
+    country, national = F.left(iban, F.lit(2)), F.substr(iban, F.lit(5))
+    wanted = _modulo_97(F.concat(national, F.left(iban, F.lit(4))))
+
+    def with_check(drawn: Column) -> Column:
+        check = F.pmod(wanted - _modulo_97(F.concat(drawn, country, F.lit("02"))), 97) + 2
+        return F.concat(country, F.lpad(check.cast("string"), 2, "0"), drawn)
+
+    return let(_scrambled(national, seed), with_check)
+
+
+def _modulo_97(signs: Column) -> Column:
+    """The remainder of ISO 7064, for which the letters stand for 10 to 35."""
+    values = F.transform(F.split(signs, ""), lambda sign: F.conv(sign, 36, 10).cast("int"))
+    return F.aggregate(
+        values, F.lit(0), lambda rest, it: (rest * F.when(it > 9, 100).otherwise(10) + it) % 97
+    )
+
+
 def _luhn(number: Column) -> Column:
     def weighted(character: Column, at: Column) -> Column:
         doubled = F.translate(character, "0123456789", "0246813579")

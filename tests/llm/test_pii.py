@@ -21,6 +21,8 @@ TEXTS = {
     "others": "192.0.2.17 / 078-05-1120",
     "names": "Anna Kalomi met Peter Kalomi. Later Dr. Terasi thanked Anna and Terasi.",
     "scripts": "Ирина Каломова / Иван Каломов / Ελένη Καλομίδου / 田中@example.jp",
+    "account": "DE89 3704 0044 0532 0130 00 / DE89370400440532013000 / GB82 WEST 1234 5698 7654 32",
+    "capitals": "Anna O'Kalo-Terasi / ANNA O'KALO-TERASI / Иван Каломов / ИВАН КАЛОМОВ",
     "double": "Mrs Kalo met Mrs Kalo-Terasi.",
     "far": f"{prose(40_000, 1)} kalo.mi7@mail.example.com",
     "clean": "Version 2.0.1 of 2025-03-14, at 3.14159265358979 or 1.2.3.4.5, by The Kalomi Group.",
@@ -54,7 +56,7 @@ def passes_luhn(number):
     return sum(sum(divmod(value, 10)) for value in doubled) % 10 == 0
 
 
-@pytest.mark.parametrize("name", ["email", "phone", "card", "others"])
+@pytest.mark.parametrize("name", ["email", "phone", "card", "account", "others"])
 def test_formats_are_kept(new, name):
     assert new[name] != TEXTS[name] and shape(new[name]) == shape(TEXTS[name])
 
@@ -75,6 +77,20 @@ def test_numbers_keep_identity_country_and_validity(new):
     assert str(ipaddress.ip_address(new["others"].split()[0])) != "192.0.2.17"
 
 
+def test_accounts_keep_identity_country_and_check_digits(new):
+    spaced, compact, british = new["account"].replace(" ", "").split("/")
+    assert spaced == compact != "DE89370400440532013000"
+    assert (compact[:2], british[:2]) == ("DE", "GB")
+    for iban in (compact, british):
+        assert int("".join(str(int(sign, 36)) for sign in iban[4:] + iban[:4])) % 97 == 1
+
+
+def test_a_name_in_capitals_is_the_same_person(new):
+    names = new["capitals"].split(" / ")
+    assert [name.upper() for name in names[::2]] == names[1::2]
+    assert set(new["capitals"].split()) & set(TEXTS["capitals"].split()) == {"/"}
+
+
 def test_names_keep_gender_family_and_later_mentions(new):
     sentence = r"(\w+) (\w+) met (\w+) \2\. Later Dr\. (\w+) thanked \1 and \4\."
     first, family, second, doctor = re.fullmatch(sentence, new["names"]).groups()
