@@ -1,8 +1,9 @@
 """Reading the assignments of source code and configuration files out of any text.
 
 One tolerant lexer covers ``=``, ``:=``, ``=>`` and ``:`` with plain, quoted, typed or subscripted
-targets, command-line options, ``#define``, XML elements, and ``name``/``value`` pairs. Prose around
-them is skipped. Comments are read like code, since a secret is no safer there.
+targets, command-line options, ``#define``, ``ENV``, XML elements, YAML blocks, ``name``/``value``
+pairs, and calls that set a property or give a setting's default. Prose around them is skipped.
+Comments are read like code, since a secret is no safer there.
 """
 
 import re
@@ -10,13 +11,20 @@ from dataclasses import dataclass, field
 
 _NAME = r"[A-Za-z_][\w.-]*+"
 _TEXT_TYPE = r"(?:\w++\[|&)?(?:[Ss]tring|(?:SecretS|s)tr|bytes|Final)[\]?]?"
+_KEYED_CALL = r"(?i:(?:get|set|put|add)(?:env|default|_?property|_?header)?|define|fetch|option)"
+
+# A value that is a call is read again from this far back, since the call may assign something too.
+_LONGEST_CALL = 64
 
 _TARGET = re.compile(
     rf"""
       (?<![\w.$-]) (?:\$|--?)? (?P<name>{_NAME}) ["']? \]?
       (?: [ \t]*+ : [ \t]*+ {_TEXT_TYPE} (?=[ \t]++=) | [ \t]++ string \b | \[\] )?
       [ \t]*+ (?: := | => | =(?!=) | :(?!//|:) ) [ \t]*+
-    | \#define [ \t]++ (?P<macro>{_NAME}) [ \t]++
+    | (?: \#define | \bENV ) [ \t]++ (?P<macro>{_NAME}) [ \t]++ (?![=:])
+    | (?<!\S) -- (?P<option>{_NAME}) [ \t]++ (?!-)
+    | \b {_KEYED_CALL} \( \s*+ ["'] (?P<argument>{_NAME}) ["'] \s*+ , \s*+
+    | \b (?: set | with ) (?P<property>[A-Z_]\w*+) \( \s*+
     | < (?P<element>{_NAME}) > (?=[^<>\s]++</)
     """,
     re.VERBOSE | re.ASCII,
@@ -30,6 +38,8 @@ _TERM = re.compile(
           | " (?P<double>(?:[^"\\\n]|\\.)*+) "
           | ' (?P<single>(?:[^'\\\n]|\\.)*+) '
           | ` (?P<template>[^`\n]*+) ` )
+      | (?<=:[ ]) [|>][+-]? \r?\n (?P<indent>[ \t]++)
+        (?P<block> [^\r\n:]++ (?!:) (?: \r?\n (?P=indent) [^\r\n:]++ (?!:) )*+ )
       | (?P<bare> (?: \$\{\w++\} | &(?!\w++=) | [^\s"'`,;&<>()\[\]{}] )++ ) (?P<call>[(\[])? )
     """,
     re.VERBOSE,
@@ -71,7 +81,7 @@ def _read_value(text: str, start: int, latest: dict[str, int], assignment: Assig
     position = start
     while term := _TERM.match(text, position):
         if term["call"]:
-            return term.end()
+            return max(term.start("bare"), term.end() - _LONGEST_CALL)
         kind = term.lastgroup
         if kind == "bare" and (name := _OWNER.sub("", term[kind])) in latest:
             assignment.sources.append(latest[name])

@@ -39,7 +39,7 @@ _PATTERNS = (
 )
 
 # Every secret needs one of these somewhere in its text, so other texts never become Python objects.
-_WORTH_READING = r"[:=]|</|#define|AKIA|[0-9a-f]{24}"
+_WORTH_READING = r"[:=]|</|\w\(|--\w|#define|ENV|AKIA|[0-9a-f]{24}"
 
 # How strongly a word of a target's name, or two neighbouring words, point to a credential.
 _SENSITIVE_WORDS = {

@@ -47,6 +47,14 @@ def test_shapes(text, expected):
         'connect(host="db", pwd="{}")',
         'url = "Server=db;Pwd={};Pooling=true"',
         "login --pw={} --verbose",
+        "login --verbose --password {} db",
+        "ENV DB_PASSWORD {}",
+        "ENV DB_PASS={}",
+        'found = os.environ.get("DB_PWD", "{}")',
+        "define('DB_PASSWORD', '{}');",
+        'props.setProperty("db.password", "{}");',
+        'source.setUser("me").setPassword("{}");',
+        "db:\n  private_key: |\n    {}\n  user: me",
         "Don't share this: pwd = '{}'",
     ],
 )
@@ -62,6 +70,7 @@ def test_syntaxes(statement):
         ("A=made!Up-42\nDB_PASS=${A}", [("propagated", "made!Up-42")]),
         ('a = "made!Up-42"\npwd = f"{a}"', [("propagated", "made!Up-42")]),
         ('a = "made!Up-41"\na = "made!Up-42"\npwd = a', [("propagated", "made!Up-42")]),
+        ('a = "made!Up-42"\nsource.set_password(a)', [("propagated", "made!Up-42")]),
         ('pwd = a\na = "made!Up-42"', []),
     ],
 )
@@ -81,6 +90,9 @@ def test_constants_reach_their_targets(text, expected):
         'greeting = "made!Up-42"',
         'tokenizer = "byte-level-50k"',
         'if pwd == "made!Up-42":',
+        'rows.select("password", "user_name")',
+        'pwd = os.getenv("DB_PWD", None)',
+        "Pass --password instead, or call setPassword(String password).",
         "The mountain pass: beautiful, and steep.",
     ],
 )
@@ -93,6 +105,8 @@ def test_long_and_doubling_chains_take_linear_time():
     assert found(f'v0 = "made!Up-42"\n{steps}pwd = v5000') == [("propagated", "made!Up-42")]
     for unit in ("a=", 'a="', "a:", "a", "<a>", 'a="""x', "a = ("):
         assert found(unit * 20_000) in ([], [("hex", "a" * 20_000)])
+    for unit in ("a=", " a: |\n", "setA(", 'get("a",', "--a "):
+        assert found(unit * 20_000 + "(") == []
 
 
 def test_offsets_count_code_points_to_the_end_of_a_long_text(spark):
