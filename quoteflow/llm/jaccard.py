@@ -3,12 +3,14 @@
 1. Equal sets collapse into one, and a set whose prefix no other set can touch drops out.
 2. Shingles are counted over all remaining sets and ordered rarest first. Those that occur in
    exactly the same sets merge into one weighted token, which makes long near copies short.
-3. Each token belongs to the *cell* of the lowest set that holds it, and a set goes to the cells of
+3. *Twins* are sets of one size that differ only in shingles which no other set holds, as when a
+   template is filled with serial numbers. All have the same links, so one *delegate* finds them.
+4. Each token belongs to the *cell* of the lowest set that holds it, and a set goes to the cells of
    its prefix tokens. Sets with a common prefix token thus meet, without travelling once per token.
-4. A crowded cell is cut into blocks, and each pair of blocks is a tile for one task. A tile filters
+5. A crowded cell is cut into blocks, and each pair of blocks is a tile for one task. A tile filters
    and verifies its pairs, and returns just a spanning forest and a count of links for each set.
 
-No pair ever becomes a row. Counting all links of ``n`` different near copies of one text still
+No pair ever becomes a row. Counting all links of ``n`` near copies that are not twins still
 takes time in proportion to ``n * n``, spread evenly over tasks.
 """
 
@@ -106,9 +108,12 @@ def _linked_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
         )
     )
     tokens = _rare_first(_contenders(texts, sets, similarity), similarity.percent)
-    found = materialize(_join_tiles(_tiles(tokens, sets, similarity), similarity.percent))
+    ranked = materialize(tokens.join(sets.select("set_key", "size", "copies"), "set_key"))
+    twins = Lookup(_twins(ranked, similarity.percent))
+    tiles = _tiles(_delegates(ranked, twins), similarity)
+    found = materialize(_join_tiles(tiles, similarity.percent))
     return (
-        Lookup(_components(sets, found))
+        Lookup(_components(sets, twins, found))
         .join_to(rows, ["set_key"], "row_key", "left")
         .withColumn("leader", F.coalesce("leader", place))
         .fillna({"n_links": 0})
@@ -176,9 +181,47 @@ def _rare_first(contenders: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _tiles(tokens: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _twins(ranked: DataFrame, percent: int) -> DataFrame:
+    """For each set with twins: their ``delegate`` and ``twin_rows``, and its ``twin_links``.
+
+    Any two twins share all their tokens and nothing else, so either all of them link or none do.
+    """
+    size = F.col("size")
+    shared = F.aggregate("tokens.weight", F.lit(0).cast("long"), lambda total, more: total + more)
+    profiles = ranked.select(
+        *("set_key", "copies"),
+        F.xxhash64(size, "tokens").alias("profile"),
+        (100 * shared >= percent * (2 * size - shared)).alias("alike"),
+    )
+    families = (
+        profiles.groupBy("profile")
+        .agg(
+            F.count("*").alias("sets"),
+            F.min("set_key").alias("delegate"),
+            F.sum("copies").alias("twin_rows"),
+        )
+        .where(F.col("sets") > 1)
+    )
+    links = F.when(F.col("alike"), F.col("twin_rows") - F.col("copies")).otherwise(0)
+    return (
+        Lookup(families)
+        .join_to(profiles, ["profile"], "set_key")
+        .select("set_key", "delegate", "twin_rows", links.alias("twin_links"))
+    )
+
+
+def _delegates(ranked: DataFrame, twins: Lookup) -> DataFrame:
+    """The sets that have to be compared. A delegate counts its twins' rows as its ``copies``."""
+    return (
+        twins.join_to(ranked, ["set_key"], "size", "left")
+        .where(F.coalesce("delegate", "set_key") == F.col("set_key"))
+        .withColumn("copies", F.coalesce("twin_rows", "copies"))
+        .select(*ranked.columns)
+    )
+
+
+def _tiles(ranked: DataFrame, similarity: Similarity) -> DataFrame:
     """One row for each set in each tile ``cell, low, high``, which is a pair of blocks."""
-    ranked = materialize(tokens.join(sets.select("set_key", "size", "copies"), "set_key"))
     members = ranked.withColumn("cell", F.explode("cells")).drop("cells")
     needed = F.greatest(
         F.count("*") / similarity.block_sets, F.sum(F.size("tokens")) / similarity.block_tokens
@@ -242,16 +285,22 @@ def _ranks(frequencies: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     return ranks
 
 
-def _components(sets: DataFrame, found: DataFrame) -> DataFrame:
+def _components(sets: DataFrame, twins: Lookup, found: DataFrame) -> DataFrame:
     """``set_key, leader, n_links`` for the sets that have copies or links."""
-    roots = connected_components(found.select("set_key", "root")).toDF("set_key", "root")
-    links = found.groupBy("set_key").agg(F.sum("n_links").alias("n_links"))
+    roots = connected_components(found.select("set_key", "root")).toDF("delegate", "root")
+    links = found.groupBy("set_key").agg(F.sum("n_links")).toDF("delegate", "tile_links")
+    represented = twins.join_to(sets, ["set_key"], "size", "left").withColumn(
+        "delegate", F.coalesce("delegate", "set_key")
+    )
+    to_others = F.col("tile_links") + F.col("twin_links")
+    root = F.when(to_others > 0, F.coalesce("root", "delegate")).otherwise(F.col("set_key"))
     linked = materialize(
-        sets.join(links, "set_key", "left")
-        .withColumn("n_links", F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1)
+        Lookup(links.join(roots, "delegate", "left"))
+        .join_to(represented, ["delegate"], "set_key", "left")
+        .fillna({"tile_links": 0, "twin_links": 0})
+        .withColumn("n_links", to_others + F.col("copies") - 1)
         .where(F.col("n_links") > 0)
-        .join(roots, "set_key", "left")
-        .select("set_key", "leader", "n_links", F.coalesce("root", "set_key").alias("root"))
+        .select("set_key", "leader", "n_links", root.alias("root"))
     )
     leaders = Lookup(linked.groupBy("root").agg(F.min("leader").alias("leader")))
     return leaders.join_to(linked.drop("leader"), ["root"], "set_key").drop("root")

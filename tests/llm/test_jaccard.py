@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pytest
 
-from quoteflow.llm import queries
+from quoteflow.llm import jaccard, queries
 from quoteflow.llm.arrays import bounds_of
 from quoteflow.llm.jaccard import Similarity, drop_near_duplicates, jaccard_components
 from quoteflow.llm.prefix_filter import Tile
@@ -56,6 +56,31 @@ def edited_corpus():
     return [(number, chance.choice(" \n\t").join(text)) for number, text in enumerate(texts)]
 
 
+def filled_templates():
+    """Twins that link with each other, only through their bare template, or with nothing."""
+
+    def filled(template, serial, blanks):
+        return words(44, template) + [f"{template}-{serial}-{blank}" for blank in range(blanks)]
+
+    texts = [filled(1, serial, 1 + serial % 2) for serial in range(200)]
+    texts += [filled(2, serial % 15, 8) for serial in range(20)] + [words(44, 2)]
+    texts += [filled(3, serial % 15, 8) for serial in range(20)]
+    return [(number, " ".join(text)) for number, text in enumerate(texts)]
+
+
+@pytest.fixture
+def tile_rows(monkeypatch):
+    """The number of rows that each pass over tiles is given."""
+    counts, map_groups = [], jaccard.map_groups
+
+    def counting(rows, *arguments):
+        counts.append(rows.count())
+        return map_groups(rows, *arguments)
+
+    monkeypatch.setattr(jaccard, "map_groups", counting)
+    return counts
+
+
 @pytest.mark.parametrize("percent", [30, 80, 100])
 def test_a_tile_finds_exactly_the_similar_pairs(percent):
     chance = np.random.default_rng(percent)
@@ -81,6 +106,15 @@ def test_components_and_link_counts_equal_all_pairs(spark, similarity):
     assert_same_rows(jaccard_components(documents(spark, rows), similarity), expected)
 
 
+def test_twins_keep_their_links_but_are_compared_once(spark, tile_rows):
+    rows = filled_templates()
+    expected = brute_force(rows)
+    assert len({row[2] for row in expected}) == 2 + 15
+    found = jaccard_components(documents(spark, rows), Similarity(block_sets=16))
+    assert_same_rows(found, expected)
+    assert sum(tile_rows) < 10
+
+
 def test_exactly_eighty_percent_links(spark):
     rows = [(n, " ".join(words(104, n // 2)[:size])) for n, size in enumerate([104, 84, 104, 83])]
     expected = [(0, 100, 0, 1), (1, 80, 0, 1), (2, 100, 2, 0), (3, 79, 3, 0)]
