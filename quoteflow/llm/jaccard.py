@@ -7,17 +7,16 @@
    template is filled with serial numbers. All have the same links, so one *delegate* finds them.
 4. Each token belongs to the *cell* of the lowest set that holds it, and a set goes to the cells of
    its prefix tokens. Sets with a common prefix token thus meet, without travelling once per token.
-5. A crowded cell is cut into blocks, and each pair of blocks is a tile for one task. A tile filters
-   and verifies its pairs, and returns just a spanning forest and a count of links for each set.
+5. Cells are cut into tiles of bounded size, each of which filters and verifies its pairs.
 
-No pair ever becomes a row. Counting all links of ``n`` near copies that are not twins still
-takes time in proportion to ``n * n``, spread evenly over tasks.
+No pair ever becomes a row. Counting all links of ``n`` near copies that are not twins still takes
+time in proportion to ``n * n``, spread evenly over tasks. Dropping duplicates needs no counts, and
+leaves out the pairs within a crowd that is already known to be connected.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +24,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteflow.frames import materialize
-from quoteflow.llm.arrays import bounds_of, run_starts, slices
-from quoteflow.llm.prefix_filter import Tile
+from quoteflow.llm.arrays import slices
 from quoteflow.llm.shingles import ShingleSets, unshared_at_least
 from quoteflow.llm.tables import boxed, unboxed, whole_text
-from quoteflow.operators.components import connected_components, smallest_connected
-from quoteflow.operators.grouped import map_groups
+from quoteflow.llm.tiling import Tiling
+from quoteflow.operators.components import connected_components
 from quoteflow.operators.joins import Lookup
 
 
@@ -51,6 +49,10 @@ class Similarity:
         if self.width < 1 or not 1 <= self.percent <= 100:
             raise ValueError("A shingle has at least one word, and percent is between 1 and 100")
 
+    @property
+    def tiling(self) -> Tiling:
+        return Tiling(self.percent, self.block_sets, self.block_tokens)
+
 
 def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Give ``doc_id, n_shingles, component_id, n_links`` for each row.
@@ -63,7 +65,7 @@ def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -
     Repeated rows are copies of each other. Sharing an id links nothing, and a null id never names
     a component that has another. Other columns are ignored, and an empty table stays empty.
     """
-    return _linked_rows(docs, similarity).select(
+    return _linked_rows(docs, similarity, similarity.tiling.all_links).select(
         "doc_id", "n_shingles", F.col("leader.doc_id").alias("component_id"), "n_links"
     )
 
@@ -74,7 +76,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     It is the row with the smallest id. Null ids come last, a hash of the text decides between equal
     ids, and of rows with the same id and text any one stays. Rows without words all stay.
     """
-    linked = _linked_rows(docs, similarity).where(F.col("n_links") > 0)
+    linked = _linked_rows(docs, similarity, similarity.tiling.spanning_links).where("n_links > 0")
     verdicts = linked.groupBy("row_key").agg(
         F.count_if(F.col("row_key") == F.col("leader.row_key")).alias("leaders")
     )
@@ -90,7 +92,9 @@ def _row_key() -> Column:
     return F.xxhash64(F.col("doc_id").cast("long"), "text")
 
 
-def _linked_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _linked_rows(
+    docs: DataFrame, similarity: Similarity, find_links: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """Each row's ``row_key`` and figures, with the ``leader``: the first row of its component."""
     texts = docs.select(
         F.col("doc_id").cast("long"), _row_key().alias("row_key"), whole_text().alias("text")
@@ -110,8 +114,7 @@ def _linked_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
     tokens = _rare_first(_contenders(texts, sets, similarity), similarity.percent)
     ranked = materialize(tokens.join(sets.select("set_key", "size", "copies"), "set_key"))
     twins = Lookup(_twins(ranked, similarity.percent))
-    tiles = _tiles(_delegates(ranked, twins), similarity)
-    found = materialize(_join_tiles(tiles, similarity.percent))
+    found = find_links(_delegates(ranked, twins))
     return (
         Lookup(_components(sets, twins, found))
         .join_to(rows, ["set_key"], "row_key", "left")
@@ -220,71 +223,6 @@ def _delegates(ranked: DataFrame, twins: Lookup) -> DataFrame:
     )
 
 
-def _tiles(ranked: DataFrame, similarity: Similarity) -> DataFrame:
-    """One row for each set in each tile ``cell, low, high``, which is a pair of blocks."""
-    members = ranked.withColumn("cell", F.explode("cells")).drop("cells")
-    needed = F.greatest(
-        F.count("*") / similarity.block_sets, F.sum(F.size("tokens")) / similarity.block_tokens
-    )
-    cells = members.groupBy("cell").agg(F.count("*").alias("sets"), F.ceil(needed).alias("blocks"))
-    block, other = F.pmod(F.xxhash64("set_key"), F.col("blocks")), F.col("other")
-    return (
-        Lookup(cells.where(F.col("sets") > 1).drop("sets"))
-        .join_to(members, ["cell"], "set_key")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(
-            "cell",
-            F.least(block, other).alias("low"),
-            F.greatest(block, other).alias("high"),
-            (block > other).alias("opposite"),
-            *("set_key", "size", "copies", "tokens"),
-        )
-    )
-
-
-def _join_tiles(tiles: DataFrame, percent: int) -> DataFrame:
-    """For each set with links in a tile: the ``n_links`` there, and a ``root`` that they reach."""
-    schema = "set_key BIGINT, root BIGINT, n_links BIGINT"
-    return map_groups(tiles, ["cell", "low", "high"], [], partial(_link_tiles, percent), schema)
-
-
-def _link_tiles(percent: int, table: pa.Table, tile_bounds: np.ndarray) -> pa.Table:
-    keys, sizes, copies, cells, low, high, opposite = (
-        table[name].to_numpy()
-        for name in ("set_key", "size", "copies", "cell", "low", "high", "opposite")
-    )
-    lists = table["tokens"].combine_chunks()
-    bounds = bounds_of(lists.value_lengths().to_numpy())
-    frequencies, tokens, homes, weights = (field.to_numpy() for field in lists.flatten().flatten())
-    roots, links = keys.copy(), np.zeros(len(keys), np.int64)
-    for start, end in pairwise(tile_bounds.tolist()):
-        if low[start] != high[start] and not opposite[start:end].any():
-            continue
-        entries = slice(bounds[start], bounds[end])
-        tile = Tile(
-            sizes[start:end],
-            opposite[start:end],
-            bounds[start : end + 1] - bounds[start],
-            _ranks(frequencies[entries], tokens[entries]),
-            weights[entries],
-            homes[entries] == cells[start],
-        )
-        left, right = tile.links(percent)
-        np.add.at(links, start + left, copies[start + right])
-        np.add.at(links, start + right, copies[start + left])
-        roots[start:end] = keys[start + smallest_connected(np.arange(end - start), left, right)]
-    return pa.table({"set_key": keys, "root": roots, "n_links": links}).filter(links > 0)
-
-
-def _ranks(frequencies: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """Number the distinct tokens from 0, rarest first."""
-    order = np.lexsort((tokens, frequencies))
-    starts = run_starts(tokens[order])
-    ranks = np.empty(len(order), np.int64)
-    ranks[order] = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(order)))
-    return ranks
-
-
 def _components(sets: DataFrame, twins: Lookup, found: DataFrame) -> DataFrame:
     """``set_key, leader, n_links`` for the sets that have copies or links."""
     roots = connected_components(found.select("set_key", "root")).toDF("delegate", "root")

@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pytest
 
-from quoteflow.llm import jaccard, queries
+from quoteflow.llm import queries, tiling
 from quoteflow.llm.arrays import bounds_of
 from quoteflow.llm.jaccard import Similarity, drop_near_duplicates, jaccard_components
 from quoteflow.llm.prefix_filter import Tile
@@ -71,13 +71,13 @@ def filled_templates():
 @pytest.fixture
 def tile_rows(monkeypatch):
     """The number of rows that each pass over tiles is given."""
-    counts, map_groups = [], jaccard.map_groups
+    counts, map_groups = [], tiling.map_groups
 
     def counting(rows, *arguments):
         counts.append(rows.count())
         return map_groups(rows, *arguments)
 
-    monkeypatch.setattr(jaccard, "map_groups", counting)
+    monkeypatch.setattr(tiling, "map_groups", counting)
     return counts
 
 
@@ -115,6 +115,26 @@ def test_twins_keep_their_links_but_are_compared_once(spark, tile_rows):
     assert sum(tile_rows) < 10
 
 
+def test_a_crowd_is_dropped_in_linear_work_and_loses_no_single_link(spark, tile_rows):
+    crowd = [words(200, 1) for _ in range(180)]
+    for at, text in enumerate(crowd, 10):
+        text[at] = f"edit-{at}"
+    # With 49 more words, a text is just similar to the one that it continues and to no other.
+    strays = [crowd[at] + [f"{at}-{n}" for n in range(49 + at % 2)] for at in range(0, 180, 45)]
+    rows = [(number, " ".join(text)) for number, text in enumerate(crowd + strays)]
+    expected = brute_force(rows)
+    assert [row[3] for row in expected[len(crowd) :]] == [1, 0, 1, 0]
+    kept = drop_near_duplicates(documents(spark, rows), Similarity(block_sets=6))
+    assert_same_rows(kept.select("doc_id"), {(row[2],) for row in expected})
+    assert len(tile_rows) == 2 and sum(tile_rows) < len(rows) ** 2 / 6 / 2
+
+
+def test_dropping_keeps_the_first_of_each_component_of_all_pairs(spark):
+    rows = edited_corpus()
+    kept = drop_near_duplicates(documents(spark, rows), Similarity(block_sets=4))
+    assert_same_rows(kept.select("doc_id"), {(row[2],) for row in brute_force(rows)})
+
+
 def test_exactly_eighty_percent_links(spark):
     rows = [(n, " ".join(words(104, n // 2)[:size])) for n, size in enumerate([104, 84, 104, 83])]
     expected = [(0, 100, 0, 1), (1, 80, 0, 1), (2, 100, 2, 0), (3, 79, 3, 0)]
