@@ -3,6 +3,10 @@
 Each item gets the largest window size that fits it, and all its windows of that size are indexed by
 the blocks of their SimHash. Documents are fingerprinted in windows of the same sizes. Every pair of
 windows within the Hamming radius points to a passage, which is compared exactly with the item.
+
+An edit can push all windows of a copy beyond any useful radius. So each item also has *anchors*:
+so many of its rarest shingles that no passage reaches the threshold without one. They are looked up
+at every word of a document, and the passages around them are compared too.
 """
 
 from dataclasses import dataclass
@@ -21,14 +25,18 @@ from quoteflow.llm.simhash import (
 from quoteflow.llm.tables import boxed, unboxed
 from quoteflow.operators.joins import Lookup
 
+# Sums of weights may fall short of the threshold by this much, through rounding.
+_ROUNDING = 1e-9
+
 
 @dataclass(frozen=True)
 class Matching:
     """When a passage counts as an item.
 
-    One of its windows lies within ``radius`` bits of one of the item's, and it holds at least
-    ``threshold`` of the weight of the item's distinct shingles of ``width`` words. A shingle weighs
-    less the more items hold it, so that a template which many items share convicts no document.
+    It holds at least ``threshold`` of the weight of the item's distinct shingles of ``width``
+    words. A shingle weighs less the more items hold it, so that a template which many items share
+    convicts no document. A passage is as long as the item, plus an eighth on each side. Windows
+    are near within ``radius`` bits; which documents match does not depend on it.
 
     An index of up to ``broadcast_rows``, at about 100 bytes each, is broadcast. A larger one gives
     the same result, but every window of every document is shuffled to meet it.
@@ -51,15 +59,16 @@ def find_contamination(
 
     ``benchmark`` has ``item_id`` and ``text``. The row describes the best passage, or the first of
     equally good ones: where its first common shingle starts, and the bits between the nearest
-    windows. Words are runs of letters and digits, whatever their case and punctuation.
-    An item whose words all stand in order is always found, anywhere in a text of any length; an
-    edited one is found if a window stays within the radius.
+    windows, or null if only an anchor led to it. Words are runs of letters and digits, whatever
+    their case and punctuation. An item is found whenever a passage reaches the threshold, edited
+    or not, anywhere in a text of any length.
 
     Null and empty texts match nothing, nor do items of fewer than four words or than one shingle.
     Rows with the same id, or with none, are reported together, once. Other columns are ignored. If
     either table is empty, so is the result.
     """
-    best = F.min(F.struct(-F.col("similarity"), "distance", "start_word", "similarity"))
+    is_far = F.col("distance").isNull()
+    best = F.min(F.struct(-F.col("similarity"), is_far, "distance", "start_word", "similarity"))
     return (
         _verified_passages(docs, benchmark, matching)
         .groupBy("doc_id", "item_id")
@@ -91,28 +100,55 @@ def _verified_passages(docs: DataFrame, benchmark: DataFrame, matching: Matching
         .withColumn("item_key", F.xxhash64("words"))
     )
     wordings = items.select("item_key", "words").distinct()
-    passages = _passages(texts, _candidates(texts, wordings, matching))
     weighted = Lookup(_weighted_shingles(wordings, matching.width), weight=F.col("n_shingles"))
-    held = F.aggregate(
-        "classes",
-        F.lit(0.0),
-        lambda total, shingles: total
-        + shingles["weight"] * F.size(F.array_intersect(shingles["shingles"], "passage")),
+    candidates = _near_windows(texts, wordings, matching).unionByName(
+        _around_anchors(texts, weighted.rows, matching)
     )
-    scored = weighted.join_to(
-        with_costly_column(passages, "passage", _shingles(F.col("passage"), matching.width)),
+    width = F.lit(matching.width)
+    stretches = weighted.select("item_key", "classes", "full_weight").join_to(
+        with_costly_column(
+            _stretches(texts, candidates), "passage", _shingles(F.col("passage"), width)
+        ),
         ["item_key"],
         "doc_id",
     )
-    verified = with_costly_column(scored, "similarity", held / F.col("full_weight")).where(
-        F.col("similarity") >= matching.threshold - 1e-9
+    # A stretch that falls short as a whole has no passage worth scoring.
+    passages = _passages(_reaching(stretches, matching.threshold), width)
+    found = (
+        _reaching(passages, matching.threshold)
+        .withColumn("start_word", F.col("passage_start") + _first_held(F.col("passage")))
+        .drop("passage", "classes")
     )
-    first_held = F.array_intersect("passage", F.flatten("classes.shingles"))[0]
-    start_word = F.col("passage_start") + F.array_position("passage", first_held) - 1
-    found = verified.withColumn("start_word", start_word).drop("passage", "classes")
     return Lookup(items.select("item_key", "item_id")).join_to(found, ["item_key"], "doc_id")
 
 
+def _reaching(passages: DataFrame, threshold: float) -> DataFrame:
+    """The rows whose ``passage`` holds that share of the item's weight, as ``similarity``."""
+    held = F.aggregate(
+        "classes",
+        F.lit(0.0),
+        lambda total, shingles: total
+        + shingles["weight"] * F.size(F.array_intersect(shingles["shingles"], "passage")),
+    )
+    scored = with_costly_column(passages, "similarity", held / F.col("full_weight"))
+    return scored.where(F.col("similarity") >= threshold - _ROUNDING)
+
+
+def _first_held(shingles: Column) -> Column:
+    """How many of ``shingles`` come before the first that the item has too."""
+    common = F.array_intersect(shingles, F.flatten("classes.shingles"))
+    return F.array_position(shingles, F.get(common, 0)) - 1
+
+
+def _margin() -> Column:
+    """The room on each side of an item for words that an edit has put in or left out."""
+    return F.ceil(F.col("n_words") / 8).cast("int")
+
+
+def _passage_words() -> Column:
+    return F.col("n_words") + 2 * _margin()
+
+
 def _item_windows(wordings: DataFrame, shapes: list[int]) -> DataFrame:
     """Fingerprints of each item's windows at every word, since a copy may start anywhere."""
     strides = F.lit([shape.stride for shape in SHAPES])
@@ -134,8 +170,8 @@ def _item_windows(wordings: DataFrame, shapes: list[int]) -> DataFrame:
     )
 
 
-def _candidates(texts: DataFrame, wordings: DataFrame, matching: Matching) -> DataFrame:
-    """Where an item would start in a text, for all pairs of windows within the radius."""
+def _near_windows(texts: DataFrame, wordings: DataFrame, matching: Matching) -> DataFrame:
+    """Where an item would stand in a text, for all pairs of windows within the radius."""
     radius = matching.radius
     used = wordings.select(fitting_shape(F.size("words"))).distinct().collect()
     shapes = sorted(row[0] for row in used) or [0]
@@ -150,27 +186,62 @@ def _candidates(texts: DataFrame, wordings: DataFrame, matching: Matching) -> Da
     windows = window_fingerprints(texts.select("text_key", words_of("text").alias("words")), shapes)
     probes = windows.withColumn("block", F.explode(block_keys("shape", "fingerprint")))
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
-    start = (F.col("start") - F.col("item_start")).alias("start")
+    start = (F.col("start") - F.col("item_start") - _margin()).alias("start")
     return (
         index.join_to(probes, ["block"], "text_key", where=distance <= radius)
         .groupBy("text_key", "item_key", "n_words", start)
         .agg(F.min(distance).alias("distance"))
+        .withColumn("length", _passage_words())
     )
 
 
-def _passages(texts: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The words at each candidate, with a margin for words that an edit has put in or left out."""
-    place = F.struct("item_key", "n_words", "start", "distance")
+def _anchors(weighted: DataFrame, threshold: float) -> DataFrame:
+    """The hashes of each item's shingles, but for the lightest, which together fall short."""
+    lighter = _weight_of(F.slice("classes", 1, F.col("class")))
+    running = F.col("lighter") + (F.col("number") + 1) * F.col("weight")
+    return (
+        weighted.select("*", F.posexplode("classes").alias("class", "own"))
+        .select("item_key", "n_words", "full_weight", "own.*", lighter.alias("lighter"))
+        .select("*", F.posexplode("shingles").alias("number", "shingle"))
+        .where(running / F.col("full_weight") >= threshold - 2 * _ROUNDING)
+        .select("item_key", "n_words", F.xxhash64(F.split("shingle", " ")).alias("anchor"))
+    )
+
+
+def _around_anchors(texts: DataFrame, weighted: DataFrame, matching: Matching) -> DataFrame:
+    """Stretches of three passages' length, which cover every passage that holds an anchor."""
+    anchors = Lookup(_anchors(weighted, matching.threshold), matching.broadcast_rows)
+    last = F.size("words") - F.col("width")
+    anchor = F.xxhash64(F.slice("words", F.col("at") + 1, F.col("width")))
+    probes = (
+        texts.select("text_key", words_of("text").alias("words"))
+        .withColumn("width", F.lit(matching.width))
+        .withColumn("at", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+        .select("text_key", "at", anchor.alias("anchor"))
+    )
+    length = _passage_words()
+    start = (F.col("at") - F.col("at") % length - length).alias("start")
+    return (
+        anchors.join_to(probes, ["anchor"], "text_key")
+        .select("text_key", "item_key", "n_words", start)
+        .distinct()
+        .withColumns({"distance": F.lit(None).cast("int"), "length": 3 * length})
+    )
+
+
+def _stretches(texts: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The words at each candidate, as its ``passage``."""
+    place = F.struct("item_key", "n_words", "start", "length", "distance")
     places = candidates.groupBy("text_key").agg(F.collect_list(place).alias("places"))
 
     def cut_out(place: Column) -> Column:
-        margin = F.ceil(place["n_words"] / 8).cast("int")
-        first = F.greatest(place["start"] - margin, F.lit(0))
+        first = F.greatest(place["start"], F.lit(0))
         return F.struct(
             place["item_key"].alias("item_key"),
+            place["n_words"].alias("n_words"),
             first.alias("passage_start"),
             place["distance"].alias("distance"),
-            F.slice("words", first + 1, place["n_words"] + 2 * margin).alias("passage"),
+            F.slice("words", first + 1, place["length"]).alias("passage"),
         )
 
     suspects = Lookup(places, weight=F.size("places")).join_to(texts, ["text_key"], "doc_id")
@@ -179,30 +250,48 @@ def _passages(texts: DataFrame, candidates: DataFrame) -> DataFrame:
     )
 
 
-def _shingles(words: Column, width: int) -> Column:
+def _passages(stretches: DataFrame, width: Column) -> DataFrame:
+    """Each passage between a stretch's first and last common shingle. Mostly one holds them all."""
+    shingles = F.col("passage")
+    size = _passage_words() - width + 1
+    last = F.greatest(F.size(shingles) - _first_held(F.reverse(shingles)) - size, F.lit(0))
+    shifts = F.sequence(F.least(_first_held(shingles), last), last)
+    return stretches.withColumn("shift", F.explode(shifts)).withColumns(
+        {
+            "passage": F.slice(shingles, (F.col("shift") + 1).cast("int"), size),
+            "passage_start": F.col("passage_start") + F.col("shift"),
+        }
+    )
+
+
+def _shingles(words: Column, width: Column | int) -> Column:
     firsts = F.sequence(F.lit(1), F.greatest(F.size(words) - width + 1, F.lit(1)))
     return F.transform(firsts, lambda first: F.array_join(F.slice(words, first, width), " "))
 
 
 def _weighted_shingles(wordings: DataFrame, width: int) -> DataFrame:
     """Each item's shingles in ``classes`` of one weight, their inverse frequency among items."""
+    n_words = F.size("words").alias("n_words")
     distinct = F.array_distinct(_shingles(F.col("words"), width))
-    held = wordings.select("item_key", F.explode(distinct).alias("shingle"))
+    held = wordings.select("item_key", n_words, F.explode(distinct).alias("shingle"))
     weight = F.log1p(wordings.count() / F.count("*")).alias("weight")
-    full_weight = F.aggregate(
-        "classes",
-        F.lit(0.0),
-        lambda total, shingles: total + shingles["weight"] * F.size(shingles["shingles"]),
-    )
     return (
         Lookup(held.groupBy("shingle").agg(weight))
         .join_to(held, ["shingle"], "item_key")
-        .groupBy("item_key", "weight")
-        .agg(F.collect_list("shingle").alias("shingles"))
-        .groupBy("item_key")
+        .groupBy("item_key", "n_words", "weight")
+        .agg(F.sort_array(F.collect_list("shingle")).alias("shingles"))
+        .groupBy("item_key", "n_words")
         .agg(
             F.sort_array(F.collect_list(F.struct("weight", "shingles"))).alias("classes"),
             F.sum(F.size("shingles")).alias("n_shingles"),
         )
-        .withColumn("full_weight", full_weight)
+        .withColumn("full_weight", _weight_of(F.col("classes")))
+    )
+
+
+def _weight_of(classes: Column) -> Column:
+    return F.aggregate(
+        classes,
+        F.lit(0.0),
+        lambda total, shingles: total + shingles["weight"] * F.size(shingles["shingles"]),
     )

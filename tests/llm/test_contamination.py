@@ -64,6 +64,37 @@ def test_copies_of_any_length_are_found_at_any_offset(spark):
     assert_same_rows(found, expected)
 
 
+def best_share(item, text):
+    """The most of an item's shingles, all of one weight, that any passage of the text holds."""
+    wanted = set(zip(*(item[step:] for step in range(5))))
+    held = list(zip(*(text[step:] for step in range(5))))
+    size = len(item) + 2 * math.ceil(len(item) / 8) - 4
+    starts = [at for at, shingle in enumerate(held) if shingle in wanted]
+    return max((len(wanted & {*held[at : at + size]}) for at in starts), default=0) / len(wanted)
+
+
+@pytest.mark.parametrize("matching", [Matching(), Matching(radius=0, threshold=0.6)])
+def test_edited_items_are_found_as_brute_force_finds_them(spark, matching):
+    items = {size: words(size, size) for size in range(29, 61)}
+    chance, texts = random.Random(0), []
+    for size, item in items.items():
+        for removed, added in [(1, 1), (1, 0), (0, 1), (2, 2), (0, size // 4), (0, size // 2)] * 4:
+            at = chance.randrange(size // 3, 2 * size // 3)
+            copy = [*item[:at], *["edit"] * added, *item[at + removed :]]
+            texts.append(words(chance.randrange(150), 1000 + len(texts)) + copy + words(at, 999))
+    expected = [
+        (number, size, share)
+        for number, text in enumerate(texts)
+        for size, item in items.items()
+        if (share := best_share(item, text)) >= matching.threshold
+    ]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    wanted = benchmark(spark, [(size, " ".join(item)) for size, item in items.items()])
+    found = [row[:3] for row in rows_of(find_contamination(docs, wanted, matching))]
+    assert len(found) == len(expected) > 500
+    assert_same_rows(found, expected)
+
+
 def test_similarity_is_the_weighted_share_of_shingles(spark):
     template, long = words(40, 1), words(200, 2)
     items = [(n, " ".join(template + words(6, 10 + n))) for n in range(9)] + [(9, " ".join(long))]
