@@ -63,7 +63,8 @@ def find_contamination(
     their case and punctuation. An item is found whenever a passage reaches the threshold, edited
     or not, anywhere in a text of any length.
 
-    Null and empty texts match nothing, nor do items of fewer than four words or than one shingle.
+    An item shorter than a shingle matches where all its words stand in a row. Texts and items
+    without any word match nothing.
     Rows with the same id, or with none, are reported together, once. Other columns are ignored. If
     either table is empty, so is the result.
     """
@@ -95,16 +96,17 @@ def _verified_passages(docs: DataFrame, benchmark: DataFrame, matching: Matching
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     items = materialize(
         benchmark.select("item_id", words_of("text").alias("words"))
-        .where(F.size("words") >= max(matching.width, SHAPES[0].reach))
+        .where(F.size("words") > 0)
         .distinct()
         .withColumn("item_key", F.xxhash64("words"))
     )
     wordings = items.select("item_key", "words").distinct()
     weighted = Lookup(_weighted_shingles(wordings, matching.width), weight=F.col("n_shingles"))
-    candidates = _near_windows(texts, wordings, matching).unionByName(
+    windowed = wordings.where(F.size("words") >= max(matching.width, SHAPES[0].reach))
+    candidates = _near_windows(texts, windowed, matching).unionByName(
         _around_anchors(texts, weighted.rows, matching)
     )
-    width = F.lit(matching.width)
+    width = _shingle_words(matching)
     stretches = weighted.select("item_key", "classes", "full_weight").join_to(
         with_costly_column(
             _stretches(texts, candidates), "passage", _shingles(F.col("passage"), width)
@@ -140,6 +142,11 @@ def _first_held(shingles: Column) -> Column:
     return F.array_position(shingles, F.get(common, 0)) - 1
 
 
+def _shingle_words(matching: Matching) -> Column:
+    """An item shorter than a shingle is one shingle itself."""
+    return F.least("n_words", F.lit(matching.width))
+
+
 def _margin() -> Column:
     """The room on each side of an item for words that an edit has put in or left out."""
     return F.ceil(F.col("n_words") / 8).cast("int")
@@ -211,11 +218,13 @@ def _anchors(weighted: DataFrame, threshold: float) -> DataFrame:
 def _around_anchors(texts: DataFrame, weighted: DataFrame, matching: Matching) -> DataFrame:
     """Stretches of three passages' length, which cover every passage that holds an anchor."""
     anchors = Lookup(_anchors(weighted, matching.threshold), matching.broadcast_rows)
+    used = weighted.select(_shingle_words(matching)).distinct().collect()
+    widths = sorted(row[0] for row in used) or [matching.width]
     last = F.size("words") - F.col("width")
     anchor = F.xxhash64(F.slice("words", F.col("at") + 1, F.col("width")))
     probes = (
         texts.select("text_key", words_of("text").alias("words"))
-        .withColumn("width", F.lit(matching.width))
+        .withColumn("width", F.explode(F.lit(widths)))
         .withColumn("at", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
         .select("text_key", "at", anchor.alias("anchor"))
     )

@@ -119,12 +119,29 @@ def test_similarity_is_the_weighted_share_of_shingles(spark):
     )
 
 
+def test_items_shorter_than_a_shingle_match_as_a_whole(spark):
+    items = [(1, "zed"), (2, "red fox"), (3, "one two three"), (4, "a b c d"), (5, prose(20, 5))]
+    texts = [
+        "Zed",
+        f"{prose(30, 0)} RED, fox! {prose(30, 1)} red fox",
+        f"{prose(7, 2)} one two three",
+        f"a b c d {prose(20, 5)}",
+        "zeds fox red one two and three a b c",
+    ]
+    docs, wanted = documents(spark, enumerate(texts)), benchmark(spark, [*items, (6, "?!")])
+    assert_same_rows(
+        find_contamination(docs, wanted).drop("distance"),
+        [(0, 1, 1.0, 0), (1, 2, 1.0, 30), (2, 3, 1.0, 7), (3, 4, 1.0, 0), (3, 5, 1.0, 4)],
+    )
+    assert_same_rows(drop_contaminated(docs, wanted).select("doc_id"), [(4,)])
+
+
 def test_odd_rows_on_both_sides(spark, odd_docs):
     tail = " ".join(words(30_000, 4)[-20:])
     items = [(1, tail), (1, tail), (None, prose(50, 7, "bb")), (2, None), (3, ""), (4, "12 34")]
     found = find_contamination(odd_docs, benchmark(spark, items), Matching(broadcast_rows=0))
-    assert_same_rows(found.select("doc_id", "item_id"), [(4, 1), (7, None)])
-    clean = odd_docs.where("NOT (doc_id <=> 4 OR lang <=> 'bb')")
+    assert_same_rows(found.select("doc_id", "item_id"), [(3, 4), (4, 1), (7, None)])
+    clean = odd_docs.where("NOT (doc_id <=> 3 OR doc_id <=> 4 OR lang <=> 'bb')")
     assert_same_rows(drop_contaminated(odd_docs, benchmark(spark, items)), clean)
 
 
