@@ -21,9 +21,12 @@ from quoteflow.sources.warehouse import PriceTable
 
 log = logging.getLogger(__name__)
 
-# Older poll times come from a wrong clock, or lie too far back to be worth mending.
+# Older polls lie too far back to be worth mending.
 GAP_HORIZON = timedelta(days=30)
 
+# Earlier stamps come from a wrong clock.
+EARLIEST_POLL = datetime(2000, 1, 1, tzinfo=UTC)
+
 _NAMES_PER_LOG_LINE = 50
 
 
@@ -91,14 +94,15 @@ def publish_missed_polls(
 ) -> int:
     """Find the holes in each symbol's stored quotes and publish what bars can fill them with.
 
-    A quote stamped more than ``horizon`` before ``as_of`` opens no hole, and no poll is published
-    for a time after ``as_of``.
+    Polls are published for the ``horizon`` up to ``as_of``, however long ago their hole opened.
+    A quote stamped before ``EARLIEST_POLL`` opens no hole.
     """
     now = clock(as_of)
     since = shifted(now, -horizon)
     recent_bars = bars.where(F.col("bar_ts").between(shifted(since, -feed.BAR_LENGTH), now))
-    gaps = poll_gaps(prices.where(F.col("timestamp") >= since), recent_bars, period=period)
-    polls = feed.missed_polls(recent_bars, gaps, period).where(F.col("poll_ts") <= now)
+    plausible = prices.where(F.col("timestamp") >= clock(EARLIEST_POLL))
+    gaps = poll_gaps(plausible, recent_bars, period=period)
+    polls = feed.missed_polls(recent_bars, gaps, period).where(F.col("poll_ts").between(since, now))
     return topic.publish(feed.build_quotes(polls, F.col("poll_ts")))
 
 

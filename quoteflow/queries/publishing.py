@@ -207,11 +207,12 @@ polls AS (
            g.gap_start + to_seconds(10 * (first_step + unnest(range(6)))) AS poll_ts
     FROM quoted_bars b JOIN ({POLL_GAP_REPORT_SQL}) g ON g.symbol = b.symbol
         AND b.bar_ts + INTERVAL 1 MINUTE > g.gap_start AND b.bar_ts < g.gap_end
-    WHERE g.gap_start >= {NOW} - INTERVAL 30 DAY)
+    WHERE g.gap_start >= TIMESTAMPTZ '2000-01-01 00:00:00+00')
 SELECT symbol, price,
        replace(strftime(poll_ts, '%Y-%m-%dT%H:%M:%S.%f'), '.000000', '') AS timestamp,
        market_timestamp
-FROM polls WHERE poll_ts > gap_start AND poll_ts < gap_end AND poll_ts <= {NOW}
+FROM polls WHERE poll_ts > gap_start AND poll_ts < gap_end
+    AND poll_ts BETWEEN {NOW} - INTERVAL 30 DAY AND {NOW}
 QUALIFY row_number() OVER (PARTITION BY symbol, poll_ts ORDER BY bar_ts DESC, seq DESC) = 1
 """
 

@@ -82,6 +82,21 @@ def test_gaps_are_filled_as_a_plain_loop_fills_them(spark, work):
     assert (counts["FIRST_MINUTE"], counts["EPOCH"], counts["AHEAD"]) == (11, 0, 60)
 
 
+def test_a_gap_that_opens_before_the_horizon_is_filled_from_there_on(spark, work):
+    opened = {"JUST_BEFORE": at(days=-30, minutes=-2), "LONG_BEFORE": at(days=-400)}
+    closed = at(days=-30, minutes=2)
+    stored = [(name, 1.0, polled) for name, start in opened.items() for polled in (start, closed)]
+    history = [(name, at(days=-30, minutes=n), 2.0) for name in opened for n in range(-2, 3)]
+    topic = work.topic()
+    publish.publish_missed_polls(prices(spark, stored), bars(spark, history), topic, as_of=NOW)
+    sent = [json.loads(message.value) for message in topic.read().collect()]
+    assert sorted((q["symbol"], q["timestamp"]) for q in sent) == [
+        (name, at(days=-30, seconds=poll).replace(tzinfo=None).isoformat())
+        for name in opened
+        for poll in range(0, 120, 10)
+    ]
+
+
 def test_each_watched_symbol_is_quoted_or_missing(spark, snapshot):
     data = Dataset(spark, snapshot)
     quoted = feed.poll_quotes(data.price_bars, data.watchlist, NOW).select("symbol")
