@@ -22,8 +22,8 @@ from quoteflow.operators.joins import Lookup
 # A node is bulky beyond one in this many parts of a shard, so each shard accounts for no more.
 BULKY_PARTS = 32
 
-# Propagation ends when no more than this share of the linked nodes has moved in a pass.
-SETTLED_SHARE = 0.005
+# Propagation ends when so many passes in a row cut no fewer links. One may just be an unlucky draw.
+IDLE_PASSES = 2
 
 # The least and the most that each shard may hold.
 Limits = list[tuple[float, float]]
@@ -33,12 +33,13 @@ Limits = list[tuple[float, float]]
 class Balance:
     """``shards`` of equal size, from which propagation may depart by the share ``slack``.
 
-    The slack is used only if nearly all nodes are linked.
+    The slack is used only if nearly all nodes are linked. Propagation goes on until the cut links
+    stop falling, unless ``max_passes`` is given.
     """
 
     shards: int
     slack: float = 0.02
-    max_passes: int = 6
+    max_passes: int | None = None
 
     def __post_init__(self):
         if self.shards < 1 or self.slack < 0:
@@ -74,16 +75,28 @@ def balanced_labels(nodes: DataFrame, links: DataFrame, balance: Balance) -> Dat
     least = usual * (1 - balance.slack) if most > fair else 0
     limits = [(least - load, most - load) for load in fixed]
     placed = Lookup(spread.where(linked))
-    for seed in range(balance.max_passes if placed.size else 0):
-        wishes, moves = _within_limits(Lookup(_wishes(placed, edges, seed)), limits)
-        shard = F.coalesce("target", "shard").alias("shard")
-        placed = wishes.select("node", "size", "degree", shard)
-        if moves <= SETTLED_SHARE * placed.size:
-            break
+    if placed.size:
+        placed = _propagated(placed, edges, limits, balance.max_passes)
     settled = placed.rows.unionByName(bulky.where(~linked))
     return _levelled(settled, nodes.where(~linked & ~is_bulky), total, balance).drop("degree")
 
 
+def _propagated(placed: Lookup, edges: DataFrame, limits: Limits, max_passes: int | None) -> Lookup:
+    """Move nodes pass by pass, and give the placement that kept most links within shards."""
+    best, most_kept, best_pass, passes = placed, -1, 0, 0
+    while True:
+        # A checkpoint alone would pass on size estimates that multiply until planning stalls.
+        wishes = staged(_wishes(placed, edges, seed=passes), "wishes")
+        kept = wishes.agg(F.sum("home")).first()[0] or 0
+        if kept > most_kept:
+            best, most_kept, best_pass = placed, kept, passes
+        if passes in (max_passes, best_pass + IDLE_PASSES):
+            return best
+        shard = F.coalesce("target", "shard").alias("shard")
+        placed = Lookup(_within_limits(wishes, limits).select("node", "size", "degree", shard))
+        passes += 1
+
+
 def _loads(placed: DataFrame, shards: int) -> list[int]:
     sums = dict(placed.groupBy("shard").agg(F.sum("size")).collect())
     return [sums.get(shard, 0) for shard in range(shards)]
@@ -116,7 +129,7 @@ def _wishes(placed: Lookup, edges: DataFrame, seed: int) -> DataFrame:
     """All linked nodes, each with the ``target`` shard in which it would ``gain`` most, or null.
 
     A node follows only neighbours of higher rank, so that two never just trade places. Ranks are
-    drawn anew in each pass and favour nodes with many links.
+    drawn anew in each pass and favour nodes with many links. ``home`` weighs its uncut links.
     """
     draw = (F.pmod(F.xxhash64("node", F.lit(seed)), F.lit(1 << 40)) + 1) / (1 << 40)
     rank = F.log(draw) / F.col("degree")
@@ -135,7 +148,7 @@ def _wishes(placed: Lookup, edges: DataFrame, seed: int) -> DataFrame:
         .groupBy("node", "size", "degree", "shard")
         .agg(F.max(offer).alias("best"), F.max(F.when(at_home, F.col("pull"))).alias("home"))
         .withColumns({"target": F.when(gain > 0, F.col("best.target")), "gain": gain})
-        .drop("best", "home")
+        .drop("best")
     )
 
 
@@ -147,11 +160,10 @@ class _Flows:
         flows = (
             wishes.select(F.explode(F.expr(roles)).alias("role", "place"), "size")
             .groupBy("role", "place")
-            .agg(F.sum("size").alias("size"), F.count("place").alias("nodes"))
+            .agg(F.sum("size").alias("size"))
             .collect()
         )
         sizes = self.sizes = Counter({(flow.role, flow.place): flow.size for flow in flows})
-        self.moves = sum(flow.nodes for flow in flows if flow.role == "target")
         self.quotas = {
             "target": [max(most - sizes["load", at], 0) for at, (_, most) in enumerate(limits)],
             "shard": [max(sizes["load", at] - least, 0) for at, (least, _) in enumerate(limits)],
@@ -163,19 +175,17 @@ class _Flows:
         ]
 
 
-def _within_limits(wishes: Lookup, limits: Limits) -> tuple[Lookup, int]:
-    """Cancel the moves that could take a shard's load beyond its limits, and count the rest."""
-    wished = _Flows(wishes.rows, limits)
+def _within_limits(wishes: DataFrame, limits: Limits) -> DataFrame:
+    """Cancel the moves that could take a shard's load beyond its limits."""
+    wished = _Flows(wishes, limits)
     if not wished.crowded_sides:
-        return wishes, wished.moves
-    rows = _after_trades(wishes.rows, wished.quotas)
+        return wishes
+    rows = _after_trades(wishes, wished.quotas)
     left = _Flows(rows, limits)
     granted = Lookup(rows.where(F.col("target").isNotNull()))
     for side in left.crowded_sides:
         granted = Lookup(_first_come(granted.rows, side, left.quotas[side]))
-    moved = granted.select("node", "target").join_to(rows.drop("target"), ["node"], "node", "left")
-    # A checkpoint would pass on size estimates that multiply at each join until planning stalls.
-    return Lookup(staged(moved, "moves")), wished.moves - left.moves + granted.size
+    return granted.select("node", "target").join_to(rows.drop("target"), ["node"], "node", "left")
 
 
 def _after_trades(wishes: DataFrame, quotas: dict[str, list[float]]) -> DataFrame:

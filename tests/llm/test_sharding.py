@@ -45,6 +45,24 @@ def test_propagation_gathers_communities_within_the_slack(spark, slack):
     assert cut_shares[0] > 0.6 and cut_shares[1] < 0.25
 
 
+def test_propagation_goes_on_while_the_cut_links_fall(spark):
+    chance = random.Random(0)
+    links = [(n, n % 20 + 20 * chance.randrange(30)) for n in range(600) for _ in range(2)]
+    graph = (
+        frame(spark, [(n, 10) for n in range(3000)], "node BIGINT, size BIGINT"),
+        frame(spark, links, "one BIGINT, other BIGINT"),
+    )
+
+    def cut_links(balance):
+        rows = balanced_labels(*graph, balance).collect()
+        assert loads(rows) == pytest.approx([7500] * 4, rel=balance.slack)
+        shard = {row.node: row.shard for row in rows}
+        return sum(shard[one] != shard[other] for one, other in links)
+
+    settled, stopped = cut_links(Balance(4)), cut_links(Balance(4, max_passes=6))
+    assert settled < stopped
+
+
 def test_copies_and_quoted_paragraphs_share_a_shard_while_a_hot_text_is_split(spark):
     texts = [prose(40, 0)] * 500 + [prose(20, 1 + n // 4) for n in range(200)]
     texts += [f"{prose(5, 1000 + n)}\n{prose(50, 100 + n // 4)}" for n in range(200)]
