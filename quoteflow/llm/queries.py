@@ -11,7 +11,7 @@ from quoteflow.llm.language import fit_languages, predict_languages
 from quoteflow.llm.packing import pack_along_curve
 from quoteflow.llm.pii import replace_personal_data
 from quoteflow.llm.propagation import Balance
-from quoteflow.llm.secret_scan import PATTERN_KINDS, scan_secrets
+from quoteflow.llm.secret_scan import LEXED_KINDS, PATTERN_KINDS, scan_secrets
 from quoteflow.llm.sharding import shard_documents
 from quoteflow.llm.tables import read_table
 from quoteflow.llm.token_files import read_token_files, write_token_files
@@ -38,15 +38,21 @@ def huffman_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each document's secrets, with counts and a digest of those that patterns find."""
+    """List each document's secrets, with counts and a digest of those that patterns find.
+
+    A pattern's span is its whole match, so that of an assignment includes the name.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
+    def sortable(span: Column) -> Column:
+        kind, start, end = span["kind"], span["match_start"], span["end"]
+        rank = F.array_position(F.lit([*PATTERN_KINDS, *LEXED_KINDS]), kind)
+        return F.struct(start, rank, end, F.concat_ws(":", kind, start, end).alias("label"))
+
     def listed(spans: Column) -> Column:
-        fields = ("kind", "start", "end")
-        named = F.transform(spans, lambda span: F.concat_ws(":", *(span[key] for key in fields)))
-        return F.array_join(named, ",")
+        return F.array_join(F.sort_array(F.transform(spans, sortable))["label"], ",")
 
     return scan_secrets(read_table(spark, data_dir, "documents")).select(
         "doc_id",

@@ -63,17 +63,24 @@ _PLACEHOLDER = re.compile(
     r"|(your|enter|insert|change|replace)([ _-].*|me)",
     re.IGNORECASE,
 )
-_SPANS = "ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT, name: STRING, score: DOUBLE>>"
+_SPANS = (
+    "ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT, name: STRING, score: DOUBLE, "
+    "match_start: BIGINT>>"
+)
 
 
 class Span(NamedTuple):
-    """Code points from ``start`` up to ``end``. ``name`` is the target that gave them away."""
+    """Code points from ``start`` up to ``end``. ``name`` is the target that gave them away.
+
+    The whole match begins at ``match_start``: at the name for ``assign``, otherwise at ``start``.
+    """
 
     kind: str
     start: int
     end: int
     name: str | None
     score: float
+    match_start: int
 
 
 def scan_secrets(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
@@ -100,7 +107,13 @@ def redact_secrets(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
 def find_secrets(text: str, min_score: float = MIN_SCORE) -> list[Span]:
     """The spans of one text. The lexer adds only spans that no pattern has given already."""
     spans = [
-        Span(kind, *match.span(pattern.groups), match[1] if pattern.groups > 1 else None, 1.0)
+        Span(
+            kind,
+            *match.span(pattern.groups),
+            name=match[1] if pattern.groups > 1 else None,
+            score=1.0,
+            match_start=match.start(),
+        )
         for kind, (pattern, shortest) in zip(PATTERN_KINDS, _PATTERNS, strict=True)
         for match in pattern.finditer(text)
         if len(match[pattern.groups]) >= shortest
@@ -137,7 +150,7 @@ def _scored_literals(text: str) -> Iterator[Span]:
         if score:
             kind = LEXED_KINDS[target != number]
             for start, end in assignment.literals:
-                yield Span(kind, start, end, assignments[target].name, round(score, 3))
+                yield Span(kind, start, end, assignments[target].name, round(score, 3), start)
 
 
 class _Value(NamedTuple):

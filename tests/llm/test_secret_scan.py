@@ -131,6 +131,25 @@ def test_odd_and_empty_tables(odd_docs, no_docs):
         assert_same_rows(scan_secrets(docs), [(row[0], []) for row in rows_of(docs)])
 
 
+def test_listed_spans_cover_whole_matches_in_their_order(spark, tmp_path):
+    # Each made-up text, its counts, the spans of the patterns, and those that the lexer adds.
+    cases = [
+        (None, (0, 0, 0), "", ""),
+        ("password = short", (0, 0, 0), "", ""),
+        ("🙂 API_KEY' : 'madeup'", (1, 0, 0), "assign:2:20", ""),
+        (f"secret={'a1' * 12}", (1, 0, 1), "assign:0:31,hex:7:31", ""),
+        (f"AKIA{'X' * 11}TOKEN=madeup", (1, 1, 0), "access:0:20,assign:15:27", ""),
+        ('pwd = "token=madeup!"', (1, 0, 0), "assign:7:19", ",literal:7:20"),
+    ]
+    docs = documents(spark, [(doc_id, case[0]) for doc_id, case in enumerate(cases)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        (doc_id, *counts, hashlib.sha256(base.encode()).hexdigest(), base + added)
+        for doc_id, (_, counts, base, added) in enumerate(cases)
+    ]
+    assert_same_rows(queries.secret_spans(spark, str(tmp_path)), expected)
+
+
 def test_digests_of_the_sample(spark, sample_dir, sample_docs):
     names = "(?i:password|passwd|secret|token|api_?key)"
     shapes = {
@@ -141,7 +160,7 @@ def test_digests_of_the_sample(spark, sample_dir, sample_docs):
     expected = []
     for doc in sample_docs:
         spans = sorted(
-            (match.start(1), rank, f"{kind}:{match.start(1)}:{match.end(1)}")
+            (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
             for rank, (kind, (pattern, least)) in enumerate(shapes.items())
             for match in re.finditer(pattern, doc["text"], re.ASCII)
             if len(match[1]) >= least
